@@ -1,0 +1,57 @@
+"""Overwriting part of a table with rows that were computed from that same part.
+
+A plain overwrite that is stopped halfway has removed rows which exist nowhere else. So the new
+content is first saved beside the table and marked ready. If copying it in is then stopped, the
+next merge finds the ready content and copies it in again before doing anything else.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame
+
+from cityflow.session import session_defaults
+from cityflow.sources.files import Location
+from cityflow.sources.scratch import PARQUET_DEFAULTS
+from cityflow.sources.table import Table
+
+_ROWS, _PARTITIONS, _READY, _APPLIED = "rows", "partitions.txt", "ready", "applied"
+
+
+def rewrite(table: Table, rows: DataFrame, partitions: Iterable[object] = ()) -> None:
+    """Make ``rows`` the content of the named partitions, or of a whole unpartitioned table."""
+    saved = _pending_folder(table) / uuid.uuid4().hex
+    with session_defaults(rows.sparkSession, PARQUET_DEFAULTS):
+        table.spec.conform(rows).write.parquet((saved / _ROWS).path)
+    (saved / _PARTITIONS).write_text("\n".join(map(str, partitions)))
+    (saved / _READY).write_text("")
+    _copy_in(table, saved)
+    # The mark goes first: content that is half removed must never count as ready.
+    (saved / _READY).remove()
+    saved.remove()
+
+
+def finish_stopped_rewrites(table: Table) -> None:
+    """Complete a rewrite that an earlier run began. Its files are marked, and left in place."""
+    for saved in _pending_folder(table).children():
+        if (saved / _READY).exists() and not (saved / _APPLIED).exists():
+            _copy_in(table, saved)
+            (saved / _APPLIED).write_text("")
+
+
+def _pending_folder(table: Table) -> Location:
+    return Location(table.spark, f"{table.path}.pending")
+
+
+def _copy_in(table: Table, saved: Location) -> None:
+    rows = Table(table.spark, (saved / _ROWS).path, table.spec).read()
+    partitioning = table.spec.partitioning
+    if partitioning is None:
+        table.replace(rows)
+        return
+    table.replace_partitions(rows)
+    filled = {str(row[0]) for row in rows.select(partitioning.value()).distinct().collect()}
+    for value in set((saved / _PARTITIONS).read_text().splitlines()) - filled:
+        table.replace_partition(value, rows.where("false"))
