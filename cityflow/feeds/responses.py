@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cityflow.feeds.feed import Feed
 from cityflow.functions.documents import parse_document
 from cityflow.operators import quality
+from cityflow.operators.relational import use_all_cores
 
 # The run log's words for a response that was loaded, that broke a rule, and that is broken.
 SUCCESS, REJECTED, FAILED = "success", "warning", "failed"
@@ -61,7 +62,7 @@ def parse_responses(responses: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     of the feed's shape. Only the column of a response's own feed can hold records.
     """
     return (
-        responses.where(F.col("feed").isin([feed.name for feed in feeds]))
+        use_all_cores(responses.where(F.col("feed").isin([feed.name for feed in feeds])))
         .withColumns({_body_column(feed): _steps(feed).body for feed in feeds})
         .withColumns({feed.records_column: _steps(feed).records for feed in feeds})
         .withColumn("is_intact", F.coalesce(*(_steps(feed).is_intact for feed in feeds), F.lit(False)))

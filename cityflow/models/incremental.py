@@ -10,13 +10,13 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cityflow.functions.dates import instant
 from cityflow.models import safety_overview as safety
 from cityflow.models import staging
-from cityflow.operators.relational import join_null_safe, union_all
+from cityflow.operators.relational import is_among, union_all
 from cityflow.sources.catalog import RAW_BANK_HOLIDAYS, RAW_BIKEPOINTS, RAW_CRIME
 from cityflow.sources.table import TableSpec, by_column
 from cityflow.sources.warehouse import Warehouse
@@ -67,9 +67,8 @@ def update_safety_overview(
     update = last_update + 1
 
     def new_tallies(spec: TableSpec) -> DataFrame:
-        rows = raw.read(spec)
-        if spec.name in taken_until:
-            rows = rows.where(F.col("ingested_at") > F.timestamp_micros(F.lit(taken_until[spec.name])))
+        table = raw.table(spec)
+        rows = table.read_since(taken_until[spec.name]) if spec.name in taken_until else table.read()
         if ingested_before:
             rows = rows.where(F.col("ingested_at") < instant(ingested_before))
         labels = {"table_name": F.lit(spec.name), "update_number": F.lit(update)}
@@ -79,7 +78,10 @@ def update_safety_overview(
 
     all_tallies = tallies.read()
     added = all_tallies.where(F.col("update_number") == update)
-    touched = join_null_safe(all_tallies, added.select("month_date").distinct(), ["month_date"], "semi")
+    months = [month for (month,) in added.select("month_date").distinct().collect()]
+    if not months:
+        return
+    touched = all_tallies.where(is_among(F.col("month_date"), months))
     by_source = (touched.where(F.col("table_name") == spec.name) for spec in _TALLIES_OF)
     target.table(safety.MART_SAFETY_OVERVIEW).replace_partitions(safety.overview_of_tallies(*by_source))
 
@@ -90,12 +92,12 @@ def update_safety_overview(
     progress.append(reached.repartition(1))
 
 
-def _read_progress(progress: DataFrame) -> tuple[int, dict[str, int]]:
-    """The number of the last finished update, and each table's progress in epoch microseconds."""
+def _read_progress(progress: DataFrame) -> tuple[int, dict[str, Column]]:
+    """The number of the last finished update, and the last ingestion time taken from each table."""
     marks = progress.groupBy("table_name").agg(
         F.max("update_number").alias("update_number"),
         F.unix_micros(F.max("last_ingested_at")).alias("micros"),
     )
     rows = marks.collect()
     last_update = max((row.update_number for row in rows), default=0)
-    return last_update, {row.table_name: row.micros for row in rows}
+    return last_update, {row.table_name: F.timestamp_micros(F.lit(row.micros)) for row in rows}

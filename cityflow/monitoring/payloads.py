@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cityflow import feeds
 from cityflow.feeds.responses import HTTP_OK
 from cityflow.functions.documents import parse_document
+from cityflow.operators.relational import use_all_cores
 
 _OBJECT = "map<string, string>"
 
@@ -33,7 +34,7 @@ def _record_objects() -> Column:
 def field_drift(responses: DataFrame) -> DataFrame:
     """For each feed and field, how many objects have it, have it as null or lack it, and when."""
     objects = (
-        responses.where(F.col("http_status") == HTTP_OK)
+        use_all_cores(responses.where(F.col("http_status") == HTTP_OK))
         .select("feed", "ingested_at", F.explode(_record_objects()).alias("object"))
         .where(F.col("object").isNotNull())
     )

@@ -52,10 +52,14 @@ def key_volume(raw: Warehouse, specs: Sequence[TableSpec] = catalog.RAW_TABLES)
 
 def audit(raw: Warehouse, feeds: Sequence[Feed] = DAILY_FEEDS) -> DataFrame:
     """Each feed's quality rules and merge key, checked on its whole stored table."""
-    return union_all(
-        quality.audit(raw.read(feed.table), feed.rules, feed.table.key).select(_table_name(feed.table), "*")
-        for feed in feeds
-    )
+
+    def findings(feed: Feed) -> DataFrame:
+        rows = raw.read(feed.table)
+        repeats = quality.count_duplicate_keys(rows, feed.table.key)
+        lines = quality.count_violations(rows, feed.rules).union(repeats)
+        return lines.select(_table_name(feed.table), "*")
+
+    return union_all(map(findings, feeds))
 
 
 def freshness(raw: Warehouse, as_of: datetime, stale_after: timedelta = timedelta(hours=24)) -> DataFrame:

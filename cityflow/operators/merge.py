@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cityflow.operators.ranking import first_rows
-from cityflow.operators.relational import join_null_safe, within_bounds_of
+from cityflow.operators.relational import is_among, join_null_safe, within_bounds_of
 from cityflow.sources.rewrite import finish_stopped_rewrites, rewrite
 from cityflow.sources.scratch import materialize
-from cityflow.sources.table import Table
+from cityflow.sources.table import Table, TableSpec
 
 Choice = Callable[[DataFrame, Sequence[str]], DataFrame]
 
@@ -66,11 +66,6 @@ def insert_unseen(table: Table, records: DataFrame, choose: Choice = first_respo
     return inserted
 
 
-def append_unseen(table: Table, rows: DataFrame) -> None:
-    """``insert_unseen`` in a single step, for rows whose copies are identical."""
-    table.append(unseen_rows(table.read(), rows, table.spec.key, any_copy))
-
-
 def upsert(table: Table, rows: DataFrame, obsolete: DataFrame | None = None) -> None:
     """Replace all stored rows of each row's key by that row, or add it. Null keys match.
 
@@ -79,20 +74,30 @@ def upsert(table: Table, rows: DataFrame, obsolete: DataFrame | None = None) ->
     """
     finish_stopped_rewrites(table)
     spec, stored = table.spec, table.scan()
-    rows = rows.select(*spec.columns)
     keys = rows.select(*spec.key)
     if obsolete is not None:
         keys = keys.union(obsolete.select(*spec.key))
 
-    touched = []
-    if partitioning := spec.partitioning:
+    gains_rows = {}
+    if spec.partitioning:
+        gains_rows = _touched_partitions(spec, stored, rows, keys)
+        if not gains_rows:
+            return
+        stored = stored.where(is_among(F.col(spec.partitioning.column), gains_rows))
+    staying = join_null_safe(stored, keys, spec.key, "left_anti")
+    content = staying.select(*spec.columns).union(rows.select(*spec.columns))
+    rewrite(table, content, shrinking=[value for value, gains in gains_rows.items() if not gains])
+
+
+def _touched_partitions(
+    spec: TableSpec, stored: DataFrame, rows: DataFrame, keys: DataFrame
+) -> dict[object, bool]:
+    """The partitions that hold one of the keys or get one of the rows, and whether they get any."""
+    partitioning = spec.partitioning
+    if partitioning.source in spec.key:
+        losing = keys.select(partitioning.value())
+    else:
         nearby = within_bounds_of(stored, keys, [name for name in spec.key if name in spec.required])
         losing = join_null_safe(nearby, keys, spec.key, "left_semi").select(partitioning.column)
-        gaining = rows.select(partitioning.value())
-        touched = [row[0] for row in losing.union(gaining).distinct().collect()]
-        if not touched:
-            return
-        stored = stored.where(F.col(partitioning.column).isin(touched))
-
-    staying = join_null_safe(stored.select(*spec.columns), keys, spec.key, "left_anti")
-    rewrite(table, staying.unionByName(rows), touched)
+    touched = losing.withColumn("gains", F.lit(False)).union(rows.select(partitioning.value(), F.lit(True)))
+    return dict(touched.groupBy(partitioning.column).agg(F.bool_or("gains")).collect())

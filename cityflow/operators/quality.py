@@ -105,34 +105,31 @@ def duplicate_keys_in(batch: str, key: Sequence[str]) -> Column:
     )
 
 
-def audit(rows: DataFrame, rules: Sequence[Rule], key: Sequence[str]) -> DataFrame:
-    """Check a whole table in one scan: a row per rule and one for repeated keys, even if clean.
+def count_violations(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """One row per rule, even if it holds: ``rule``, ``column_name``, ``violations``, ``total_rows``.
 
-    Returns ``rule``, ``column_name``, ``violations`` and ``total_rows``.
+    All rules are counted in one scan.
     """
-    counters = {f"rule_{number}": rule for number, rule in enumerate(rules)}
-    per_key = rows.groupBy(*key).agg(
-        F.count("*").alias("total_rows"),
-        *(
-            F.count_if(F.expr(rule.broken_by(f"`{rule.column}`"))).alias(name)
-            for name, rule in counters.items()
-        ),
-    )
-    totals = per_key.agg(
-        F.count("*").alias("distinct_keys"),
-        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("total_rows", *counters)),
+    lines = (
+        f"""named_struct(
+            'rule', '{rule.kind}',
+            'column_name', '{rule.column}',
+            'violations', count_if({rule.broken_by(f"`{rule.column}`")}),
+            'total_rows', count(*))"""
+        for rule in rules
     )
+    return rows.selectExpr(f"inline(array({', '.join(lines)}))")
 
-    def line(kind: str, column: str, violations: Column) -> Column:
-        return F.struct(
-            F.lit(kind).alias("rule"),
-            F.lit(column).alias("column_name"),
-            violations.alias("violations"),
-        )
 
-    lines = [line(rule.kind, rule.column, F.col(name)) for name, rule in counters.items()]
-    lines.append(line("duplicate_key", "*", F.col("total_rows") - F.col("distinct_keys")))
-    return totals.select(F.inline(F.array(*lines)), "total_rows")
+def count_duplicate_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Rows minus distinct keys, null equal to null, as one row like those of ``count_violations``."""
+    total_rows = F.coalesce(F.sum("count"), F.lit(0))
+    return rows.groupBy(*key).count().select(
+        F.lit("duplicate_key").alias("rule"),
+        F.lit("*").alias("column_name"),
+        (total_rows - F.count("*")).alias("violations"),
+        total_rows.alias("total_rows"),
+    )
 
 
 def rows_with_nulls(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -23,18 +23,39 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def is_among(column: Column, values: Iterable[object]) -> Column:
+    """Like ``isin``, but a null among the values matches null."""
+    values = list(values)
+    among = column.isin([value for value in values if value is not None])
+    return among | column.isNull() if None in values else among
+
+
 def within_bounds_of(stored: DataFrame, batch: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The stored rows that lie, in every column, between the batch's least and greatest value.
+    """Narrow ``stored`` to the ranges of times and numbers that a batch has in some columns.
 
     No other row can match the batch on these columns. The bounds reach the Parquet scan, so a
     day's batch is compared with the few row groups around it instead of the whole history.
+    Text columns are passed over, since names and digests don't grow with time.
     """
-    for column in columns:
-        least, greatest = batch.select(F.min(column)).scalar(), batch.select(F.max(column)).scalar()
-        stored = stored.where(F.col(column).between(least, greatest))
+    for column, data_type in batch.select(*columns).dtypes:
+        if data_type != "string":
+            least, greatest = (batch.select(end(column)).scalar() for end in (F.min, F.max))
+            stored = stored.where(F.col(column).between(least, greatest))
     return stored
 
 
+def use_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal out a scan that has too few splits to keep half of the cores busy.
+
+    It pays before costly work on each row: compressed JSON holds far more work than its size
+    suggests. A large input, and a stream, are left as they are.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or rows.rdd.getNumPartitions() * 2 > cores:
+        return rows
+    return rows.repartition(cores)
+
+
 def lists_as_text(rows: DataFrame, separator: str = ",") -> DataFrame:
     """Join every list of texts into one text, for consumers that take only flat columns."""
     lists = [name for name, data_type in rows.dtypes if data_type == "array<string>"]

@@ -31,15 +31,28 @@ def runs(rows: DataFrame, series: Sequence[str], step: str, *measures: Column) -
 
 
 def gaps(rows: DataFrame, series: Sequence[str], step: str) -> DataFrame:
-    """The stretches of ``step`` numbers missing inside a series: ``first``, ``last``, ``length``."""
-    previous = F.lag(step).over(Window.partitionBy(*series).orderBy(step))
-    stretches = rows.select(*series, step).distinct().select(
-        *series,
-        (previous + 1).alias("first"),
-        (F.col(step) - 1).alias("last"),
-        (F.col(step) - previous - 1).alias("length"),
+    """The stretches of ``step`` numbers missing inside a series: ``first``, ``last``, ``length``.
+
+    The covered steps are packed 64 to a word before the shuffle. Of each word, only the steps
+    at which a covered stretch starts or ends are unpacked again.
+    """
+    words = rows.groupBy(*series, F.shiftright(step, 6).alias("word")).agg(
+        F.expr(f"bit_or(shiftleft(1L, int(`{step}` & 63)))").alias("covered")
+    )
+    edges = (
+        words.withColumn("bit", F.expr("explode(sequence(0, 63))"))
+        .selectExpr(
+            *series,
+            "word * 64 + bit AS step",
+            "getbit(covered & ~shiftleft(covered, 1), bit) = 1 AS starts",
+            "getbit(covered & ~shiftrightunsigned(covered, 1), bit) = 1 AS ends",
+        )
+        .where("starts OR ends")
+        .withColumn("previous", F.lag("step").over(Window.partitionBy(*series).orderBy("step")))
+    )
+    return edges.where("starts AND step > previous + 1").selectExpr(
+        *series, "previous + 1 AS first", "step - 1 AS last", "step - previous - 1 AS length"
     )
-    return stretches.where(F.col("length") > 0)
 
 
 def with_trailing(

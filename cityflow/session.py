@@ -17,6 +17,8 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_CONCURRENT_JOBS = 8
+
 _defaults_lock = threading.Lock()
 _defaults_in_use: Counter[tuple[SparkSession, str]] = Counter()
 
@@ -63,12 +65,11 @@ def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def run_side_by_side(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Submit ``job(item)`` for all items at once, so small jobs fill the cores big ones leave.
+    """Submit ``job(item)`` for several items at once, so that small jobs fill idle cores.
 
     Every job runs to its end even if another fails; the first failure is then raised.
     """
-    items = list(items)
-    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
+    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
         futures = [
             pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(job), item)
             for item in items

@@ -12,20 +12,23 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from cityflow.session import session_defaults
+from cityflow.session import run_side_by_side, session_defaults
 from cityflow.sources.files import Location
 from cityflow.sources.scratch import PARQUET_DEFAULTS
 from cityflow.sources.table import Table
 
-_ROWS, _PARTITIONS, _READY, _APPLIED = "rows", "partitions.txt", "ready", "applied"
+_ROWS, _SHRINKING, _READY, _APPLIED = "rows", "shrinking.txt", "ready", "applied"
 
 
-def rewrite(table: Table, rows: DataFrame, partitions: Iterable[object] = ()) -> None:
-    """Make ``rows`` the content of the named partitions, or of a whole unpartitioned table."""
+def rewrite(table: Table, rows: DataFrame, shrinking: Iterable[object] = ()) -> None:
+    """Make ``rows`` the content of the partitions they fall in, or of an unpartitioned table.
+
+    The ``shrinking`` partitions are replaced as well, even if no row is left for them.
+    """
     saved = _pending_folder(table) / uuid.uuid4().hex
     with session_defaults(rows.sparkSession, PARQUET_DEFAULTS):
         table.spec.conform(rows).write.parquet((saved / _ROWS).path)
-    (saved / _PARTITIONS).write_text("\n".join(map(str, partitions)))
+    (saved / _SHRINKING).write_text("\n".join(map(str, shrinking)))
     (saved / _READY).write_text("")
     _copy_in(table, saved)
     # The mark goes first: content that is half removed must never count as ready.
@@ -52,6 +55,8 @@ def _copy_in(table: Table, saved: Location) -> None:
         table.replace(rows)
         return
     table.replace_partitions(rows)
-    filled = {str(row[0]) for row in rows.select(partitioning.value()).distinct().collect()}
-    for value in set((saved / _PARTITIONS).read_text().splitlines()) - filled:
-        table.replace_partition(value, rows.where("false"))
+    if shrinking := set((saved / _SHRINKING).read_text().splitlines()):
+        filled = rows.select(partitioning.value()).distinct().collect()
+        emptied = shrinking - {str(value) for (value,) in filled}
+        no_rows = rows.where("false")
+        run_side_by_side(table.spark, lambda value: table.replace_partition(value, no_rows), emptied)

@@ -20,26 +20,30 @@ _WRITE_DEFAULTS = PARQUET_DEFAULTS | {"spark.sql.adaptive.coalescePartitions.min
 
 @dataclass(frozen=True)
 class Partitioning:
-    """The column that names a table's folders, and how a row's value of it is found."""
+    """The column that names a table's folders, and how it is derived from a ``source`` column."""
 
     column: str
     data_type: str
-    value: Callable[[], Column]
+    source: str
+    derive: Callable[[Column], Column]
+
+    def value(self) -> Column:
+        return self.derive(F.col(self.source)).alias(self.column)
 
 
 def by_day(timestamp: str, named: str) -> Partitioning:
     """One folder per UTC date of a timestamp column."""
-    return Partitioning(named, "date", lambda: utc_date(timestamp))
+    return Partitioning(named, "date", timestamp, utc_date)
 
 
 def by_month(timestamp: str, named: str) -> Partitioning:
     """One folder per UTC month of a timestamp column."""
-    return Partitioning(named, "date", lambda: month_start(utc_date(timestamp)))
+    return Partitioning(named, "date", timestamp, lambda value: month_start(utc_date(value)))
 
 
 def by_column(column: str, data_type: str) -> Partitioning:
-    """One folder per value of one of the table's own columns."""
-    return Partitioning(column, data_type, lambda: F.col(column))
+    """One folder per value of a column."""
+    return Partitioning(column, data_type, column, lambda value: value)
 
 
 @dataclass(frozen=True, eq=False)
@@ -73,13 +77,13 @@ class TableSpec:
     def conform(self, rows: DataFrame) -> DataFrame:
         """The declared columns in their declared types. A null in a required one raises."""
 
-        def conformed(name: str) -> Column:
-            value = F.col(name).cast(self.columns[name])
+        def conformed(name: str) -> str:
+            value = f"CAST(`{name}` AS {self.columns[name]})"
             if name in self.required:
-                value = F.coalesce(value, F.raise_error(f"{self.name}.{name} must not be null"))
-            return value.alias(name)
+                value = f"coalesce({value}, raise_error('{self.name}.{name} must not be null'))"
+            return f"{value} AS `{name}`"
 
-        return rows.select(*map(conformed, self.columns))
+        return rows.selectExpr(*map(conformed, self.columns))
 
 
 @dataclass(frozen=True)
@@ -104,6 +108,16 @@ class Table:
         with session_defaults(self.spark, listing):
             return reader.parquet(self.path)
 
+    def read_since(self, moment: Column) -> DataFrame:
+        """The rows that arrived after a moment. Folders of earlier arrivals are not read."""
+        rows = self.scan().where(F.col(self.spec.arrival_time) > moment)
+        partitioning = self.spec.partitioning
+        if partitioning and partitioning.source == self.spec.arrival_time:
+            # A table that was delivered as a single file has no folder values.
+            folder = F.col(partitioning.column)
+            rows = rows.where(folder.isNull() | (folder >= partitioning.derive(moment)))
+        return rows.select(*self.spec.columns)
+
     def read_stream(self, **options: str) -> DataFrame:
         """The rows of an append-only table as a stream. Options go to Spark's file source."""
         Location(self.spark, self.path).make_folder()

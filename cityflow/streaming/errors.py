@@ -1,13 +1,10 @@
 """Streams over the loaders' log: the error metric, throttled notifications and incidents.
 
-Log entries are redelivered and can be days late, and none may be dropped for that. Where a job
-has to remember single entries, it therefore keeps them in a table instead of in stream state, and
-reads back only the stretch of time that an increment touches.
+Log entries are redelivered and can be days late. None is dropped for being late.
 """
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 
@@ -24,7 +21,7 @@ from cityflow.sources.rewrite import finish_stopped_rewrites
 from cityflow.sources.scratch import materialize
 from cityflow.sources.table import TableSpec, by_month
 from cityflow.sources.warehouse import Warehouse
-from cityflow.streaming.runner import start_stream
+from cityflow.streaming.runner import BY_INCREMENT, Increment, start_stream, start_with_history
 
 QUIET_PERIOD = timedelta(hours=1)
 
@@ -39,7 +36,7 @@ NOTIFICATIONS = TableSpec(
         "error_ts": "timestamp",
         "suppressed_before": "bigint",
     },
-    key=("notified_at", "log_id"),
+    partitioning=BY_INCREMENT,
 )
 
 ERROR_INCIDENTS = TableSpec(
@@ -56,20 +53,6 @@ ERROR_INCIDENTS = TableSpec(
     partitioning=by_month("first_error_at", named="month"),
 )
 
-# Copies of an entry are identical, so its arrival time can narrow the search for them.
-NOTIFICATION_ERRORS = TableSpec(
-    "notification_errors",
-    {
-        "log_id": "bigint",
-        "ts": "timestamp",
-        "received_at": "timestamp",
-        "function_name": "string",
-        "run_id": "string",
-    },
-    key=("received_at", "log_id"),
-)
-INCIDENT_ERRORS = replace(NOTIFICATION_ERRORS, name="incident_errors")
-
 
 def start_error_counts(
     warehouse: Warehouse,
@@ -87,60 +70,69 @@ def start_error_counts(
 
 
 def start_notifications(
-    warehouse: Warehouse, logs: DataFrame, quiet: timedelta = QUIET_PERIOD, every: timedelta | None = None
+    warehouse: Warehouse,
+    logs: DataFrame,
+    quiet: timedelta = QUIET_PERIOD,
+    every: timedelta | None = None,
 ) -> StreamingQuery:
     """Append a notification for a loader's error, unless it had one within the quiet period.
 
-    The log must be delivered in order of ``received_at``.
+    The log must be delivered in order of ``received_at`` and ``log_id``.
     """
-    seen, notifications = warehouse.table(NOTIFICATION_ERRORS), warehouse.table(NOTIFICATIONS)
-
-    def notify(arrived: DataFrame) -> None:
-        merge.append_unseen(seen, arrived)
-        # Resume from the last notification that an earlier increment sent, which is final.
-        first_arrival = arrived.groupBy(_LOADER).agg(F.min("received_at").alias("earliest"))
-        is_final = F.col("notified_at") < F.col("earliest")
-        resume_at = (
-            join_null_safe(first_arrival, notifications.read(), _LOADER, "left")
-            .groupBy(_LOADER)
-            .agg(F.coalesce(F.max(F.when(is_final, F.col("notified_at"))), F.min("earliest")).alias("since"))
+    notifications = warehouse.table(NOTIFICATIONS)
+
+    def notify(increment: Increment) -> None:
+        # Each loader's throttle is run again from its last notification, which is not sent twice.
+        sent = notifications.scan().where(F.col(BY_INCREMENT.column) < increment.number)
+        last_sent = sent.groupBy(_LOADER).agg(F.max("notified_at").alias("last_sent"))
+        first_new = increment.arrived.groupBy(_LOADER).agg(F.min("received_at").alias("since"))
+        resume_at = join_null_safe(first_new, last_sent, _LOADER, "left").withColumn(
+            "since", F.coalesce("last_sent", "since")
+        )
+        pending = materialize(_entries_since(increment.history, "received_at", resume_at))
+        due = throttle(pending, _LOADER, "received_at", "log_id", quiet)
+        new = due.where(~F.col("received_at").eqNullSafe(F.col("last_sent")))
+        notifications.replace_partition(
+            increment.number, new.withColumnsRenamed({"received_at": "notified_at", "ts": "error_ts"})
         )
-        pending = materialize(_entries_since(seen.read(), "received_at", resume_at))
-        sent = throttle(pending, _LOADER, "received_at", "log_id", quiet)
-        sent = sent.withColumnsRenamed({"received_at": "notified_at", "ts": "error_ts"})
-        merge.append_unseen(notifications, materialize(sent))
 
-    new_errors = errors.loader_errors(logs).select(*seen.spec.columns)
-    return start_stream("notifications", new_errors, warehouse, notify, every)
+    entries = errors.loader_errors(logs).select(*_LOADER, "log_id", "ts", "received_at")
+    return start_with_history("notifications", entries, warehouse, notify, every)
 
 
 def start_incidents(
-    warehouse: Warehouse, logs: DataFrame, gap: timedelta = errors.INCIDENT_GAP, every: timedelta | None = None
+    warehouse: Warehouse,
+    logs: DataFrame,
+    gap: timedelta = errors.INCIDENT_GAP,
+    every: timedelta | None = None,
 ) -> StreamingQuery:
     """Keep the ``error_incidents`` table current; a late entry can join two incidents into one."""
-    seen, incidents = warehouse.table(INCIDENT_ERRORS), warehouse.table(ERROR_INCIDENTS)
+    incidents = warehouse.table(ERROR_INCIDENTS)
 
-    def regroup(arrived: DataFrame) -> None:
-        merge.append_unseen(seen, arrived)
+    def regroup(increment: Increment) -> None:
         finish_stopped_rewrites(incidents)
+        stored = incidents.read()
         # Incidents that ended over a gap before a loader's earliest new error can't change.
-        first_error = arrived.groupBy(_LOADER).agg(F.min("ts").alias("since"))
-        reopened = join_null_safe(incidents.read(), first_error, _LOADER).where(
-            micros_between("last_error_at", "since") <= micros(gap)
+        first_new = increment.arrived.groupBy(_LOADER).agg(F.min("ts").alias("first_new"))
+        can_change = micros_between("last_error_at", "first_new") <= micros(gap)
+        start = F.least("first_new", F.when(can_change, F.col("first_error_at")))
+        regroup_from = materialize(
+            join_null_safe(first_new, stored, _LOADER, "left")
+            .groupBy(_LOADER)
+            .agg(F.min(start).alias("since"))
         )
-        starts = first_error.union(reopened.select(*ERROR_INCIDENTS.key))
-        regroup_from = materialize(starts.groupBy(_LOADER).agg(F.min("since").alias("since")))
-        regrouped = errors.incidents(_entries_since(seen.read(), "ts", regroup_from), gap)
+        regrouped = errors.incidents(_entries_since(increment.history, "ts", regroup_from), gap)
+        reopened = join_null_safe(stored, regroup_from, _LOADER).where("first_error_at >= since")
         merge.upsert(incidents, materialize(regrouped), obsolete=reopened)
 
-    new_errors = errors.loader_errors(logs).select(*seen.spec.columns)
-    return start_stream("incidents", new_errors, warehouse, regroup, every)
+    entries = errors.loader_errors(logs).select(*_LOADER, "log_id", "ts", "run_id")
+    return start_with_history("error_incidents", entries, warehouse, regroup, every)
 
 
-def _entries_since(entries: DataFrame, time: str, starts: DataFrame) -> DataFrame:
-    """The entries of the loaders in ``starts``, from each one's ``since`` on.
+def _entries_since(history: DataFrame, time: str, starts: DataFrame) -> DataFrame:
+    """The entries of the loaders in ``starts`` from each one's ``since`` on, without copies.
 
     The filter on the earliest start of all reaches the scan, which then skips the older files.
     """
-    recent = entries.where(F.col(time) >= starts.select(F.min("since")).scalar())
-    return join_null_safe(recent, starts, _LOADER).where(F.col(time) >= F.col("since")).drop("since")
+    recent = history.where(F.col(time) >= starts.select(F.min("since")).scalar()).distinct()
+    return join_null_safe(recent, starts, _LOADER).where(F.col(time) >= F.col("since"))

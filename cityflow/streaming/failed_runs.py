@@ -1,8 +1,7 @@
 """Attaching logged errors to rejected and failed runs while both logs stream in.
 
 An entry may arrive any time after its run, so no watermark could ever clear the state of a
-stream-stream join. Both sides are kept in tables instead, and each increment is joined with the
-stretch of the other side's table that it can match.
+stream-stream join. Each increment is instead joined with the stretch of history that it can match.
 """
 
 from __future__ import annotations
@@ -16,64 +15,61 @@ from pyspark.sql.streaming import StreamingQuery
 from cityflow.feeds.responses import FAILED, REJECTED
 from cityflow.functions.dates import micros, micros_between, shifted
 from cityflow.monitoring.errors import ERROR_SEVERITY
-from cityflow.operators import merge
 from cityflow.operators.relational import union_all
-from cityflow.session import run_side_by_side
-from cityflow.sources.scratch import materialize
 from cityflow.sources.table import TableSpec
 from cityflow.sources.warehouse import Warehouse
-from cityflow.streaming.runner import start_stream
+from cityflow.streaming.runner import BY_INCREMENT, Increment, start_with_history
 
 # An error belongs to its run only if it was logged this soon after the run started.
 MATCH_WINDOW = timedelta(minutes=5)
 
-FAILED_RUNS = TableSpec(
-    "failed_runs",
-    {"run_id": "string", "table_name": "string", "status": "string", "started_at": "timestamp"},
-    key=("started_at", "run_id"),
-)
-RUN_ERRORS = TableSpec(
-    "run_errors",
-    {"run_id": "string", "log_id": "bigint", "ts": "timestamp", "message": "string"},
-    key=("ts", "log_id"),
-)
-FAILED_RUN_ERRORS = TableSpec(
-    "failed_run_errors", {**FAILED_RUNS.columns, **RUN_ERRORS.columns}, key=RUN_ERRORS.key
-)
+_RUN = {"run_id": "string", "table_name": "string", "status": "string", "started_at": "timestamp"}
+_ERROR = {"run_id": "string", "log_id": "bigint", "ts": "timestamp", "message": "string"}
+
+FAILED_RUNS = TableSpec("failed_runs", _RUN, partitioning=BY_INCREMENT)
+FAILED_RUN_ERRORS = TableSpec("failed_run_errors", _RUN | _ERROR)
 
 
 def start_failed_run_errors(
     warehouse: Warehouse, runs: DataFrame, logs: DataFrame, every: timedelta | None = None
 ) -> StreamingQuery:
     """Append each error of a rejected or failed run, once, as soon as both have arrived."""
-    run_table, error_table = warehouse.table(FAILED_RUNS), warehouse.table(RUN_ERRORS)
+    matched = warehouse.table(FAILED_RUN_ERRORS)
 
-    def attach(arrived: DataFrame) -> None:
-        new_runs = arrived.where(F.col("log_id").isNull()).select(*FAILED_RUNS.columns)
-        new_errors = arrived.where(F.col("log_id").isNotNull()).select(*RUN_ERRORS.columns)
-        additions = [(run_table, new_runs), (error_table, new_errors)]
-        run_side_by_side(warehouse.spark, lambda addition: merge.append_unseen(*addition), additions)
+    def attach(increment: Increment) -> None:
+        new_runs, new_errors = _runs_and_errors(increment.arrived)
+        all_runs, all_errors = _runs_and_errors(increment.history)
+        warehouse.table(FAILED_RUNS).replace_partition(increment.number, new_runs)
 
-        errors_nearby = error_table.read().where(_is_near("ts", new_runs, "started_at"))
-        runs_nearby = run_table.read().where(_is_near("started_at", new_errors, "ts"))
-        pairs = union_all([new_runs.join(errors_nearby, "run_id"), runs_nearby.join(new_errors, "run_id")])
+        period = _period_within_reach(increment.arrived)
+        pairs = new_runs.join(all_errors.where(F.col("ts").between(*period)), "run_id").union(
+            all_runs.where(F.col("started_at").between(*period)).join(new_errors, "run_id")
+        )
         matches = pairs.where(micros_between("started_at", "ts").between(0, micros(MATCH_WINDOW)))
-        merge.append_unseen(warehouse.table(FAILED_RUN_ERRORS), materialize(matches))
+        known = matched.read().where(F.col("ts").between(*period))
+        matched.append(matches.distinct().join(known, "log_id", "left_anti"))
 
     failed = runs.where(F.col("status").isin(REJECTED, FAILED))
     errors = logs.where((F.col("severity") == ERROR_SEVERITY) & F.col("run_id").isNotNull())
-    both = union_all([failed.select(*FAILED_RUNS.columns), errors.select(*RUN_ERRORS.columns)])
-    return start_stream("failed_run_errors", both, warehouse, attach, every)
+    events = union_all([failed.select(*_RUN), errors.select(*_ERROR)])
+    return start_with_history("failed_run_errors", events, warehouse, attach, every)
+
+
+def _runs_and_errors(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    is_run = F.col("log_id").isNull()
+    return events.where(is_run).select(*_RUN), events.where(~is_run).select(*_ERROR)
 
 
-def _is_near(time: str, others: DataFrame, other_time: str) -> Column:
-    """Whether a time lies within the match window of the period that the other rows span."""
-    first = others.select(shifted(F.min(other_time), -MATCH_WINDOW)).scalar()
-    last = others.select(shifted(F.max(other_time), MATCH_WINDOW)).scalar()
-    return F.col(time).between(first, last)
+def _period_within_reach(events: DataFrame) -> tuple[Column, Column]:
+    """The earliest and latest time that a partner of one of these runs or errors can have."""
+    time = F.coalesce("started_at", "ts")
+    return (
+        events.select(shifted(F.min(time), -MATCH_WINDOW)).scalar(),
+        events.select(shifted(F.max(time), MATCH_WINDOW)).scalar(),
+    )
 
 
 def failed_runs_with_errors(warehouse: Warehouse) -> DataFrame:
     """Each rejected or failed run with each of its errors so far, or with nulls if it has none."""
-    matches = warehouse.read(FAILED_RUN_ERRORS).select(*RUN_ERRORS.columns)
+    matches = warehouse.read(FAILED_RUN_ERRORS).select(*_ERROR)
     return warehouse.read(FAILED_RUNS).join(matches, "run_id", "left")

@@ -1,16 +1,36 @@
-"""Starting a stream whose increments are applied to warehouse tables."""
+"""Starting streams whose increments are applied to warehouse tables.
+
+A stream polls ``every`` so often. Without an interval it takes what has arrived and stops, which
+suits a scheduler. It resumes from the checkpoint of its name in the warehouse. After a stop Spark
+hands over the unfinished increment again, so whatever is applied must be safe to repeat.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cityflow.sources.scratch import materialize, scratch_scope
+from cityflow.sources.table import TableSpec, by_column
 from cityflow.sources.warehouse import Warehouse
 
+# A table that grows by one folder per increment. A repeated increment replaces its own folder.
+BY_INCREMENT = by_column("increment", "bigint")
+
+
+@dataclass(frozen=True)
+class Increment:
+    """The rows that have just ``arrived``, and the ``history`` of all rows, including those."""
+
+    number: int
+    arrived: DataFrame
+    history: DataFrame
+
 
 def start_stream(
     name: str,
@@ -19,22 +39,53 @@ def start_stream(
     apply: Callable[[DataFrame], object],
     every: timedelta | None,
 ) -> StreamingQuery:
-    """Call ``apply`` with each increment of a stream: its new rows, or its changed aggregates.
+    """Call ``apply`` with each increment of a stream: its new rows, or its changed aggregates."""
+
+    def process(rows: DataFrame, _: int) -> None:
+        apply(materialize(rows, warehouse.spark))
+
+    return _start(name, changes, warehouse, process, every)
+
+
+def start_with_history(
+    name: str,
+    events: DataFrame,
+    warehouse: Warehouse,
+    apply: Callable[[Increment], object],
+    every: timedelta | None,
+) -> StreamingQuery:
+    """Add each increment of events to the table ``<name>_history``, then call ``apply``.
 
-    The stream polls ``every`` so often. Without an interval it takes what has arrived and stops,
-    which suits a scheduler. It resumes from the checkpoint of its name in the warehouse. After a
-    stop Spark hands over the unfinished increment again, so ``apply`` must be safe to repeat.
+    This is for jobs that must look back at single events of any age. Stream state could never
+    let go of those; from a table, an increment reads only the stretch of time that it touches.
     """
+    table = warehouse.table(TableSpec(f"{name}_history", dict(events.dtypes), partitioning=BY_INCREMENT))
+
+    def process(rows: DataFrame, number: int) -> None:
+        table.replace_partition(number, rows)
+        history = table.scan()
+        arrived = history.where(F.col(BY_INCREMENT.column) == number)
+        apply(Increment(number, arrived.select(events.columns), history.select(events.columns)))
+
+    return _start(name, events, warehouse, process, every)
 
-    def process(increment: DataFrame, _: int) -> None:
+
+def _start(
+    name: str,
+    stream: DataFrame,
+    warehouse: Warehouse,
+    process: Callable[[DataFrame, int], None],
+    every: timedelta | None,
+) -> StreamingQuery:
+    def process_and_tidy(rows: DataFrame, number: int) -> None:
         with scratch_scope(warehouse.spark):
-            apply(materialize(increment, warehouse.spark))
+            process(rows, number)
 
-    trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
-    return (
-        changes.writeStream.outputMode("update")
+    writer = (
+        stream.writeStream.outputMode("update")
         .option("checkpointLocation", warehouse.checkpoint_path(name))
-        .foreachBatch(process)
-        .trigger(**trigger)
-        .start()
+        .foreachBatch(process_and_tidy)
     )
+    if every is None:
+        return writer.trigger(availableNow=True).start()
+    return writer.trigger(processingTime=f"{every.total_seconds()} seconds").start()
