@@ -38,11 +38,6 @@ def last_copy(records: DataFrame, key: Sequence[str]) -> DataFrame:
     return first_rows(records, key, [F.desc(column) for column in _RECORD_ORDER])
 
 
-def any_copy(records: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Choose one copy, where all copies of a key are known to be identical."""
-    return records.dropDuplicates(list(key))
-
-
 def every_copy(records: DataFrame, key: Sequence[str]) -> DataFrame:
     """Choose all records, as if they had come in one response."""
     return records

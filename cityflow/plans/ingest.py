@@ -40,14 +40,7 @@ def load_responses(
     Running the load again, after a stop or a success, loses and doubles no raw rows.
     """
     started_at = datetime.now(UTC)
-    checked = materialize(check_responses(responses, feeds).drop("payload"))
-    return load_checked(warehouse, checked, feeds, started_at)
-
-
-def load_checked(
-    warehouse: Warehouse, checked: DataFrame, feeds: Sequence[Feed], started_at: datetime
-) -> DataFrame:
-    """``load_responses`` for the materialized result of ``check_responses``."""
+    checked = materialize(check_responses(responses, feeds).drop("payload"), warehouse.spark)
     errors: dict[str, Exception] = {}
 
     def load(feed: Feed) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cityflow.functions.dates import instant
 from cityflow.functions.documents import is_document
+from cityflow.operators.relational import use_all_cores
 from cityflow.session import ship_with_tasks
 from cityflow.sources.files import Location
 
@@ -32,12 +33,12 @@ def land_responses(responses: DataFrame, folder: str) -> int:
     bodies = responses.where(F.col("payload") != "").select(
         "feed", "batch_id", F.col("payload").cast("binary")
     )
-    written = bodies.mapInArrow(partial(_write_files, target.uri), "files bigint")
+    written = use_all_cores(bodies).mapInArrow(partial(_write_files, target.uri), "files bigint")
     return written.agg(F.sum("files")).first()[0] or 0
 
 
 def _write_files(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, folder = FileSystem.from_uri(folder_uri)
+    file_system, folder = FileSystem.from_uri(folder_uri.replace("s3a://", "s3://", 1))
     for batch in batches:
         for feed in batch["feed"].unique():
             file_system.create_dir(f"{folder}/{feed}")
@@ -53,9 +54,9 @@ def read_landed(spark: SparkSession, folder: str, ingested_at: datetime | None =
     The ingestion time defaults to when the file was written. A file doesn't say which city or
     site was asked for: set ``location_city`` and ``location_id`` before loading weather or air.
     """
-    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True)
-    path = F.col("_metadata.file_path")
-    arrival = instant(ingested_at) if ingested_at else F.col("_metadata.file_modification_time")
+    reader = spark.read.format("binaryFile").options(pathGlobFilter="*.json", recursiveFileLookup=True)
+    files, path = reader.load(folder), F.col("path")
+    arrival = instant(ingested_at) if ingested_at else F.col("modificationTime")
     return files.where(path.rlike(_FEED_AND_BATCH)).select(
         F.regexp_extract(path, _FEED_AND_BATCH, 2).cast("bigint").alias("batch_id"),
         F.regexp_extract(path, _FEED_AND_BATCH, 1).alias("feed"),
@@ -63,8 +64,8 @@ def read_landed(spark: SparkSession, folder: str, ingested_at: datetime | None =
         F.lit(None).cast("string").alias("location_city"),
         F.lit(None).cast("bigint").alias("location_id"),
         F.lit(200).alias("http_status"),
-        F.col("value").alias("payload"),
-        path.alias("path"),
+        F.col("content").cast("string").alias("payload"),
+        path,
     )
 
 

@@ -125,19 +125,19 @@ class Table:
         return reader.parquet(self.path).select(*self.spec.columns)
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows."""
+        """Add rows that fall in few partitions, as a day's do. Each task writes what it holds."""
         # A killed write leaves finished task files behind. Under the same attempt id, the next
         # write would publish them along with its own and double those rows.
         attempt = {"mapreduce.job.application.attempt.id": str(1 + secrets.randbelow(2**31 - 1))}
-        self._write(rows, "append", attempt)
+        self._write(self._storable(rows), "append", attempt)
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table; partitions without new rows go."""
-        self._write(rows, "overwrite", {"partitionOverwriteMode": "static"})
+        self._write(self._laid_out(rows), "overwrite", {"partitionOverwriteMode": "static"})
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that these rows fall in, and leave the others alone."""
-        self._write(rows, "overwrite", {"partitionOverwriteMode": "dynamic"})
+        self._write(self._laid_out(rows), "overwrite", {"partitionOverwriteMode": "dynamic"})
 
     def replace_partition(self, value: object, rows: DataFrame) -> None:
         """Make these rows the content of one partition, even if there are none."""
@@ -146,21 +146,25 @@ class Table:
         with session_defaults(rows.sparkSession, PARQUET_DEFAULTS):
             writer.parquet(f"{self.path}/{column}={value}")
 
-    def _write(self, rows: DataFrame, mode: str, options: Mapping[str, str]) -> None:
-        rows = self.spec.conform(rows)
-        folders = []
-        if partitioning := self.spec.partitioning:
-            rows = rows.withColumn(partitioning.column, partitioning.value())
-            folders = [partitioning.column]
-        writer = self._distribute(rows, folders).write.mode(mode).options(**options)
-        with session_defaults(rows.sparkSession, _WRITE_DEFAULTS):
-            writer.partitionBy(*folders).parquet(self.path)
+    @property
+    def _folders(self) -> list[str]:
+        return [self.spec.partitioning.column] if self.spec.partitioning else []
+
+    def _storable(self, rows: DataFrame) -> DataFrame:
+        rows, partitioning = self.spec.conform(rows), self.spec.partitioning
+        return rows.withColumn(partitioning.column, partitioning.value()) if partitioning else rows
 
-    def _distribute(self, rows: DataFrame, folders: list[str]) -> DataFrame:
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
         """Bring each folder's rows together, yet split a large folder over many tasks."""
+        rows = self._storable(rows)
         if self.spec.clustering:
-            order = [*folders, *self.spec.clustering]
+            order = [*self._folders, *self.spec.clustering]
             # The input split breaks ties, so that even a run of equal values can be divided.
             ranges = rows.repartitionByRange(*order, F.spark_partition_id())
             return ranges.sortWithinPartitions(*order)
-        return rows.hint("rebalance", *folders) if folders else rows
+        return rows.hint("rebalance", *self._folders) if self._folders else rows
+
+    def _write(self, rows: DataFrame, mode: str, options: Mapping[str, str]) -> None:
+        writer = rows.write.mode(mode).options(**options).partitionBy(self._folders)
+        with session_defaults(rows.sparkSession, _WRITE_DEFAULTS):
+            writer.parquet(self.path)

@@ -45,7 +45,7 @@ class Warehouse:
     def trial_copy(self, specs: Iterable[TableSpec]) -> Warehouse:
         """A scratch warehouse with copies of these tables, for a job to change freely."""
         copy = Warehouse.scratch(self.spark)
-        run_side_by_side(self.spark, lambda spec: copy.table(spec).append(self.read(spec)), specs)
+        run_side_by_side(self.spark, lambda spec: copy.table(spec).replace(self.read(spec)), specs)
         return copy
 
 

@@ -6,7 +6,6 @@ Log entries are redelivered and can be days late. None is dropped for being late
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +20,7 @@ from cityflow.sources.rewrite import finish_stopped_rewrites
 from cityflow.sources.scratch import materialize
 from cityflow.sources.table import TableSpec, by_month
 from cityflow.sources.warehouse import Warehouse
-from cityflow.streaming.runner import BY_INCREMENT, Increment, start_stream, start_with_history
+from cityflow.streaming.runner import BY_INCREMENT, Increment, start_upserts, start_with_history
 
 QUIET_PERIOD = timedelta(hours=1)
 
@@ -65,8 +64,7 @@ def start_error_counts(
     The state is one counter per loader and window. To let old windows expire, at the price of
     ignoring entries that come later still, pass ``logs`` with a watermark on ``ts``.
     """
-    update = partial(merge.upsert, warehouse.table(errors.ERROR_COUNTS))
-    return start_stream("error_counts", errors.error_counts(logs, window), warehouse, update, every)
+    return start_upserts(errors.ERROR_COUNTS, errors.error_counts(logs, window), warehouse, every)
 
 
 def start_notifications(

@@ -3,22 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import UTC, datetime, timedelta
-from functools import partial
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cityflow.feeds import DAILY_FEEDS, Feed
-from cityflow.feeds.responses import check_responses
 from cityflow.models import staging
 from cityflow.models.city_conditions import MART_CITY_CONDITIONS, running_city_conditions
-from cityflow.operators import merge
-from cityflow.plans.ingest import load_checked
+from cityflow.plans.ingest import load_responses
 from cityflow.sources.table import TableSpec
 from cityflow.sources.warehouse import Warehouse
-from cityflow.streaming.runner import start_stream
+from cityflow.streaming.runner import start_stream, start_upserts
 
 STATION_STATUS = TableSpec(
     "station_status",
@@ -48,10 +45,10 @@ def start_ingest(
     keys of any age. A repeated increment adds no rows, and shows in the log as a second run.
     """
 
-    def load(checked: DataFrame) -> None:
-        load_checked(warehouse, checked, feeds, started_at=datetime.now(UTC))
+    def load(landed: DataFrame, _: int) -> None:
+        load_responses(warehouse, landed, feeds)
 
-    return start_stream("ingest", check_responses(responses, feeds).drop("payload"), warehouse, load, every)
+    return start_stream("ingest", responses, warehouse, load, every)
 
 
 def start_city_conditions(
@@ -61,9 +58,12 @@ def start_city_conditions(
 
     The state is one row per date and never expires, so a backfill of any age updates its date.
     """
+
+    def rewrite_dates(changed: DataFrame, _: int) -> None:
+        warehouse.table(MART_CITY_CONDITIONS).replace_partitions(changed)
+
     days = running_city_conditions(staging.weather(weather), staging.air_quality(air))
-    mart = warehouse.table(MART_CITY_CONDITIONS)
-    return start_stream("city_conditions", days, warehouse, mart.replace_partitions, every)
+    return start_stream(MART_CITY_CONDITIONS.name, days, warehouse, rewrite_dates, every)
 
 
 def station_status(snapshots: DataFrame) -> DataFrame:
@@ -82,5 +82,4 @@ def start_station_status(
     warehouse: Warehouse, snapshots: DataFrame, every: timedelta | None = None
 ) -> StreamingQuery:
     """Keep the ``station_status`` table current. A late, older snapshot never displaces a newer."""
-    update = partial(merge.upsert, warehouse.table(STATION_STATUS))
-    return start_stream("station_status", station_status(snapshots), warehouse, update, every)
+    return start_upserts(STATION_STATUS, station_status(snapshots), warehouse, every)

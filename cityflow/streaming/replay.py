@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cityflow.operators.relational import use_all_cores
 from cityflow.sources.scratch import scratch_scope
 from cityflow.sources.table import TableSpec
 from cityflow.sources.warehouse import Warehouse
@@ -53,5 +52,5 @@ def replay(
         for delivery in zip_longest(*parts):
             for inbox, rows in zip(inboxes, delivery):
                 if rows is not None:
-                    inbox.append(use_all_cores(rows))
+                    inbox.append(rows)
             start(target, *streams).awaitTermination()

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cityflow.operators import merge
 from cityflow.sources.scratch import materialize, scratch_scope
 from cityflow.sources.table import TableSpec, by_column
 from cityflow.sources.warehouse import Warehouse
@@ -34,17 +35,36 @@ class Increment:
 
 def start_stream(
     name: str,
-    changes: DataFrame,
+    stream: DataFrame,
     warehouse: Warehouse,
-    apply: Callable[[DataFrame], object],
+    apply: Callable[[DataFrame, int], object],
     every: timedelta | None,
 ) -> StreamingQuery:
-    """Call ``apply`` with each increment of a stream: its new rows, or its changed aggregates."""
+    """Call ``apply`` with each increment's new rows, or changed aggregates, and its number."""
 
-    def process(rows: DataFrame, _: int) -> None:
-        apply(materialize(rows, warehouse.spark))
+    def apply_and_tidy(rows: DataFrame, number: int) -> None:
+        with scratch_scope(warehouse.spark):
+            apply(rows, number)
 
-    return _start(name, changes, warehouse, process, every)
+    writer = (
+        stream.writeStream.outputMode("update")
+        .option("checkpointLocation", warehouse.checkpoint_path(name))
+        .foreachBatch(apply_and_tidy)
+    )
+    if every is None:
+        return writer.trigger(availableNow=True).start()
+    return writer.trigger(processingTime=f"{every.total_seconds()} seconds").start()
+
+
+def start_upserts(
+    spec: TableSpec, aggregate: DataFrame, warehouse: Warehouse, every: timedelta | None
+) -> StreamingQuery:
+    """Mirror a streaming aggregate in a table, by upserting the rows that each increment changes."""
+
+    def upsert(changed: DataFrame, _: int) -> None:
+        merge.upsert(warehouse.table(spec), materialize(changed, warehouse.spark))
+
+    return start_stream(spec.name, aggregate, warehouse, upsert, every)
 
 
 def start_with_history(
@@ -67,25 +87,4 @@ def start_with_history(
         arrived = history.where(F.col(BY_INCREMENT.column) == number)
         apply(Increment(number, arrived.select(events.columns), history.select(events.columns)))
 
-    return _start(name, events, warehouse, process, every)
-
-
-def _start(
-    name: str,
-    stream: DataFrame,
-    warehouse: Warehouse,
-    process: Callable[[DataFrame, int], None],
-    every: timedelta | None,
-) -> StreamingQuery:
-    def process_and_tidy(rows: DataFrame, number: int) -> None:
-        with scratch_scope(warehouse.spark):
-            process(rows, number)
-
-    writer = (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", warehouse.checkpoint_path(name))
-        .foreachBatch(process_and_tidy)
-    )
-    if every is None:
-        return writer.trigger(availableNow=True).start()
-    return writer.trigger(processingTime=f"{every.total_seconds()} seconds").start()
+    return start_stream(name, events, warehouse, process, every)

@@ -9,8 +9,7 @@ import pytest
 
 from cityflow.session import build_session
 from cityflow.sources.warehouse import Warehouse
-
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward_tables import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
@@ -36,6 +35,14 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_tables(spark, tmp_path_factory) -> Path:
+    """A folder of small tables full of nulls, repeats and boundary values."""
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(folder, seed=1)
+    return folder
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     """An empty warehouse."""

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -14,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cityflow.registry import equivalent_sql
+from cityflow.registry import equivalent_sql, ready_made_queries
 from cityflow.sources import catalog
-from cityflow.sources.table import TableSpec
+from cityflow.sources.table import Table, TableSpec
 
 INPUT_TABLES = (
     catalog.FEED_RESPONSES,
@@ -26,6 +28,13 @@ INPUT_TABLES = (
     catalog.FUNCTION_LOGS,
 )
 
+# The queries that compute on the stored tables, as opposed to loading or streaming into them.
+REPORTS = [
+    name
+    for name, query in ready_made_queries().items()
+    if query.__module__.split(".")[1] in ("models", "analytics", "monitoring")
+]
+
 
 def at(text: str) -> datetime:
     """ISO text as a UTC instant."""
@@ -130,3 +139,27 @@ def assert_matches_sql(result: DataFrame, name: str, data_dir: Path) -> None:
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text."""
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def partitions_of(table: Table) -> dict[str, list[str]]:
+    """The names of the data files in each partition folder."""
+    folders = sorted(Path(table.path).glob("*=*"))
+    return {folder.name: sorted(file.name for file in folder.glob("*.parquet")) for folder in folders}
+
+
+@contextmanager
+def fail_writes_to(spec: TableSpec, after_writing: bool = False) -> Iterator[None]:
+    """Make each write to a table raise, as if the job had been stopped just before or after it."""
+
+    def failing(write):
+        def write_or_fail(table, *arguments):
+            if table.spec is not spec or after_writing:
+                write(table, *arguments)
+            if table.spec is spec:
+                raise InterruptedError(f"stopped at {spec.name}")
+
+        return write_or_fail
+
+    writes = ("append", "replace", "replace_partitions", "replace_partition")
+    with patch.multiple(Table, **{name: failing(getattr(Table, name)) for name in writes}):
+        yield

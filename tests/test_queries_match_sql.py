@@ -5,12 +5,22 @@ from __future__ import annotations
 import pytest
 
 from cityflow.registry import has_sql, ready_made_queries
-from tests.support import assert_matches_sql
+from tests.support import REPORTS, assert_matches_sql
 
-EXACT_QUERIES = {name: query for name, query in ready_made_queries().items() if has_sql(name)}
+QUERIES = ready_made_queries()
 
 
-@pytest.mark.parametrize("name", EXACT_QUERIES)
+@pytest.mark.parametrize("name", [name for name in QUERIES if has_sql(name)])
 def test_on_the_sample_tables(spark, data_root, name):
     data_dir = data_root / "sf0.01"
-    assert_matches_sql(EXACT_QUERIES[name](spark, str(data_dir)), name, data_dir)
+    assert_matches_sql(QUERIES[name](spark, str(data_dir)), name, data_dir)
+
+
+@pytest.mark.parametrize("name", [name for name in REPORTS if has_sql(name)])
+def test_on_awkward_rows(spark, awkward_tables, name):
+    assert_matches_sql(QUERIES[name](spark, str(awkward_tables)), name, awkward_tables)
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if not has_sql(name)])
+def test_the_other_queries_give_no_rows_for_no_rows(spark, warehouse, name):
+    assert QUERIES[name](spark, warehouse.root).collect() == []
