@@ -23,8 +23,9 @@ def rolling_day(air: DataFrame) -> DataFrame:
         .groupBy(*site_and_pollutant, "measured_at")
         .agg(F.avg("value").alias("value"))
     )
-    measures = {"readings_24h": F.count("*"), "mean_24h": F.avg("value"), "max_24h": F.max("value")}
-    return series.with_trailing(readings, site_and_pollutant, "measured_at", timedelta(hours=24), measures)
+    day = timedelta(hours=24)
+    rolled = series.with_trailing_stats(readings, site_and_pollutant, "measured_at", "value", day)
+    return rolled.toDF(*readings.columns, "readings_24h", "mean_24h", "max_24h")
 
 
 def episodes(air: DataFrame, above: float = 25.0, min_hours: int = 3) -> DataFrame:

@@ -9,6 +9,7 @@ from cityflow.feeds.air_quality import CONCENTRATION, PARAMETERS
 from cityflow.feeds.weather import TEMPERATURE, WEATHER, WINDSPEED
 from cityflow.functions.dates import month_start, utc_date
 from cityflow.models.staging import weather_description
+from cityflow.sources.scratch import materialize
 
 MIN_CORRELATED_HOURS = 3
 
@@ -84,7 +85,8 @@ def forecast_errors(weather: DataFrame, observations: DataFrame) -> DataFrame:
     """Bias and size of the stored temperature forecasts' errors, by city and days ahead."""
     hour = ["location_city", "forecast_date"]
     forecasts = weather.where((F.col("_source") == WEATHER.source) & TEMPERATURE.is_met())
-    observed = (
+    # Written out, the means can be broadcast by their measured size, or a skewed join be split.
+    observed = materialize(
         observations.where(TEMPERATURE.is_met())
         .groupBy(*hour)
         .agg(F.avg("temperature_2m").alias("observed"))

@@ -57,6 +57,7 @@ AIR_QUALITY = Feed(
         pm2_5: array<double>,
         nitrogen_dioxide: array<double>,
         ozone: array<double>>>""",
+    any_value_in=("time",),
     flatten=_flatten,
     is_intact=partial(_is_intact, may_omit_pollutants=False),
     rules=(*not_null("parameter", "value", "measured_at"), CONCENTRATION),

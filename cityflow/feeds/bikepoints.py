@@ -48,6 +48,7 @@ BIKEPOINTS = Feed(
         lat: double,
         lon: double,
         additionalProperties: array<struct<key: string, value: string>>>>""",
+    any_value_in=("value",),
     flatten=_flatten,
     rules=(
         *not_null("station_id", "snapshot_date", "nb_docks"),

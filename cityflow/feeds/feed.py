@@ -27,6 +27,7 @@ class Feed:
         flatten: turns the parsed body into a ``batch_of`` records with the table's columns.
         rules: what every record must meet for the daily load to accept its response.
         is_intact: further conditions on body and records, short of which a response is broken.
+        any_value_in: text fields that may hold any JSON value, because ``flatten`` vets them.
         replaces_stored: whether a known key is updated; otherwise its first record stays.
     """
 
@@ -37,6 +38,7 @@ class Feed:
     flatten: Callable[[Column], Column]
     rules: tuple[Rule, ...]
     is_intact: Callable[[Column, Column], Column] = always_intact
+    any_value_in: tuple[str, ...] = ()
     replaces_stored: bool = False
 
     @property

@@ -48,7 +48,7 @@ def _steps(feed: Feed) -> _Steps:
         quality.violations_in(feed.records_column, feed.rules).alias("violations"),
     )
     return _Steps(
-        body=F.when(answered, parse_document("payload", feed.body_type)),
+        body=F.when(answered, parse_document("payload", feed.body_type, feed.any_value_in)),
         records=F.when(body.isNotNull(), feed.flatten(body)),
         is_intact=F.when(body.isNotNull(), feed.is_intact(body, records)),
         report=F.when(records.isNotNull() & F.col("is_intact"), report),

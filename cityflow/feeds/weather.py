@@ -46,6 +46,7 @@ WEATHER = Feed(
         temperature_2m: array<double>,
         windspeed_10m: array<double>,
         weathercode: array<bigint>>>""",
+    any_value_in=("time",),
     flatten=_flatten,
     is_intact=_is_intact,
     rules=(

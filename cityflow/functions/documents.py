@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
 _STANDARD_JSON = """map(
     'allowSingleQuotes', 'false',
@@ -11,10 +14,35 @@ _STANDARD_JSON = """map(
     'columnNameOfCorruptRecord', 'rejected_text')"""
 
 
-def parse_document(column: str, data_type: str) -> Column:
+def parse_document(column: str, data_type: str, any_value_in: Collection[str] = ()) -> Column:
     """A text column as ``data_type``; null unless it is exactly one JSON value of that shape.
 
-    Unknown fields are ignored, and a ``string`` field takes any JSON value, as its text.
+    Unknown fields are ignored. A ``string`` field must hold JSON text, unless it is named in
+    ``any_value_in``. Spark would take a number or an object there too, so these fields are
+    parsed as variants, which remember their kind, and become strings once they are vetted.
+    """
+    parsed_as, mistyped = _vetting("document", DataType.fromDDL(data_type), any_value_in)
+    if not mistyped:
+        return parse_loosely(column, data_type)
+    return F.expr(
+        f"""transform(
+            array({_whole_value(column, parsed_as)}),
+            document -> if({mistyped}, NULL, CAST(document AS {data_type})))[0]"""
+    )
+
+
+def parse_loosely(column: str, data_type: str) -> Column:
+    """Like ``parse_document``, but every ``string`` takes any JSON value, as its text."""
+    return F.expr(_whole_value(column, data_type))
+
+
+def is_document(column: str) -> Column:
+    """Whether the whole text of a column is one well-formed JSON object or array."""
+    return F.col(column).rlike(r"\A\s*+[\[{]") & parse_loosely(column, "string").isNotNull()
+
+
+def _whole_value(column: str, data_type: str) -> str:
+    """SQL for the one JSON value that a column holds.
 
     On its own, ``from_json`` returns what it could salvage of a damaged document and ignores
     whatever follows the first value. Inside an envelope both show: a mismatch fills the corrupt
@@ -26,9 +54,30 @@ def parse_document(column: str, data_type: str) -> Column:
         'items array<{data_type}>, closed boolean, rejected_text string',
         {_STANDARD_JSON})"""
     is_whole = "parsed.closed AND parsed.rejected_text IS NULL AND size(parsed.items) = 1"
-    return F.expr(f"transform(array({envelope}), parsed -> if({is_whole}, parsed.items[0], NULL))[0]")
+    return f"transform(array({envelope}), parsed -> if({is_whole}, parsed.items[0], NULL))[0]"
 
 
-def is_document(column: str) -> Column:
-    """Whether the whole text of a column is one well-formed JSON object or array."""
-    return F.col(column).rlike(r"\A\s*+[\[{]") & parse_document(column, "string").isNotNull()
+def _vetting(value: str, data_type: DataType, any_value_in: Collection[str]) -> tuple[str, str]:
+    """The type with variants for its strings, and SQL that is true if one of them is not text.
+
+    The SQL is empty for a type without strings.
+    """
+    match data_type:
+        case StringType():
+            return "variant", f"schema_of_variant({value}) NOT IN ('STRING', 'VOID')"
+        case ArrayType():
+            item, check = _vetting("item", data_type.elementType, any_value_in)
+            return f"array<{item}>", check and f"exists({value}, item -> {check})"
+        case MapType():
+            item, check = _vetting("item", data_type.valueType, any_value_in)
+            return f"map<string, {item}>", check and f"exists(map_values({value}), item -> {check})"
+        case StructType():
+            members, checks = [], []
+            for field in data_type:
+                member, check = field.dataType.simpleString(), ""
+                if field.name not in any_value_in:
+                    member, check = _vetting(f"{value}.{field.name}", field.dataType, any_value_in)
+                members.append(f"{field.name}: {member}")
+                checks.append(check)
+            return f"struct<{', '.join(members)}>", " OR ".join(filter(None, checks))
+    return data_type.simpleString(), ""

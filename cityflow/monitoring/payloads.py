@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cityflow import feeds
 from cityflow.feeds.responses import HTTP_OK
-from cityflow.functions.documents import parse_document
+from cityflow.functions.documents import parse_loosely
 from cityflow.operators.relational import use_all_cores
 
 _OBJECT = "map<string, string>"
@@ -19,15 +19,15 @@ def _record_objects() -> Column:
     def is_of(*chosen: feeds.Feed) -> Column:
         return F.col("feed").isin([feed.name for feed in chosen])
 
-    hourly = parse_document("payload", f"struct<hourly: {_OBJECT}>")["hourly"]
-    articles = parse_document("payload", f"struct<articles: array<{_OBJECT}>>")["articles"]
-    divisions = parse_document("payload", f"map<string, struct<events: array<{_OBJECT}>>>")
+    hourly = parse_loosely("payload", f"struct<hourly: {_OBJECT}>")["hourly"]
+    articles = parse_loosely("payload", f"struct<articles: array<{_OBJECT}>>")["articles"]
+    divisions = parse_loosely("payload", f"map<string, struct<events: array<{_OBJECT}>>>")
     events = F.flatten(F.array_compact(F.map_values(divisions)["events"]))
     return (
         F.when(is_of(feeds.WEATHER, feeds.AIR_QUALITY), F.array(hourly))
         .when(is_of(feeds.NEWS), articles)
         .when(is_of(feeds.BANK_HOLIDAYS), events)
-        .otherwise(parse_document("payload", f"array<{_OBJECT}>"))
+        .otherwise(parse_loosely("payload", f"array<{_OBJECT}>"))
     )
 
 

@@ -1,4 +1,4 @@
-"""Connected components by repeated contraction."""
+"""Connected components by repeatedly collapsing what is connected."""
 
 from __future__ import annotations
 
@@ -27,9 +27,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     do, a pass removes nearly all edges, so even very long chains take few passes.
     """
     edges = materialize(_ordered(edges))
-    labels = renames = _contract(edges)
+    labels = renames = _collapse(edges)
     while not (edges := materialize(_between_groups(edges, renames))).isEmpty():
-        renames = _contract(edges)
+        renames = _collapse(edges)
         moved = labels.join(renames.toDF("component", "merged_into"), "component", "left")
         labels = materialize(moved.select("node", F.coalesce("merged_into", "component").alias("component")))
     return labels
@@ -39,7 +39,7 @@ def _ordered(edges: DataFrame) -> DataFrame:
     return edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _contract(edges: DataFrame) -> DataFrame:
+def _collapse(edges: DataFrame) -> DataFrame:
     chunks = edges.orderBy("a", "b").mapInArrow(_label_chunks, "node bigint, component bigint")
     return materialize(chunks.groupBy("node").agg(F.min("component").alias("component")))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cityflow.operators.ranking import first_rows
 from cityflow.operators.relational import is_among, join_null_safe, within_bounds_of
-from cityflow.sources.rewrite import finish_stopped_rewrites, rewrite
+from cityflow.sources import journal
 from cityflow.sources.scratch import materialize
 from cityflow.sources.table import Table, TableSpec
 
@@ -43,22 +43,19 @@ def every_copy(records: DataFrame, key: Sequence[str]) -> DataFrame:
     return records
 
 
-def unseen_rows(stored: DataFrame, records: DataFrame, key: Sequence[str], choose: Choice) -> DataFrame:
-    """The chosen records whose key is not stored. Key columns must not be null."""
-    stored_keys = within_bounds_of(stored.select(*key), records, key).distinct()
-    return choose(records, key).join(stored_keys, list(key), "left_anti")
-
-
 def insert_unseen(table: Table, records: DataFrame, choose: Choice = first_response) -> DataFrame:
     """Append the chosen records whose key the table lacks, and return those.
 
-    Stored rows never change, so a rerun adds exactly the keys that a stopped run left out.
-    ``records`` is read twice; materialize it first if it is costly.
+    Stored rows never change, so a rerun adds exactly what a stopped run left out. Key columns
+    must not be null. ``records`` is read more than once; materialize it if it is costly.
     """
-    finish_stopped_rewrites(table)
-    inserted = materialize(unseen_rows(table.read(), records, table.spec.key, choose))
-    table.append(inserted)
-    return inserted
+    journal.finish_stopped_changes(table)
+    key = list(table.spec.key)
+    stored_keys = within_bounds_of(table.read().select(key), records, key).distinct()
+    if choose is every_copy:
+        # Nothing thins out a hot key here, and Spark splits a skewed join only between two scans.
+        stored_keys = materialize(stored_keys.join(records.select(key).distinct(), key))
+    return journal.append_new_keys(table, choose(records, key).join(stored_keys, key, "left_anti"))
 
 
 def upsert(table: Table, rows: DataFrame, obsolete: DataFrame | None = None) -> None:
@@ -67,7 +64,7 @@ def upsert(table: Table, rows: DataFrame, obsolete: DataFrame | None = None) ->
     Stored rows with a key in ``obsolete`` go too. Only the partitions that lose or gain a row
     are rewritten. The arguments are read several times; materialize them if they are costly.
     """
-    finish_stopped_rewrites(table)
+    journal.finish_stopped_changes(table)
     spec, stored = table.spec, table.scan()
     keys = rows.select(*spec.key)
     if obsolete is not None:
@@ -81,7 +78,7 @@ def upsert(table: Table, rows: DataFrame, obsolete: DataFrame | None = None) ->
         stored = stored.where(is_among(F.col(spec.partitioning.column), gains_rows))
     staying = join_null_safe(stored, keys, spec.key, "left_anti")
     content = staying.select(*spec.columns).union(rows.select(*spec.columns))
-    rewrite(table, content, shrinking=[value for value, gains in gains_rows.items() if not gains])
+    journal.rewrite(table, content, [value for value, gains in gains_rows.items() if not gains])
 
 
 def _touched_partitions(

@@ -1,12 +1,12 @@
 """Runs, gaps, trailing windows and sessions over time series.
 
-A window here only ever holds one row per hour, day or time slot of a series, or one block of
-time. Its size is thus bounded by the calendar, however many input rows the series has.
+No window here holds the input rows of a whole series. It holds either one row for each hour, day
+or slot of time, a number that the calendar bounds, or the rows of two neighbouring slots.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 from cityflow.functions.dates import micros, micros_between, shifted, slot_number
 from cityflow.operators.relational import join_null_safe
 
-_SPANS_PER_BLOCK = 32
-
 
 def runs(rows: DataFrame, series: Sequence[str], step: str, *measures: Column) -> DataFrame:
     """The longest runs of consecutive ``step`` numbers: ``first``, ``last``, ``length``, measures.
@@ -55,28 +53,30 @@ def gaps(rows: DataFrame, series: Sequence[str], step: str) -> DataFrame:
     )
 
 
-def with_trailing(
-    rows: DataFrame, series: Sequence[str], time: str, span: timedelta, measures: Mapping[str, Column]
+def with_trailing_stats(
+    rows: DataFrame, series: Sequence[str], time: str, value: str, span: timedelta
 ) -> DataFrame:
-    """Add aggregates over the rows of the series in ``(time - span, time]``.
+    """Add the ``count``, ``mean`` and ``max`` of a series' values in ``(time - span, time]``.
 
-    A series is cut into blocks of time that are worked on independently. The rows in a block's
-    last span are lent to the next block, which costs about 3% more rows in the shuffle.
+    Time is cut into slots of one span. A row's window is then its own slot up to the row, and
+    the previous slot from the same offset on. Both are running aggregates, so the work per row is
+    constant however dense the series, where a sliding frame would revisit every row in it.
     """
-    block_length = span * _SPANS_PER_BLOCK
-    own_block = slot_number(time, block_length)
-    later_block = slot_number(shifted(time, span), block_length)
-    trailing = (
-        Window.partitionBy(*series, "_block")
-        .orderBy(F.unix_micros(time))
-        .rangeBetween(1 - micros(span), Window.currentRow)
-    )
-    return (
-        rows.withColumn("_block", F.explode(F.sequence(own_block, later_block)))
-        .withColumns({name: measure.over(trailing) for name, measure in measures.items()})
-        .where(F.col("_block") == own_block)
-        .drop("_block")
+    own, lent = F.when(~F.col("_is_lent"), F.col(value)), F.when(F.col("_is_lent"), F.col(value))
+    placed = rows.withColumn("_is_lent", F.explode(F.lit([False, True]))).withColumns(
+        {
+            "_slot": slot_number(time, span) + F.col("_is_lent").cast("int"),
+            "_offset": F.pmod(F.unix_micros(time), micros(span)),
+        }
     )
+    slot = Window.partitionBy(*series, "_slot")
+    up_to = slot.orderBy("_offset").rangeBetween(Window.unboundedPreceding, 0)
+    beyond = slot.orderBy(F.desc("_offset")).rangeBetween(Window.unboundedPreceding, -1)
+    count = F.count(own).over(up_to) + F.count(lent).over(beyond)
+    total = F.sum(own).over(up_to) + F.coalesce(F.sum(lent).over(beyond), F.lit(0))
+    peak = F.greatest(F.max(own).over(up_to), F.max(lent).over(beyond))
+    stats = {"count": count, "mean": total / count, "max": peak}
+    return placed.withColumns(stats).where(~F.col("_is_lent")).select(*rows.columns, *stats)
 
 
 def with_session(events: DataFrame, series: Sequence[str], time: str, gap: timedelta) -> DataFrame:

@@ -10,7 +10,7 @@ from cityflow.feeds.responses import accepted_records, has_whole_keys, parse_res
 from cityflow.operators import merge
 from cityflow.operators.relational import within_bounds_of
 from cityflow.sources.catalog import RAW_CRIME, RAW_WEATHER
-from cityflow.sources.rewrite import finish_stopped_rewrites
+from cityflow.sources.journal import finish_stopped_changes
 from cityflow.sources.scratch import materialize
 from cityflow.sources.warehouse import Warehouse
 
@@ -33,7 +33,7 @@ def replace_forecasts(warehouse: Warehouse, archive: DataFrame) -> None:
 def revise_crime_outcomes(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     """Replace each incident by the provider's latest record of it; return what that did to each."""
     table = warehouse.table(RAW_CRIME)
-    finish_stopped_rewrites(table)
+    finish_stopped_changes(table)
     latest = materialize(merge.last_copy(accepted_records(responses, CRIME), RAW_CRIME.key))
     revisions = materialize(_revisions(table.read(), latest))
     merge.upsert(table, latest)

@@ -9,7 +9,6 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,17 +20,18 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Parquet keeps no minimum and maximum for Spark's default timestamp encoding, so it can't skip.
 PARQUET_DEFAULTS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
-_open_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+# The folders that the open scope will remove; the first is its own.
+_scope_folders: ContextVar[list[Location] | None] = ContextVar("scope_folders", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; a temporary one only in local mode."""
-    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if configured:
+    context = spark.sparkContext
+    if configured := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
         return configured.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
-    return Path(_local_folder().name).as_uri()
+    return f"file://{_local_folder().name}"
 
 
 @functools.cache
@@ -41,33 +41,44 @@ def _local_folder() -> tempfile.TemporaryDirectory:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the open scratch scope, or else in the shared folder."""
-    return f"{_open_scope.get() or shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    scope = _scope_folders.get()
+    return f"{scope[0].path if scope else shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Gather the scratch data made inside the block in a new folder, and remove it at the end.
 
-    DataFrames that were materialized inside the block can't be used after it.
+    DataFrames that were materialized inside the block can't be used after it. Scratch data made
+    outside any scope stays, as Spark's own checkpoints do.
     """
-    folder = Location(spark, scratch_path(spark, "scope"))
-    token = _open_scope.set(folder.path)
+    folders = [Location(spark, scratch_path(spark, "scope"))]
+    token = _scope_folders.set(folders)
     try:
         yield
     finally:
-        _open_scope.reset(token)
-        folder.remove()
+        _scope_folders.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
+def remove_with_scope(folder: Location) -> None:
+    """Hand a folder that the caller has just made over to the open scope, if there is one."""
+    if scope := _scope_folders.get():
+        scope.append(folder)
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute the rows once, into scratch Parquet, and return a scan of them.
 
     This cuts the lineage like a checkpoint. Unlike one it is compressed, lets readers prune
-    columns, and gives the planner a measured size to choose join strategies by. The scan belongs
-    to ``spark``, by default the rows' own session.
+    columns, and gives the planner a measured size to choose join strategies by.
     """
-    spark = spark or rows.sparkSession
-    path = scratch_path(spark, "rows")
+    return save(rows, scratch_path(rows.sparkSession, "rows"), spark)
+
+
+def save(rows: DataFrame, path: str, spark: SparkSession | None = None) -> DataFrame:
+    """Write the rows to a new folder and scan them in ``spark``, by default their own session."""
     with session_defaults(rows.sparkSession, PARQUET_DEFAULTS):
         rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return (spark or rows.sparkSession).read.schema(rows.schema).parquet(path)

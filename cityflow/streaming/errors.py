@@ -16,7 +16,7 @@ from cityflow.monitoring import errors
 from cityflow.operators import merge
 from cityflow.operators.relational import join_null_safe
 from cityflow.operators.throttle import throttle
-from cityflow.sources.rewrite import finish_stopped_rewrites
+from cityflow.sources.journal import finish_stopped_changes
 from cityflow.sources.scratch import materialize
 from cityflow.sources.table import TableSpec, by_month
 from cityflow.sources.warehouse import Warehouse
@@ -108,7 +108,7 @@ def start_incidents(
     incidents = warehouse.table(ERROR_INCIDENTS)
 
     def regroup(increment: Increment) -> None:
-        finish_stopped_rewrites(incidents)
+        finish_stopped_changes(incidents)
         stored = incidents.read()
         # Incidents that ended over a gap before a loader's earliest new error can't change.
         first_new = increment.arrived.groupBy(_LOADER).agg(F.min("ts").alias("first_new"))

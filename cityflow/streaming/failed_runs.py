@@ -71,5 +71,6 @@ def _period_within_reach(events: DataFrame) -> tuple[Column, Column]:
 
 def failed_runs_with_errors(warehouse: Warehouse) -> DataFrame:
     """Each rejected or failed run with each of its errors so far, or with nulls if it has none."""
-    matches = warehouse.read(FAILED_RUN_ERRORS).select(*_ERROR)
-    return warehouse.read(FAILED_RUNS).join(matches, "run_id", "left")
+    matches = warehouse.read(FAILED_RUN_ERRORS)
+    explained = matches.select("run_id").distinct()
+    return union_all([matches, warehouse.read(FAILED_RUNS).join(explained, "run_id", "left_anti")])

@@ -85,6 +85,17 @@ def test_a_document_of_another_shape_is_null(spark):
     check(spark, lambda _: documents.parse_document("given", "array<struct<n: int>>")["n"], expected)
 
 
+def test_a_text_field_takes_only_text_unless_it_is_exempt(spark):
+    def texts(_):
+        shape = "struct<names: map<string, array<string>>, note: string>"
+        document = documents.parse_document("given", shape, any_value_in=["note"])
+        return F.array_append(document["names"]["a"], document["note"])
+
+    mistyped = [f'{{"names": {{"a": ["x", {value}]}}}}' for value in ("5", "true", "{}", "[]")]
+    expected = {'{"names": {"a": ["5", null, "{}"]}, "note": 1.5}': ["5", None, "{}", "1.5"]}
+    check(spark, texts, expected | dict.fromkeys(mistyped))
+
+
 def test_distance_along_a_meridian_and_a_parallel(spark):
     ends = frame(spark, "lat double, lon double", [(61.0, 0.0), (60.0, 0.001)])
     distances = ends.select(geo.distance_m(F.lit(60.0), F.lit(0.0), ends.lat, ends.lon))

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from cityflow.operators import merge
+from cityflow.sources.scratch import scratch_scope
 from cityflow.sources.table import Table, TableSpec, by_day
 from tests.support import at, frame, partitions_of, rows_of
 
@@ -53,6 +56,28 @@ def test_only_the_chosen_copies_of_new_keys_are_inserted(spark, table, choose, i
     assert rows_of(table.read(), "item", "value") == before + expected
 
 
+def test_an_insert_that_stops_between_two_copies_of_a_key_loses_neither(spark, table, monkeypatch):
+    append = Table.append
+
+    def publish_one_row_and_stop(self, rows):
+        append(self, rows.where("item = 8").limit(1))
+        raise InterruptedError
+
+    batch = records(spark, (5, 1, 8, "twin"), (5, 1, 8, "twin"), (5, 1, 9, "other"))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "append", publish_one_row_and_stop)
+        merge.insert_unseen(table, batch)
+    merge.insert_unseen(table, batch)
+    assert rows_of(table.read().where("item > 3")) == rows_of(batch, *ITEMS.columns)
+
+
+def test_a_finished_merge_leaves_nothing_beside_the_table(spark, table):
+    with scratch_scope(spark):
+        merge.insert_unseen(table, records(spark, (5, 1, 8, "new")))
+        merge.upsert(table, records(spark, (6, 2, 8, "newer")))
+    assert not any(Path(f"{table.path}.pending").iterdir())
+
+
 def test_merging_no_records_changes_nothing(spark, table):
     before = rows_of(table.read())
     merge.insert_unseen(table, records(spark))

@@ -10,7 +10,6 @@ from datetime import timedelta
 from itertools import pairwise
 
 import pytest
-from pyspark.sql import functions as F
 
 from cityflow.functions.geo import EARTH_RADIUS_M, Area
 from cityflow.operators import proximity, quality, series
@@ -151,13 +150,16 @@ def test_runs_and_gaps(spark, rng):
     assert rows_of(series.runs(covered, ["name"], "step")) == runs
 
 
-def test_trailing_windows_reach_across_blocks(spark, rng):
-    times = sorted({START + rng.randrange(400) * HOUR + rng.randrange(2) * TICK for _ in range(500)})
-    rows = frame(spark, "name string, time timestamp", [("a", time) for time in times])
-    counted = series.with_trailing(rows, ["name"], "time", 3 * HOUR, {"rows": F.count("*")})
-    assert rows_of(counted, "time", "rows") == [
-        (time, sum(time - 3 * HOUR < other <= time for other in times)) for time in times
-    ]
+def test_trailing_windows_leave_out_what_is_exactly_one_span_old(spark, rng):
+    times = (START + rng.randrange(400) * HOUR + rng.randrange(2) * TICK for _ in range(500))
+    levels = {time: rng.uniform(-5, 5) for time in times}
+    rows = frame(spark, "name int, time timestamp, level double", [(1, *row) for row in levels.items()])
+    expected = []
+    for time in sorted(levels):
+        window = [level for other, level in levels.items() if time - 3 * HOUR < other <= time]
+        expected.append((time, len(window), statistics.mean(window), max(window)))
+    found = series.with_trailing_stats(rows, ["name"], "time", "level", 3 * HOUR)
+    assert_same_rows(rows_of(found, "time", "count", "mean", "max"), expected)
 
 
 def test_a_session_ends_only_after_more_than_the_gap(spark):
