@@ -48,8 +48,12 @@ def weekly_publishers(news: DataFrame) -> DataFrame:
 def rising_terms(news: DataFrame, limit: int = 10) -> DataFrame:
     """Each week's headline words with the greatest gain in articles over the week before."""
     term = F.explode(F.array_distinct(words(F.col("title"), MIN_TERM_LETTERS)))
-    mentions = news.dropna(subset=["published_at"]).select(_week(), "article_id", term.alias("term"))
-    counts = mentions.groupBy("term", "week_start").agg(F.count_distinct("article_id").alias("articles"))
+    counts = (
+        news.dropna(subset=["published_at"])
+        .select(_week(), "article_id", term.alias("term"))
+        .groupBy("term", "week_start")
+        .agg(F.count_distinct("article_id").alias("articles"))
+    )
     week_before = Window.partitionBy("term").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
     changes = counts.withColumn(
         "previous_articles", F.coalesce(F.sum("articles").over(week_before), F.lit(0))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cityflow.feeds.bikepoints import BIKES, SERVICE_AREA
@@ -29,9 +29,11 @@ def _current_stations(snapshots: DataFrame) -> DataFrame:
     return stations.select("station_id", "current.lat", "current.lon", "current.nb_docks")
 
 
-def safety_by_zone(crime: DataFrame, snapshots: DataFrame, zones_per_degree: int = 200) -> DataFrame:
+def safety_by_zone(
+    crime: DataFrame, snapshots: DataFrame, zones_per_degree: int = 200
+) -> DataFrame:
     """Monthly crime in each zone of the map, beside the zone's stations and their occupancy."""
-    zone: list[Column] = [
+    zone = [
         grid_index("lat", zones_per_degree).alias("zone_y"),
         grid_index("lon", zones_per_degree).alias("zone_x"),
     ]
@@ -63,7 +65,10 @@ def crime_near_stations(snapshots: DataFrame, crime: DataFrame, radius_m: float
     spots = (
         staging.crime(_located(crime))
         .groupBy(*_POSITION)
-        .agg(F.count("*").alias("incidents"), F.count_if("is_bicycle_theft").alias("bicycle_thefts"))
+        .agg(
+            F.count("*").alias("incidents"),
+            F.count_if("is_bicycle_theft").alias("bicycle_thefts"),
+        )
     )
     stations, spots = run_side_by_side(
         crime.sparkSession, materialize, [_current_stations(snapshots), spots]
@@ -81,24 +86,26 @@ def crime_near_stations(snapshots: DataFrame, crime: DataFrame, radius_m: float
 
 def rebalancing_candidates(snapshots: DataFrame, radius_m: float = 500) -> DataFrame:
     """For each day a station stood empty, the nearest station that was at least half full."""
-    fullest = F.min(F.struct(-F.col("nb_bikes"), "nb_docks", "lat", "lon", "nb_bikes"))
+    most_bikes_first = (-F.col("nb_bikes")).alias("precedence")
+    fullest = F.min(F.struct(most_bikes_first, "nb_docks", "lat", "lon", "nb_bikes"))
     days = (
         staging.bikepoints(_located(snapshots))
         .where(BIKES.is_met())
         .groupBy("snapshot_date", "station_id")
         .agg(fullest.alias("state"))
-        .select("snapshot_date", "station_id", "state.lat", "state.lon", "state.nb_bikes", "state.nb_docks")
+        .select("snapshot_date", "station_id", "state.*")
     )
     is_empty, is_stocked = F.col("nb_bikes") == 0, F.col("nb_bikes") * 2 >= F.col("nb_docks")
     days = materialize(days.where(is_empty | is_stocked))
 
     place_and_day = ["snapshot_date", *_POSITION]
-    donor = F.struct(F.col("station_id").alias("donor_station_id"), F.col("nb_bikes").alias("donor_bikes"))
+    donor = F.struct(
+        F.col("station_id").alias("donor_station_id"), F.col("nb_bikes").alias("donor_bikes")
+    )
     donors = days.where(is_stocked).groupBy(*place_and_day).agg(F.min(donor).alias("donor"))
     empty = days.where(is_empty).select("station_id", *place_and_day)
-    nearest = nearest_within(
-        empty.select(*place_and_day).distinct(), donors, Reach(radius_m, SERVICE_AREA), ["snapshot_date"]
-    )
+    origins = empty.select(*place_and_day).distinct()
+    nearest = nearest_within(origins, donors, Reach(radius_m, SERVICE_AREA), on=["snapshot_date"])
     return empty.join(nearest, place_and_day, "left").select(
         "snapshot_date", "station_id", "donor.*", "distance_m"
     )
@@ -124,12 +131,17 @@ def walk_clusters(snapshots: DataFrame, walk_m: float = 150) -> DataFrame:
     )
 
 
-def theft_hotspots(crime: DataFrame, cells_per_degree: int = 1000, min_thefts: int = 10) -> DataFrame:
+def theft_hotspots(
+    crime: DataFrame, cells_per_degree: int = 1000, min_thefts: int = 10
+) -> DataFrame:
     """Regions of map cells with many bicycle thefts that touch at a side or a corner."""
     hot_cells = materialize(
         staging.crime(_located(crime))
         .where("is_bicycle_theft")
-        .groupBy(grid_index("lat", cells_per_degree).alias("y"), grid_index("lon", cells_per_degree).alias("x"))
+        .groupBy(
+            grid_index("lat", cells_per_degree).alias("y"),
+            grid_index("lon", cells_per_degree).alias("x"),
+        )
         .agg(F.count_distinct("crime_id").alias("thefts"))
         .where(F.col("thefts") >= min_thefts)
         .withColumn("node", cell_number(F.col("y"), F.col("x")))

@@ -5,7 +5,8 @@ WITH counts AS (
     GROUP BY ALL
 )
 SELECT counts.*,
-    100 * counts.incidents / sum(counts.incidents) OVER (PARTITION BY counts.month_date) AS share_pct,
+    100 * counts.incidents / sum(counts.incidents) OVER (PARTITION BY counts.month_date)
+        AS share_pct,
     coalesce(one_back.incidents, 0) AS previous_incidents,
     100 * (counts.incidents - one_back.incidents) / one_back.incidents AS change_pct,
     (counts.incidents + previous_incidents + coalesce(two_back.incidents, 0)) / 3 AS mean_3_months

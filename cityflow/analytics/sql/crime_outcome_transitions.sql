@@ -3,7 +3,8 @@ WITH case_months AS (
     FROM {{stg_crime}}
     WHERE persistent_id <> '' AND month_date IS NOT NULL
     QUALIFY row_number() OVER (
-        PARTITION BY persistent_id, month_date ORDER BY crime_id DESC, outcome_status DESC NULLS LAST
+        PARTITION BY persistent_id, month_date
+        ORDER BY crime_id DESC, outcome_status DESC NULLS LAST
     ) = 1
 )
 SELECT earlier.outcome_status AS from_outcome,

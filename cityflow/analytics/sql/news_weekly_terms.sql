@@ -16,7 +16,8 @@ changes AS (
         ON earlier.term = counts.term AND earlier.week_start = counts.week_start - 7
 )
 SELECT week_start,
-    row_number() OVER (PARTITION BY week_start ORDER BY previous_articles - articles, term) AS position,
+    row_number() OVER (PARTITION BY week_start ORDER BY previous_articles - articles, term)
+        AS position,
     term, articles, previous_articles
 FROM changes
 QUALIFY position <= 10

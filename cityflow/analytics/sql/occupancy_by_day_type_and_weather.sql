@@ -8,8 +8,9 @@ WITH weather_days AS (
 labelled AS (
     SELECT *,
         CASE
-            WHEN snapshot_date IN (SELECT holiday_date FROM {{stg_bank_holidays}} WHERE is_england_wales)
-                THEN 'holiday'
+            WHEN snapshot_date IN (
+                SELECT holiday_date FROM {{stg_bank_holidays}} WHERE is_england_wales
+            ) THEN 'holiday'
             WHEN isodow(snapshot_date) > 5 THEN 'weekend'
             ELSE 'weekday'
         END AS day_type,

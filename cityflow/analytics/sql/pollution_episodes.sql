@@ -7,7 +7,8 @@ WITH high_hours AS (
 ),
 spells AS (
     SELECT *,
-        clock_hour - to_hours(row_number() OVER (PARTITION BY location_id ORDER BY clock_hour)) AS spell
+        clock_hour - to_hours(row_number() OVER (PARTITION BY location_id ORDER BY clock_hour))
+            AS spell
     FROM high_hours
 )
 SELECT location_id,

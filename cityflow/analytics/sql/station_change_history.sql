@@ -6,7 +6,8 @@ WITH kept AS (
 ),
 marked AS (
     SELECT *,
-        state IS DISTINCT FROM lag(state) OVER (PARTITION BY station_id ORDER BY snapshot_date) AS is_new
+        state IS DISTINCT FROM lag(state) OVER (PARTITION BY station_id ORDER BY snapshot_date)
+            AS is_new
     FROM kept
 ),
 versions AS (
@@ -14,7 +15,8 @@ versions AS (
         min(snapshot_date) AS valid_from, count(*) AS days_seen
     FROM (
         SELECT *,
-            count(*) FILTER (is_new) OVER (PARTITION BY station_id ORDER BY snapshot_date) AS version
+            count(*) FILTER (is_new) OVER (PARTITION BY station_id ORDER BY snapshot_date)
+                AS version
         FROM marked
     )
     GROUP BY ALL

@@ -7,7 +7,8 @@ WITH station_days AS (
 ),
 streaks AS (
     SELECT *,
-        snapshot_date - row_number() OVER (PARTITION BY station_id ORDER BY snapshot_date)::INT AS streak
+        snapshot_date - row_number() OVER (PARTITION BY station_id ORDER BY snapshot_date)::INT
+            AS streak
     FROM station_days
     WHERE is_empty
 )

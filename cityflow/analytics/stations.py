@@ -88,7 +88,9 @@ def change_history(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def occupancy_by_conditions(snapshots: DataFrame, holidays: DataFrame, weather: DataFrame) -> DataFrame:
+def occupancy_by_conditions(
+    snapshots: DataFrame, holidays: DataFrame, weather: DataFrame
+) -> DataFrame:
     """Bike availability on holidays, weekends and weekdays, in wet and in dry weather."""
     bike_days = (
         staging.bikepoints(snapshots)

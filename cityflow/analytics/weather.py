@@ -43,7 +43,8 @@ def daily_conditions(weather: DataFrame, air: DataFrame) -> DataFrame:
 
 def monthly_mix(weather: DataFrame) -> DataFrame:
     """The share of each kind of weather in a city's month. An hour counts by its worst code."""
-    hours = weather.groupBy("location_city", "forecast_date").agg(F.max("weathercode").alias("code"))
+    worst_code = F.max("weathercode").alias("code")
+    hours = weather.groupBy("location_city", "forecast_date").agg(worst_code)
     kinds = hours.groupBy(
         "location_city",
         month_start(utc_date("forecast_date")).alias("month_date"),
@@ -71,7 +72,8 @@ def air_correlation(weather: DataFrame, air: DataFrame) -> DataFrame:
 
     def correlation(column: str) -> Column:
         # Spark's own ``corr`` raises on a constant series in ANSI mode.
-        pearson = F.try_divide(F.covar_pop("level", column), F.stddev_pop("level") * F.stddev_pop(column))
+        spreads = F.stddev_pop("level") * F.stddev_pop(column)
+        pearson = F.try_divide(F.covar_pop("level", column), spreads)
         is_defined = (F.count("*") >= MIN_CORRELATED_HOURS) & varies("level") & varies(column)
         return F.when(is_defined, pearson).alias(f"{column}_correlation")
 

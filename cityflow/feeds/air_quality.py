@@ -23,12 +23,13 @@ def _flatten(body: Column) -> Column:
     """All hours of the first pollutant, then all hours of the second, and so on."""
     hourly, times = body["hourly"], body["hourly"]["time"]
     unmeasured = for_each(times, F.lit(None))
+    values = (F.coalesce(aligned(hourly[field], times), unmeasured) for field in PARAMETERS)
     parameters = F.concat(*(for_each(times, F.lit(name)) for name in PARAMETERS.values()))
     return batch_of(
         location_city=for_each(parameters, F.col("location_city")),
         location_id=for_each(parameters, F.col("location_id")),
         parameter=parameters,
-        value=F.concat(*(F.coalesce(aligned(hourly[name], times), unmeasured) for name in PARAMETERS)),
+        value=F.concat(*values),
         unit=for_each(parameters, F.lit(UNIT)),
         measured_at=F.flatten(F.array_repeat(F.transform(times, parse_instant), len(PARAMETERS))),
     )

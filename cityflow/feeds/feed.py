@@ -54,7 +54,8 @@ class Feed:
 
 def batch_of(**columns: Column) -> Column:
     """A response's records, column by column: a struct of arrays of equal length."""
-    return F.struct(*(F.coalesce(values, F.array()).alias(name) for name, values in columns.items()))
+    arrays = (F.coalesce(values, F.array()).alias(name) for name, values in columns.items())
+    return F.struct(*arrays)
 
 
 def for_each(items: Column, value: Column) -> Column:

@@ -61,11 +61,12 @@ def parse_responses(responses: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     A response is broken rather than intact if the request failed, or if its payload is not JSON
     of the feed's shape. Only the column of a response's own feed can hold records.
     """
+    verdicts = [_steps(feed).is_intact for feed in feeds]
     return (
         use_all_cores(responses.where(F.col("feed").isin([feed.name for feed in feeds])))
         .withColumns({_body_column(feed): _steps(feed).body for feed in feeds})
         .withColumns({feed.records_column: _steps(feed).records for feed in feeds})
-        .withColumn("is_intact", F.coalesce(*(_steps(feed).is_intact for feed in feeds), F.lit(False)))
+        .withColumn("is_intact", F.coalesce(*verdicts, F.lit(False)))
         .drop(*map(_body_column, feeds))
     )
 
@@ -124,7 +125,8 @@ def records_of(parsed: DataFrame, feed: Feed, admitted: Column) -> DataFrame:
     return (
         parsed.where(F.col("feed") == feed.name)
         .select("batch_id", "ingested_at", records.alias("position", "record"))
-        .select("batch_id", "position", "ingested_at", "record.*", F.lit(feed.source).alias("_source"))
+        .select("batch_id", "position", "ingested_at", "record.*")
+        .withColumn("_source", F.lit(feed.source))
     )
 
 

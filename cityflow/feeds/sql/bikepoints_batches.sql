@@ -3,10 +3,13 @@ WITH unpacked AS (
     SELECT *,
         body -> '$[*]' AS stations,
         [[
-            [p ->> 'value' FOR p IN json_extract(s, '$.additionalProperties[*]') IF (p ->> 'key') = wanted][1]
+            [p ->> 'value' FOR p IN json_extract(s, '$.additionalProperties[*]')
+             IF (p ->> 'key') = wanted][1]
             FOR wanted IN ['NbBikes', 'NbEmptyDocks', 'NbDocks']
         ] FOR s IN stations] AS texts,
-        [[if(regexp_full_match(t, '[0-9]+'), try_cast(t AS BIGINT), NULL) FOR t IN ts] FOR ts IN texts] AS counts
+        [[
+            if(regexp_full_match(t, '[0-9]+'), try_cast(t AS BIGINT), NULL) FOR t IN station_texts
+        ] FOR station_texts IN texts] AS counts
     FROM {{answered}}
     WHERE feed = 'bikepoints' AND json_type(body) = 'ARRAY'
 )

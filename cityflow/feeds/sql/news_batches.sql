@@ -1,7 +1,8 @@
 -- The intact news responses, each with the list of its records.
 WITH unpacked AS (
     SELECT *,
-        [a FOR a IN json_extract(body, '$.articles[*]') IF (a ->> 'url') <> '' AND (a ->> 'title') <> ''] AS kept
+        [a FOR a IN json_extract(body, '$.articles[*]')
+         IF (a ->> 'url') <> '' AND (a ->> 'title') <> ''] AS kept
     FROM {{answered}}
     WHERE feed = 'news'
       AND json_type(body) = 'OBJECT'
@@ -19,4 +20,5 @@ SELECT archived, batch_id, feed,
         _source: 'newsapi'
     } FOR a IN kept] AS records
 FROM unpacked
-WHERE list_count([a ->> 'publishedAt' FOR a IN kept]) = list_count([r.published_at FOR r IN records])
+WHERE list_count([a ->> 'publishedAt' FOR a IN kept])
+    = list_count([r.published_at FOR r IN records])

@@ -8,7 +8,10 @@ WITH unpacked AS (
     FROM {{answered}}
     WHERE feed = 'weather'
       AND json_type(body, [
-          '$.hourly.time', '$.hourly.temperature_2m', '$.hourly.windspeed_10m', '$.hourly.weathercode'
+          '$.hourly.time',
+          '$.hourly.temperature_2m',
+          '$.hourly.windspeed_10m',
+          '$.hourly.weathercode'
       ]) IS NOT DISTINCT FROM ['ARRAY', 'ARRAY', 'ARRAY', 'ARRAY']
 )
 SELECT archived, batch_id, feed,

@@ -1 +1 @@
-"""Column expressions. None depends on the session's time zone or ANSI mode, and none runs Python."""
+"""Column expressions. None depends on the session's time zone, and none runs Python."""

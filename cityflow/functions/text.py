@@ -28,7 +28,8 @@ def parse_count(text: Column) -> Column:
 
     A count too large to store becomes the largest bigint, so that a range rule still sees it.
     """
-    return F.when(text.rlike(r"\A\d+\z"), F.coalesce(text.try_cast("bigint"), F.lit(_LARGEST_BIGINT)))
+    number = F.coalesce(text.try_cast("bigint"), F.lit(_LARGEST_BIGINT))
+    return F.when(text.rlike(r"\A\d+\z"), number)
 
 
 def parse_decimal(text: Column) -> Column:

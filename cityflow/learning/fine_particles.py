@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from datetime import datetime
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ def estimate(air: DataFrame, weather: DataFrame, train_before: datetime) -> Data
     observed = F.col("pm25")
     is_training = observed.isNotNull() & (F.col("measured_at") < instant(train_before))
     optional = [F.log1p("no2"), F.log1p("o3"), F.col("temperature"), F.col("wind")]
-    features = [F.log1p("pm10"), *(part for value in optional for part in _with_missing_flag(value))]
+    features = [F.log1p("pm10"), *chain.from_iterable(map(_with_missing_flag, optional))]
     untrained = F.log1p("pm10") + math.log(_USUAL_FINE_SHARE)
     log_estimate = fit_linear(samples.where(is_training), features, F.log1p(observed), untrained)
     return samples.where(~is_training).select(

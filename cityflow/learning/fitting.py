@@ -21,13 +21,16 @@ def feature_vector(columns: Sequence[Column | str]) -> Column:
     return array_to_vector(F.array(*columns).cast("array<double>")).alias("features")
 
 
-def fit_linear(training: DataFrame, features: Sequence[Column], label: Column, default: Column) -> Column:
+def fit_linear(
+    training: DataFrame, features: Sequence[Column], label: Column, default: Column
+) -> Column:
     """Fit least squares and return the prediction as an expression; ``default`` without data."""
     if training.isEmpty():
         return default
     examples = training.select(feature_vector(features), label.alias("label"))
     model = LinearRegression(solver="normal", regParam=_RIDGE).fit(examples)
-    terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients.toArray()))
+    weights = model.coefficients.toArray().tolist()
+    terms = (feature * weight for feature, weight in zip(features, weights))
     return sum(terms, F.lit(model.intercept))
 
 

@@ -66,7 +66,7 @@ def _history(snapshots: DataFrame, holidays: DataFrame) -> DataFrame:
         F.coalesce(F.when(is_day_off, on_days_off), on_working_days, on_days_off).alias("usual"),
     )
     last_deviation = F.coalesce(F.lag(actual - F.col("usual")).over(by_date), F.lit(0.0))
-    return described.withColumn("last_deviation", last_deviation).where(F.col("baseline").isNotNull())
+    return described.withColumn("last_deviation", last_deviation).dropna(subset=["baseline"])
 
 
 def usage_types(snapshots: DataFrame, types: int = 4) -> DataFrame:

@@ -15,7 +15,7 @@ from cityflow.sources.scratch import materialize
 
 _TRAITS = ["category", "location_type", "district"]
 _DISTRICTS_PER_DEGREE = 20
-_HASHED_FEATURES = 2**14
+_HASH_BUCKETS = 2**14
 
 
 def predict(crime: DataFrame, train_before_month: str) -> DataFrame:
@@ -32,19 +32,25 @@ def predict(crime: DataFrame, train_before_month: str) -> DataFrame:
 
     scored = incidents.where(~is_training)
     if total and 0 < resolved < total:
-        hasher = FeatureHasher(inputCols=_TRAITS, outputCol="features", numFeatures=_HASHED_FEATURES)
+        hasher = FeatureHasher(inputCols=_TRAITS, outputCol="features", numFeatures=_HASH_BUCKETS)
         # A unit normal prior on each weight: traits that are rarely seen stay near no effect.
-        regression = LogisticRegression(weightCol="count", regParam=1 / total, standardization=False, tol=1e-4)
+        regression = LogisticRegression(
+            weightCol="count", regParam=1 / total, standardization=False, tol=1e-4
+        )
         scored = regression.fit(hasher.transform(examples)).transform(hasher.transform(scored))
         probability = vector_to_array("probability")[1]
     else:
         probability = F.lit(resolved / total if total else 0.5)
-    return scored.select("crime_id", "month", "category", "is_resolved", probability.alias("probability"))
+    return scored.select(
+        "crime_id", "month", "category", "is_resolved", probability.alias("probability")
+    )
 
 
 def _incidents(crime: DataFrame) -> DataFrame:
     """One row per incident. Where its rows disagree the smallest value counts, and any outcome."""
-    district = cell_number(grid_index("lat", _DISTRICTS_PER_DEGREE), grid_index("lon", _DISTRICTS_PER_DEGREE))
+    district = cell_number(
+        grid_index("lat", _DISTRICTS_PER_DEGREE), grid_index("lon", _DISTRICTS_PER_DEGREE)
+    )
     return (
         staging.crime(crime)
         .where(F.col("month_date").isNotNull())

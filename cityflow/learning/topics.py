@@ -49,7 +49,8 @@ def assign_topics(news: DataFrame, max_topics: int = 40) -> DataFrame:
 
     counted = counter.transform(articles)
     is_telling = F.size(F.unwrap_udt("counts")["values"]) > 0
-    weighted = IDF(inputCol="counts", outputCol="weights").fit(counted).transform(counted.where(is_telling))
+    rarity = IDF(inputCol="counts", outputCol="weights").fit(counted)
+    weighted = rarity.transform(counted.where(is_telling))
     points = Normalizer(inputCol="weights", outputCol="features").transform(weighted)
     topics = max(2, min(max_topics, round(math.sqrt(2 * size))))
     model = fit_clusters(points, topics, attempts=1, max_steps=20)
@@ -70,9 +71,9 @@ def _articles(news: DataFrame) -> DataFrame:
     """Each article once, as it was first stored, with its words."""
     first_stored = first_rows(news, ["article_id"], ["ingested_at", "title", "description"])
     text = F.regexp_replace(F.concat_ws(" ", "title", "description"), _MARKUP, " ")
-    tokens = first_stored.select("article_id", "title", words(text, _MIN_WORD_LETTERS).alias("tokens"))
+    tokens = first_stored.withColumn("tokens", words(text, _MIN_WORD_LETTERS))
     remover = StopWordsRemover(inputCol="tokens", outputCol="words", caseSensitive=True)
-    return remover.transform(tokens).drop("tokens")
+    return remover.transform(tokens).select("article_id", "title", "words")
 
 
 def _label(centre: np.ndarray, vocabulary: list[str]) -> str:
@@ -81,6 +82,5 @@ def _label(centre: np.ndarray, vocabulary: list[str]) -> str:
 
 
 def _as_other(articles: DataFrame) -> DataFrame:
-    return articles.select(
-        "article_id", "title", F.lit(OTHER_TOPIC).alias("topic"), F.lit(OTHER_LABEL).alias("topic_terms")
-    )
+    catch_all = {"topic": F.lit(OTHER_TOPIC), "topic_terms": F.lit(OTHER_LABEL)}
+    return articles.select("article_id", "title").withColumns(catch_all)

@@ -37,9 +37,11 @@ def run_model_tests(models: Mapping[str, DataFrame]) -> DataFrame:
     """One row per declared test with its ``failures``: null rows, or values that repeat."""
 
     def result(model: str, column: str, test: str, failures: Column) -> Column:
-        labels = {"model": model, "column_name": column, "test": test}
         return F.struct(
-            *(F.lit(value).alias(name) for name, value in labels.items()), failures.alias("failures")
+            F.lit(model).alias("model"),
+            F.lit(column).alias("column_name"),
+            F.lit(test).alias("test"),
+            failures.alias("failures"),
         )
 
     def null_tests(model: str) -> DataFrame:

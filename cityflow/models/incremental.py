@@ -67,8 +67,8 @@ def update_safety_overview(
     update = last_update + 1
 
     def new_tallies(spec: TableSpec) -> DataFrame:
-        table = raw.table(spec)
-        rows = table.read_since(taken_until[spec.name]) if spec.name in taken_until else table.read()
+        table, since = raw.table(spec), taken_until.get(spec.name)
+        rows = table.read() if since is None else table.read_since(since)
         if ingested_before:
             rows = rows.where(F.col("ingested_at") < instant(ingested_before))
         labels = {"table_name": F.lit(spec.name), "update_number": F.lit(update)}
@@ -83,7 +83,8 @@ def update_safety_overview(
         return
     touched = all_tallies.where(is_among(F.col("month_date"), months))
     by_source = (touched.where(F.col("table_name") == spec.name) for spec in _TALLIES_OF)
-    target.table(safety.MART_SAFETY_OVERVIEW).replace_partitions(safety.overview_of_tallies(*by_source))
+    mart = target.table(safety.MART_SAFETY_OVERVIEW)
+    mart.replace_partitions(safety.overview_of_tallies(*by_source))
 
     reached = added.groupBy("update_number", "table_name").agg(
         F.max("last_ingested_at").alias("last_ingested_at")

@@ -76,7 +76,8 @@ def monthly_bikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_city_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the daily city-conditions mart and read it back."""
-    rows = conditions.city_conditions(stg_weather(spark, data_dir), stg_air_quality(spark, data_dir))
+    weather, air = stg_weather(spark, data_dir), stg_air_quality(spark, data_dir)
+    rows = conditions.city_conditions(weather, air)
     mart = build.write_mart(Warehouse.scratch(spark), conditions.MART_CITY_CONDITIONS, rows)
     return lists_as_text(mart)
 
@@ -97,13 +98,17 @@ def mart_news_enriched(
 def mart_safety_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the monthly safety mart and read it back."""
     rows = safety.safety_overview(
-        stg_crime(spark, data_dir), stg_bikepoints(spark, data_dir), stg_bank_holidays(spark, data_dir)
+        stg_crime(spark, data_dir),
+        stg_bikepoints(spark, data_dir),
+        stg_bank_holidays(spark, data_dir),
     )
     return build.write_mart(Warehouse.scratch(spark), safety.MART_SAFETY_OVERVIEW, rows)
 
 
 def incremental_safety_overview(
-    spark: SparkSession, data_dir: str, update_times: Sequence[datetime] = defaults.MART_UPDATE_TIMES
+    spark: SparkSession,
+    data_dir: str,
+    update_times: Sequence[datetime] = defaults.MART_UPDATE_TIMES,
 ) -> DataFrame:
     """Grow the safety mart by one update per given ingestion time, and a last one for the rest."""
     raw, target = Warehouse.open(spark, data_dir), Warehouse.scratch(spark)
@@ -112,7 +117,9 @@ def incremental_safety_overview(
     return target.read(safety.MART_SAFETY_OVERVIEW).select(*safety.HEADLINE_COLUMNS)
 
 
-def refresh_marts(spark: SparkSession, data_dir: str, as_of: datetime = defaults.AS_OF) -> DataFrame:
+def refresh_marts(
+    spark: SparkSession, data_dir: str, as_of: datetime = defaults.AS_OF
+) -> DataFrame:
     """Expose the seven staging views, rebuild the three marts and report the size of each."""
     models = build.build_models(Warehouse.open(spark, data_dir), Warehouse.scratch(spark), as_of)
     return build.model_sizes(models)
@@ -127,7 +134,9 @@ def model_tests(spark: SparkSession, data_dir: str, as_of: datetime = defaults.A
 def not_null_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged incidents without an id, a category or a valid month, once for each that they lack."""
     failures = rows_with_nulls(stg_crime(spark, data_dir), ["crime_id", "category", "month_date"])
-    return failures.select("column_name", "crime_id", "category", "month", "street_name", "ingested_at")
+    return failures.select(
+        "column_name", "crime_id", "category", "month", "street_name", "ingested_at"
+    )
 
 
 def unique_failures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,8 @@ WITH nulls AS (
     SELECT 'stg_bikepoints' AS model, count(*) - count(COLUMNS(['station_id', 'snapshot_date']))
     FROM {{stg_bikepoints}}
     UNION ALL BY NAME
-    SELECT 'stg_bank_holidays' AS model, count(*) - count(COLUMNS(['division', 'title', 'holiday_date']))
+    SELECT 'stg_bank_holidays' AS model,
+        count(*) - count(COLUMNS(['division', 'title', 'holiday_date']))
     FROM {{stg_bank_holidays}}
     UNION ALL BY NAME
     SELECT 'stg_crime' AS model, count(*) - count(COLUMNS(['crime_id']))
@@ -36,7 +37,8 @@ results AS (
     UNION ALL
     SELECT 'stg_news', 'article_id', 'unique', count(*) FROM repeats WHERE model = 'stg_news'
     UNION ALL
-    SELECT 'stg_countries', 'country_code', 'unique', count(*) FROM repeats WHERE model = 'stg_countries'
+    SELECT 'stg_countries', 'country_code', 'unique', count(*)
+    FROM repeats WHERE model = 'stg_countries'
     UNION ALL
     SELECT 'stg_crime', 'crime_id', 'unique', count(*) FROM repeats WHERE model = 'stg_crime'
     UNION ALL

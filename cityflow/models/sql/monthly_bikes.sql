@@ -1,7 +1,8 @@
 WITH months AS (
     SELECT date_trunc('month', snapshot_date)::DATE AS month_date,
         count(DISTINCT station_id) AS total_stations,
-        [avg(nb_bikes), avg(nb_docks), avg(occupancy_rate) * 100]::VARCHAR[]::DECIMAL(38, 18)[] AS means
+        [avg(nb_bikes), avg(nb_docks), avg(occupancy_rate) * 100]::VARCHAR[]::DECIMAL(38, 18)[]
+            AS means
     FROM {{stg_bikepoints}}
     GROUP BY ALL
 )

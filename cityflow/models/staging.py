@@ -62,7 +62,10 @@ def news(raw: DataFrame, as_of: datetime) -> DataFrame:
 def countries(raw: DataFrame) -> DataFrame:
     """Country facts with numeric population and area."""
     return raw.withColumns(
-        {"population": F.col("population").cast("bigint"), "area_km2": F.col("area_km2").cast("double")}
+        {
+            "population": F.col("population").cast("bigint"),
+            "area_km2": F.col("area_km2").cast("double"),
+        }
     )
 
 

@@ -52,7 +52,7 @@ def error_counts(logs: DataFrame, window: timedelta = ERROR_WINDOW) -> DataFrame
 
 
 def alerts(counts: DataFrame, threshold: int = 0) -> DataFrame:
-    """The ``error_counts`` above a threshold. Only each clock hour's first alert is ``notified``."""
+    """The ``error_counts`` above a threshold. Only the first of each clock hour is ``notified``."""
     raised = counts.where(F.col("error_count") > threshold).withColumns(
         {
             "hour": hour_number("window_start"),

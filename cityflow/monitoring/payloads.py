@@ -52,5 +52,11 @@ def field_drift(responses: DataFrame) -> DataFrame:
     )
     missing = F.max("objects").over(Window.partitionBy("feed")) - F.col("objects")
     return counts.select(
-        "feed", "field", "objects", "null_objects", missing.alias("missing_objects"), "first_seen", "last_seen"
+        "feed",
+        "field",
+        "objects",
+        "null_objects",
+        missing.alias("missing_objects"),
+        "first_seen",
+        "last_seen",
     ).where(F.col("field").isNotNull())

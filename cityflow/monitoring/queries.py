@@ -20,7 +20,9 @@ from cityflow.sources.catalog import (
 from cityflow.sources.warehouse import Warehouse, read_table
 
 
-def error_counts(spark: SparkSession, data_dir: str, window: timedelta = errors.ERROR_WINDOW) -> DataFrame:
+def error_counts(
+    spark: SparkSession, data_dir: str, window: timedelta = errors.ERROR_WINDOW
+) -> DataFrame:
     """The error metric over the stored log: each loader's errors in each time window."""
     return errors.error_counts(read_table(spark, data_dir, FUNCTION_LOGS), window)
 
@@ -68,7 +70,9 @@ def audit_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.audit(Warehouse.open(spark, data_dir))
 
 
-def source_freshness(spark: SparkSession, data_dir: str, as_of: datetime = defaults.AS_OF) -> DataFrame:
+def source_freshness(
+    spark: SparkSession, data_dir: str, as_of: datetime = defaults.AS_OF
+) -> DataFrame:
     """The age of each source's last load, flagged as stale after a day."""
     return tables.freshness(Warehouse.open(spark, data_dir), as_of)
 

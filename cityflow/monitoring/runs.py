@@ -23,7 +23,7 @@ def _with_run_date(runs: DataFrame) -> DataFrame:
 
 
 def _total(column: str) -> Column:
-    return F.coalesce(F.sum(column), F.lit(0))
+    return F.coalesce(F.sum(column), F.lit(0)).alias(column)
 
 
 def daily_health(runs: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def daily_health(runs: DataFrame) -> DataFrame:
         F.count_if(F.col("status") == REJECTED).alias("rejected"),
         F.count_if(F.col("status") == FAILED).alias("failed"),
         (succeeded / F.count("*") * 100).alias("success_pct"),
-        *(_total(name).alias(name) for name in ("rows_extracted", "rows_inserted", "duplicate_keys")),
+        *map(_total, ("rows_extracted", "rows_inserted", "duplicate_keys")),
         F.max("micros").alias("longest"),
     )
     medians = exact_median(timed, day, "micros", bucket_width=MICROS_PER_SECOND)
@@ -74,15 +74,17 @@ def volume_anomalies(runs: DataFrame) -> DataFrame:
     active_days = (
         _with_run_date(runs)
         .groupBy("table_name", "run_date")
-        .agg(_total("rows_inserted").alias("rows"))
+        .agg(_total("rows_inserted"))
         .withColumn("silent_until", F.coalesce(F.lead("run_date").over(by_date) - 1, "run_date"))
     )
-    all_days = active_days.withColumn("date", F.explode(F.sequence("run_date", "silent_until"))).select(
-        "table_name",
-        F.col("date").alias("run_date"),
-        F.when(F.col("date") == F.col("run_date"), F.col("rows")).otherwise(0).alias("rows_inserted"),
+    inserted = F.when(F.col("date") == F.col("run_date"), F.col("rows_inserted")).otherwise(0)
+    all_days = (
+        active_days.withColumn("date", F.explode(F.sequence("run_date", "silent_until")))
+        .select("table_name", "date", inserted)
+        .toDF("table_name", "run_date", "rows_inserted")
     )
-    week = F.sort_array(F.collect_list("rows_inserted").over(by_date.rowsBetween(-BASELINE_DAYS, -1)))
+    days_before = by_date.rowsBetween(-BASELINE_DAYS, -1)
+    week = F.sort_array(F.collect_list("rows_inserted").over(days_before))
     median = F.when(F.size(week) == BASELINE_DAYS, F.get(week, BASELINE_DAYS // 2))
     rows, baseline = F.col("rows_inserted"), F.col("baseline")
     verdict = (

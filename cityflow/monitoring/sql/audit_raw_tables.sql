@@ -25,7 +25,9 @@ FROM {{rules}}
 LEFT JOIN stored USING (feed)
 GROUP BY ALL
 UNION ALL
-SELECT 'raw_' || feed, 'duplicate_key', '*', count(document) - count(DISTINCT merge_key), count(document)
+SELECT 'raw_' || feed, 'duplicate_key', '*',
+    count(document) - count(DISTINCT merge_key),
+    count(document)
 FROM (SELECT DISTINCT feed FROM {{rules}})
 LEFT JOIN stored USING (feed)
 GROUP BY feed

@@ -19,5 +19,8 @@ SELECT feed, field,
     max(feed_objects) - count(*) AS missing_objects,
     min(ingested_at) AS first_seen,
     max(ingested_at) AS last_seen
-FROM (SELECT *, unnest(json_keys(item)) AS field, unnest(json_type(item, '$.*')) AS kind FROM inspected)
+FROM (
+    SELECT *, unnest(json_keys(item)) AS field, unnest(json_type(item, '$.*')) AS kind
+    FROM inspected
+)
 GROUP BY feed, field

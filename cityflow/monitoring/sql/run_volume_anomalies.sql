@@ -11,10 +11,13 @@ calendar AS (
 ),
 compared AS (
     SELECT table_name, run_date, coalesce(total, 0) AS rows_inserted,
-        if(count(*) OVER week = 7, quantile_disc(coalesce(total, 0), 0.5) OVER week, NULL) AS baseline
+        if(count(*) OVER week = 7, quantile_disc(coalesce(total, 0), 0.5) OVER week, NULL)
+            AS baseline
     FROM calendar
     LEFT JOIN sums USING (table_name, run_date)
-    WINDOW week AS (PARTITION BY table_name ORDER BY run_date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
+    WINDOW week AS (
+        PARTITION BY table_name ORDER BY run_date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING
+    )
 )
 SELECT *,
     CASE

@@ -62,7 +62,9 @@ def audit(raw: Warehouse, feeds: Sequence[Feed] = DAILY_FEEDS) -> DataFrame:
     return union_all(map(findings, feeds))
 
 
-def freshness(raw: Warehouse, as_of: datetime, stale_after: timedelta = timedelta(hours=24)) -> DataFrame:
+def freshness(
+    raw: Warehouse, as_of: datetime, stale_after: timedelta = timedelta(hours=24)
+) -> DataFrame:
     """When each city, air site, station and country was last loaded, and whether that is stale."""
     per_day = union_all(
         raw.read(spec)

@@ -31,7 +31,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not (edges := materialize(_between_groups(edges, renames))).isEmpty():
         renames = _collapse(edges)
         moved = labels.join(renames.toDF("component", "merged_into"), "component", "left")
-        labels = materialize(moved.select("node", F.coalesce("merged_into", "component").alias("component")))
+        component = F.coalesce("merged_into", "component").alias("component")
+        labels = materialize(moved.select("node", component))
     return labels
 
 

@@ -89,7 +89,9 @@ def _touched_partitions(
     if partitioning.source in spec.key:
         losing = keys.select(partitioning.value())
     else:
-        nearby = within_bounds_of(stored, keys, [name for name in spec.key if name in spec.required])
+        never_null = [name for name in spec.key if name in spec.required]
+        nearby = within_bounds_of(stored, keys, never_null)
         losing = join_null_safe(nearby, keys, spec.key, "left_semi").select(partitioning.column)
-    touched = losing.withColumn("gains", F.lit(False)).union(rows.select(partitioning.value(), F.lit(True)))
+    gaining = rows.select(partitioning.value(), F.lit(True).alias("gains"))
+    touched = gaining.union(losing.withColumn("gains", F.lit(False)))
     return dict(touched.groupBy(partitioning.column).agg(F.bool_or("gains")).collect())

@@ -76,8 +76,12 @@ def nearest_within(
     *tile_levels, single_sites = _levels(sites, reach, on, counts=())
     opened = _surrounding_cells(origins.select(*origin), reach)
     for tiles in tile_levels:
-        pairs = in_reach(opened, tiles).withColumn("best", F.min(at_most).over(Window.partitionBy(*origin)))
-        opened = pairs.where(at_least <= F.col("best")).select(*origin, F.col("tile").alias("parent"))
+        opened = (
+            in_reach(opened, tiles)
+            .withColumn("best", F.min(at_most).over(Window.partitionBy(*origin)))
+            .where(at_least <= F.col("best"))
+            .select(*origin, F.col("tile").alias("parent"))
+        )
     nearest = F.min(F.struct("distance_m", *details)).alias("nearest")
     return in_reach(opened, single_sites).groupBy(*origin).agg(nearest).select(*origin, "nearest.*")
 
@@ -101,7 +105,9 @@ def linked_groups(sites: DataFrame, reach: Reach, count: str) -> DataFrame:
     return positions.join(groups, "a").drop("a")
 
 
-def _reached(origins: DataFrame, sites: DataFrame, reach: Reach, counts: Sequence[str]) -> DataFrame:
+def _reached(
+    origins: DataFrame, sites: DataFrame, reach: Reach, counts: Sequence[str]
+) -> DataFrame:
     """For each origin, the tiles and single sites that together hold just the sites in reach."""
     room = reach.radius_m - _distance_to_site()
     opened = _surrounding_cells(origins.select("lat", "lon"), reach)
@@ -128,8 +134,8 @@ def _levels(
 
     A row stands for sites within ``spread_m`` of its centre, and names its ``parent`` tile.
     """
-    centre_lat, centre_lon = F.col("site_lat"), F.col("site_lon")
-    corners = (distance_m(centre_lat, centre_lon, F.col(edge), F.col("west")) for edge in ("south", "north"))
+    centre = F.col("site_lat"), F.col("site_lon")
+    corners = (distance_m(*centre, F.col(edge), F.col("west")) for edge in ("south", "north"))
     spread = F.when(F.col("sites") > 1, F.greatest(*corners) * _MARGIN + _SLACK_M).otherwise(0.0)
     summary = [
         F.count("*").alias("sites"),

@@ -106,10 +106,7 @@ def duplicate_keys_in(batch: str, key: Sequence[str]) -> Column:
 
 
 def count_violations(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """One row per rule, even if it holds: ``rule``, ``column_name``, ``violations``, ``total_rows``.
-
-    All rules are counted in one scan.
-    """
+    """One row for each rule, from one scan: its ``violations`` and the table's ``total_rows``."""
     lines = (
         f"""named_struct(
             'rule', '{rule.kind}',
@@ -122,7 +119,7 @@ def count_violations(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def count_duplicate_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Rows minus distinct keys, null equal to null, as one row like those of ``count_violations``."""
+    """Rows minus distinct keys, null equal to null, in the form of ``count_violations``."""
     total_rows = F.coalesce(F.sum("count"), F.lit(0))
     return rows.groupBy(*key).count().select(
         F.lit("duplicate_key").alias("rule"),

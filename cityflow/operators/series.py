@@ -12,7 +12,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cityflow.functions.dates import micros, micros_between, shifted, slot_number
+from cityflow.functions.dates import micros, micros_between, slot_number
 from cityflow.operators.relational import join_null_safe
 
 
@@ -24,7 +24,10 @@ def runs(rows: DataFrame, series: Sequence[str], step: str, *measures: Column) -
     place = F.row_number().over(Window.partitionBy(*series).orderBy(step))
     members = rows.withColumn("_run", F.col(step) - place).groupBy(*series, "_run")
     return members.agg(
-        F.min(step).alias("first"), F.max(step).alias("last"), F.count("*").alias("length"), *measures
+        F.min(step).alias("first"),
+        F.max(step).alias("last"),
+        F.count("*").alias("length"),
+        *measures,
     ).drop("_run")
 
 
@@ -86,7 +89,9 @@ def with_session(events: DataFrame, series: Sequence[str], time: str, gap: timed
     found among the slots and handed to the events by a join. Null is a series of its own.
     """
     slotted = events.withColumn("_slot", slot_number(time, gap))
-    slots = slotted.groupBy(*series, "_slot").agg(F.min(time).alias("first"), F.max(time).alias("last"))
+    slots = slotted.groupBy(*series, "_slot").agg(
+        F.min(time).alias("first"), F.max(time).alias("last")
+    )
     in_order = Window.partitionBy(*series).orderBy("_slot")
     pauses = slots.withColumn("pause", micros_between(F.lag("last").over(in_order), "first"))
     sessions = pauses.select(

@@ -45,8 +45,8 @@ def throttle(
             lambda group: _possible_slots(group, quiet_micros), slots.schema
         )
         slotted_events = events.withColumn("_slot", slot_number(time, resolution))
-        candidates = join_null_safe(slotted_events, possible, [*series, "_slot"], "semi").drop("_slot")
-    chosen = materialize(first_rows(candidates, [*series, time], [tie_break]))
+        candidates = join_null_safe(slotted_events, possible, [*series, "_slot"], "semi")
+    chosen = materialize(first_rows(candidates.drop("_slot"), [*series, time], [tie_break]))
     return _with_suppressed(chosen, events, series, time, quiet)
 
 

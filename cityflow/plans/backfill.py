@@ -63,7 +63,8 @@ def fill_history(
         partial(fill_air_quality, past_days=air_days),
         partial(fill_crime, months=crime_months),
     ]
-    return union_all(run_side_by_side(warehouse.spark, lambda fill: fill(warehouse, archive), backfills))
+    reports = run_side_by_side(warehouse.spark, lambda fill: fill(warehouse, archive), backfills)
+    return union_all(reports)
 
 
 def _parse(archive: DataFrame, feed: Feed) -> DataFrame:
@@ -84,4 +85,6 @@ def _fill(
         F.count("*").alias("responses"),
         F.count_if(~F.col("is_usable")).alias("responses_skipped"),
     )
-    return report.withColumns({name: rows.select(F.count("*")).scalar() for name, rows in counted.items()})
+    return report.withColumns(
+        {name: rows.select(F.count("*")).scalar() for name, rows in counted.items()}
+    )

@@ -16,7 +16,7 @@ from cityflow.sources.warehouse import Warehouse
 
 
 def insert_crime_once(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
-    """Store each new incident exactly once, even if its response repeats it; return the new rows."""
+    """Store each new incident once, even if its response repeats it, and return the new rows."""
     records = materialize(accepted_records(responses, CRIME))
     inserted = merge.insert_unseen(warehouse.table(RAW_CRIME), records, merge.first_copy)
     return inserted.select(*RAW_CRIME.columns)

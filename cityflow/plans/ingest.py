@@ -76,8 +76,9 @@ def _outcomes(
     checked: DataFrame, written: DataFrame, feeds: Sequence[Feed], unwritable: list[str]
 ) -> DataFrame:
     inserted = written.groupBy("batch_id").agg(F.count("*").alias("rows_inserted"))
-    table_name = F.coalesce(*(F.when(F.col("feed") == feed.name, feed.table.name) for feed in feeds))
-    status = F.when(is_accepted() & F.col("feed").isin(unwritable), FAILED).otherwise(F.col("status"))
+    feed_name = F.col("feed")
+    table_name = F.coalesce(*(F.when(feed_name == feed.name, feed.table.name) for feed in feeds))
+    status = F.when(is_accepted() & feed_name.isin(unwritable), FAILED).otherwise(F.col("status"))
     return checked.join(inserted, "batch_id", "left").select(
         "batch_id",
         table_name.alias("table_name"),
@@ -92,9 +93,8 @@ def _outcomes(
 
 def log_runs(warehouse: Warehouse, outcomes: DataFrame, started_at: datetime) -> None:
     """Append the outcomes to the run log. The data is stored by now, so a failure only warns."""
-    runs = outcomes.withColumns(
-        {"run_id": F.uuid(), "started_at": instant(started_at), "finished_at": F.current_timestamp()}
-    )
+    times = {"started_at": instant(started_at), "finished_at": F.current_timestamp()}
+    runs = outcomes.withColumns({"run_id": F.uuid(), **times})
     try:
         warehouse.table(INGEST_RUNS).append(runs)
     except Exception:

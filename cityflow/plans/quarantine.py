@@ -36,7 +36,8 @@ def dead_letters(responses: DataFrame, feeds: Sequence[Feed] = DAILY_FEEDS) -> D
         F.lit(None).alias("highest"),
         F.when(answered, "unreadable payload").otherwise("request failed").alias("message"),
     )
-    reasons = F.when(F.col("is_intact"), F.col("violations")).otherwise(F.array(breakage.cast(VIOLATION)))
+    if_broken = F.array(breakage.cast(VIOLATION))
+    reasons = F.when(F.col("is_intact"), F.col("violations")).otherwise(if_broken)
     # A generator rather than a filter, for the reason given at ``records_of``.
     unless_accepted = F.explode(F.when(~is_accepted(), F.array(reasons)))
     checked = check_responses(responses, feeds)

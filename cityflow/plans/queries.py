@@ -147,7 +147,8 @@ def backfill_all(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_crime_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert each new incident exactly once, and return the inserted rows."""
     source = Warehouse.open(spark, data_dir)
-    return corrections.insert_crime_once(source.trial_copy([RAW_CRIME]), source.read(FEED_RESPONSES))
+    trial = source.trial_copy([RAW_CRIME])
+    return corrections.insert_crime_once(trial, source.read(FEED_RESPONSES))
 
 
 def upsert_weather_observations(spark: SparkSession, data_dir: str) -> DataFrame:

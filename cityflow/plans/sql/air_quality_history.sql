@@ -8,6 +8,7 @@ FROM (
     FROM {{air_quality_batches}}
     WHERE archived AND len([r FOR r IN records IF r.measured_at IS NULL]) = 0
 )
-LEFT JOIN (SELECT DISTINCT location_id, parameter, measured_at, true AS is_stored FROM raw_air_quality)
-    USING (location_id, parameter, measured_at)
+LEFT JOIN (
+    SELECT DISTINCT location_id, parameter, measured_at, true AS is_stored FROM raw_air_quality
+) USING (location_id, parameter, measured_at)
 WHERE measured_at::DATE BETWEEN ingested_at::DATE - 60 AND ingested_at::DATE

@@ -12,7 +12,8 @@ loaded (feed, fetched, inserted, stored) AS (
     SELECT 'weather', count(*), count(*) FILTER (is_inserted), (SELECT count(*) FROM raw_weather)
     FROM {{weather_history}}
     UNION ALL
-    SELECT 'air_quality', count(*), count(*) FILTER (is_inserted), (SELECT count(*) FROM raw_air_quality)
+    SELECT 'air_quality', count(*), count(*) FILTER (is_inserted),
+        (SELECT count(*) FROM raw_air_quality)
     FROM {{air_quality_history}}
     UNION ALL
     SELECT 'crime', count(*), count(*) FILTER (is_inserted), (SELECT count(*) FROM raw_crime)

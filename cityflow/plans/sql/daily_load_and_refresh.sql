@@ -1,4 +1,6 @@
-WITH rebuild AS (SELECT count(*) > 0 AS is_due FROM {{quality_report}} WHERE feed = 'crime' AND passed),
+WITH rebuild AS (
+    SELECT count(*) > 0 AS is_due FROM {{quality_report}} WHERE feed = 'crime' AND passed
+),
 crime AS (
     SELECT * FROM {{ingest_crime}} WHERE (FROM rebuild)
     UNION ALL BY NAME SELECT * FROM raw_crime WHERE NOT (FROM rebuild)

@@ -9,7 +9,8 @@ SELECT latest.*,
     count(stored.crime_id) AS rows_replaced,
     CASE
         WHEN count(stored.crime_id) = 0 THEN 'inserted'
-        WHEN bool_or(stored.outcome_status IS DISTINCT FROM latest.outcome_status) THEN 'outcome_changed'
+        WHEN bool_or(stored.outcome_status IS DISTINCT FROM latest.outcome_status)
+            THEN 'outcome_changed'
         ELSE 'outcome_same'
     END AS action
 FROM latest

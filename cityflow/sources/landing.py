@@ -54,8 +54,8 @@ def read_landed(spark: SparkSession, folder: str, ingested_at: datetime | None =
     The ingestion time defaults to when the file was written. A file doesn't say which city or
     site was asked for: set ``location_city`` and ``location_id`` before loading weather or air.
     """
-    reader = spark.read.format("binaryFile").options(pathGlobFilter="*.json", recursiveFileLookup=True)
-    files, path = reader.load(folder), F.col("path")
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.json", recursiveFileLookup=True)
+    path = F.col("path")
     arrival = instant(ingested_at) if ingested_at else F.col("modificationTime")
     return files.where(path.rlike(_FEED_AND_BATCH)).select(
         F.regexp_extract(path, _FEED_AND_BATCH, 2).cast("bigint").alias("batch_id"),

@@ -15,7 +15,10 @@ from cityflow.sources.files import Location
 from cityflow.sources.scratch import PARQUET_DEFAULTS
 
 # A small write costs per file rather than per byte, so its folders should not share one task.
-_WRITE_DEFAULTS = PARQUET_DEFAULTS | {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+_WRITE_DEFAULTS = {
+    **PARQUET_DEFAULTS,
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+}
 
 
 @dataclass(frozen=True)

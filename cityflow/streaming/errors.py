@@ -90,9 +90,8 @@ def start_notifications(
         pending = materialize(_entries_since(increment.history, "received_at", resume_at))
         due = throttle(pending, _LOADER, "received_at", "log_id", quiet)
         new = due.where(~F.col("received_at").eqNullSafe(F.col("last_sent")))
-        notifications.replace_partition(
-            increment.number, new.withColumnsRenamed({"received_at": "notified_at", "ts": "error_ts"})
-        )
+        new = new.withColumnsRenamed({"received_at": "notified_at", "ts": "error_ts"})
+        notifications.replace_partition(increment.number, new)
 
     entries = errors.loader_errors(logs).select(*_LOADER, "log_id", "ts", "received_at")
     return start_with_history("notifications", entries, warehouse, notify, every)

@@ -68,7 +68,8 @@ def start_city_conditions(
 
 def station_status(snapshots: DataFrame) -> DataFrame:
     """Each station's latest snapshot and when it last had a bike, from a table or a stream."""
-    latest = F.max(F.struct("snapshot_date", "nb_bikes", "nb_docks", "station_name", "occupancy_rate"))
+    precedence = ["snapshot_date", "nb_bikes", "nb_docks", "station_name"]
+    latest = F.max(F.struct(*precedence, "occupancy_rate"))
     last_stocked = F.max(F.when(F.col("nb_bikes") > 0, F.col("snapshot_date")))
     stations = (
         staging.bikepoints(snapshots)

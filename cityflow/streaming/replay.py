@@ -48,7 +48,9 @@ def replay(
         arrivals = Warehouse.scratch(source.spark)
         inboxes = [arrivals.table(replace(spec, partitioning=None)) for spec in specs]
         streams = [inbox.read_stream() for inbox in inboxes]
-        parts = (split_by_time(source.read(spec), spec.arrival_time, min_increments) for spec in specs)
+        parts = [
+            split_by_time(source.read(spec), spec.arrival_time, min_increments) for spec in specs
+        ]
         for delivery in zip_longest(*parts):
             for inbox, rows in zip(inboxes, delivery):
                 if rows is not None:

@@ -59,7 +59,7 @@ def start_stream(
 def start_upserts(
     spec: TableSpec, aggregate: DataFrame, warehouse: Warehouse, every: timedelta | None
 ) -> StreamingQuery:
-    """Mirror a streaming aggregate in a table, by upserting the rows that each increment changes."""
+    """Mirror a streaming aggregate in a table, by upserting what each increment changes."""
 
     def upsert(changed: DataFrame, _: int) -> None:
         merge.upsert(warehouse.table(spec), materialize(changed, warehouse.spark))
@@ -79,7 +79,8 @@ def start_with_history(
     This is for jobs that must look back at single events of any age. Stream state could never
     let go of those; from a table, an increment reads only the stretch of time that it touches.
     """
-    table = warehouse.table(TableSpec(f"{name}_history", dict(events.dtypes), partitioning=BY_INCREMENT))
+    spec = TableSpec(f"{name}_history", dict(events.dtypes), partitioning=BY_INCREMENT)
+    table = warehouse.table(spec)
 
     def process(rows: DataFrame, number: int) -> None:
         table.replace_partition(number, rows)

@@ -13,6 +13,7 @@ from cityflow.sources import catalog
 from tests.support import INPUT_TABLES, at, table_rows
 
 _NAMES = ["Ashby", "ashby", "Ashby ", "Éry", "Ａ", "🚲", ""]
+_BAD_MONTHS = ["2025-13", "2025-1", "2025-11\n"]
 _LATITUDES = [None, 0.0, 51.0, 52.0, 52.01, *(51.5 + step * 0.0007 for step in range(6))]
 _LONGITUDES = [None, -1.0, 0.5, -0.0, 0.0, -0.0001, 0.0012, -0.0019]
 
@@ -91,7 +92,7 @@ _RECIPES: dict[str, tuple[int, dict[str, Sequence | Callable[[int], object]]]] =
         {
             "division": ["england-and-wales", "England-and-Wales", "scotland"],
             "holiday_date": ["2026-02-14", "2026-02-16", "2026-02-30", "2026-3-2", "2025-12", ""],
-            "notes": [None, "", " \t", " moved  on\n"],
+            "notes": [None, "", "\u00a0\t", "\u2003moved  on\n"],
         },
     ),
     catalog.RAW_CRIME.name: (
@@ -105,7 +106,7 @@ _RECIPES: dict[str, tuple[int, dict[str, Sequence | Callable[[int], object]]]] =
             "lon": _LONGITUDES,
             "street_name": [None, *_NAMES, *"abcdefg"],
             "outcome_status": [None, None, "", "fined"],
-            "month": [None, "2025-13", "2025-1", "2025-11\n", "2025-09", "2025-11", "2025-12", "2026-02"],
+            "month": [None, *_BAD_MONTHS, "2025-09", "2025-11", "2025-12", "2026-02"],
         },
     ),
     catalog.INGEST_RUNS.name: (
@@ -114,9 +115,9 @@ _RECIPES: dict[str, tuple[int, dict[str, Sequence | Callable[[int], object]]]] =
             "run_id": lambda number: f"run{number}",
             "table_name": ["raw_crime", "raw_countries", "RAW_CRIME"],
             "rows_inserted": [None, 0, 1, 2, 50],
-            "null_violations": [[], [None, "value: 2 null(s)", "value: 2 null(s)"], ["a:b: 1", "x"]],
+            "null_violations": [[], ["value: 2 null(s)"] * 2, [None, "a:b: 1", "x", "url: 1"]],
             "range_violations": [[], ["lon: 03 value(s) outside [-1.0, 0.5]", "lon:  3", "lon: ٣"]],
-            "started_at": [*_moments("2026-02-21T18:00", timedelta(hours=31), 12), at("2026-03-07")],
+            "started_at": _moments("2026-02-22T02:00", timedelta(hours=31), 13),
             "finished_at": [None, *_HOURS],
             "status": [None, "success", "Success", "warning", "failed"],
         },

@@ -7,12 +7,17 @@ HOURS = ["2026-03-08T00:00", "2026-03-08T01:00"]
 
 def weather(time: list = HOURS, **series: object) -> dict:
     valid = {"temperature_2m": 5.0, "windspeed_10m": 10.0, "weathercode": 3}
-    return {"hourly": {"time": time} | {name: [v] * len(time) for name, v in valid.items()} | series}
+    return _hourly(time, valid, series)
 
 
 def air(time: list = HOURS, **series: object) -> dict:
     valid = {"pm10": 1.0, "pm2_5": 2.0, "nitrogen_dioxide": 3.0, "ozone": 4.0}
-    return {"hourly": {"time": time} | {name: [v] * len(time) for name, v in valid.items()} | series}
+    return _hourly(time, valid, series)
+
+
+def _hourly(time: list, valid: dict, series: dict) -> dict:
+    constant = {name: [value] * len(time) for name, value in valid.items()}
+    return {"hourly": {"time": time} | constant | series}
 
 
 def article(**fields: object) -> dict:
@@ -34,4 +39,5 @@ def holiday(**fields: object) -> dict:
 
 def incident(crime_id: int | None, outcome: str | None = None, **fields: object) -> dict:
     status = None if outcome is None else {"category": outcome}
-    return {"id": crime_id, "category": "mugging", "month": "2026-01", "outcome_status": status} | fields
+    valid = {"id": crime_id, "category": "mugging", "month": "2026-01", "outcome_status": status}
+    return valid | fields

@@ -53,7 +53,7 @@ _FILLERS = {
 
 def arrow_table(schema: str, rows: Iterable[Mapping | tuple]) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    named = [row if isinstance(row, Mapping) else dict(zip(fields.names, row, strict=True)) for row in rows]
+    named = [row if isinstance(row, Mapping) else dict(zip(fields.names, row)) for row in rows]
     assert all(set(row) <= set(fields.names) for row in named), "unknown column in a test row"
     return pa.Table.from_pylist(named, fields)
 
@@ -101,7 +101,7 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
 
 
 def _sort_key(row: tuple) -> list:
-    return [(value is None, round(value, 6) if isinstance(value, float) else value) for value in row]
+    return [(cell is None, round(cell, 6) if isinstance(cell, float) else cell) for cell in row]
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
@@ -132,7 +132,7 @@ def assert_matches_sql(result: DataFrame, name: str, data_dir: Path) -> None:
     expected = run_sql(data_dir, equivalent_sql(name))
     actual = result.toArrow()
     assert actual.schema.names == expected.schema.names
-    assert [field.type.id for field in actual.schema] == [field.type.id for field in expected.schema]
+    assert [kind.id for kind in actual.schema.types] == [kind.id for kind in expected.schema.types]
     assert_same_rows(rows_of(actual), rows_of(expected))
 
 
@@ -144,7 +144,7 @@ def plan_of(result: DataFrame) -> str:
 def partitions_of(table: Table) -> dict[str, list[str]]:
     """The names of the data files in each partition folder."""
     folders = sorted(Path(table.path).glob("*=*"))
-    return {folder.name: sorted(file.name for file in folder.glob("*.parquet")) for folder in folders}
+    return {part.name: sorted(file.name for file in part.glob("*.parquet")) for part in folders}
 
 
 @contextmanager

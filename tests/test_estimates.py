@@ -107,14 +107,19 @@ def test_the_forecast_scores_every_day_that_has_an_earlier_one(spark, data_dir):
 
 
 def test_the_forecast_beats_the_last_value_and_does_not_look_ahead(sample):
-    snapshots, holidays = sample.read(catalog.RAW_BIKEPOINTS), sample.read(catalog.RAW_BANK_HOLIDAYS)
-    days = occupancy.forecast(snapshots, holidays, defaults.OCCUPANCY_TRAINING_END)
+    def forecast(snapshots):
+        holidays = sample.read(catalog.RAW_BANK_HOLIDAYS)
+        return occupancy.forecast(snapshots, holidays, defaults.OCCUPANCY_TRAINING_END)
+
+    snapshots = sample.read(catalog.RAW_BIKEPOINTS)
+    days = forecast(snapshots)
     scores = days.toPandas()
-    assert mean_error(scores.actual, scores.predicted) <= 0.8 * mean_error(scores.actual, scores.baseline)
+    baseline_error = mean_error(scores.actual, scores.baseline)
+    assert mean_error(scores.actual, scores.predicted) <= 0.8 * baseline_error
 
     day = date(2026, 2, 25)
     bikes = F.when(F.col("snapshot_date") < day, F.col("nb_bikes")).otherwise(0)
-    emptied = occupancy.forecast(snapshots.withColumn("nb_bikes", bikes), holidays, defaults.OCCUPANCY_TRAINING_END)
+    emptied = forecast(snapshots.withColumn("nb_bikes", bikes))
     before, after = (
         dict(rows_of(result.where(F.col("snapshot_date") == day), "station_id", "predicted"))
         for result in (days, emptied)
@@ -145,7 +150,8 @@ def test_fine_particle_estimates_halve_the_error_without_seeing_the_holdout(samp
     holdout = estimates.where("role = 'holdout'").select("observed", "estimate").toPandas()
     training = air.where(is_fine & is_early & F.col("value").between(0, 10_000))
     plain_mean = training.agg(F.avg("value")).first()[0]
-    assert mean_error(holdout.observed, holdout.estimate) <= mean_error(holdout.observed, plain_mean) / 2
+    plain_error = mean_error(holdout.observed, plain_mean)
+    assert mean_error(holdout.observed, holdout.estimate) <= plain_error / 2
 
     blind = fine_particles.estimate(air.where(~is_fine | is_early), weather, end)
     columns = ["location_id", "measured_at", "estimate"]
@@ -175,7 +181,8 @@ def test_outcome_probabilities_beat_category_shares_without_seeing_scored_outcom
     assert area_under_roc(truth, scored.probability) > area_under_roc(truth, by_category)
     assert scored.probability.mean() == pytest.approx(truth.mean(), abs=0.03)
 
-    hidden = crime.withColumn("outcome_status", F.when(F.col("month") < end, F.col("outcome_status")))
+    only_early = F.when(F.col("month") < end, F.col("outcome_status"))
+    hidden = crime.withColumn("outcome_status", only_early)
     blind = outcomes.predict(hidden, end).toPandas().sort_values("crime_id")
     assert list(blind.probability) == pytest.approx(list(scored.probability), abs=0.01)
 
@@ -184,7 +191,8 @@ def test_usage_types_are_tight_and_settled(spark, sample):
     means = run_sql(
         sample.root,
         """SELECT station_id, isodow(snapshot_date) AS day, avg(nb_bikes / nb_docks) AS mean
-           FROM raw_bikepoints WHERE nb_docks > 0 AND nb_bikes BETWEEN 0 AND nb_docks GROUP BY ALL""",
+           FROM raw_bikepoints WHERE nb_docks > 0 AND nb_bikes BETWEEN 0 AND nb_docks
+           GROUP BY ALL""",
     )
     profiles = means.to_pandas().pivot(index="station_id", columns="day", values="mean").dropna()
     found = learning.cluster_station_profiles(spark, sample.root).toPandas()
@@ -205,7 +213,7 @@ def test_topics_separate_themes_and_set_wordless_articles_aside(spark):
     themes = ["ferry harbour", "helmet safety", "smog warning", "tram fares", "bridge repairs"]
     rng = random.Random(5)
     articles = [
-        {"article_id": f"{number}", "title": "News", "description": f"<p>{'and so on ' * 300}{theme}"}
+        {"article_id": f"{number}", "description": f"<p>{'and so on ' * 300}{theme}"}
         for number, theme in enumerate(rng.sample(themes * 12, 60))
     ]
     odd_ones = [articles[0], {"article_id": "blank"}, {"article_id": "emoji", "title": "🚲 42"}]
@@ -214,7 +222,8 @@ def test_topics_separate_themes_and_set_wordless_articles_aside(spark):
     assert found.count() == 62
     assert labels["blank"] == labels["emoji"] == topics.OTHER_LABEL
     for article in articles:
-        assert set(labels[article["article_id"]].split(", ")) == set(article["description"].split()[-2:])
+        theme_words = article["description"].split()[-2:]
+        assert set(labels[article["article_id"]].split(", ")) == set(theme_words)
 
 
 def test_topics_follow_the_subjects_of_the_sample_articles(spark, data_root):

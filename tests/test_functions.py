@@ -63,7 +63,7 @@ def test_decimals_exclude_what_only_java_reads_as_a_number(spark):
 
 
 def test_all_unicode_white_space_is_stripped_from_the_ends(spark):
-    check(spark, text.strip_white_space, {" \t a  b \r\n": "a  b", " 　": "", "a": "a"})
+    check(spark, text.strip_white_space, {"\u00a0\t a  b\u2003\r\n": "a  b", " \u3000": "", "a": "a"})
 
 
 def test_words_are_runs_of_letters(spark):
@@ -82,7 +82,8 @@ def test_a_document_is_one_whole_standard_json_value(spark):
 def test_a_document_of_another_shape_is_null(spark):
     others = dict.fromkeys(['{"n": 1}', '[{"n": "1"}]', '[{"n": 1.5}]', '[{"n": 1}, 2]'])
     expected = {'[{"n": 1, "extra": [true]}, {}]': [1, None], "[]": []} | others
-    check(spark, lambda _: documents.parse_document("given", "array<struct<n: int>>")["n"], expected)
+    numbers = documents.parse_document("given", "array<struct<n: int>>")["n"]
+    check(spark, lambda _: numbers, expected)
 
 
 def test_a_text_field_takes_only_text_unless_it_is_exempt(spark):

@@ -98,7 +98,8 @@ def test_the_last_country_loaded_wins_even_with_nulls_and_an_older_time(spark, w
         response(2, "countries", [country(population=2)]),
         response(3, "countries", [country(name=None)], ingested_at=at("2026-03-10")),
     ]
-    outcomes = load_responses(warehouse, table_frame(spark, FEED_RESPONSES, rows), [feeds.COUNTRIES])
+    responses = table_frame(spark, FEED_RESPONSES, rows)
+    outcomes = load_responses(warehouse, responses, [feeds.COUNTRIES])
     assert rows_of(outcomes, "batch_id", "rows_inserted") == [(1, 1), (2, 1), (3, 0)]
     assert rows_of(warehouse.read(RAW_COUNTRIES), "population", "currencies") == [(None, ["GBP"])]
 
@@ -160,7 +161,8 @@ def test_the_weather_backfill_fills_gaps_in_its_period_without_a_gate(spark, war
 
 def test_the_air_backfill_counts_its_days_back_from_the_request(spark, warehouse):
     hours = ["2026-03-05T23:00", "2026-03-06T00:00", "2026-03-08T23:00", "2026-03-09T00:00"]
-    archive = table_frame(spark, ARCHIVE_RESPONSES, [response(1, "air_quality", payloads.air(hours))])
+    rows = [response(1, "air_quality", payloads.air(hours))]
+    archive = table_frame(spark, ARCHIVE_RESPONSES, rows)
     backfill.fill_air_quality(warehouse, archive, past_days=2)
     times = warehouse.read(RAW_AIR_QUALITY).select("measured_at").distinct()
     assert rows_of(times) == [(at(hour),) for hour in hours[1:3]]

@@ -97,7 +97,7 @@ def test_an_upsert_moves_rows_and_leaves_other_partitions_alone(spark, table):
     assert partitions_of(table)["day=2026-01-03"] == untouched
 
 
-def test_an_upsert_that_stops_halfway_through_its_overwrite_loses_nothing(spark, table, monkeypatch):
+def test_an_upsert_that_stops_in_its_overwrite_loses_nothing(spark, table, monkeypatch):
     def empty_one_partition_and_stop(self, rows):
         self.replace_partition("2026-01-02", rows.where("false"))
         raise InterruptedError

@@ -60,7 +60,7 @@ def metres(a, b):
 def positions(rng, count):
     """Positions on both sides of longitude 0: some far apart, some close, some within metres."""
     spreads = rng.choices([0.02, 0.002, 0.00003], k=count)
-    return [(51.97 + rng.uniform(-spread, spread), rng.uniform(-spread, spread)) for spread in spreads]
+    return [(51.97 + rng.uniform(-far, far), rng.uniform(-far, far)) for far in spreads]
 
 
 def test_totals_within_reach(spark, rng):
@@ -100,7 +100,7 @@ def test_linked_groups(spark, rng):
         REACH,
         "size",
     )
-    found = {(lat, lon): rest for lat, lon, *rest in rows_of(linked, "lat", "lon", "group", "in_reach")}
+    found = {row[:2]: row[2:] for row in rows_of(linked, "lat", "lon", "group", "in_reach")}
     links = {a: [b for b in sites if metres(a, b) <= 150] for a in sites}
     labels = components_of((a, b) for a in sites for b in links[a])
     assert [found[site][1] for site in sites] == [len(links[site]) for site in sites]
@@ -153,7 +153,8 @@ def test_runs_and_gaps(spark, rng):
 def test_trailing_windows_leave_out_what_is_exactly_one_span_old(spark, rng):
     times = (START + rng.randrange(400) * HOUR + rng.randrange(2) * TICK for _ in range(500))
     levels = {time: rng.uniform(-5, 5) for time in times}
-    rows = frame(spark, "name int, time timestamp, level double", [(1, *row) for row in levels.items()])
+    readings = [(1, *reading) for reading in levels.items()]
+    rows = frame(spark, "name int, time timestamp, level double", readings)
     expected = []
     for time in sorted(levels):
         window = [level for other, level in levels.items() if time - 3 * HOUR < other <= time]

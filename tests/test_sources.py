@@ -78,7 +78,7 @@ def test_reading_recent_rows_skips_older_folders(spark, warehouse):
     assert rows_of(table.read_since(instant(at("2026-01-02T00:30"))), "crime_id") == [(3,)]
 
 
-def test_clustering_keeps_every_row_and_each_city_and_pollutant_together(spark, data_root, warehouse):
+def test_clustering_keeps_each_city_and_pollutant_together(spark, data_root, warehouse):
     raw = Warehouse.open(spark, str(data_root / "sf0.01"))
     table = cluster_air_quality(raw, warehouse)
     assert rows_of(table.read()) == rows_of(raw.read(RAW_AIR_QUALITY))
@@ -124,7 +124,7 @@ def test_session_defaults_yield_to_the_user_and_are_taken_back(spark):
 
 def test_landed_files_hold_the_payloads_byte_for_byte(spark, tmp_path):
     # Made-up bodies, some of them deliberately not JSON.
-    bodies = ['{"città":\r\n "🚲"}\n', "[]", "[]", "﻿{}", '{"cut', "", None]
+    bodies = ['{"città":\r\n "🚲"}\n', "[]", "[]", "\ufeff{}", '{"cut', "", None]
     rows = [response(number, "news", body, http_status=500) for number, body in enumerate(bodies)]
     folder = tmp_path / "landing zone"
     assert landing.land_responses(table_frame(spark, FEED_RESPONSES, rows), str(folder)) == 5

@@ -70,7 +70,8 @@ def test_ingest_takes_each_key_once_and_logs_every_response(warehouse):
 
     first = [response(1, "crime", [incident(1)]), response(2, "crime", None)]
     second = [response(3, "crime", [incident(1, "revised"), incident(2), incident(2)])]
-    stream_with_a_stop(warehouse, start, RAW_CRIME, {FEED_RESPONSES: first}, {FEED_RESPONSES: second})
+    deliveries = {FEED_RESPONSES: first}, {FEED_RESPONSES: second}
+    stream_with_a_stop(warehouse, start, RAW_CRIME, *deliveries)
     stored = rows_of(warehouse.read(RAW_CRIME), "crime_id", "outcome_status")
     assert stored == [(1, None), (2, None), (2, None)]
     logged = set(rows_of(warehouse.read(INGEST_RUNS), "batch_id", "status"))
