@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+from pyspark.ml.clustering import KMeansModel
 from pyspark.ml.feature import IDF, CountVectorizer, Normalizer, StopWordsRemover
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,9 @@ _VOCABULARY_SIZE = 20_000
 _MIN_ARTICLES_PER_WORD = 2
 _MAX_SHARE_PER_WORD = 0.25
 _MIN_WORD_LETTERS = 3
+_SAME_THEME_COSINE = 0.7
 _LABEL_WORDS = 3
+_MIN_LABEL_WEIGHT = 0.25
 _MARKUP = r"<[^<>]*>|&#?\w+;"
 
 
@@ -30,7 +33,7 @@ def assign_topics(news: DataFrame, max_topics: int = 40) -> DataFrame:
 
     Titles and whole descriptions become TF-IDF vectors of unit length, which k-means groups.
     Words found in over a quarter of the articles say nothing about a theme and are left out.
-    Topics are numbered from 1, largest first; a small corpus gets fewer than ``max_topics``.
+    Topics are numbered from 1, largest first, and there are at most ``max_topics``.
     """
     articles = materialize(_articles(news))
     size = articles.count()
@@ -55,13 +58,11 @@ def assign_topics(news: DataFrame, max_topics: int = 40) -> DataFrame:
     topics = max(2, min(max_topics, round(math.sqrt(2 * size))))
     model = fit_clusters(points, topics, attempts=1, max_steps=20)
 
-    sizes = np.array(model.summary.clusterSizes)
-    numbers = np.argsort(np.argsort(-sizes, kind="stable")) + 1
-    labels = [_label(centre, vocabulary) for centre in model.clusterCenters()]
+    numbers, labels = _topics_of_clusters(model, vocabulary)
     themed = model.transform(points).select(
         "article_id",
         "title",
-        F.get(F.lit(numbers.tolist()), "prediction").alias("topic"),
+        F.get(F.lit(numbers), "prediction").alias("topic"),
         F.get(F.lit(labels), "prediction").alias("topic_terms"),
     )
     return themed.union(_as_other(counted.where(~is_telling)))
@@ -76,9 +77,26 @@ def _articles(news: DataFrame) -> DataFrame:
     return remover.transform(tokens).select("article_id", "title", "words")
 
 
+def _topics_of_clusters(model: KMeansModel, vocabulary: list[str]) -> tuple[list[int], list[str]]:
+    """Each cluster's topic number and label.
+
+    With more clusters than there are themes, k-means splits some themes. So a cluster joins the
+    largest one whose centre points nearly the same way.
+    """
+    sizes, centres = np.array(model.summary.clusterSizes), np.array(model.clusterCenters())
+    sizes = sizes[: len(centres)]
+    directions = centres / np.linalg.norm(centres, axis=1, keepdims=True)
+    is_alike = directions @ directions.T >= _SAME_THEME_COSINE
+    leaders = np.where(is_alike, sizes, -1).argmax(axis=1)
+    by_size = np.argsort(-np.bincount(leaders, weights=sizes), kind="stable").tolist()
+    numbers = [by_size.index(leader) + 1 for leader in leaders]
+    return numbers, [_label(centres[leader], vocabulary) for leader in leaders]
+
+
 def _label(centre: np.ndarray, vocabulary: list[str]) -> str:
     heaviest = np.argsort(-centre, kind="stable")[:_LABEL_WORDS]
-    return ", ".join(vocabulary[index] for index in heaviest if centre[index] > 0)
+    prominent = heaviest[centre[heaviest] >= centre.max() * _MIN_LABEL_WEIGHT]
+    return ", ".join(vocabulary[index] for index in prominent)
 
 
 def _as_other(articles: DataFrame) -> DataFrame:

@@ -34,6 +34,8 @@ def build_session(
         .config("spark.sql.session.timeZone", "UTC")
         # Recording the Python call site of every expression triples the time to build a plan.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # One increment of a stream generates more classes than the default cache can keep.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config(map=dict(settings or {}))
     )
     return (builder.master(master) if master else builder).getOrCreate()

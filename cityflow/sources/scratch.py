@@ -12,14 +12,11 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cityflow.session import session_defaults
 from cityflow.sources.files import Location
+from cityflow.sources.parquet import write_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Parquet keeps no minimum and maximum for Spark's default timestamp encoding, so it can't skip.
-PARQUET_DEFAULTS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
-
 # The folders that the open scope will remove; the first is its own.
 _scope_folders: ContextVar[list[Location] | None] = ContextVar("scope_folders", default=None)
 
@@ -79,6 +76,5 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 
 def save(rows: DataFrame, path: str, spark: SparkSession | None = None) -> DataFrame:
     """Write the rows to a new folder and scan them in ``spark``, by default their own session."""
-    with session_defaults(rows.sparkSession, PARQUET_DEFAULTS):
-        rows.write.parquet(path)
+    write_parquet(rows, path)
     return (spark or rows.sparkSession).read.schema(rows.schema).parquet(path)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import secrets
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -12,13 +11,10 @@ from pyspark.sql import functions as F
 from cityflow.functions.dates import month_start, utc_date
 from cityflow.session import session_defaults
 from cityflow.sources.files import Location
-from cityflow.sources.scratch import PARQUET_DEFAULTS
+from cityflow.sources.parquet import write_parquet
 
 # A small write costs per file rather than per byte, so its folders should not share one task.
-_WRITE_DEFAULTS = {
-    **PARQUET_DEFAULTS,
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-}
+_SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 
 @dataclass(frozen=True)
@@ -129,25 +125,21 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows that fall in few partitions, as a day's do. Each task writes what it holds."""
-        # A killed write leaves finished task files behind. Under the same attempt id, the next
-        # write would publish them along with its own and double those rows.
-        attempt = {"mapreduce.job.application.attempt.id": str(1 + secrets.randbelow(2**31 - 1))}
-        self._write(self._storable(rows), "append", attempt)
+        write_parquet(self._storable(rows), self.path, "append", self._folders)
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table; partitions without new rows go."""
-        self._write(self._laid_out(rows), "overwrite", {"partitionOverwriteMode": "static"})
+        self._overwrite(rows, "static")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that these rows fall in, and leave the others alone."""
-        self._write(self._laid_out(rows), "overwrite", {"partitionOverwriteMode": "dynamic"})
+        self._overwrite(rows, "dynamic")
 
     def replace_partition(self, value: object, rows: DataFrame) -> None:
         """Make these rows the content of one partition, even if there are none."""
         column = self.spec.partitioning.column
-        writer = self.spec.conform(rows).drop(column).write.mode("overwrite")
-        with session_defaults(rows.sparkSession, PARQUET_DEFAULTS):
-            writer.parquet(f"{self.path}/{column}={value}")
+        folder = f"{self.path}/{column}={value}"
+        write_parquet(self.spec.conform(rows).drop(column), folder, "overwrite")
 
     @property
     def _folders(self) -> list[str]:
@@ -167,7 +159,7 @@ class Table:
             return ranges.sortWithinPartitions(*order)
         return rows.hint("rebalance", *self._folders) if self._folders else rows
 
-    def _write(self, rows: DataFrame, mode: str, options: Mapping[str, str]) -> None:
-        writer = rows.write.mode(mode).options(**options).partitionBy(self._folders)
-        with session_defaults(rows.sparkSession, _WRITE_DEFAULTS):
-            writer.parquet(self.path)
+    def _overwrite(self, rows: DataFrame, scope: str) -> None:
+        rows = self._laid_out(rows)
+        with session_defaults(rows.sparkSession, _SPREAD_SMALL_WRITES):
+            write_parquet(rows, self.path, "overwrite", self._folders, partitionOverwriteMode=scope)

@@ -63,7 +63,8 @@ def test_decimals_exclude_what_only_java_reads_as_a_number(spark):
 
 
 def test_all_unicode_white_space_is_stripped_from_the_ends(spark):
-    check(spark, text.strip_white_space, {"\u00a0\t a  b\u2003\r\n": "a  b", " \u3000": "", "a": "a"})
+    expected = {" \t a  b \r\n": "a  b", " 　": "", "a": "a"}
+    check(spark, text.strip_white_space, expected)
 
 
 def test_words_are_runs_of_letters(spark):
