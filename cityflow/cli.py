@@ -19,6 +19,7 @@ from cityflow.plans import backfill, corrections, daily, ingest, layout, quarant
 from cityflow.registry import ready_made_queries
 from cityflow.session import build_session
 from cityflow.sources import catalog, landing
+from cityflow.sources.files import Location
 from cityflow.sources.scratch import scratch_scope
 from cityflow.sources.warehouse import Warehouse
 from cityflow.streaming import errors, failed_runs, loads
@@ -51,10 +52,19 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return 0
     logging.basicConfig(level=logging.WARNING)
     spark = spark or build_session()
+    if args.command == "init":
+        Location(spark, args.warehouse).make_folder()
     with scratch_scope(spark):
         return args.run(Warehouse.open(spark, args.warehouse), args) or 0
 
 
+def _init(warehouse: Warehouse, args: Namespace) -> None:
+    """Create a warehouse, empty or with the responses, raw tables and logs of another folder."""
+    if args.source:
+        source = Warehouse.open(warehouse.spark, args.source)
+        warehouse.import_tables(source, list(filter(source.has, catalog.INPUT_TABLES)))
+
+
 def _load(warehouse: Warehouse, args: Namespace) -> None:
     """Load responses into the raw tables."""
     feeds = [feed for feed in DAILY_FEEDS if not args.feeds or feed.name in args.feeds]
@@ -70,7 +80,10 @@ def _daily(warehouse: Warehouse, args: Namespace) -> int:
 
 def _quarantine(warehouse: Warehouse, args: Namespace) -> None:
     """Keep the responses that don't load in the dead-letter table."""
-    _show(quarantine.list_reasons(quarantine.quarantine(warehouse, _responses(warehouse, args))))
+    letters = quarantine.quarantine(warehouse, _responses(warehouse, args))
+    if args.export:
+        landing.land_responses(letters, args.export)
+    _show(quarantine.list_reasons(letters))
 
 
 def _backfill(warehouse: Warehouse, args: Namespace) -> None:
@@ -99,6 +112,12 @@ def _revise_outcomes(warehouse: Warehouse, args: Namespace) -> None:
     _show(revisions.groupBy("action").count())
 
 
+def _compact(warehouse: Warehouse, args: Namespace) -> None:
+    """Merge the small files that frequent loads leave in the raw tables and the run log."""
+    for spec in filter(warehouse.has, (*catalog.RAW_TABLES, catalog.INGEST_RUNS)):
+        print(f"{spec.name}: {len(layout.compact(warehouse.table(spec)))} day(s) rewritten")
+
+
 def _cluster_air(warehouse: Warehouse, args: Namespace) -> None:
     """Write a copy of the air readings that is clustered by city and pollutant."""
     layout.cluster_air_quality(warehouse, warehouse)
@@ -190,16 +209,19 @@ def _parser() -> ArgumentParser:
     inputs.add_argument("--city", help="the city that landed weather and air files are about")
     inputs.add_argument("--site", type=int, help="the site that landed air files are about")
 
+    command("init", _init).add_argument("--from", dest="source", metavar="FOLDER")
     load = command("load", _load, inputs)
     load.add_argument("--feeds", nargs="+", choices=[feed.name for feed in DAILY_FEEDS])
     command("daily", _daily, inputs, clock)
-    command("quarantine", _quarantine, inputs)
+    keep = command("quarantine", _quarantine, inputs)
+    keep.add_argument("--export", metavar="FOLDER", help="also write their bodies there, to repair")
     fill = command("backfill", _backfill)
     fill.add_argument("--weather-dates", nargs=2, type=date.fromisoformat, metavar=("FROM", "TO"))
     fill.add_argument("--air-days", type=int, metavar="DAYS")
     fill.add_argument("--crime-months", nargs="+", metavar="YYYY-MM")
     command("replace-forecasts", _replace_forecasts)
     command("revise-outcomes", _revise_outcomes, inputs)
+    command("compact", _compact)
     command("cluster-air", _cluster_air)
     command("build", _build, clock).add_argument("--country", default=defaults.HOME_COUNTRY)
     command("update-safety", _update_safety)

@@ -37,7 +37,8 @@ def shifted(timestamp: Column | str, by: timedelta) -> Column:
 
 def slot_number(timestamp: Column | str, length: timedelta) -> Column:
     """The number of a timestamp's slot, where slots of this length are counted from the epoch."""
-    return F.floor(F.unix_micros(timestamp) / micros(length))
+    elapsed, width = F.unix_micros(timestamp), F.lit(micros(length))
+    return F.call_function("div", elapsed - F.pmod(elapsed, width), width)
 
 
 def utc_date(timestamp: Column | str) -> Column:

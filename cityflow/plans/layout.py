@@ -1,4 +1,4 @@
-"""Rewriting the air-quality table so that reads of one city or pollutant can skip the rest."""
+"""Rewriting tables for faster reads: fewer files, and related rows side by side."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cityflow.operators.relational import is_among
+from cityflow.sources import journal
 from cityflow.sources.catalog import RAW_AIR_QUALITY
 from cityflow.sources.table import Table
 from cityflow.sources.warehouse import Warehouse
@@ -19,6 +21,25 @@ CLUSTERED_AIR_QUALITY = replace(
 )
 
 
+def compact(table: Table, small_file_bytes: int = 8 * 2**20, max_small_files: int = 4) -> list:
+    """Rewrite the partitions that appends have left with many small files; return their values.
+
+    No row changes, and a stopped compaction is finished by the next one, or by the next merge.
+    """
+    journal.finish_stopped_changes(table)
+    stored, folder = table.scan(), F.col(table.spec.partitioning.column)
+    crowded = (
+        stored.where(F.col("_metadata.file_size") < small_file_bytes)
+        .groupBy(folder)
+        .agg(F.count_distinct("_metadata.file_name").alias("small_files"))
+        .where(F.col("small_files") > max_small_files)
+    )
+    partitions = [value for value, _ in crowded.collect()]
+    if partitions:
+        journal.rewrite(table, stored.where(is_among(folder, partitions)))
+    return partitions
+
+
 def cluster_air_quality(raw: Warehouse, target: Warehouse) -> Table:
     """Write all readings by ingestion day, with each city's pollutants together within a day."""
     table = target.table(CLUSTERED_AIR_QUALITY)

@@ -191,3 +191,5 @@ FUNCTION_LOGS = TableSpec(
     key=("log_id",),
     arrival_time="received_at",
 )
+
+INPUT_TABLES = (FEED_RESPONSES, ARCHIVE_RESPONSES, *RAW_TABLES, INGEST_RUNS, FUNCTION_LOGS)

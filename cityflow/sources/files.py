@@ -27,6 +27,11 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def holds_parquet_directly(self) -> bool:
+        """Whether this is a file, or a folder with Parquet files outside any subfolder."""
+        files = self._file_system.globStatus((self / "*.parquet")._hadoop_path)
+        return bool(files) or self._file_system.isFile(self._hadoop_path)
+
     def children(self) -> list[Location]:
         """The entries of the folder; none if it does not exist."""
         if not self.exists():

@@ -66,6 +66,9 @@ def _pending_folder(table: Table) -> Location:
 
 
 def _new_change(table: Table) -> Location:
+    # Spark would stop seeing such files as soon as the first partition folder stood beside them.
+    if table.spec.partitioning and Location(table.spark, table.path).holds_parquet_directly():
+        raise ValueError(f"{table.path} is not partitioned; import it into a warehouse first.")
     return _pending_folder(table) / uuid.uuid4().hex
 
 

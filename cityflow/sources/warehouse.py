@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from cityflow.sources.table import Table, TableSpec
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Tables kept as ``<root>/<name>.parquet``, each either one file or a folder of files."""
+    """Tables kept as ``<root>/<name>.parquet``. One that is only read can be a single file."""
 
     spark: SparkSession
     root: str
@@ -35,6 +35,9 @@ class Warehouse:
     def table(self, spec: TableSpec) -> Table:
         return Table(self.spark, f"{self.root}/{spec.name}.parquet", spec)
 
+    def has(self, spec: TableSpec) -> bool:
+        return Location(self.spark, self.table(spec).path).exists()
+
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()
 
@@ -42,10 +45,21 @@ class Warehouse:
         """Where the stream of this name records its progress."""
         return f"{self.root}/checkpoints/{stream_name}"
 
-    def trial_copy(self, specs: Iterable[TableSpec]) -> Warehouse:
+    def import_tables(self, source: Warehouse, specs: Sequence[TableSpec]) -> None:
+        """Copy in tables that this warehouse doesn't have yet, in their declared layout."""
+        for spec in specs:
+            if self.has(spec):
+                raise FileExistsError(f"{self.root} already has {spec.name}")
+
+        def copy(spec: TableSpec) -> None:
+            self.table(spec).replace(source.read(spec))
+
+        run_side_by_side(self.spark, copy, specs)
+
+    def trial_copy(self, specs: Sequence[TableSpec]) -> Warehouse:
         """A scratch warehouse with copies of these tables, for a job to change freely."""
         copy = Warehouse.scratch(self.spark)
-        run_side_by_side(self.spark, lambda spec: copy.table(spec).replace(self.read(spec)), specs)
+        copy.import_tables(self, specs)
         return copy
 
 

@@ -10,7 +10,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from cityflow.sources import catalog
-from tests.support import INPUT_TABLES, at, table_rows
+from tests.support import at, table_rows
 
 _NAMES = ["Ashby", "ashby", "Ashby ", "Éry", "Ａ", "🚲", ""]
 _BAD_MONTHS = ["2025-13", "2025-1", "2025-11\n"]
@@ -146,7 +146,7 @@ def write_awkward_tables(folder: Path, seed: int) -> None:
     def draw(values: Sequence | Callable[[int], object], number: int) -> object:
         return values(number) if callable(values) else rng.choice(values)
 
-    for spec in INPUT_TABLES:
+    for spec in catalog.INPUT_TABLES:
         count, columns = _RECIPES.get(spec.name, (0, {}))
         if "ingested_at" in spec.columns:
             columns = columns | {"ingested_at": _LOAD_TIMES}

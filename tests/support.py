@@ -16,25 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cityflow.registry import equivalent_sql, ready_made_queries
-from cityflow.sources import catalog
+from cityflow.registry import equivalent_sql
+from cityflow.sources.catalog import INPUT_TABLES
 from cityflow.sources.table import Table, TableSpec
 
-INPUT_TABLES = (
-    catalog.FEED_RESPONSES,
-    catalog.ARCHIVE_RESPONSES,
-    *catalog.RAW_TABLES,
-    catalog.INGEST_RUNS,
-    catalog.FUNCTION_LOGS,
-)
-
-# The queries that compute on the stored tables, as opposed to loading or streaming into them.
-REPORTS = [
-    name
-    for name, query in ready_made_queries().items()
-    if query.__module__.split(".")[1] in ("models", "analytics", "monitoring")
-]
-
 
 def at(text: str) -> datetime:
     """ISO text as a UTC instant."""

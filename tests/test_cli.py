@@ -8,8 +8,11 @@ import pytest
 
 from cityflow.cli import main
 from cityflow.models.city_conditions import MART_CITY_CONDITIONS
+from cityflow.models.safety_overview import MART_SAFETY_OVERVIEW
+from cityflow.plans.quarantine import DEAD_LETTERS
 from cityflow.registry import ready_made_queries
-from cityflow.sources.catalog import ARCHIVE_RESPONSES, RAW_WEATHER
+from cityflow.sources.catalog import ARCHIVE_RESPONSES, RAW_CRIME, RAW_WEATHER
+from cityflow.sources.warehouse import Warehouse
 from cityflow.streaming.loads import STATION_STATUS
 from tests import payloads
 from tests.support import response, rows_of, table_frame
@@ -44,6 +47,25 @@ def test_a_day_from_landed_files(spark, warehouse, tmp_path, capsys):
     assert rows_of(spark.read.parquet(str(tmp_path / "report")), "verdict") == [("match",)] * 4
 
 
+def test_upkeep_of_an_imported_warehouse(spark, data_root, tmp_path):
+    city = Warehouse(spark, str(tmp_path / "city"))
+    commands = [
+        ["init", "--from", str(data_root / "sf0.001")],
+        ["quarantine", "--export", str(tmp_path / "repairs")],
+        ["replace-forecasts"],
+        ["revise-outcomes"],
+        ["compact"],
+        ["cluster-air"],
+        ["update-safety"],
+    ]
+    for command, *options in commands:
+        assert main([command, city.root, *options], spark) == 0
+    with_bodies = city.read(DEAD_LETTERS).where("payload <> ''").count()
+    assert len(list(tmp_path.glob("repairs/*/*.json"))) == with_bodies
+    incidents = city.read(MART_SAFETY_OVERVIEW).groupBy().sum("incident_count").first()[0]
+    assert incidents == city.read(RAW_CRIME).count() > 0
+
+
 def test_a_backfill_needs_a_period(spark, warehouse):
     archive = table_frame(spark, ARCHIVE_RESPONSES, [response(1, "weather", payloads.weather())])
     warehouse.table(ARCHIVE_RESPONSES).append(archive)

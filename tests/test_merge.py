@@ -78,6 +78,13 @@ def test_a_finished_merge_leaves_nothing_beside_the_table(spark, table):
     assert not any(Path(f"{table.path}.pending").iterdir())
 
 
+def test_a_table_that_was_delivered_without_partitions_is_refused(spark, warehouse):
+    table = warehouse.table(ITEMS)
+    records(spark, (1, 0, 1, "old")).write.parquet(table.path)
+    with pytest.raises(ValueError, match="not partitioned"):
+        merge.insert_unseen(table, records(spark, (5, 1, 8, "new")))
+
+
 def test_merging_no_records_changes_nothing(spark, table):
     before = rows_of(table.read())
     merge.insert_unseen(table, records(spark))

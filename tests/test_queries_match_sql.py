@@ -2,25 +2,44 @@
 
 from __future__ import annotations
 
+import re
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from cityflow.registry import has_sql, ready_made_queries
-from tests.support import REPORTS, assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 
 QUERIES = ready_made_queries()
+EXACT = [name for name in QUERIES if has_sql(name)]
+
+# The queries that compute on the stored tables, as opposed to loading or streaming into them.
+REPORT_AREAS = ("cityflow.models", "cityflow.analytics", "cityflow.monitoring")
+REPORTS = [name for name in EXACT if QUERIES[name].__module__.startswith(REPORT_AREAS)]
+
+
+@pytest.fixture(scope="module")
+def sample_runs(request, spark, data_root):
+    """The selected queries, started a few at a time: one small job leaves most cores idle."""
+    selected = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in selected]
+    pool = ThreadPoolExecutor(3)
+    yield {name: pool.submit(QUERIES[name], spark, str(data_root / "sf0.01")) for name in names}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if has_sql(name)])
-def test_on_the_sample_tables(spark, data_root, name):
-    data_dir = data_root / "sf0.01"
-    assert_matches_sql(QUERIES[name](spark, str(data_dir)), name, data_dir)
+@pytest.mark.parametrize("name", EXACT)
+def test_on_the_sample_tables(sample_runs, data_root, name):
+    assert_matches_sql(sample_runs[name].result(), name, data_root / "sf0.01")
 
 
-@pytest.mark.parametrize("name", [name for name in REPORTS if has_sql(name)])
-def test_on_awkward_rows(spark, awkward_tables, name):
-    assert_matches_sql(QUERIES[name](spark, str(awkward_tables)), name, awkward_tables)
+@pytest.mark.parametrize("name", REPORTS)
+def test_on_awkward_rows_with_only_equi_joins(spark, awkward_tables, name):
+    result = QUERIES[name](spark, str(awkward_tables))
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin", plan_of(result))
+    assert_matches_sql(result, name, awkward_tables)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if not has_sql(name)])
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in EXACT])
 def test_the_other_queries_give_no_rows_for_no_rows(spark, warehouse, name):
     assert QUERIES[name](spark, warehouse.root).collect() == []

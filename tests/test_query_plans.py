@@ -16,7 +16,7 @@ from cityflow.registry import ready_made_queries
 from cityflow.session import session_defaults
 from cityflow.sources.catalog import FEED_RESPONSES
 from cityflow.sources.warehouse import Warehouse
-from tests.support import REPORTS, at, plan_of
+from tests.support import at, plan_of
 
 QUERIES = ready_made_queries()
 
@@ -26,12 +26,6 @@ def sample(spark, data_root):
     return Warehouse.open(spark, str(data_root / "sf0.001"))
 
 
-@pytest.mark.parametrize("name", REPORTS)
-def test_reports_use_only_equi_joins_and_no_python_per_row(spark, sample, name):
-    plan = plan_of(QUERIES[name](spark, sample.root))
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
-
-
 @pytest.mark.parametrize("judge", [check_responses, quality_report, dead_letters])
 def test_large_inputs_are_judged_in_one_scan_with_one_parse_and_no_shuffle(spark, sample, judge):
     with session_defaults(spark, {"spark.sql.files.maxPartitionBytes": "64"}):

@@ -14,7 +14,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from cityflow.functions.dates import instant
-from cityflow.plans.layout import cluster_air_quality
+from cityflow.plans.layout import cluster_air_quality, compact
 from cityflow.session import run_side_by_side, session_defaults
 from cityflow.sources import landing, scratch
 from cityflow.sources.catalog import FEED_RESPONSES, RAW_AIR_QUALITY, RAW_CRIME
@@ -78,6 +78,24 @@ def test_reading_recent_rows_skips_older_folders(spark, warehouse):
     assert rows_of(table.read_since(instant(at("2026-01-02T00:30"))), "crime_id") == [(3,)]
 
 
+def test_compaction_rewrites_only_crowded_days_and_keeps_their_rows(spark, warehouse):
+    table = warehouse.table(RAW_CRIME)
+    for days in [(1, 2), (2,), (2,)]:
+        table.append(crimes(spark, *days))
+    rows, files = rows_of(table.read()), partitions_of(table)
+    assert compact(table, max_small_files=2) == [date(2026, 1, 2)]
+    assert rows_of(table.read()) == rows
+    assert partitions_of(table)["ingest_date=2026-01-01"] == files["ingest_date=2026-01-01"]
+    assert len(partitions_of(table)["ingest_date=2026-01-02"]) == 1
+    assert compact(table, max_small_files=2) == []
+
+
+def test_an_import_never_overwrites_a_table(spark, warehouse):
+    warehouse.table(RAW_CRIME).append(crimes(spark, 1))
+    with pytest.raises(FileExistsError):
+        warehouse.import_tables(Warehouse.scratch(spark), [RAW_CRIME])
+
+
 def test_clustering_keeps_each_city_and_pollutant_together(spark, data_root, warehouse):
     raw = Warehouse.open(spark, str(data_root / "sf0.01"))
     table = cluster_air_quality(raw, warehouse)
