@@ -30,6 +30,26 @@ def is_among(column: Column, values: Iterable[object]) -> Column:
     return among | column.isNull() if None in values else among
 
 
+def bounds_of(rows: DataFrame) -> dict[str, tuple[Column, Column]]:
+    """Each column's least and greatest value as literals, which a Parquet scan can skip by.
+
+    Times travel as numbers, because Python would read them in the local time zone.
+    """
+    if not rows.columns:
+        return {}
+    as_numbers = {
+        "timestamp": (F.unix_micros, F.timestamp_micros),
+        "date": (F.unix_date, F.date_from_unix_date),
+    }
+    coding = {name: as_numbers.get(data_type, (F.col, F.lit)) for name, data_type in rows.dtypes}
+    values = (encode(name) for name, (encode, _) in coding.items())
+    found = rows.agg(*(F.array(F.min(value), F.max(value)) for value in values)).first()
+    return {
+        name: (decode(F.lit(least)), decode(F.lit(greatest)))
+        for (name, (_, decode)), (least, greatest) in zip(coding.items(), found)
+    }
+
+
 def within_bounds_of(stored: DataFrame, batch: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Narrow ``stored`` to the ranges of times and numbers that a batch has in some columns.
 
@@ -37,10 +57,9 @@ def within_bounds_of(stored: DataFrame, batch: DataFrame, columns: Sequence[str]
     day's batch is compared with the few row groups around it instead of the whole history.
     Text columns are passed over, since names and digests don't grow with time.
     """
-    for column, data_type in batch.select(*columns).dtypes:
-        if data_type != "string":
-            least, greatest = (batch.select(end(column)).scalar() for end in (F.min, F.max))
-            stored = stored.where(F.col(column).between(least, greatest))
+    ordered = [name for name, data_type in batch.select(*columns).dtypes if data_type != "string"]
+    for column, (least, greatest) in bounds_of(batch.select(ordered)).items():
+        stored = stored.where(F.col(column).between(least, greatest))
     return stored
 
 

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cityflow.functions.dates import micros, micros_between
 from cityflow.monitoring import errors
 from cityflow.operators import merge
-from cityflow.operators.relational import join_null_safe
+from cityflow.operators.relational import bounds_of, join_null_safe
 from cityflow.operators.throttle import throttle
 from cityflow.sources.journal import finish_stopped_changes
 from cityflow.sources.scratch import materialize
@@ -131,5 +131,6 @@ def _entries_since(history: DataFrame, time: str, starts: DataFrame) -> DataFram
 
     The filter on the earliest start of all reaches the scan, which then skips the older files.
     """
-    recent = history.where(F.col(time) >= starts.select(F.min("since")).scalar()).distinct()
+    earliest, _ = bounds_of(starts.select("since"))["since"]
+    recent = history.where(F.col(time) >= earliest).distinct()
     return join_null_safe(recent, starts, _LOADER).where(F.col(time) >= F.col("since"))

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cityflow.feeds.responses import FAILED, REJECTED
 from cityflow.functions.dates import micros, micros_between, shifted
 from cityflow.monitoring.errors import ERROR_SEVERITY
-from cityflow.operators.relational import union_all
+from cityflow.operators.relational import bounds_of, union_all
 from cityflow.sources.table import TableSpec
 from cityflow.sources.warehouse import Warehouse
 from cityflow.streaming.runner import BY_INCREMENT, Increment, start_with_history
@@ -62,11 +62,8 @@ def _runs_and_errors(events: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _period_within_reach(events: DataFrame) -> tuple[Column, Column]:
     """The earliest and latest time that a partner of one of these runs or errors can have."""
-    time = F.coalesce("started_at", "ts")
-    return (
-        events.select(shifted(F.min(time), -MATCH_WINDOW)).scalar(),
-        events.select(shifted(F.max(time), MATCH_WINDOW)).scalar(),
-    )
+    first, last = bounds_of(events.select(F.coalesce("started_at", "ts").alias("time")))["time"]
+    return shifted(first, -MATCH_WINDOW), shifted(last, MATCH_WINDOW)
 
 
 def failed_runs_with_errors(warehouse: Warehouse) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
 import pytest
 
@@ -11,12 +12,13 @@ from cityflow.feeds.responses import accepted_records, check_responses, quality_
 from cityflow.models import staging
 from cityflow.models.news_enriched import news_enriched
 from cityflow.operators import merge
+from cityflow.operators.relational import within_bounds_of
 from cityflow.plans.quarantine import dead_letters
 from cityflow.registry import ready_made_queries
 from cityflow.session import session_defaults
-from cityflow.sources.catalog import FEED_RESPONSES
+from cityflow.sources.catalog import FEED_RESPONSES, RAW_WEATHER
 from cityflow.sources.warehouse import Warehouse
-from tests.support import at, plan_of
+from tests.support import at, plan_of, rows_of, table_frame
 
 QUERIES = ready_made_queries()
 
@@ -42,6 +44,23 @@ def test_a_resent_key_is_thinned_out_before_the_shuffle(sample, choose):
     assert plan.count("from_json") == 1
 
 
+def test_a_merge_does_not_read_the_history_outside_its_batch(spark, warehouse):
+    def hours(*days):
+        rows = [{"forecast_date": at(day), "ingested_at": at(day)} for day in days]
+        return table_frame(spark, RAW_WEATHER, rows)
+
+    table = warehouse.table(RAW_WEATHER)
+    table.append(hours("2026-01-01", "2026-03-01"))
+    # Damage the old file's pages, but not its footer: only a scan that skips them can succeed.
+    (old_file,) = Path(table.path, "ingest_date=2026-01-01").glob("*.parquet")
+    content = old_file.read_bytes()
+    footer_start = len(content) - 8 - int.from_bytes(content[-8:-4], "little")
+    old_file.write_bytes(content[:4].ljust(footer_start, b"\xff") + content[footer_start:])
+
+    nearby = within_bounds_of(table.read(), hours("2026-02-27", "2026-03-02"), RAW_WEATHER.key)
+    assert rows_of(nearby, "forecast_date") == [(at("2026-03-01"),)]
+
+
 @pytest.mark.parametrize("name", ["top_theft_streets", "news_weekly_terms"])
 def test_top_lists_are_cut_before_the_shuffle(spark, sample, name):
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan_of(QUERIES[name](spark, sample.root)))
