@@ -2,7 +2,7 @@
 
 A response is accepted or rejected whole, so its records stay in its row, as one array per
 column, until it has been judged. All feeds are handled in one scan, each payload is parsed once,
-and nothing is shuffled.
+and judging needs no shuffle.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cityflow.feeds.feed import Feed
 from cityflow.functions.documents import parse_document
 from cityflow.operators import quality
-from cityflow.operators.relational import use_all_cores
+from cityflow.session import use_all_cores
 
 # The run log's words for a response that was loaded, that broke a rule, and that is broken.
 SUCCESS, REJECTED, FAILED = "success", "warning", "failed"

@@ -8,6 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
+from cityflow.functions.binding import let
+
 _STANDARD_JSON = """map(
     'allowSingleQuotes', 'false',
     'allowNonNumericNumbers', 'false',
@@ -24,11 +26,8 @@ def parse_document(column: str, data_type: str, any_value_in: Collection[str] =
     parsed_as, mistyped = _vetting("document", DataType.fromDDL(data_type), any_value_in)
     if not mistyped:
         return parse_loosely(column, data_type)
-    return F.expr(
-        f"""transform(
-            array({_whole_value(column, parsed_as)}),
-            document -> if({mistyped}, NULL, CAST(document AS {data_type})))[0]"""
-    )
+    vetted = f"if({mistyped}, NULL, CAST(document AS {data_type}))"
+    return F.expr(let("document", _whole_value(column, parsed_as), vetted))
 
 
 def parse_loosely(column: str, data_type: str) -> Column:
@@ -47,14 +46,13 @@ def _whole_value(column: str, data_type: str) -> str:
     On its own, ``from_json`` returns what it could salvage of a damaged document and ignores
     whatever follows the first value. Inside an envelope both show: a mismatch fills the corrupt
     record column, and trailing text adds a value or keeps the parser from reaching ``closed``.
-    The lambda gives the envelope a name, so the text is parsed once however often it is used.
     """
     envelope = f"""from_json(
         concat('{{"items":[', `{column}`, '],"closed":true}}'),
         'items array<{data_type}>, closed boolean, rejected_text string',
         {_STANDARD_JSON})"""
     is_whole = "parsed.closed AND parsed.rejected_text IS NULL AND size(parsed.items) = 1"
-    return f"transform(array({envelope}), parsed -> if({is_whole}, parsed.items[0], NULL))[0]"
+    return let("parsed", envelope, f"if({is_whole}, parsed.items[0], NULL)")
 
 
 def _vetting(value: str, data_type: DataType, any_value_in: Collection[str]) -> tuple[str, str]:

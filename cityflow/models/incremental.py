@@ -59,8 +59,8 @@ def update_safety_overview(
 ) -> None:
     """Bring the mart in ``target`` up to date with the raw rows ingested since the last update.
 
-    Progress is the latest ``ingested_at`` taken from each raw table. Rows that are stored later
-    under an earlier time are not noticed; after such a load, start over in an empty target.
+    Progress is the latest ``ingested_at`` taken from each raw table, so the tables must only have
+    gained rows with later times. After any other change, such as an upsert, use a new target.
     """
     tallies, progress = target.table(SAFETY_TALLIES), target.table(SAFETY_PROGRESS)
     last_update, taken_until = _read_progress(progress.read())

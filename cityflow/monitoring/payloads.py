@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cityflow import feeds
 from cityflow.feeds.responses import HTTP_OK
 from cityflow.functions.documents import parse_loosely
-from cityflow.operators.relational import use_all_cores
+from cityflow.session import use_all_cores
 
 _OBJECT = "map<string, string>"
 

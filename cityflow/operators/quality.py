@@ -9,6 +9,7 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cityflow.functions.binding import let
 from cityflow.sources.scratch import materialize
 
 # One broken rule: its kind, and the number and extremes of the offending values.
@@ -79,9 +80,11 @@ def violations_in(batch: str, rules: Sequence[Rule]) -> Column:
     def violation(rule: Rule) -> str:
         offenders = f"filter(`{batch}`.`{rule.column}`, value -> {rule.broken_by('value')})"
         numbers = "bad" if isinstance(rule, InRange) else "array()"
-        return f"""transform(array({offenders}), bad -> if(size(bad) = 0, NULL, CAST(struct(
-            '{rule.kind}', '{rule.column}', size(bad), array_min({numbers}), array_max({numbers}),
-            concat('{rule.column}: ', size(bad), ' {rule.complaint}')) AS {VIOLATION})))[0]"""
+        message = f"concat('{rule.column}: ', size(bad), ' {rule.complaint}')"
+        entry = f"""struct(
+            '{rule.kind}', '{rule.column}', size(bad),
+            array_min({numbers}), array_max({numbers}), {message})"""
+        return let("bad", offenders, f"if(size(bad) = 0, NULL, CAST({entry} AS {VIOLATION}))")
 
     found = F.expr(f"array_compact(array({', '.join(map(violation, rules))}))")
     return found.cast(f"array<{VIOLATION}>")
@@ -98,11 +101,8 @@ def duplicate_keys_in(batch: str, key: Sequence[str]) -> Column:
     Sorting puts copies side by side; ``array_distinct`` would compare all pairs of structs.
     """
     keys = ", ".join(f"`{batch}`.`{column}`" for column in key)
-    return F.expr(
-        f"""transform(
-            array(sort_array(arrays_zip({keys}))),
-            sorted -> size(filter(sorted, (key, index) -> key <=> get(sorted, index - 1))))[0]"""
-    )
+    repeats = "filter(sorted, (key, index) -> key <=> get(sorted, index - 1))"
+    return F.expr(let("sorted", f"sort_array(arrays_zip({keys}))", f"size({repeats})"))
 
 
 def count_violations(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:

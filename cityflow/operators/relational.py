@@ -8,6 +8,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_TO_NUMBER = {"timestamp": F.unix_micros, "date": F.unix_date}
+_FROM_NUMBER = {"timestamp": F.timestamp_micros, "date": F.date_from_unix_date}
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; a column that a frame lacks is null."""
@@ -37,17 +40,14 @@ def bounds_of(rows: DataFrame) -> dict[str, tuple[Column, Column]]:
     """
     if not rows.columns:
         return {}
-    as_numbers = {
-        "timestamp": (F.unix_micros, F.timestamp_micros),
-        "date": (F.unix_date, F.date_from_unix_date),
-    }
-    coding = {name: as_numbers.get(data_type, (F.col, F.lit)) for name, data_type in rows.dtypes}
-    values = (encode(name) for name, (encode, _) in coding.items())
-    found = rows.agg(*(F.array(F.min(value), F.max(value)) for value in values)).first()
-    return {
-        name: (decode(F.lit(least)), decode(F.lit(greatest)))
-        for (name, (_, decode)), (least, greatest) in zip(coding.items(), found)
-    }
+    types = dict(rows.dtypes)
+    numbers = (_TO_NUMBER.get(types[name], F.col)(name) for name in types)
+    found = rows.agg(*(F.array(F.min(number), F.max(number)) for number in numbers)).first()
+    bounds = {}
+    for name, (least, greatest) in zip(types, found):
+        restore = _FROM_NUMBER.get(types[name], F.lit)
+        bounds[name] = restore(F.lit(least)), restore(F.lit(greatest))
+    return bounds
 
 
 def within_bounds_of(stored: DataFrame, batch: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -63,18 +63,6 @@ def within_bounds_of(stored: DataFrame, batch: DataFrame, columns: Sequence[str]
     return stored
 
 
-def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal out a scan that has too few splits to keep half of the cores busy.
-
-    It pays before costly work on each row: compressed JSON holds far more work than its size
-    suggests. A large input, and a stream, are left as they are.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows.rdd.getNumPartitions() * 2 > cores:
-        return rows
-    return rows.repartition(cores)
-
-
 def lists_as_text(rows: DataFrame, separator: str = ",") -> DataFrame:
     """Join every list of texts into one text, for consumers that take only flat columns."""
     lists = [name for name, data_type in rows.dtypes if data_type == "array<string>"]

@@ -1,4 +1,4 @@
-"""Creating a Spark session and sharing it safely between jobs."""
+"""Creating a Spark session, sharing it between jobs, and keeping its cores busy."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -79,6 +79,18 @@ def run_side_by_side(
     return [future.result() for future in futures]
 
 
+def use_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal out a scan that has too few splits to keep half of the cores busy.
+
+    It pays before costly work on each row: compressed JSON holds far more work than its size
+    suggests. A large input, and a stream, are left as they are.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.isStreaming or rows.rdd.getNumPartitions() * 2 > cores:
+        return rows
+    return rows.repartition(cores)
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with each task, so executors need no copy of the package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

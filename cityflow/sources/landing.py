@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from cityflow.functions.dates import instant
 from cityflow.functions.documents import is_document
-from cityflow.operators.relational import use_all_cores
-from cityflow.session import ship_with_tasks
+from cityflow.session import ship_with_tasks, use_all_cores
 from cityflow.sources.files import Location
 
 ship_with_tasks(__name__)
