@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cityflow.feeds.bikepoints import SERVICE_AREA
 from cityflow.functions.dates import is_weekend, month_start, utc_date
+from cityflow.functions.numbers import count_distinct_small
 from cityflow.models import staging
 from cityflow.operators import series
 from cityflow.operators.ranking import with_standing
@@ -20,9 +21,7 @@ def monthly_availability(snapshots: DataFrame) -> DataFrame:
     """How full each station was in a month, and how often it was found empty or full."""
 
     def days_with(condition: Column) -> Column:
-        """Distinct dates, as one bit per day of the month: this needs no further shuffle."""
-        day_bit = F.expr("shiftleft(1L, day(snapshot_date))")
-        return F.bit_count(F.bit_or(F.when(condition, day_bit).otherwise(0))).cast("bigint")
+        return count_distinct_small(F.when(condition, F.day("snapshot_date")))
 
     months = (
         staging.bikepoints(snapshots)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from cityflow.feeds.air_quality import CONCENTRATION, PARAMETERS
 from cityflow.feeds.weather import TEMPERATURE, WEATHER, WINDSPEED
-from cityflow.functions.dates import month_start, utc_date
+from cityflow.functions.dates import MICROS_PER_HOUR, hour_number, month_start, utc_date
+from cityflow.functions.numbers import count_distinct_small
 from cityflow.models.staging import weather_description
 from cityflow.sources.scratch import materialize
 
@@ -19,14 +20,6 @@ _ROUNDING_NOISE = 1e-9
 
 def daily_conditions(weather: DataFrame, air: DataFrame) -> DataFrame:
     """Each city's days, with weather and mean pollutant levels. Implausible values are skipped."""
-    temperature = TEMPERATURE.valid_value()
-    weather_days = weather.groupBy("location_city", utc_date("forecast_date").alias("date")).agg(
-        F.count_distinct("forecast_date").alias("weather_hours"),
-        F.avg(temperature).alias("avg_temperature_celsius"),
-        F.min(temperature).alias("min_temperature_celsius"),
-        F.max(temperature).alias("max_temperature_celsius"),
-        F.max(WINDSPEED.valid_value()).alias("max_windspeed_kmh"),
-    )
     readings = air.where(CONCENTRATION.is_met())
     air_days = readings.groupBy("location_city", utc_date("measured_at").alias("date")).agg(
         F.count_distinct("location_id").alias("air_sites"),
@@ -36,11 +29,38 @@ def daily_conditions(weather: DataFrame, air: DataFrame) -> DataFrame:
         ),
     )
     leading = ["location_city", "date", "weather_hours", "air_sites"]
-    days = weather_days.join(air_days, ["location_city", "date"], "full")
+    days = _weather_days(weather).join(air_days, ["location_city", "date"], "full")
     days = days.fillna(0, ["weather_hours", "air_sites"])
     return days.select(*leading, *(name for name in days.columns if name not in leading))
 
 
+def _weather_days(weather: DataFrame) -> DataFrame:
+    """Each city's days of weather.
+
+    Times equally far past the hour are told apart by their hour alone. For hourly data the
+    shuffle then holds one row per day, where ``count_distinct`` would send one per hour.
+    """
+    temperature = TEMPERATURE.valid_value()
+    past_the_hour = F.pmod(F.unix_micros("forecast_date"), MICROS_PER_HOUR)
+    hour_of_day = F.pmod(hour_number("forecast_date"), 24)
+    date = utc_date("forecast_date").alias("date")
+    parts = weather.groupBy("location_city", date, past_the_hour).agg(
+        count_distinct_small(hour_of_day).alias("times"),
+        F.sum(temperature).alias("total"),
+        F.count(temperature).alias("readings"),
+        F.min(temperature).alias("lowest"),
+        F.max(temperature).alias("highest"),
+        F.max(WINDSPEED.valid_value()).alias("wind"),
+    )
+    return parts.groupBy("location_city", "date").agg(
+        F.sum("times").alias("weather_hours"),
+        F.try_divide(F.sum("total"), F.sum("readings")).alias("avg_temperature_celsius"),
+        F.min("lowest").alias("min_temperature_celsius"),
+        F.max("highest").alias("max_temperature_celsius"),
+        F.max("wind").alias("max_windspeed_kmh"),
+    )
+
+
 def monthly_mix(weather: DataFrame) -> DataFrame:
     """The share of each kind of weather in a city's month. An hour counts by its worst code."""
     worst_code = F.max("weathercode").alias("code")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cityflow.functions.dates import utc_date
+from cityflow.functions.numbers import rounded_mean
 from cityflow.operators.relational import union_all
 from cityflow.sources.table import TableSpec, by_column
 
@@ -21,22 +22,10 @@ MART_CITY_CONDITIONS = TableSpec(
     partitioning=by_column("date", "date"),
 )
 
-_EXACT_TYPE, _EXACT_LIMIT = "decimal(26, 16)", 1e10
-
-
-def _rounded_mean(column: str, places: int) -> Column:
-    """The mean of the values as decimals, so that row order can't tip a half either way.
-
-    Backfills are not range-checked; a day with an absurd value falls back to doubles.
-    """
-    exact = F.round(F.avg(F.col(column).try_cast(_EXACT_TYPE)), places).cast("double")
-    fits = F.max(F.abs(column)) < _EXACT_LIMIT
-    return F.when(fits, exact).otherwise(F.round(F.avg(column), places))
-
 
 def _weather_measures() -> list[Column]:
     return [
-        _rounded_mean("temperature_celsius", 2).alias("avg_temperature_celsius"),
+        rounded_mean("temperature_celsius", 2).alias("avg_temperature_celsius"),
         F.round(F.max("windspeed_kmh"), 2).alias("max_windspeed_kmh"),
     ]
 

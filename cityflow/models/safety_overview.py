@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cityflow.functions.dates import month_start
+from cityflow.functions.dates import month_start, parse_month
 from cityflow.sources.table import TableSpec, by_column
 
 MART_SAFETY_OVERVIEW = TableSpec(
@@ -45,13 +45,14 @@ HEADLINE_COLUMNS = (
 
 
 def crime_tallies(crime: DataFrame) -> DataFrame:
-    """Counts of staged incidents by month and category."""
-    return crime.groupBy("month_date", "category").agg(
+    """Counts of staged incidents by month and category. Each month's text is parsed only once."""
+    counts = crime.groupBy("month", "category").agg(
         F.count("*").alias("incidents"),
         F.count_if("is_resolved").alias("resolved"),
         F.count_if("is_bicycle_theft").alias("bicycle_thefts"),
         F.max("ingested_at").alias("last_ingested_at"),
     )
+    return counts.withColumn("month_date", parse_month(F.col("month"))).drop("month")
 
 
 def station_tallies(snapshots: DataFrame) -> DataFrame:

@@ -36,6 +36,8 @@ def build_session(
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # One increment of a stream generates more classes than the default cache can keep.
         .config("spark.sql.codegen.cache.maxEntries", "2000")
+        # Beyond this many groups in a task, an aggregate with sketches sorts its input instead.
+        .config("spark.sql.objectHashAggregate.sortBased.fallbackThreshold", "4096")
         .config(map=dict(settings or {}))
     )
     return (builder.master(master) if master else builder).getOrCreate()

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import random
 from datetime import date
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from cityflow.functions import dates, documents, geo, text
+from cityflow.functions import dates, documents, geo, numbers, text
 from tests.support import at, frame, rows_of
 
 
@@ -98,6 +100,21 @@ def test_a_text_field_takes_only_text_unless_it_is_exempt(spark):
     check(spark, texts, expected | dict.fromkeys(mistyped))
 
 
+def test_the_rounded_mean_agrees_with_decimal_arithmetic(spark):
+    rng = random.Random(3)
+    groups = [
+        [round(rng.uniform(-limit, limit), rng.choice([1, 2, 2, 3])) for _ in range(size)]
+        for size in (1, 2, 4, 8)
+        for limit in (1, 50, 5000) * 50
+    ]
+    rows = [(number, value) for number, values in enumerate(groups) for value in (*values, None)]
+    values = frame(spark, "number int, value double", rows)
+    means = values.groupBy("number").agg(numbers.rounded_mean("value", 2))
+    exact = (sum(Decimal(repr(value)) for value in group) / len(group) for group in groups)
+    rounded = (float(mean.quantize(Decimal("0.01"), ROUND_HALF_UP)) for mean in exact)
+    assert rows_of(means) == list(enumerate(rounded))
+
+
 def test_distance_along_a_meridian_and_a_parallel(spark):
     ends = frame(spark, "lat double, lon double", [(61.0, 0.0), (60.0, 0.001)])
     distances = ends.select(geo.distance_m(F.lit(60.0), F.lit(0.0), ends.lat, ends.lon))
