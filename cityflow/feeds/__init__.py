@@ -10,6 +10,7 @@ from cityflow.feeds.news import NEWS
 from cityflow.feeds.weather import WEATHER, WEATHER_ARCHIVE
 
 DAILY_FEEDS = (WEATHER, AIR_QUALITY, NEWS, COUNTRIES, BIKEPOINTS, BANK_HOLIDAYS, CRIME)
+INSERT_ONLY_FEEDS = tuple(feed for feed in DAILY_FEEDS if not feed.replaces_stored)
 ARCHIVE_FEEDS = (WEATHER_ARCHIVE, AIR_QUALITY_ARCHIVE, CRIME)
 
 __all__ = [
@@ -21,6 +22,7 @@ __all__ = [
     "COUNTRIES",
     "CRIME",
     "DAILY_FEEDS",
+    "INSERT_ONLY_FEEDS",
     "NEWS",
     "WEATHER",
     "WEATHER_ARCHIVE",

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityflow import defaults
-from cityflow.feeds import DAILY_FEEDS
-from cityflow.monitoring import errors, payloads, runs, tables
+from cityflow.feeds import INSERT_ONLY_FEEDS
+from cityflow.monitoring import errors, payloads, revisions, runs, tables
 from cityflow.sources.catalog import (
     FEED_RESPONSES,
     FUNCTION_LOGS,
@@ -54,7 +54,7 @@ def run_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_runs_with_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged inserts against stored rows, which shows backfills and runs that went unlogged."""
     raw = Warehouse.open(spark, data_dir)
-    insert_only = [feed.table for feed in DAILY_FEEDS if not feed.replaces_stored]
+    insert_only = [feed.table for feed in INSERT_ONLY_FEEDS]
     volumes = tables.ingestion_volume(raw, insert_only)
     return runs.reconcile(raw.read(INGEST_RUNS), volumes, [spec.name for spec in insert_only])
 
@@ -83,6 +83,17 @@ def hourly_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.coverage_gaps(raw.read(RAW_WEATHER), raw.read(RAW_AIR_QUALITY))
 
 
+def backfill_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date ranges to ask the archives for, by city and site, to close the hourly gaps."""
+    return tables.backfill_requests(hourly_coverage_gaps(spark, data_dir))
+
+
+def ignored_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often providers revise each stored column, which the insert-only loads pass over."""
+    raw = Warehouse.open(spark, data_dir)
+    return revisions.ignored_revisions(raw, raw.read(FEED_RESPONSES))
+
+
 def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field that each provider sends, with how often it is null or missing."""
     return payloads.field_drift(read_table(spark, data_dir, FEED_RESPONSES))

@@ -1,20 +1,4 @@
-WITH stored (feed, document, merge_key) AS MATERIALIZED (
-    SELECT 'weather', to_json(r), json_array(forecast_date, location_city) FROM raw_weather AS r
-    UNION ALL
-    SELECT 'air_quality', to_json(r), json_array(location_id, parameter, measured_at)
-    FROM raw_air_quality AS r
-    UNION ALL
-    SELECT 'news', to_json(r), json_array(article_id) FROM raw_news AS r
-    UNION ALL
-    SELECT 'countries', to_json(r), json_array(country_code) FROM raw_countries AS r
-    UNION ALL
-    SELECT 'bikepoints', to_json(r), json_array(station_id, snapshot_date) FROM raw_bikepoints AS r
-    UNION ALL
-    SELECT 'bank_holidays', to_json(r), json_array(division, holiday_date, title)
-    FROM raw_bank_holidays AS r
-    UNION ALL
-    SELECT 'crime', to_json(r), json_array(crime_id) FROM raw_crime AS r
-)
+WITH stored AS MATERIALIZED (SELECT * FROM {{stored_rows}})
 SELECT 'raw_' || feed AS table_name, reason AS rule, column_name,
     count(document) FILTER (if(reason = 'null',
         (document ->> column_name) IS NULL,

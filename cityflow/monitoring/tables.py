@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cityflow.feeds import DAILY_FEEDS, Feed
@@ -103,3 +103,29 @@ def coverage_gaps(weather: DataFrame, air: DataFrame) -> DataFrame:
         dates.hour_start(F.col("last")).alias("last_missing"),
         F.col("length").alias("missing_hours"),
     )
+
+
+def backfill_requests(gaps: DataFrame) -> DataFrame:
+    """The fewest date ranges that cover each source's ``coverage_gaps`` and no complete day.
+
+    An archive answers for whole days and for all of a source's measures at once, so gaps that
+    fall on the same or on neighbouring days share one request.
+    """
+    source = ["table_name", "source_key"]
+    stretches = gaps.groupBy(*source, dates.utc_date("first_missing").alias("start_date")).agg(
+        F.max(dates.utc_date("last_missing")).alias("end_date"),
+        F.sum("missing_hours").alias("missing_readings"),
+    )
+    in_order = Window.partitionBy(*source).orderBy("start_date")
+    covered_until = F.max("end_date").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        stretches.withColumn("is_apart", F.datediff("start_date", covered_until) > 1)
+        .withColumn("request", F.count_if("is_apart").over(in_order))
+        .groupBy(*source, "request")
+        .agg(
+            F.min("start_date").alias("start_date"),
+            F.max("end_date").alias("end_date"),
+            F.sum("missing_readings").alias("missing_readings"),
+        )
+        .drop("request")
+    )
