@@ -11,6 +11,7 @@ from cityflow.functions.geo import cell_number, grid_index
 from cityflow.models import staging
 from cityflow.operators.components import connected_components
 from cityflow.operators.proximity import Reach, linked_groups, nearest_within, totals_within
+from cityflow.operators.relational import never_broadcast
 from cityflow.session import run_side_by_side
 from cityflow.sources.scratch import materialize
 
@@ -96,7 +97,7 @@ def rebalancing_candidates(snapshots: DataFrame, radius_m: float = 500) -> DataF
         .select("snapshot_date", "station_id", "state.*")
     )
     is_empty, is_stocked = F.col("nb_bikes") == 0, F.col("nb_bikes") * 2 >= F.col("nb_docks")
-    days = materialize(days.where(is_empty | is_stocked))
+    days = never_broadcast(materialize(days.where(is_empty | is_stocked)))
 
     place_and_day = ["snapshot_date", *_POSITION]
     donor = F.struct(

@@ -10,6 +10,7 @@ from cityflow.feeds.weather import TEMPERATURE, WEATHER, WINDSPEED
 from cityflow.functions.dates import MICROS_PER_HOUR, hour_number, month_start, utc_date
 from cityflow.functions.numbers import count_distinct_small
 from cityflow.models.staging import weather_description
+from cityflow.operators.relational import broadcast_if_small, never_broadcast
 from cityflow.sources.scratch import materialize
 
 MIN_CORRELATED_HOURS = 3
@@ -97,7 +98,7 @@ def air_correlation(weather: DataFrame, air: DataFrame) -> DataFrame:
         is_defined = (F.count("*") >= MIN_CORRELATED_HOURS) & varies("level") & varies(column)
         return F.when(is_defined, pearson).alias(f"{column}_correlation")
 
-    pairs = levels.join(conditions, ["location_city", "measured_at"])
+    pairs = levels.join(never_broadcast(conditions), ["location_city", "measured_at"])
     return pairs.groupBy("location_city", "parameter").agg(
         F.count("*").alias("hours"), correlation("wind"), correlation("temperature")
     )
@@ -107,7 +108,6 @@ def forecast_errors(weather: DataFrame, observations: DataFrame) -> DataFrame:
     """Bias and size of the stored temperature forecasts' errors, by city and days ahead."""
     hour = ["location_city", "forecast_date"]
     forecasts = weather.where((F.col("_source") == WEATHER.source) & TEMPERATURE.is_met())
-    # Written out, the means can be broadcast by their measured size, or a skewed join be split.
     observed = materialize(
         observations.where(TEMPERATURE.is_met())
         .groupBy(*hour)
@@ -116,7 +116,7 @@ def forecast_errors(weather: DataFrame, observations: DataFrame) -> DataFrame:
     lead_days = F.datediff(utc_date("forecast_date"), utc_date("ingested_at")).cast("bigint")
     error = F.col("temperature_2m") - F.col("observed")
     return (
-        forecasts.join(observed, hour)
+        forecasts.join(broadcast_if_small(observed), hour)
         .groupBy("location_city", lead_days.alias("lead_days"))
         .agg(
             F.count("*").alias("forecasts"),

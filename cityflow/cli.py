@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cityflow import defaults
 from cityflow.feeds import DAILY_FEEDS
 from cityflow.models import build, expectations, incremental
+from cityflow.monitoring.errors import write_alerts
 from cityflow.operators.relational import union_all
 from cityflow.plans import backfill, corrections, daily, ingest, layout, quarantine
 from cityflow.registry import ready_made_queries
@@ -144,6 +145,13 @@ def _test(warehouse: Warehouse, args: Namespace) -> int:
     return 0 if all(result.passed for result in results) else 1
 
 
+def _alerts(warehouse: Warehouse, args: Namespace) -> None:
+    """Rebuild the alerts table from the loaders' log, and show the latest notifications."""
+    logs, window = warehouse.read(catalog.FUNCTION_LOGS), timedelta(minutes=args.minutes)
+    alerts = write_alerts(warehouse, logs, window, args.threshold)
+    _show(alerts.where("notified").orderBy(F.desc("window_start")))
+
+
 def _stream(warehouse: Warehouse, args: Namespace) -> None:
     """Run a streaming job on the warehouse's own tables, resuming where it stopped."""
     start, specs = _STREAMS[args.name]
@@ -226,6 +234,9 @@ def _parser() -> ArgumentParser:
     command("build", _build, clock).add_argument("--country", default=defaults.HOME_COUNTRY)
     command("update-safety", _update_safety)
     command("test", _test, clock)
+    alerts = command("alerts", _alerts)
+    alerts.add_argument("--minutes", type=float, default=5, help="the length of a window")
+    alerts.add_argument("--threshold", type=int, default=0, help="errors tolerated per window")
     stream = command("stream", _stream)
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--every", type=float, metavar="SECONDS", help="keep running and poll")

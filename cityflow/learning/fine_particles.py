@@ -13,6 +13,7 @@ from cityflow.feeds.air_quality import CONCENTRATION, PARAMETERS
 from cityflow.feeds.weather import TEMPERATURE, WINDSPEED
 from cityflow.functions.dates import instant
 from cityflow.learning.fitting import fit_linear
+from cityflow.operators.relational import never_broadcast
 from cityflow.sources.scratch import materialize
 
 # The usual share of fine particles in urban PM10; used only if there is nothing to train on.
@@ -63,4 +64,4 @@ def _samples(air: DataFrame, weather: DataFrame) -> DataFrame:
         F.avg(TEMPERATURE.valid_value()).alias("temperature"),
         F.avg(WINDSPEED.valid_value()).alias("wind"),
     )
-    return samples.join(conditions, ["location_city", "measured_at"], "left").drop("location_city")
+    return samples.join(never_broadcast(conditions), ["location_city", "measured_at"], "left")

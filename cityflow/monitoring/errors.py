@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cityflow.functions.dates import hour_number, micros
 from cityflow.operators import series
 from cityflow.sources.table import TableSpec, by_month
+from cityflow.sources.warehouse import Warehouse
 
 # The labels by which the platform's log marks an error, and an entry written by a loader.
 ERROR_SEVERITY = "ERROR"
@@ -64,6 +65,15 @@ def alerts(counts: DataFrame, threshold: int = 0) -> DataFrame:
     return raised.join(firsts, "hour").select(*counts.columns, notified.alias("notified"))
 
 
+def write_alerts(
+    target: Warehouse, logs: DataFrame, window: timedelta = ERROR_WINDOW, threshold: int = 0
+) -> DataFrame:
+    """Replace the ``error_alerts`` table with the log's alerts, and return what was written."""
+    table = target.table(ERROR_ALERTS)
+    table.replace(alerts(error_counts(logs, window), threshold))
+    return table.read()
+
+
 def incidents(errors: DataFrame, gap: timedelta = INCIDENT_GAP) -> DataFrame:
     """Each loader's bursts of errors. ``errors`` must hold each log entry once."""
     bursts = series.with_session(errors, ["function_name"], "ts", gap)

@@ -31,9 +31,8 @@ def error_alerts(
     spark: SparkSession, data_dir: str, window: timedelta = errors.ERROR_WINDOW, threshold: int = 0
 ) -> DataFrame:
     """Write an alert for each window with too many errors, notifying once an hour at most."""
-    table = Warehouse.scratch(spark).table(errors.ERROR_ALERTS)
-    table.replace(errors.alerts(error_counts(spark, data_dir, window), threshold))
-    return table.read()
+    logs = read_table(spark, data_dir, FUNCTION_LOGS)
+    return errors.write_alerts(Warehouse.scratch(spark), logs, window, threshold)
 
 
 def run_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:

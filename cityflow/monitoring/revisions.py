@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cityflow.feeds import INSERT_ONLY_FEEDS, Feed
 from cityflow.feeds.responses import check_responses, is_accepted, records_of
 from cityflow.operators.merge import last_copy
-from cityflow.operators.relational import union_all, within_bounds_of
+from cityflow.operators.relational import never_broadcast, union_all, within_bounds_of
 from cityflow.session import run_side_by_side
 from cityflow.sources.scratch import materialize
 from cityflow.sources.warehouse import Warehouse
@@ -36,7 +36,7 @@ def _revised_keys(stored: DataFrame, records: DataFrame, feed: Feed) -> DataFram
     key = list(feed.table.key)
     values = [name for name in feed.payload_columns if name not in key]
     known = within_bounds_of(stored, records, key).select(*key, *values).distinct()
-    pairs = last_copy(records, key).alias("sent").join(known.alias("known"), key)
+    pairs = last_copy(records, key).alias("sent").join(never_broadcast(known).alias("known"), key)
     is_new = (F.expr(f"every(NOT sent.{name} <=> known.{name}) AS {name}") for name in values)
     totals = (
         pairs.groupBy(key)

@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cityflow.operators.relational import broadcast_if_small
+from cityflow.sources.scratch import materialize
+
 
 def exact_median(rows: DataFrame, group: Sequence[str], value: str, bucket_width: int) -> DataFrame:
     """Each group's ``median`` of an integer column; groups with only nulls have no row.
@@ -26,14 +29,15 @@ def exact_median(rows: DataFrame, group: Sequence[str], value: str, bucket_width
         }
     )
     middle_ranks = F.expr("sequence((total + 1) DIV 2 - before, total DIV 2 + 1 - before)")
-    wanted = (
+    wanted = materialize(
         buckets.withColumn("rank", F.explode(middle_ranks))
         .where(F.col("rank").between(1, F.col("count")))
         .select(*group, "bucket", "rank")
     )
 
     search = [*group, "bucket", "rank"]
-    candidates = values.join(wanted, [*group, "bucket"]).groupBy(*search, value).count()
+    in_middle_buckets = values.join(broadcast_if_small(wanted), [*group, "bucket"])
+    candidates = in_middle_buckets.groupBy(*search, value).count()
     reached = F.sum("count").over(Window.partitionBy(*search).orderBy(value))
     middles = (
         candidates.withColumn("reached", reached)

@@ -12,10 +12,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cityflow.operators.ranking import first_rows
-from cityflow.operators.relational import is_among, join_null_safe, within_bounds_of
+from cityflow.operators.relational import (
+    broadcast_if_small,
+    is_among,
+    join_null_safe,
+    never_broadcast,
+    within_bounds_of,
+)
 from cityflow.sources import journal
 from cityflow.sources.scratch import materialize
-from cityflow.sources.table import Table, TableSpec
+from cityflow.sources.table import Partitioning, Table
 
 Choice = Callable[[DataFrame, Sequence[str]], DataFrame]
 
@@ -52,9 +58,11 @@ def insert_unseen(table: Table, records: DataFrame, choose: Choice = first_respo
     journal.finish_stopped_changes(table)
     key = list(table.spec.key)
     stored_keys = within_bounds_of(table.read().select(key), records, key).distinct()
+    stored_keys = never_broadcast(stored_keys)
     if choose is every_copy:
         # Nothing thins out a hot key here, and Spark splits a skewed join only between two scans.
-        stored_keys = materialize(stored_keys.join(records.select(key).distinct(), key))
+        resent_keys = stored_keys.join(records.select(key).distinct(), key)
+        stored_keys = broadcast_if_small(materialize(resent_keys))
     return journal.append_new_keys(table, choose(records, key).join(stored_keys, key, "left_anti"))
 
 
@@ -69,29 +77,29 @@ def upsert(table: Table, rows: DataFrame, obsolete: DataFrame | None = None) ->
     keys = rows.select(*spec.key)
     if obsolete is not None:
         keys = keys.union(obsolete.select(*spec.key))
+    lookup = broadcast_if_small(keys)
 
     gains_rows = {}
     if spec.partitioning:
-        gains_rows = _touched_partitions(spec, stored, rows, keys)
+        lost = keys
+        if spec.partitioning.source not in spec.key:
+            never_null = [name for name in spec.key if name in spec.required]
+            nearby = within_bounds_of(stored, keys, never_null)
+            lost = join_null_safe(nearby, lookup, spec.key, "left_semi")
+        gains_rows = _touched_partitions(spec.partitioning, rows, lost)
         if not gains_rows:
             return
         stored = stored.where(is_among(F.col(spec.partitioning.column), gains_rows))
-    staying = join_null_safe(stored, keys, spec.key, "left_anti")
+    staying = join_null_safe(stored, lookup, spec.key, "left_anti")
     content = staying.select(*spec.columns).union(rows.select(*spec.columns))
     journal.rewrite(table, content, [value for value, gains in gains_rows.items() if not gains])
 
 
 def _touched_partitions(
-    spec: TableSpec, stored: DataFrame, rows: DataFrame, keys: DataFrame
+    partitioning: Partitioning, gained: DataFrame, lost: DataFrame
 ) -> dict[object, bool]:
-    """The partitions that hold one of the keys or get one of the rows, and whether they get any."""
-    partitioning = spec.partitioning
-    if partitioning.source in spec.key:
-        losing = keys.select(partitioning.value())
-    else:
-        never_null = [name for name in spec.key if name in spec.required]
-        nearby = within_bounds_of(stored, keys, never_null)
-        losing = join_null_safe(nearby, keys, spec.key, "left_semi").select(partitioning.column)
-    gaining = rows.select(partitioning.value(), F.lit(True).alias("gains"))
-    touched = gaining.union(losing.withColumn("gains", F.lit(False)))
+    """The partitions that any of these rows fall in, and whether each gains a row."""
+    touched = gained.select(partitioning.value(), F.lit(True).alias("gains")).union(
+        lost.select(partitioning.value(), F.lit(False))
+    )
     return dict(touched.groupBy(partitioning.column).agg(F.bool_or("gains")).collect())

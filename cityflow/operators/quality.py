@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cityflow.functions.binding import let
+from cityflow.operators.relational import broadcast_if_small
 from cityflow.sources.scratch import materialize
 
 # One broken rule: its kind, and the number and extremes of the offending values.
@@ -151,7 +152,7 @@ def describe_repeats(rows: DataFrame, column: str) -> DataFrame:
 
     The repeats are found from the one column first, so only their rows are compared in full.
     """
-    repeated = materialize(repeated_values(rows, column).select(column))
+    repeated = broadcast_if_small(materialize(repeated_values(rows, column).select(column)))
     variants = rows.join(repeated, column, "left_semi").groupBy(*rows.columns).count()
     return variants.groupBy(column).agg(
         F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows")

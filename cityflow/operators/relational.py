@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_ROWS = 500_000
+
 _TO_NUMBER = {"timestamp": F.unix_micros, "date": F.unix_date}
 _FROM_NUMBER = {"timestamp": F.timestamp_micros, "date": F.date_from_unix_date}
 
@@ -17,10 +19,24 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark narrow, materialized rows for broadcast if there are few, and for a shuffle if not."""
+    return F.broadcast(rows) if rows.count() <= max_rows else never_broadcast(rows)
+
+
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have a join with these rows shuffle both sides.
+
+    Spark judges a side by the size of its files. Hourly series compress to a few bytes a row,
+    so it would take many millions of them for a small table.
+    """
+    return rows.hint("merge")
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left equi-join in which null equals null. The left key columns are kept."""
+    """An equi-join in which null equals null. Only the left side keeps its key columns."""
     aliases = {column: f"_right_{column}" for column in on}
     matches = [F.col(column).eqNullSafe(F.col(alias)) for column, alias in aliases.items()]
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())

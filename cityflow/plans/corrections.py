@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cityflow.feeds import CRIME, WEATHER_ARCHIVE
 from cityflow.feeds.responses import accepted_records, has_whole_keys, parse_responses, records_of
 from cityflow.operators import merge
-from cityflow.operators.relational import within_bounds_of
+from cityflow.operators.relational import never_broadcast, within_bounds_of
 from cityflow.sources.catalog import RAW_CRIME, RAW_WEATHER
 from cityflow.sources.journal import finish_stopped_changes
 from cityflow.sources.scratch import materialize
@@ -41,10 +41,12 @@ def revise_crime_outcomes(warehouse: Warehouse, responses: DataFrame) -> DataFra
 
 
 def _revisions(stored: DataFrame, latest: DataFrame) -> DataFrame:
-    outcomes = within_bounds_of(stored, latest, RAW_CRIME.key).groupBy(
-        "crime_id", F.col("outcome_status").alias("stored_outcome")
+    outcomes = (
+        within_bounds_of(stored, latest, RAW_CRIME.key)
+        .groupBy("crime_id", F.col("outcome_status").alias("stored_outcome"))
+        .agg(F.count("*").alias("rows"))
     )
-    compared = latest.join(outcomes.agg(F.count("*").alias("rows")), "crime_id", "left")
+    compared = latest.join(never_broadcast(outcomes), "crime_id", "left")
     action = (
         F.when(F.count("rows") == 0, "inserted")
         .when(F.every(F.col("stored_outcome").eqNullSafe(F.col("outcome_status"))), "outcome_same")

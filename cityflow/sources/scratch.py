@@ -69,7 +69,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """Compute the rows once, into scratch Parquet, and return a scan of them.
 
     This cuts the lineage like a checkpoint. Unlike one it is compressed, lets readers prune
-    columns, and gives the planner a measured size to choose join strategies by.
+    columns, and can be counted from its metadata.
     """
     return save(rows, scratch_path(rows.sparkSession, "rows"), spark)
 

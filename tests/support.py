@@ -73,6 +73,12 @@ def response(batch_id: int, feed: str, body: object, **columns: object) -> dict:
     }
 
 
+def loader_error(**columns: object) -> dict:
+    """A log entry with the labels of a loader's error."""
+    labels = {"resource_type": "cloud_run_revision", "managed_by": "cloudfunctions"}
+    return {"severity": "ERROR", **labels, **columns}
+
+
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows, or some columns of them, as sorted tuples with nulls last and times in UTC."""
     if columns:

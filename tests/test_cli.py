@@ -57,6 +57,7 @@ def test_upkeep_of_an_imported_warehouse(spark, data_root, tmp_path):
         ["compact"],
         ["cluster-air"],
         ["update-safety"],
+        ["alerts", "--threshold", "1"],
     ]
     for command, *options in commands:
         assert main([command, city.root, *options], spark) == 0

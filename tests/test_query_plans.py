@@ -12,7 +12,7 @@ from cityflow.feeds.responses import accepted_records, check_responses, quality_
 from cityflow.models import staging
 from cityflow.models.news_enriched import news_enriched
 from cityflow.operators import merge
-from cityflow.operators.relational import within_bounds_of
+from cityflow.operators.relational import broadcast_if_small, within_bounds_of
 from cityflow.plans.quarantine import dead_letters
 from cityflow.registry import ready_made_queries
 from cityflow.session import session_defaults
@@ -61,6 +61,12 @@ def test_a_merge_does_not_read_the_history_outside_its_batch(spark, warehouse):
     assert rows_of(nearby, "forecast_date") == [(at("2026-03-01"),)]
 
 
+@pytest.mark.parametrize(("rows", "join"), [(10, "BroadcastHashJoin"), (11, "SortMergeJoin")])
+def test_a_side_is_broadcast_only_up_to_a_number_of_rows(spark, rows, join):
+    side = broadcast_if_small(spark.range(rows), max_rows=10)
+    assert join in plan_of(spark.range(1000).join(side, "id"))
+
+
 @pytest.mark.parametrize("name", ["top_theft_streets", "news_weekly_terms"])
 def test_top_lists_are_cut_before_the_shuffle(spark, sample, name):
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan_of(QUERIES[name](spark, sample.root)))

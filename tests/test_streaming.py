@@ -22,7 +22,7 @@ from cityflow.sources.catalog import (
 from cityflow.streaming import errors, failed_runs, loads
 from cityflow.streaming.replay import split_by_time
 from tests.payloads import incident
-from tests.support import at, fail_writes_to, frame, response, rows_of, table_frame
+from tests.support import at, fail_writes_to, frame, loader_error, response, rows_of, table_frame
 
 
 def stream_with_a_stop(warehouse, start, output, first, second):
@@ -53,15 +53,8 @@ def clock(time):
 
 
 def error(log_id, time, received=None, **columns):
-    return {
-        "log_id": log_id,
-        "ts": clock(time),
-        "received_at": clock(received or time),
-        "severity": "ERROR",
-        "resource_type": "cloud_run_revision",
-        "managed_by": "cloudfunctions",
-        **columns,
-    }
+    times = {"ts": clock(time), "received_at": clock(received or time)}
+    return loader_error(log_id=log_id, **times, **columns)
 
 
 def test_ingest_takes_each_key_once_and_logs_every_response(warehouse):
