@@ -92,7 +92,7 @@ def mart_news_enriched(
     countries = staging.countries(read_table(spark, data_dir, catalog.RAW_COUNTRIES))
     rows = news_enriched(stg_news(spark, data_dir, as_of), countries, country_code)
     mart = build.write_mart(Warehouse.scratch(spark), MART_NEWS_ENRICHED, rows)
-    return mart.orderBy(F.desc_nulls_last("published_at"))
+    return mart.orderBy(F.desc_nulls_last("published_at"), "article_id")
 
 
 def mart_safety_overview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,8 @@
 The map is cut into cells as wide as the search radius, each cell into 8 x 8 tiles, and each tile
 into 8 x 8 smaller ones. An *origin* is first compared with the tiles of its nine surrounding
 cells, each tile standing for all *sites* in it. A tile that is wholly in or out of reach is
-settled at once, and only the others are opened. A crowded cell therefore offers a join at most
-64 rows, and a hot spot of any size is counted in one step.
+settled at once, and only the others are opened. A join key thus has at most 64 tiles, or the
+sites of one small tile, and a hot spot of any size is counted in one step.
 
 Origins and sites have ``lat`` and ``lon``, and one row per position: fold equal positions first.
 """

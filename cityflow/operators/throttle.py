@@ -3,6 +3,7 @@
 Each choice depends on the one before, so something has to walk through a series in order. That
 walk is kept away from the events. It first runs over one summary row per second, to find the
 seconds in which a chosen event can lie, and then over the distinct instants of those seconds.
+In an unbroken flood each quiet period adds one such second, so a backlog is best taken in parts.
 """
 
 from __future__ import annotations

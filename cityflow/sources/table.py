@@ -54,7 +54,7 @@ class TableSpec:
         required: columns in which a null fails the write.
         key: the columns that merges match on.
         arrival_time: the timestamp column that tells in which order the rows came.
-        clustering: columns by which each write orders the rows of a folder, across its files.
+        clustering: columns by which an overwrite orders a folder's rows, across its files.
     """
 
     name: str
