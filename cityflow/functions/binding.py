@@ -1,7 +1,12 @@
-"""Naming a value inside a SQL expression."""
+"""Naming a value inside an expression."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 
 def let(name: str, value: str, body: str) -> str:
     """SQL for ``body``, in which ``name`` stands for ``value``.
@@ -10,3 +15,8 @@ def let(name: str, value: str, body: str) -> str:
     lambda, the value is computed once however often the body uses it.
     """
     return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value computed once: ``let`` for columns."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cityflow.operators.skew import join_lookup
 from cityflow.session import ship_with_tasks
 from cityflow.sources.scratch import materialize
 
@@ -24,18 +25,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A pass sorts the edges, collapses what is connected within each chunk of them, and keeps only
     the edges between what is left. Where neighbouring nodes have similar numbers, as map cells
-    do, a pass removes nearly all edges, so even very long chains take few passes.
+    do, a pass removes nearly all edges, so even very long chains take few passes. The result is
+    materialized.
     """
     edges = materialize(_ordered(edges))
     labels = renames = _collapse(edges)
     while not (edges := materialize(_between_groups(edges, renames))).isEmpty():
         renames = _collapse(edges)
-        moved = labels.join(renames.toDF("component", "merged_into"), "component", "left")
-        component = F.coalesce("merged_into", "component").alias("component")
-        labels = materialize(moved.select("node", component))
+        labels = materialize(_renamed(labels, "component", renames, spread_by="node"))
     return labels
 
 
+def unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Add the edges ``(a, b)`` to ``root``, the smallest index that each index reaches."""
+    while (apart := root[a] != root[b]).any():
+        a, b = root[a[apart]], root[b[apart]]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _ordered(edges: DataFrame) -> DataFrame:
     return edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
@@ -45,19 +55,21 @@ def _collapse(edges: DataFrame) -> DataFrame:
     return materialize(chunks.groupBy("node").agg(F.min("component").alias("component")))
 
 
+def _renamed(rows: DataFrame, column: str, renames: DataFrame, spread_by: str) -> DataFrame:
+    rows = join_lookup(rows, renames.toDF(column, "renamed"), [column], [spread_by], "left")
+    return rows.withColumn(column, F.coalesce("renamed", column)).drop("renamed")
+
+
 def _between_groups(edges: DataFrame, renames: DataFrame) -> DataFrame:
-    renamed = edges.join(renames.toDF("a", "new_a"), "a").join(renames.toDF("b", "new_b"), "b")
-    return _ordered(renamed.where("new_a <> new_b").select("new_a", "new_b").toDF("a", "b"))
+    edges = edges.withColumn("edge", F.xxhash64("a", "b"))
+    for end in ("a", "b"):
+        edges = _renamed(edges, end, renames, spread_by="edge")
+    return _ordered(edges.where("a <> b"))
 
 
 def _label_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Give each node of a chunk of edges the smallest node that it reaches within the chunk."""
     for chunk in map(pa.Table.from_batches, batched(batches, _BATCHES_PER_CHUNK)):
         nodes, ends = np.unique(np.concatenate([chunk["a"], chunk["b"]]), return_inverse=True)
-        a, b = np.split(ends, 2)
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
+        root = unite(np.arange(len(nodes)), *np.split(ends, 2))
         yield pa.record_batch({"node": nodes, "component": nodes[root]})

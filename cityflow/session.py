@@ -81,6 +81,11 @@ def run_side_by_side(
     return [future.result() for future in futures]
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session deals a shuffle out to."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Deal out a scan that has too few splits to keep half of the cores busy.
 
