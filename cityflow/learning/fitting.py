@@ -38,7 +38,8 @@ def fit_clusters(points: DataFrame, clusters: int, attempts: int, max_steps: int
     """The tightest of several k-means fits, since any one of them can settle in a poor optimum."""
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, maxIter=max_steps).fit(points)
+        # The block solver fails where there are fewer distinct points than clusters.
+        return KMeans(k=clusters, seed=seed, maxIter=max_steps, solver="row").fit(points)
 
     models = run_side_by_side(points.sparkSession, fit, range(attempts))
     return min(models, key=lambda model: model.summary.trainingCost)

@@ -2,70 +2,47 @@
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 from pyspark.ml.clustering import KMeansModel
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer, StopWordsRemover
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF, Normalizer, StopWordsRemover
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cityflow.functions.text import words
 from cityflow.learning.fitting import fit_clusters
-from cityflow.operators.ranking import first_rows
+from cityflow.operators.ranking import first_rows, top_rows
+from cityflow.operators.relational import never_broadcast
 from cityflow.sources.scratch import materialize
 
-# The topic of articles that have no telling word in common with any other.
+# The topic of articles without any word.
 OTHER_TOPIC, OTHER_LABEL = 0, "other"
 
-_VOCABULARY_SIZE = 20_000
-_MIN_ARTICLES_PER_WORD = 2
-_MAX_SHARE_PER_WORD = 0.25
 _MIN_WORD_LETTERS = 3
-_SAME_THEME_COSINE = 0.7
+_SAME_THEME_LIKENESS = 0.6
 _LABEL_WORDS = 3
 _MIN_LABEL_WEIGHT = 0.25
 _MARKUP = r"<[^<>]*>|&#?\w+;"
 
 
-def assign_topics(news: DataFrame, max_topics: int = 40) -> DataFrame:
+def assign_topics(news: DataFrame, max_topics: int = 40, dimensions: int = 2**16) -> DataFrame:
     """Give each article a ``topic`` and, in ``topic_terms``, the words that mark that topic most.
 
-    Titles and whole descriptions become TF-IDF vectors of unit length, which k-means groups.
-    Words found in over a quarter of the articles say nothing about a theme and are left out.
-    Topics are numbered from 1, largest first, and there are at most ``max_topics``.
+    All words of titles and whole descriptions, but English stop words, are hashed into vectors of
+    so many ``dimensions``. No word is left out for being rare or common; it only weighs less.
+    k-means forms ``max_topics`` clusters, and those of one theme are merged. Topics are numbered
+    from 1, largest first.
     """
     articles = materialize(_articles(news))
-    size = articles.count()
-    if not size:
-        return _as_other(articles)
-    counter = CountVectorizer(
-        inputCol="words",
-        outputCol="counts",
-        vocabSize=_VOCABULARY_SIZE,
-        minDF=_MIN_ARTICLES_PER_WORD,
-        maxDF=max(_MIN_ARTICLES_PER_WORD, size * _MAX_SHARE_PER_WORD),
-    ).fit(articles)
-    vocabulary = counter.vocabulary
-    if not vocabulary:
+    worded = articles.where("size(words) > 0")
+    if not (size := worded.count()):
         return _as_other(articles)
-
-    counted = counter.transform(articles)
-    is_telling = F.size(F.unwrap_udt("counts")["values"]) > 0
-    rarity = IDF(inputCol="counts", outputCol="weights").fit(counted)
-    weighted = rarity.transform(counted.where(is_telling))
-    points = Normalizer(inputCol="weights", outputCol="features").transform(weighted)
-    topics = max(2, min(max_topics, round(math.sqrt(2 * size))))
-    model = fit_clusters(points, topics, attempts=1, max_steps=20)
-
-    numbers, labels = _topics_of_clusters(model, vocabulary)
-    themed = model.transform(points).select(
-        "article_id",
-        "title",
-        F.get(F.lit(numbers), "prediction").alias("topic"),
-        F.get(F.lit(labels), "prediction").alias("topic_terms"),
-    )
-    return themed.union(_as_other(counted.where(~is_telling)))
+    points = _as_points(worded, size, dimensions)
+    model = fit_clusters(points, max_topics, attempts=1, max_steps=20)
+    topic = F.get(F.lit(_topics_of_clusters(model)), "prediction").alias("topic")
+    themed = materialize(model.transform(points).select(*articles.columns, topic))
+    labelled = themed.join(F.broadcast(_labels(themed, size)), "topic")
+    return _as_other(articles.where("size(words) = 0")).unionByName(labelled.drop("words"))
 
 
 def _articles(news: DataFrame) -> DataFrame:
@@ -77,26 +54,54 @@ def _articles(news: DataFrame) -> DataFrame:
     return remover.transform(tokens).select("article_id", "title", "words")
 
 
-def _topics_of_clusters(model: KMeansModel, vocabulary: list[str]) -> tuple[list[int], list[str]]:
-    """Each cluster's topic number and label.
+def _as_points(articles: DataFrame, size: int, dimensions: int) -> DataFrame:
+    """Add ``features`` of unit length. A word weighs most if several articles have it, not most."""
+    hashing = HashingTF(inputCol="words", outputCol="counts", numFeatures=dimensions)
+    counted = hashing.transform(articles)
+    rarity = IDF(inputCol="counts", outputCol="weights").fit(counted).idf.toArray()
+    holders = (size + 1) / np.exp(rarity) - 1
+    weights = Vectors.dense(np.log1p(holders) * np.log((size + 1) / np.maximum(holders, 1)))
+    weighing = ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="weights")
+    scaling = Normalizer(inputCol="weights", outputCol="features")
+    return scaling.transform(weighing.transform(counted))
+
+
+def _topics_of_clusters(model: KMeansModel) -> list[int]:
+    """Each cluster's topic number.
 
-    With more clusters than there are themes, k-means splits some themes. So a cluster joins the
-    largest one whose centre points nearly the same way.
+    With more clusters than there are themes, k-means splits some themes. So two clusters are merged
+    as long as their articles resemble each other nearly as much as those within each.
     """
-    sizes, centres = np.array(model.summary.clusterSizes), np.array(model.clusterCenters())
-    sizes = sizes[: len(centres)]
-    directions = centres / np.linalg.norm(centres, axis=1, keepdims=True)
-    is_alike = directions @ directions.T >= _SAME_THEME_COSINE
-    leaders = np.where(is_alike, sizes, -1).argmax(axis=1)
-    by_size = np.argsort(-np.bincount(leaders, weights=sizes), kind="stable").tolist()
-    numbers = [by_size.index(leader) + 1 for leader in leaders]
-    return numbers, [_label(centres[leader], vocabulary) for leader in leaders]
-
-
-def _label(centre: np.ndarray, vocabulary: list[str]) -> str:
-    heaviest = np.argsort(-centre, kind="stable")[:_LABEL_WORDS]
-    prominent = heaviest[centre[heaviest] >= centre.max() * _MIN_LABEL_WEIGHT]
-    return ", ".join(vocabulary[index] for index in prominent)
+    centres = np.array(model.clusterCenters())
+    sizes = np.array(model.summary.clusterSizes)[: len(centres)]
+    sums = centres * sizes[:, None]
+    products, members = sums @ sums.T, np.eye(len(centres))
+    while len(members) > 1:
+        counts, totals = members @ sizes, members @ products @ members.T
+        between = totals / np.maximum(np.outer(counts, counts), 1)
+        pairs = counts * (counts - 1)
+        within = np.divide(totals.diagonal() - counts, pairs, np.ones(len(counts)), where=pairs > 0)
+        likeness = np.triu(between / np.sqrt(np.outer(within, within).clip(1e-6)), 1)
+        kept, merged = np.unravel_index(likeness.argmax(), likeness.shape)
+        if likeness[kept, merged] < _SAME_THEME_LIKENESS:
+            break
+        members[kept] += members[merged]
+        members = np.delete(members, merged, axis=0)
+    largest_first = members[np.argsort(-members @ sizes, kind="stable")]
+    return (largest_first.argmax(axis=0) + 1).tolist()
+
+
+def _labels(themed: DataFrame, size: int) -> DataFrame:
+    """One row per topic, with the words that many of its articles have and few others do."""
+    uses = themed.select("topic", F.explode(F.array_distinct("words")).alias("word"))
+    uses = uses.groupBy("topic", "word").agg(F.count("*").alias("here"))
+    holders = uses.groupBy("word").agg(F.sum("here").alias("anywhere"))
+    weight = F.col("here") * F.log((size + 1) / F.col("anywhere"))
+    weighed = uses.join(never_broadcast(holders), "word").withColumn("weight", weight)
+    best = top_rows(weighed, ["topic"], [F.desc("weight"), "word"], _LABEL_WORDS)
+    ranked = F.sort_array(F.collect_list(F.struct("position", "weight", "word")))
+    prominent = F.filter(ranked, lambda own: own["weight"] >= F.max("weight") * _MIN_LABEL_WEIGHT)
+    return best.groupBy("topic").agg(F.array_join(prominent["word"], ", ").alias("topic_terms"))
 
 
 def _as_other(articles: DataFrame) -> DataFrame:

@@ -208,6 +208,42 @@ def test_usage_types_are_tight_and_settled(spark, sample):
     assert squared.min(axis=1).sum() <= np.square(profiles - profiles.mean()).to_numpy().sum() / 4
 
 
+@pytest.mark.parametrize("bikes", [[1], [1, 2], [1, 2, 3], [1, 1, 1, 2, 2, 2]], ids=str)
+def test_fewer_distinct_items_than_clusters(spark, bikes):
+    snapshots = [
+        {"station_id": f"{n}", "snapshot_date": date(2026, 3, day), "nb_bikes": own, "nb_docks": 9}
+        for n, own in enumerate(bikes)
+        for day in range(1, 8)
+    ]
+    types = occupancy.usage_types(table_frame(spark, catalog.RAW_BIKEPOINTS, snapshots))
+    themes = topics_of(spark, ["ferry" + "s" * own for own in bikes])
+    for found in ([cluster for _, cluster in rows_of(types, "station_id", "cluster")], themes):
+        assert len(set(zip(bikes, found, strict=True))) == len(set(found)) == len(set(bikes))
+
+
+def topics_of(spark, titles):
+    rows = [{"article_id": f"{number:04}", "title": title} for number, title in enumerate(titles)]
+    found = topics.assign_topics(table_frame(spark, catalog.RAW_NEWS, rows))
+    return [row[1:] for row in rows_of(found, "article_id", "topic", "topic_terms")]
+
+
+def made_up_words(rng, count):
+    return " ".join("".join(rng.choices("bcdfghklmnprstaeiou", k=8)) for _ in range(count))
+
+
+def test_three_themes_of_a_third_each_are_three_topics(spark):
+    rng, themes = random.Random(1), ["ferry harbour pier", "helmet lane safety", "air smog warning"]
+    found = topics_of(spark, [f"{theme} {made_up_words(rng, 2)}" for theme in themes * 30])
+    assert [terms.replace(",", "") for _, terms in found] == themes * 30
+    assert {topic for topic, _ in found} == {1, 2, 3}
+
+
+def test_a_small_theme_survives_beside_very_many_commoner_words(spark):
+    rng = random.Random(2)
+    others = [made_up_words(rng, 5_000) for _ in range(5)] * 8
+    assert set(topics_of(spark, ["ferry harbour"] * 7 + others)[:7]) == {(6, "ferry, harbour")}
+
+
 def test_topics_separate_themes_and_set_wordless_articles_aside(spark):
     # Made-up articles. The theme shows only at the very end of a long description.
     themes = ["ferry harbour", "helmet safety", "smog warning", "tram fares", "bridge repairs"]
