@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cityflow.feeds.feed import Feed, aligned, all_parsed, batch_of, covers, for_each
+from cityflow.feeds.feed import Fault, Feed, aligned, batch_of, for_each, hourly_faults
 from cityflow.functions.dates import parse_instant
 from cityflow.operators.quality import InRange, not_null
 from cityflow.sources.catalog import RAW_AIR_QUALITY
@@ -35,17 +36,10 @@ def _flatten(body: Column) -> Column:
     )
 
 
-def _is_intact(body: Column, records: Column, may_omit_pollutants: bool) -> Column:
-    hourly, times = body["hourly"], body["hourly"]["time"]
-    intact = (
-        F.col("location_id").isNotNull()
-        & F.col("location_city").isNotNull()
-        & times.isNotNull()
-        & all_parsed(times, aligned(records["measured_at"], times))
-    )
-    for field in PARAMETERS:
-        intact &= F.coalesce(covers(hourly[field], times), F.lit(may_omit_pollutants))
-    return intact
+def _faults(body: Column, records: Column, may_omit: bool = False) -> Iterator[Fault]:
+    yield from hourly_faults(body["hourly"], list(PARAMETERS), records["measured_at"], may_omit)
+    is_nowhere = F.col("location_id").isNull() | F.col("location_city").isNull()
+    yield Fault(is_nowhere, "no_location", "the response doesn't name both its site and its city")
 
 
 AIR_QUALITY = Feed(
@@ -60,9 +54,9 @@ AIR_QUALITY = Feed(
         ozone: array<double>>>""",
     any_value_in=("time",),
     flatten=_flatten,
-    is_intact=partial(_is_intact, may_omit_pollutants=False),
+    faults=_faults,
     rules=(*not_null("parameter", "value", "measured_at"), CONCENTRATION),
 )
 
 # The archive leaves out pollutants that a site did not measure; their readings are null.
-AIR_QUALITY_ARCHIVE = replace(AIR_QUALITY, is_intact=partial(_is_intact, may_omit_pollutants=True))
+AIR_QUALITY_ARCHIVE = replace(AIR_QUALITY, faults=partial(_faults, may_omit=True))

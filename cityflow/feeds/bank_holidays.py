@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cityflow.feeds.feed import Feed, batch_of, for_each
+from cityflow.feeds.feed import Fault, Feed, batch_of, for_each
 from cityflow.functions.text import null_if_empty
 from cityflow.operators.quality import not_null
 from cityflow.sources.catalog import RAW_BANK_HOLIDAYS
@@ -37,9 +37,10 @@ def _flatten(body: Column) -> Column:
     )
 
 
-def _is_intact(body: Column, records: Column) -> Column:
-    given = F.array_compact(_events(body)["bunting"])
-    return F.forall(given, lambda bunting: F.schema_of_variant(bunting).isin("BOOLEAN", "VOID"))
+def _faults(body: Column, records: Column) -> list[Fault]:
+    kinds = F.transform(_events(body)["bunting"], F.schema_of_variant)
+    is_mistyped = F.exists(kinds, lambda kind: ~kind.isin("BOOLEAN", "VOID"))
+    return [Fault(is_mistyped, "wrong_shape", "a bunting is not true or false")]
 
 
 BANK_HOLIDAYS = Feed(
@@ -53,6 +54,6 @@ BANK_HOLIDAYS = Feed(
         notes: string,
         bunting: variant>>>>""",
     flatten=_flatten,
-    is_intact=_is_intact,
+    faults=_faults,
     rules=not_null("division", "title", "holiday_date"),
 )

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cityflow.feeds.feed import Feed, batch_of, for_each
+from cityflow.feeds.feed import Fault, Feed, batch_of, for_each
 from cityflow.functions.dates import utc_date
 from cityflow.functions.geo import Area
-from cityflow.functions.text import parse_count
+from cityflow.functions.text import digits_only
 from cityflow.operators.quality import InRange, not_null
 from cityflow.sources.catalog import RAW_BIKEPOINTS
 
@@ -18,13 +18,19 @@ BIKES = InRange("nb_bikes", 0, 100)
 DOCKS = InRange("nb_docks", 1, 100)
 
 
+def _count(value: Column) -> Column:
+    """A property's digits. They stay text, so the rules also see a count too large to store."""
+    is_whole = F.schema_of_variant(value).rlike(r"STRING|BIGINT|DECIMAL\((19|[23]\d),0")
+    return digits_only(F.when(is_whole, value.try_cast("string")))
+
+
 def _flatten(stations: Column) -> Column:
     def counts(key: str) -> Column:
         def first_value(properties: Column) -> Column:
             position = F.array_position(properties["key"], key).cast("int")
             return F.get(properties, position - 1)["value"]
 
-        return F.transform(F.transform(stations["additionalProperties"], first_value), parse_count)
+        return F.transform(F.transform(stations["additionalProperties"], first_value), _count)
 
     return batch_of(
         snapshot_date=for_each(stations, utc_date("ingested_at")),
@@ -38,6 +44,13 @@ def _flatten(stations: Column) -> Column:
     )
 
 
+def _faults(stations: Column, records: Column) -> list[Fault]:
+    values = F.flatten(F.array_compact(stations["additionalProperties"]))["value"]
+    kinds = F.array_distinct(F.transform(values, F.schema_of_variant))
+    is_mistyped = F.exists(kinds, lambda kind: kind.rlike("OBJECT|ARRAY|BOOLEAN"))
+    return [Fault(is_mistyped, "wrong_shape", "a property's value is neither text nor a number")]
+
+
 BIKEPOINTS = Feed(
     name="bikepoints",
     table=RAW_BIKEPOINTS,
@@ -47,9 +60,9 @@ BIKEPOINTS = Feed(
         commonName: string,
         lat: double,
         lon: double,
-        additionalProperties: array<struct<key: string, value: string>>>>""",
-    any_value_in=("value",),
+        additionalProperties: array<struct<key: string, value: variant>>>>""",
     flatten=_flatten,
+    faults=_faults,
     rules=(
         *not_null("station_id", "snapshot_date", "nb_docks"),
         InRange("lat", SERVICE_AREA.south, SERVICE_AREA.north),

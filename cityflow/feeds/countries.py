@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cityflow.feeds.feed import Feed, batch_of
+from cityflow.feeds.feed import Fault, Feed, batch_of
 from cityflow.operators.quality import not_null
 from cityflow.sources.catalog import RAW_COUNTRIES
 
@@ -39,7 +39,7 @@ COUNTRIES = Feed(
         languages: map<string, string>,
         currencies: map<string, struct<>>>>""",
     flatten=_flatten,
-    is_intact=lambda body, records: F.array_size(body) > 0,
+    faults=lambda body, _: [Fault(F.size(body) == 0, "no_country", "the list has no country")],
     rules=not_null("country_code", "country_name"),
     replaces_stored=True,
 )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cityflow.feeds.feed import Feed, all_parsed, batch_of
+from cityflow.feeds.feed import Fault, Feed, batch_of, unparsed
 from cityflow.functions.text import null_if_empty, parse_decimal
 from cityflow.operators.quality import not_null
 from cityflow.sources.catalog import RAW_CRIME
@@ -26,10 +26,9 @@ def _flatten(incidents: Column) -> Column:
     )
 
 
-def _is_intact(body: Column, records: Column) -> Column:
-    places = body["location"]
-    latitudes_parsed = all_parsed(places["latitude"], records["lat"])
-    return latitudes_parsed & all_parsed(places["longitude"], records["lon"])
+def _faults(body: Column, records: Column) -> list[Fault]:
+    coordinates = {"latitude": records["lat"], "longitude": records["lon"]}
+    return [unparsed(name, body["location"][name], values) for name, values in coordinates.items()]
 
 
 CRIME = Feed(
@@ -45,6 +44,6 @@ CRIME = Feed(
         outcome_status: struct<category: string>,
         month: string>>""",
     flatten=_flatten,
-    is_intact=_is_intact,
+    faults=_faults,
     rules=not_null("crime_id", "category", "month"),
 )

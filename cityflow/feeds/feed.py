@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -12,8 +12,14 @@ from cityflow.operators.quality import Rule
 from cityflow.sources.table import TableSpec
 
 
-def always_intact(body: Column, records: Column) -> Column:
-    return F.lit(True)
+@dataclass(frozen=True)
+class Fault:
+    """A way in which a response can be broken although its payload parses."""
+
+    applies: Column
+    cause: str
+    detail: str
+    field: str | None = None
 
 
 @dataclass(frozen=True)
@@ -24,9 +30,10 @@ class Feed:
         name: the value of ``feed`` in its responses.
         source: the provider tag that its records carry in ``_source``.
         body_type: the SQL type of the payload, with only the fields that are used.
-        flatten: turns the parsed body into a ``batch_of`` records with the table's columns.
+        flatten: turns the parsed body into a ``batch_of`` records with the table's columns. A
+            value that doesn't fit its column's type is seen by the rules, and stored as null.
         rules: what every record must meet for the daily load to accept its response.
-        is_intact: further conditions on body and records, short of which a response is broken.
+        faults: what else can break a response, given its body and records, in order of precedence.
         any_value_in: text fields that may hold any JSON value, because ``flatten`` vets them.
         replaces_stored: whether a known key is updated; otherwise its first record stays.
     """
@@ -37,7 +44,7 @@ class Feed:
     body_type: str
     flatten: Callable[[Column], Column]
     rules: tuple[Rule, ...]
-    is_intact: Callable[[Column, Column], Column] = always_intact
+    faults: Callable[[Column, Column], Iterable[Fault]] = lambda body, records: ()
     any_value_in: tuple[str, ...] = ()
     replaces_stored: bool = False
 
@@ -68,11 +75,20 @@ def aligned(series: Column, times: Column) -> Column:
     return F.slice(series, 1, F.array_size(times))
 
 
-def covers(series: Column, times: Column) -> Column:
-    """Whether a series has a value for every time entry; null if either array is absent."""
-    return F.array_size(series) >= F.array_size(times)
+def unparsed(field: str, texts: Column, values: Column) -> Fault:
+    """The fault that parsing an array of texts into ``values`` has turned one of them into null."""
+    is_lost = F.size(F.array_compact(texts)) > F.size(F.array_compact(values))
+    return Fault(is_lost, "bad_value", f"a text in {field} can't be parsed", field)
 
 
-def all_parsed(texts: Column, values: Column) -> Column:
-    """Whether parsing an array of texts into ``values`` turned none of them into null."""
-    return texts.isNull() | (F.size(F.array_compact(texts)) == F.size(F.array_compact(values)))
+def hourly_faults(
+    hourly: Column, measures: Sequence[str], parsed_times: Column, may_omit: bool = False
+) -> Iterator[Fault]:
+    """The faults of parallel arrays of times and measures."""
+    yield Fault(hourly.isNull(), "missing_field", "hourly is absent", "hourly")
+    for name in ("time", *(() if may_omit else measures)):
+        yield Fault(hourly[name].isNull(), "missing_field", f"{name} is absent", name)
+    for name in measures:
+        is_short = F.array_size(hourly[name]) < F.array_size(hourly["time"])
+        yield Fault(is_short, "short_array", f"{name} has fewer entries than time", name)
+    yield unparsed("time", hourly["time"], aligned(parsed_times, hourly["time"]))

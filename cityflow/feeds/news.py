@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cityflow.feeds.feed import Feed, all_parsed, batch_of
+from cityflow.feeds.feed import Fault, Feed, batch_of, unparsed
 from cityflow.functions.dates import parse_instant
 from cityflow.operators.quality import not_null
 from cityflow.sources.catalog import RAW_NEWS
@@ -28,8 +28,8 @@ def _flatten(body: Column) -> Column:
     )
 
 
-def _is_intact(body: Column, records: Column) -> Column:
-    return all_parsed(_usable_articles(body)["publishedAt"], records["published_at"])
+def _faults(body: Column, records: Column) -> list[Fault]:
+    return [unparsed("publishedAt", _usable_articles(body)["publishedAt"], records["published_at"])]
 
 
 NEWS = Feed(
@@ -43,6 +43,6 @@ NEWS = Feed(
         publishedAt: string,
         source: struct<name: string>>>>""",
     flatten=_flatten,
-    is_intact=_is_intact,
+    faults=_faults,
     rules=not_null("article_id", "title", "url"),
 )

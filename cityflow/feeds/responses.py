@@ -7,14 +7,14 @@ and judging needs no shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cityflow.feeds.feed import Feed
+from cityflow.feeds.feed import Fault, Feed
 from cityflow.functions.documents import parse_document
 from cityflow.operators import quality
 from cityflow.session import use_all_cores
@@ -29,7 +29,7 @@ class _Steps(NamedTuple):
 
     body: Column
     records: Column
-    is_intact: Column
+    fault: Column
     report: Column
 
 
@@ -50,23 +50,34 @@ def _steps(feed: Feed) -> _Steps:
     return _Steps(
         body=F.when(answered, parse_document("payload", feed.body_type, feed.any_value_in)),
         records=F.when(body.isNotNull(), feed.flatten(body)),
-        is_intact=F.when(body.isNotNull(), feed.is_intact(body, records)),
+        fault=F.when(body.isNotNull(), _first_fault(feed.faults(body, records))),
         report=F.when(records.isNotNull() & F.col("is_intact"), report),
     )
 
 
+def _first_fault(faults: Iterable[Fault]) -> Column:
+    as_struct = "struct<cause: string, field: string, detail: string>"
+
+    def if_applies(fault: Fault) -> Column:
+        words = F.struct(*map(F.lit, (fault.cause, fault.field, fault.detail)))
+        return F.when(fault.applies, words.cast(as_struct))
+
+    return F.coalesce(*map(if_applies, faults), F.lit(None).cast(as_struct))
+
+
 def parse_responses(responses: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """The responses of these feeds, with each feed's ``records_column`` and ``is_intact``.
 
-    A response is broken rather than intact if the request failed, or if its payload is not JSON
-    of the feed's shape. Only the column of a response's own feed can hold records.
+    A response is broken rather than intact if the request failed, if its payload is not JSON of
+    the feed's shape, or if it has a ``fault``. Only the column of its own feed can hold records.
     """
-    verdicts = [_steps(feed).is_intact for feed in feeds]
+    is_parsed = F.greatest(F.lit(False), *(F.isnotnull(feed.records_column) for feed in feeds))
     return (
         use_all_cores(responses.where(F.col("feed").isin([feed.name for feed in feeds])))
         .withColumns({_body_column(feed): _steps(feed).body for feed in feeds})
         .withColumns({feed.records_column: _steps(feed).records for feed in feeds})
-        .withColumn("is_intact", F.coalesce(*verdicts, F.lit(False)))
+        .withColumn("fault", F.coalesce(*(_steps(feed).fault for feed in feeds)))
+        .withColumn("is_intact", is_parsed & F.col("fault").isNull())
         .drop(*map(_body_column, feeds))
     )
 
@@ -122,10 +133,12 @@ def records_of(parsed: DataFrame, feed: Feed, admitted: Column) -> DataFrame:
     """
     columns = (F.col(f"{feed.records_column}.{name}").alias(name) for name in feed.payload_columns)
     records = F.posexplode(F.when(admitted, F.arrays_zip(*columns)))
+    types = feed.table.columns
+    typed = (f"TRY_CAST(record.{name} AS {types[name]}) AS {name}" for name in feed.payload_columns)
     return (
         parsed.where(F.col("feed") == feed.name)
         .select("batch_id", "ingested_at", records.alias("position", "record"))
-        .select("batch_id", "position", "ingested_at", "record.*")
+        .selectExpr("batch_id", "position", "ingested_at", *typed)
         .withColumn("_source", F.lit(feed.source))
     )
 

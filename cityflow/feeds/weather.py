@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cityflow.feeds.feed import Feed, aligned, all_parsed, batch_of, covers, for_each
+from cityflow.feeds.feed import Fault, Feed, aligned, batch_of, for_each, hourly_faults
 from cityflow.functions.dates import parse_instant
 from cityflow.operators.quality import InRange, not_null
 from cityflow.sources.catalog import RAW_WEATHER
@@ -29,12 +30,8 @@ def _flatten(body: Column) -> Column:
     )
 
 
-def _is_intact(body: Column, records: Column) -> Column:
-    hourly = body["hourly"]
-    intact = all_parsed(hourly["time"], records["forecast_date"])
-    for measure in _MEASURES:
-        intact &= covers(hourly[measure], hourly["time"])
-    return intact
+def _faults(body: Column, records: Column) -> Iterator[Fault]:
+    return hourly_faults(body["hourly"], _MEASURES, records["forecast_date"])
 
 
 WEATHER = Feed(
@@ -48,7 +45,7 @@ WEATHER = Feed(
         weathercode: array<bigint>>>""",
     any_value_in=("time",),
     flatten=_flatten,
-    is_intact=_is_intact,
+    faults=_faults,
     rules=(
         *not_null("forecast_date", "location_city", "temperature_2m"),
         TEMPERATURE,

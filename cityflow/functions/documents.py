@@ -40,19 +40,29 @@ def is_document(column: str) -> Column:
     return F.col(column).rlike(r"\A\s*+[\[{]") & parse_loosely(column, "string").isNotNull()
 
 
+def is_json(column: str) -> Column:
+    """Whether the whole text of a column is one well-formed JSON value; false for null."""
+    is_null_value = F.col(column).rlike(r"\A[ \t\r\n]*+null[ \t\r\n]*+\z")
+    return F.coalesce(parse_loosely(column, "string").isNotNull() | is_null_value, F.lit(False))
+
+
 def _whole_value(column: str, data_type: str) -> str:
     """SQL for the one JSON value that a column holds.
 
     On its own, ``from_json`` returns what it could salvage of a damaged document and ignores
-    whatever follows the first value. Inside an envelope both show: a mismatch fills the corrupt
-    record column, and trailing text adds a value or keeps the parser from reaching ``closed``.
+    whatever follows the first value. So the text is put into a list in an envelope. A mismatch
+    then fills the corrupt record column, and trailing text adds an item or a key or cuts one off.
+    The envelope's two keys hold a digest of the text, which the text itself can't.
     """
     envelope = f"""from_json(
-        concat('{{"items":[', `{column}`, '],"closed":true}}'),
-        'items array<{data_type}>, closed boolean, rejected_text string',
+        concat('{{"sealed":{{"', seal, '":[', `{column}`, '],"/', seal, '":[]}}}}'),
+        'sealed map<string, array<{data_type}>>, rejected_text string',
         {_STANDARD_JSON})"""
-    is_whole = "parsed.closed AND parsed.rejected_text IS NULL AND size(parsed.items) = 1"
-    return let("parsed", envelope, f"if({is_whole}, parsed.items[0], NULL)")
+    is_whole = """parsed.rejected_text IS NULL
+        AND map_keys(parsed.sealed) = array(seal, concat('/', seal))
+        AND size(parsed.sealed[seal]) = 1"""
+    value = let("parsed", envelope, f"if({is_whole}, parsed.sealed[seal][0], NULL)")
+    return let("seal", f"md5(`{column}`)", value)
 
 
 def _vetting(value: str, data_type: DataType, any_value_in: Collection[str]) -> tuple[str, str]:

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_LARGEST_BIGINT = 2**63 - 1
-
 
 def null_if_empty(text: Column) -> Column:
     """Null in place of empty text. White space counts as content."""
@@ -23,13 +21,9 @@ def words(text: Column, min_letters: int) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(rf"\p{{L}}{{{min_letters},}}"), 0)
 
 
-def parse_count(text: Column) -> Column:
-    """Text of ASCII digits as a number; null for anything else, signs and blanks included.
-
-    A count too large to store becomes the largest bigint, so that a range rule still sees it.
-    """
-    number = F.coalesce(text.try_cast("bigint"), F.lit(_LARGEST_BIGINT))
-    return F.when(text.rlike(r"\A\d+\z"), number)
+def digits_only(text: Column) -> Column:
+    """Text of ASCII digits as it is; null for anything else, signs and blanks included."""
+    return F.when(text.rlike(r"\A\d+\z"), text)
 
 
 def parse_decimal(text: Column) -> Column:

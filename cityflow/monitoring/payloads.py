@@ -14,20 +14,25 @@ _OBJECT = "map<string, string>"
 
 
 def _record_objects() -> Column:
-    """The JSON objects that a response's records come from; null if it has another shape."""
+    """The JSON objects that a response's records come from, with null for any other element."""
 
     def is_of(*chosen: feeds.Feed) -> Column:
         return F.col("feed").isin([feed.name for feed in chosen])
 
-    hourly = parse_loosely("payload", f"struct<hourly: {_OBJECT}>")["hourly"]
-    articles = parse_loosely("payload", f"struct<articles: array<{_OBJECT}>>")["articles"]
-    divisions = parse_loosely("payload", f"map<string, struct<events: array<{_OBJECT}>>>")
+    def shaped(data_type: str) -> Column:
+        """A variant gives null for just the parts that don't fit, but refuses repeated keys."""
+        lenient = F.try_variant_get(parse_loosely("payload", "variant"), "$", data_type)
+        return F.coalesce(lenient, parse_loosely("payload", data_type))
+
+    hourly = shaped(f"struct<hourly: {_OBJECT}>")["hourly"]
+    articles = shaped(f"struct<articles: array<{_OBJECT}>>")["articles"]
+    divisions = shaped(f"map<string, struct<events: array<{_OBJECT}>>>")
     events = F.flatten(F.array_compact(F.map_values(divisions)["events"]))
     return (
         F.when(is_of(feeds.WEATHER, feeds.AIR_QUALITY), F.array(hourly))
         .when(is_of(feeds.NEWS), articles)
         .when(is_of(feeds.BANK_HOLIDAYS), events)
-        .otherwise(parse_loosely("payload", f"array<{_OBJECT}>"))
+        .otherwise(shaped(f"array<{_OBJECT}>"))
     )
 
 

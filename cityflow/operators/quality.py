@@ -79,8 +79,10 @@ def violations_in(batch: str, rules: Sequence[Rule]) -> Column:
     """
 
     def violation(rule: Rule) -> str:
-        offenders = f"filter(`{batch}`.`{rule.column}`, value -> {rule.broken_by('value')})"
-        numbers = "bad" if isinstance(rule, InRange) else "array()"
+        values, numbers = f"`{batch}`.`{rule.column}`", "array()"
+        if isinstance(rule, InRange):
+            values, numbers = f"CAST({values} AS array<double>)", "bad"
+        offenders = f"filter({values}, value -> {rule.broken_by('value')})"
         message = f"concat('{rule.column}: ', size(bad), ' {rule.complaint}')"
         entry = f"""struct(
             '{rule.kind}', '{rule.column}', size(bad),

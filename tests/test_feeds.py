@@ -82,6 +82,18 @@ def test_bike_counts_come_from_the_first_matching_property(spark):
     assert found == [(bikes, date(2026, 3, 8)) for bikes in (7, 12, None, None, None)]
 
 
+def test_a_count_too_large_to_store_is_null_and_still_breaks_its_range(spark):
+    huge = "9" * 25
+    bodies = [[station((key, huge))] for key in ("NbEmptyDocks", "NbBikes", "NbDocks")]
+    bodies.append([station(("NbBikes", int(huge)), ("NbEmptyDocks", 12.0))])
+    rows = [response(number, "bikepoints", body) for number, body in enumerate(bodies)]
+    given = table_frame(spark, FEED_RESPONSES, rows)
+    counts = normalize(given, feeds.BIKEPOINTS).select("nb_empty_docks", "nb_bikes").distinct()
+    assert rows_of(counts) == [(None, None)]
+    statuses = rows_of(check_responses(given, [feeds.BIKEPOINTS]), "batch_id", "status")
+    assert statuses == list(enumerate(["success", "warning", "warning", "warning"]))
+
+
 def test_holidays_tell_absent_bunting_from_null(spark):
     events = [holiday(notes=""), holiday(bunting=None, notes=" "), holiday(bunting=True)]
     body = {"wales": {}, "north": None, "scotland": {"events": events}}
