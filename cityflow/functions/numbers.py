@@ -1,30 +1,80 @@
-"""Exact aggregates of numbers that cost no more than a plain sum."""
+"""Exact aggregates of numbers that cost no more than a plain sum.
+
+An exact mean takes two steps. First the rows are summed within each ``magnitude`` by ``exact_sum``,
+which for a sensor's readings leaves a single row per group. Then ``rounded_mean`` adds those rows
+up by long arithmetic, in which a *place* is nine decimal digits. No double is too large or too
+small for it, so the order of the rows never matters.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DECIMAL, _DECIMAL_LIMIT = "decimal(26, 16)", 1e10
-# Hundredths of values this small can be summed as bigints over 9 * 10^13 rows.
-_HUNDREDTHS_LIMIT = 1e3
+from cityflow.functions.binding import let
+
+_WIDE, _PLACE = "decimal(38, 0)", "1000000000"
+
 
+def magnitude(column: str) -> Column:
+    """The place of the last digit that a double prints as. Place 0 begins with the units."""
+    place = f"int(floor({_last_digit_exponent(column)} / 9))"
+    return F.expr(f"if({_needs_digits(column)}, {place}, -1)").alias("magnitude")
 
-def rounded_mean(column: str, places: int) -> Column:
-    """The mean of doubles taken as the decimals they print as, with halves away from zero.
 
-    Turning a double into a decimal is slow, so small values with up to two places, which is what
-    sensors send, are summed as whole hundredths. Values too large for a decimal make their group
-    fall back to doubles.
+def exact_sum(column: str) -> Column:
+    """The sum of doubles of one ``magnitude`` as the decimals they print as, in units of its place.
+
+    Printing a double is slow, so small values with up to two places are summed as hundredths.
     """
-    value = F.col(column)
-    hundredths = F.rint(value * 100)
-    is_plain = (F.abs(value) < _HUNDREDTHS_LIMIT) & (hundredths / 100 == value)
-    plain = F.sum(F.when(is_plain, hundredths).otherwise(0).cast("bigint")).cast("decimal(19, 0)")
-    others = F.coalesce(F.sum(F.when(~is_plain, value).try_cast(_DECIMAL)), F.lit(0))
-    exact = F.round(F.try_divide(plain / 100 + others, F.count(value)), places).cast("double")
-    fits = F.max(F.abs(value)) < _DECIMAL_LIMIT
-    return F.when(fits, exact).otherwise(F.round(F.avg(value), places))
+    digits = f"replace(substring_index(string(`{column}`), 'E', 1), '.')"
+    units = f"concat({digits}, repeat('0', pmod({_last_digit_exponent(column)}, 9)))"
+    printed = f"sum(if({_needs_digits(column)}, CAST({units} AS decimal(28, 0)), NULL))"
+    hundredths = f"sum(if({_needs_digits(column)}, 0, bigint(rint(`{column}` * 100))))"
+    parts = f"coalesce({printed}, 0)", f"coalesce({hundredths}, 0) * 10000000BD"
+    return F.expr(f"CAST({' + '.join(parts)} AS {_WIDE})")
+
+
+def rounded_mean(total: str, count: str, places: int) -> Column:
+    """The mean from the ``exact_sum`` and count of each ``magnitude``, halves away from zero."""
+    half = f"if(place = -1, n * {5 * 10 ** (8 - places)}BD, 0)"
+    lowest = "least(array_min(map_keys(sums)), -1)"
+
+    def carried(sign: str, extra: str = "0") -> str:
+        """The total's digits, highest place first, and a carry of -1 if it is negative."""
+        amount = f"CAST({sign} * coalesce(sums[place], 0) + {extra} + done.carry AS {_WIDE})"
+        step = f"""named_struct(
+            'digits', array_prepend(done.digits, bigint(pmod(amount, {_PLACE}))),
+            'carry', CAST((amount - pmod(amount, {_PLACE})) / {_PLACE} AS {_WIDE}))"""
+        return f"""aggregate(
+            sequence({lowest}, greatest(array_max(map_keys(sums)), 0) + 4),
+            named_struct('digits', CAST(array() AS array<bigint>), 'carry', CAST(0 AS {_WIDE})),
+            (done, place) -> {let("amount", amount, step)})"""
+
+    dividend = f"(done.rest * {_PLACE}BD + digit)"
+    quotient = f"""aggregate(
+        {carried("sign", half)}.digits,
+        named_struct('text', '', 'rest', 0L),
+        (done, digit) -> named_struct(
+            'text', concat(done.text, lpad(string({dividend} DIV n), 9, '0')),
+            'rest', bigint({dividend} % n))).text"""
+    kept = f"length(text) + 9 * {lowest} + {places}"
+    mean = let("text", quotient, f"sign * double(concat(left(text, {kept}), 'E-{places}')) + 0")
+    mean = let("sign", f"if({carried('1')}.carry < 0, -1, 1)", mean)
+    mean = let("n", f"sum(`{count}`)", f"if(n > 0, {mean}, NULL)")
+    sums = f"map_from_entries(collect_list(struct(magnitude, `{total}`)))"
+    return F.expr(let("sums", sums, mean))
+
+
+def _needs_digits(column: str) -> str:
+    """Hundredths of the other values can be summed as bigints over 9 * 10^13 rows."""
+    return f"abs(`{column}`) >= 1000 OR rint(`{column}` * 100) / 100 <> `{column}`"
+
+
+def _last_digit_exponent(column: str) -> str:
+    text = f"string(`{column}`)"
+    fraction = f"substring_index(substring_index({text}, 'E', 1), '.', -1)"
+    return f"(int(coalesce(get(split({text}, 'E'), 1), '0')) - length({fraction}))"
 
 
 def count_distinct_small(number: Column) -> Column:

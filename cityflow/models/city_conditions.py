@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cityflow.functions.dates import utc_date
-from cityflow.functions.numbers import rounded_mean
+from cityflow.functions.numbers import exact_sum, magnitude, rounded_mean
 from cityflow.operators.relational import union_all
 from cityflow.sources.table import TableSpec, by_column
 
@@ -22,27 +22,49 @@ MART_CITY_CONDITIONS = TableSpec(
     partitioning=by_column("date", "date"),
 )
 
+# What a date's rows add up to, for each magnitude of temperature among them.
+DAILY_TALLIES = TableSpec(
+    "city_condition_tallies",
+    {
+        "date": "date",
+        "magnitude": "int",
+        "weather_rows": "bigint",
+        "temperatures": "bigint",
+        "temperature_total": "decimal(38, 0)",
+        "peak_wind": "double",
+        "parameters": "array<string>",
+    },
+    key=("date", "magnitude"),
+)
+
+
+def _tallied(readings: DataFrame, time: Column, *others: Column) -> DataFrame:
+    return readings.groupBy(utc_date(time).alias("date"), magnitude("temperature_celsius")).agg(
+        F.count("forecast_at").alias("weather_rows"),
+        F.count("temperature_celsius").alias("temperatures"),
+        exact_sum("temperature_celsius").alias("temperature_total"),
+        F.max("windspeed_kmh").alias("peak_wind"),
+        *others,
+    )
+
 
 def _weather_measures() -> list[Column]:
     return [
-        rounded_mean("temperature_celsius", 2).alias("avg_temperature_celsius"),
-        F.round(F.max("windspeed_kmh"), 2).alias("max_windspeed_kmh"),
+        rounded_mean("temperature_total", "temperatures", 2).alias("avg_temperature_celsius"),
+        F.round(F.max("peak_wind"), 2).alias("max_windspeed_kmh"),
     ]
 
 
-def _parameters_measured() -> Column:
-    return F.sort_array(F.collect_set("parameter")).alias("parameters_measured")
-
-
 def daily_weather(weather: DataFrame) -> DataFrame:
     """Mean temperature and peak wind of each UTC date, all cities together."""
-    return weather.groupBy(utc_date("forecast_at").alias("date")).agg(*_weather_measures())
+    return _tallied(weather, F.col("forecast_at")).groupBy("date").agg(*_weather_measures())
 
 
 def daily_air_quality(air: DataFrame) -> DataFrame:
     """The pollutants that were measured on each UTC date, sorted."""
     measured = air.select(utc_date("measured_at").alias("date"), "parameter").distinct()
-    return measured.groupBy("date").agg(_parameters_measured())
+    in_order = F.sort_array(F.collect_set("parameter"))
+    return measured.groupBy("date").agg(in_order.alias("parameters_measured"))
 
 
 def city_conditions(weather: DataFrame, air: DataFrame) -> DataFrame:
@@ -51,15 +73,24 @@ def city_conditions(weather: DataFrame, air: DataFrame) -> DataFrame:
     return days.withColumn("parameters_measured", F.coalesce("parameters_measured", F.array()))
 
 
-def running_city_conditions(weather: DataFrame, air: DataFrame) -> DataFrame:
-    """``city_conditions`` as a single aggregate, the form that a stream can keep up to date."""
+def daily_tallies(weather: DataFrame, air: DataFrame) -> DataFrame:
+    """Both staged sources in a single aggregate, the form that a stream can keep up to date."""
     readings = union_all(
         [
             weather.select("forecast_at", "temperature_celsius", "windspeed_kmh"),
             air.select("measured_at", "parameter"),
         ]
     )
-    days = readings.groupBy(utc_date(F.coalesce("forecast_at", "measured_at")).alias("date")).agg(
-        *_weather_measures(), _parameters_measured(), F.count("forecast_at").alias("weather_rows")
+    time = F.coalesce("forecast_at", "measured_at")
+    return _tallied(readings, time, F.collect_set("parameter").alias("parameters"))
+
+
+def conditions_of_tallies(tallies: DataFrame) -> DataFrame:
+    """The mart, from ``daily_tallies``."""
+    parameters = F.sort_array(F.array_distinct(F.flatten(F.collect_list("parameters"))))
+    days = tallies.groupBy("date").agg(
+        *_weather_measures(),
+        parameters.alias("parameters_measured"),
+        F.sum("weather_rows").alias("weather_rows"),
     )
     return days.where(F.col("weather_rows") > 0).drop("weather_rows")

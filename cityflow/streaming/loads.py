@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cityflow.feeds import DAILY_FEEDS, Feed
+from cityflow.models import city_conditions as conditions
 from cityflow.models import staging
-from cityflow.models.city_conditions import MART_CITY_CONDITIONS, running_city_conditions
+from cityflow.operators import merge
 from cityflow.plans.ingest import load_responses
+from cityflow.sources.scratch import materialize
 from cityflow.sources.table import TableSpec
 from cityflow.sources.warehouse import Warehouse
 from cityflow.streaming.runner import start_stream, start_upserts
@@ -42,7 +44,8 @@ def start_ingest(
     """Run the daily load on responses as they land.
 
     Seen keys are looked up in the raw tables and not in stream state, because providers resend
-    keys of any age. A repeated increment adds no rows, and shows in the log as a second run.
+    keys of any age. A repeated increment adds no rows and no runs. An increment's responses are
+    loaded in order of arrival, so give this a stream that doesn't cut up what is waiting.
     """
 
     def load(landed: DataFrame, _: int) -> None:
@@ -56,14 +59,19 @@ def start_city_conditions(
 ) -> StreamingQuery:
     """Keep the city-conditions mart current from streams of raw weather and air rows.
 
-    The state is one row per date and never expires, so a backfill of any age updates its date.
+    The state is each date's tallies and never expires, so a backfill of any age updates its date.
     """
+    tallies = warehouse.table(conditions.DAILY_TALLIES)
+    mart = warehouse.table(conditions.MART_CITY_CONDITIONS)
 
     def rewrite_dates(changed: DataFrame, _: int) -> None:
-        warehouse.table(MART_CITY_CONDITIONS).replace_partitions(changed)
+        changed = materialize(changed, warehouse.spark)
+        merge.upsert(tallies, changed)
+        touched = tallies.read().join(changed.select("date"), "date", "left_semi")
+        mart.replace_partitions(conditions.conditions_of_tallies(touched))
 
-    days = running_city_conditions(staging.weather(weather), staging.air_quality(air))
-    return start_stream(MART_CITY_CONDITIONS.name, days, warehouse, rewrite_dates, every)
+    days = conditions.daily_tallies(staging.weather(weather), staging.air_quality(air))
+    return start_stream(mart.spec.name, days, warehouse, rewrite_dates, every)
 
 
 def station_status(snapshots: DataFrame) -> DataFrame:

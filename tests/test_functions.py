@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import random
 from datetime import date
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import ROUND_HALF_UP, Decimal, localcontext
+from itertools import permutations
 
 import pytest
 from pyspark.sql import functions as F
@@ -56,7 +57,7 @@ def test_utc_date_changes_at_utc_midnight(spark):
 
 def test_counts_are_ascii_digits_only(spark):
     others = dict.fromkeys(["-1", "+1", "1.5", " 8", "5\n", "", "٣"])
-    check(spark, text.parse_count, {"12": 12, "007": 7, "9" * 30: 2**63 - 1} | others)
+    check(spark, text.digits_only, {own: own for own in ("12", "007", "9" * 30)} | others)
 
 
 def test_decimals_exclude_what_only_java_reads_as_a_number(spark):
@@ -78,6 +79,7 @@ def test_a_document_is_one_whole_standard_json_value(spark):
     whole = ["{}", " [1,\n 2] \n", '{"a": 1, "a": 2}']
     # Deliberately damaged JSON, made up for this test.
     damaged = ['{"a": [1', "[1] x", "[1]]", "[1], [2]", "{}{}", "{'a': 1}", "[NaN]", "[1,]", "<p>"]
+    damaged += ['[1]],"x":[1', '[1]],"closed":true}<html>', "[1]]}}", '[1]]},"sealed":{"x":[[1]']
     expected = dict.fromkeys(whole, True) | dict.fromkeys([*damaged, "5", '"text"', "null"], False)
     check(spark, lambda _: documents.is_document("given"), expected)
 
@@ -107,11 +109,21 @@ def test_the_rounded_mean_agrees_with_decimal_arithmetic(spark):
         for size in (1, 2, 4, 8)
         for limit in (1, 50, 5000) * 50
     ]
+    groups += [list(order) for order in permutations([1e16, -1e16, 9.375])]
+    groups += [[*[1.7e308, -1.7e308] * 2, -15.625], [6.25, -5e-324], [-0.004], [1.7e308] * 3]
+    groups += [
+        [float(f"{rng.randint(-999, 999)}e{rng.randint(-12, 12)}") for _ in range(3)]
+        for _ in range(200)
+    ]
     rows = [(number, value) for number, values in enumerate(groups) for value in (*values, None)]
     values = frame(spark, "number int, value double", rows)
-    means = values.groupBy("number").agg(numbers.rounded_mean("value", 2))
-    exact = (sum(Decimal(repr(value)) for value in group) / len(group) for group in groups)
-    rounded = (float(mean.quantize(Decimal("0.01"), ROUND_HALF_UP)) for mean in exact)
+    sums = values.groupBy("number", numbers.magnitude("value")).agg(
+        numbers.exact_sum("value").alias("total"), F.count("value").alias("count")
+    )
+    means = sums.groupBy("number").agg(numbers.rounded_mean("total", "count", 2))
+    with localcontext(prec=700):
+        exact = (sum(Decimal(repr(value)) for value in group) / len(group) for group in groups)
+        rounded = [float(mean.quantize(Decimal("0.01"), ROUND_HALF_UP)) for mean in exact]
     assert rows_of(means) == list(enumerate(rounded))
 
 
