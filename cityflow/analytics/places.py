@@ -12,6 +12,7 @@ from cityflow.models import staging
 from cityflow.operators.components import connected_components
 from cityflow.operators.proximity import Reach, linked_groups, nearest_within, totals_within
 from cityflow.operators.relational import never_broadcast
+from cityflow.operators.skew import join_lookup
 from cityflow.session import run_side_by_side
 from cityflow.sources.scratch import materialize
 
@@ -117,13 +118,13 @@ def walk_clusters(snapshots: DataFrame, walk_m: float = 150) -> DataFrame:
     stations = materialize(_current_stations(staging.bikepoints(snapshots)))
     positions = stations.groupBy(*_POSITION).agg(F.count("*").alias("stations"))
     groups = linked_groups(positions, Reach(walk_m, SERVICE_AREA), "stations")
-    members = stations.join(groups, _POSITION)
+    members = materialize(stations.join(groups, _POSITION))
     clusters = members.groupBy("group").agg(
         F.min("station_id").alias("cluster_id"),
         F.count("*").alias("cluster_stations"),
         F.sum("nb_docks").alias("cluster_docks"),
     )
-    return members.join(clusters, "group").select(
+    return join_lookup(members, materialize(clusters), ["group"], ["station_id"]).select(
         "station_id",
         "cluster_id",
         "cluster_stations",

@@ -111,14 +111,17 @@ def _reached(
     """For each origin, the tiles and single sites that together hold just the sites in reach."""
     room = reach.radius_m - _distance_to_site()
     opened = _surrounding_cells(origins.select("lat", "lon"), reach)
+    columns = ["lat", "lon", "site_lat", "site_lon", *counts]
+    *tile_levels, single_sites = _levels(sites, reach, (), counts)
     inside = []
-    for groups in _levels(sites, reach, (), counts):
-        pairs = opened.join(groups, "parent")
-        whole = pairs.where(room >= F.col("spread_m"))
-        inside.append(whole.select("lat", "lon", "site_lat", "site_lon", *counts))
-        on_edge = pairs.where(F.abs(room) < F.col("spread_m"))
-        opened = on_edge.select("lat", "lon", F.col("tile").alias("parent"))
-    return union_all(inside)
+    for tiles in tile_levels:
+        pairs = opened.join(tiles, "parent").where(room >= -F.col("spread_m"))
+        is_whole = (room >= F.col("spread_m")).alias("is_whole")
+        pairs = materialize(pairs.select(*columns, "tile", is_whole))
+        inside.append(pairs.where("is_whole").select(columns))
+        opened = pairs.where("NOT is_whole").select("lat", "lon", F.col("tile").alias("parent"))
+    on_edge = opened.join(single_sites, "parent").where(room >= 0)
+    return union_all([*inside, on_edge.select(columns)])
 
 
 def _surrounding_cells(origins: DataFrame, reach: Reach) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cityflow.operators.relational import broadcast_if_small
 from cityflow.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -49,4 +50,4 @@ def with_standing(rows: DataFrame, group: Sequence[str], count: str) -> DataFram
         (F.coalesce(F.sum("members").over(ahead), F.lit(0)) + 1).alias("rank"),
         F.sum(F.col(count) * F.col("members")).over(whole_group).alias("group_total"),
     )
-    return rows.join(standings, [*group, count])
+    return rows.join(broadcast_if_small(materialize(standings)), [*group, count])
