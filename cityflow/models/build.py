@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from cityflow.models.safety_overview import MART_SAFETY_OVERVIEW, safety_overvie
 from cityflow.models.staging import staging_views
 from cityflow.operators.relational import union_all
 from cityflow.session import run_side_by_side
+from cityflow.sources.journal import finish_stopped_changes
 from cityflow.sources.table import TableSpec
 from cityflow.sources.warehouse import Warehouse
 
@@ -32,6 +33,7 @@ def expose_staging_views(raw: Warehouse, as_of: datetime) -> dict[str, DataFrame
 def write_mart(target: Warehouse, spec: TableSpec, rows: DataFrame) -> DataFrame:
     """Replace a mart in full, so that stale partitions go, and return what was written."""
     table = target.table(spec)
+    finish_stopped_changes(table)
     table.replace(rows)
     return table.read()
 
@@ -44,15 +46,29 @@ def build_models(
     Marts derive from the raw tables alone, so running this again repairs a stopped build.
     """
     views = expose_staging_views(raw, as_of)
-    marts = {
+    news = news_enriched(views["stg_news"], views["stg_countries"], country_code)
+    return views | _write_marts(target, _figure_marts(views) | {MART_NEWS_ENRICHED: news})
+
+
+def build_figure_marts(warehouse: Warehouse) -> None:
+    """Rebuild the conditions and safety marts, which depend on neither a time nor a country."""
+    _write_marts(warehouse, _figure_marts(staging_views(warehouse, datetime.now(UTC))))
+
+
+def _figure_marts(views: Mapping[str, DataFrame]) -> dict[TableSpec, DataFrame]:
+    return {
         MART_CITY_CONDITIONS: city_conditions(views["stg_weather"], views["stg_air_quality"]),
-        MART_NEWS_ENRICHED: news_enriched(views["stg_news"], views["stg_countries"], country_code),
         MART_SAFETY_OVERVIEW: safety_overview(
             views["stg_crime"], views["stg_bikepoints"], views["stg_bank_holidays"]
         ),
     }
-    written = run_side_by_side(raw.spark, lambda spec: write_mart(target, spec, marts[spec]), marts)
-    return views | {spec.name: mart for spec, mart in zip(marts, written)}
+
+
+def _write_marts(target: Warehouse, marts: Mapping[TableSpec, DataFrame]) -> dict[str, DataFrame]:
+    def write(spec: TableSpec) -> tuple[str, DataFrame]:
+        return spec.name, write_mart(target, spec, marts[spec])
+
+    return dict(run_side_by_side(target.spark, write, marts))
 
 
 def model_sizes(models: Mapping[str, DataFrame]) -> DataFrame:

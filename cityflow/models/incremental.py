@@ -1,32 +1,36 @@
-"""Keeping the safety mart current from newly ingested rows alone.
+"""Keeping the safety mart current by tallying only the ingestion days that have changed.
 
-Each update tallies the raw rows ingested since the last one, files the tallies under its own
-number, rewrites the months that they touch, and only then records its progress. An update that
-is repeated after a stop has the same number and replaces its own tallies, so nothing counts twice.
+Progress is a signature of each raw table's rows on each day of ``ingested_at``. An update tallies
+the days whose signature differs, files the tallies under its own number, rewrites the months in
+which they changed, and only then records its progress. An update that is repeated after a stop has
+the same number and replaces its own tallies, so nothing counts twice.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cityflow.functions.dates import instant
+from cityflow.functions.dates import instant, utc_date
 from cityflow.models import safety_overview as safety
 from cityflow.models import staging
-from cityflow.operators.relational import is_among, union_all
+from cityflow.operators.ranking import first_rows
+from cityflow.operators.relational import broadcast_if_small, is_among, union_all
+from cityflow.sources import journal
 from cityflow.sources.catalog import RAW_BANK_HOLIDAYS, RAW_BIKEPOINTS, RAW_CRIME
+from cityflow.sources.scratch import materialize
 from cityflow.sources.table import TableSpec, by_column
 from cityflow.sources.warehouse import Warehouse
 
+_DAY = ["table_name", "ingest_date"]
+_VERSION = {"table_name": "string", "ingest_date": "date", "update_number": "bigint"}
+
 SAFETY_TALLIES = TableSpec(
     "safety_tallies",
     {
-        "update_number": "bigint",
-        "table_name": "string",
-        "last_ingested_at": "timestamp",
+        **_VERSION,
         "month_date": "date",
         "category": "string",
         "incidents": "bigint",
@@ -42,63 +46,70 @@ SAFETY_TALLIES = TableSpec(
     partitioning=by_column("update_number", "bigint"),
 )
 
-SAFETY_PROGRESS = TableSpec(
-    "safety_progress",
-    {"update_number": "bigint", "table_name": "string", "last_ingested_at": "timestamp"},
-)
+SAFETY_PROGRESS = TableSpec("safety_progress", {**_VERSION, "signature": "string"})
 
-_TALLIES_OF: dict[TableSpec, Callable[[DataFrame], DataFrame]] = {
-    RAW_CRIME: lambda rows: safety.crime_tallies(staging.crime(rows)),
-    RAW_BIKEPOINTS: lambda rows: safety.station_tallies(staging.bikepoints(rows)),
-    RAW_BANK_HOLIDAYS: lambda rows: safety.holiday_tallies(staging.bank_holidays(rows)),
+_STEPS = {
+    RAW_CRIME: (staging.crime, safety.crime_tallies),
+    RAW_BIKEPOINTS: (staging.bikepoints, safety.station_tallies),
+    RAW_BANK_HOLIDAYS: (staging.bank_holidays, safety.holiday_tallies),
 }
 
 
 def update_safety_overview(
     raw: Warehouse, target: Warehouse, ingested_before: datetime | None = None
 ) -> None:
-    """Bring the mart in ``target`` up to date with the raw rows ingested since the last update.
+    """Bring the mart in ``target`` up to date with the rows that the raw tables gained or lost.
 
-    Progress is the latest ``ingested_at`` taken from each raw table, so the tables must only have
-    gained rows with later times. After any other change, such as an upsert, use a new target.
+    Rows may come with any ``ingested_at``, also an earlier one than those already counted. Of an
+    unchanged day only that column is read. A day that an upsert has rewritten is tallied again.
     """
     tallies, progress = target.table(SAFETY_TALLIES), target.table(SAFETY_PROGRESS)
-    last_update, taken_until = _read_progress(progress.read())
-    update = last_update + 1
+    mart = target.table(safety.MART_SAFETY_OVERVIEW)
+    journal.finish_stopped_changes(mart)
+    is_due = F.col("ingested_at") < instant(ingested_before) if ingested_before else F.lit(True)
+    update = 1 + (progress.read().agg(F.max("update_number")).first()[0] or 0)
+    known = progress.read().withColumnRenamed("signature", "old")
+    known = first_rows(known, _DAY, [F.desc("update_number")])
+    compared = _signatures(raw, is_due).join(known, _DAY, "full")
+    version = F.when(F.expr("signature <=> old"), F.col("update_number")).otherwise(update)
+    days = materialize(compared.withColumn("current", version))
+    changed = days.where(F.col("current") == update)
+    if not (changed_days := changed.select(*_DAY).collect()):
+        return
 
     def new_tallies(spec: TableSpec) -> DataFrame:
-        table, since = raw.table(spec), taken_until.get(spec.name)
-        rows = table.read() if since is None else table.read_since(since)
-        if ingested_before:
-            rows = rows.where(F.col("ingested_at") < instant(ingested_before))
+        own = [day for name, day in changed_days if name == spec.name]
+        stage, tally = _STEPS[spec]
+        rows = stage(raw.table(spec).read_partitions(own).where(is_due))
         labels = {"table_name": F.lit(spec.name), "update_number": F.lit(update)}
-        return _TALLIES_OF[spec](rows).withColumns(labels)
+        return tally(rows, spec.partitioning.value()).withColumns(labels)
 
-    tallies.replace_partition(update, union_all(map(new_tallies, _TALLIES_OF)))
+    tallies.replace_partition(update, union_all(map(new_tallies, _STEPS)))
+    filed = tallies.read()
 
-    all_tallies = tallies.read()
-    added = all_tallies.where(F.col("update_number") == update)
-    months = [month for (month,) in added.select("month_date").distinct().collect()]
-    if not months:
-        return
-    touched = all_tallies.where(is_among(F.col("month_date"), months))
-    by_source = (touched.where(F.col("table_name") == spec.name) for spec in _TALLIES_OF)
-    mart = target.table(safety.MART_SAFETY_OVERVIEW)
-    mart.replace_partitions(safety.overview_of_tallies(*by_source))
+    def tallies_of(versions: DataFrame, number: str) -> DataFrame:
+        versions = broadcast_if_small(versions.select(*_DAY, number).toDF(*_VERSION))
+        return filed.join(versions, list(_VERSION), "left_semi")
 
-    reached = added.groupBy("update_number", "table_name").agg(
-        F.max("last_ingested_at").alias("last_ingested_at")
-    )
-    # At most three rows, in one file so that they appear together or not at all.
-    progress.append(reached.repartition(1))
+    both = tallies_of(changed, "update_number").union(tallies_of(changed, "current"))
+    differing = both.groupBy(*both.drop("update_number").columns).count().where("count = 1")
+    if months := mart.spec.partitioning.values_in(differing):
+        touched = tallies_of(days, "current").where(is_among(F.col("month_date"), months))
+        by_source = (touched.where(F.col("table_name") == spec.name) for spec in _STEPS)
+        stored = mart.spec.partitioning.values_in(mart.read_partitions(months))
+        journal.apply(journal.prepare_rewrite(mart, safety.overview_of_tallies(*by_source), stored))
+
+    # One row per changed day, in one file so that they appear together or not at all.
+    progress.append(changed.withColumn("update_number", F.lit(update)).repartition(1))
 
 
-def _read_progress(progress: DataFrame) -> tuple[int, dict[str, Column]]:
-    """The number of the last finished update, and the last ingestion time taken from each table."""
-    marks = progress.groupBy("table_name").agg(
-        F.max("update_number").alias("update_number"),
-        F.unix_micros(F.max("last_ingested_at")).alias("micros"),
+def _signatures(raw: Warehouse, is_due: Column) -> DataFrame:
+    """The number of each day's rows, and a checksum of their ingestion times and file names."""
+    columns = "ingested_at", "_metadata.file_name"
+    times = union_all(
+        raw.table(spec).scan().select(F.lit(spec.name).alias("table_name"), *columns)
+        for spec in _STEPS
     )
-    rows = marks.collect()
-    last_update = max((row.update_number for row in rows), default=0)
-    return last_update, {row.table_name: F.timestamp_micros(F.lit(row.micros)) for row in rows}
+    days = times.where(is_due).groupBy("table_name", utc_date("ingested_at").alias("ingest_date"))
+    checksum = F.sum(F.pmod(F.xxhash64("ingested_at", "file_name"), 2**24))
+    return days.agg(F.concat_ws(":", F.count("*"), checksum).alias("signature"))

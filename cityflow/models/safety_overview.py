@@ -7,7 +7,7 @@ incremental one therefore share every definition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cityflow.functions.dates import month_start, parse_month
@@ -44,35 +44,32 @@ HEADLINE_COLUMNS = (
 )
 
 
-def crime_tallies(crime: DataFrame) -> DataFrame:
+def crime_tallies(crime: DataFrame, *split: Column) -> DataFrame:
     """Counts of staged incidents by month and category. Each month's text is parsed only once."""
-    counts = crime.groupBy("month", "category").agg(
+    counts = crime.groupBy(*split, "month", "category").agg(
         F.count("*").alias("incidents"),
         F.count_if("is_resolved").alias("resolved"),
         F.count_if("is_bicycle_theft").alias("bicycle_thefts"),
-        F.max("ingested_at").alias("last_ingested_at"),
     )
     return counts.withColumn("month_date", parse_month(F.col("month"))).drop("month")
 
 
-def station_tallies(snapshots: DataFrame) -> DataFrame:
+def station_tallies(snapshots: DataFrame, *split: Column) -> DataFrame:
     """Sums of staged snapshots by month and station."""
-    return snapshots.groupBy(month_start("snapshot_date").alias("month_date"), "station_id").agg(
+    month = month_start("snapshot_date").alias("month_date")
+    return snapshots.groupBy(*split, month, "station_id").agg(
         F.count("*").alias("snapshots"),
         F.count("nb_bikes").alias("snapshots_with_bikes"),
         F.sum(F.col("nb_bikes").cast("double")).alias("bikes"),
         F.sum(F.col("nb_docks").cast("double")).alias("docks"),
         F.sum("occupancy_rate").alias("occupancy"),
-        F.max("ingested_at").alias("last_ingested_at"),
     )
 
 
-def holiday_tallies(holidays: DataFrame) -> DataFrame:
+def holiday_tallies(holidays: DataFrame, *split: Column) -> DataFrame:
     """The months in which the home division has a staged holiday."""
     dated = holidays.where(F.col("is_england_wales") & F.col("holiday_date").isNotNull())
-    return dated.groupBy(month_start("holiday_date").alias("month_date")).agg(
-        F.max("ingested_at").alias("last_ingested_at")
-    )
+    return dated.select(*split, month_start("holiday_date").alias("month_date")).distinct()
 
 
 def monthly_crime(tallies: DataFrame) -> DataFrame:

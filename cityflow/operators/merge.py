@@ -17,6 +17,7 @@ from cityflow.operators.relational import (
     is_among,
     join_null_safe,
     never_broadcast,
+    possible_matches,
     within_bounds_of,
 )
 from cityflow.sources import journal
@@ -55,15 +56,31 @@ def insert_unseen(table: Table, records: DataFrame, choose: Choice = first_respo
     Stored rows never change, so a rerun adds exactly what a stopped run left out. Key columns
     must not be null. ``records`` is read more than once; materialize it if it is costly.
     """
+    return journal.apply(prepare_insert(table, records, choose))
+
+
+def prepare_insert(
+    table: Table, records: DataFrame, choose: Choice = first_response
+) -> journal.Change:
+    """``insert_unseen`` as a change that is yet to be published.
+
+    The shuffle grows with the records and not with the table: stored keys are filtered as they
+    are scanned, and hardly any but the resent ones get through.
+    """
     journal.finish_stopped_changes(table)
-    key = list(table.spec.key)
-    stored_keys = within_bounds_of(table.read().select(key), records, key).distinct()
-    stored_keys = never_broadcast(stored_keys)
+    spec, key = table.spec, list(table.spec.key)
+    new_keys = records.select(*(F.col(name).cast(spec.columns[name]) for name in key))
+    if spec.partitioning and spec.partitioning.source in key:
+        stored = table.read_partitions(spec.partitioning.values_in(new_keys))
+    else:
+        stored = table.read()
+    resent = possible_matches(stored.select(key), new_keys, key).distinct()
     if choose is every_copy:
         # Nothing thins out a hot key here, and Spark splits a skewed join only between two scans.
-        resent_keys = stored_keys.join(records.select(key).distinct(), key)
-        stored_keys = broadcast_if_small(materialize(resent_keys))
-    return journal.append_new_keys(table, choose(records, key).join(stored_keys, key, "left_anti"))
+        resent = broadcast_if_small(materialize(resent))
+    else:
+        resent = never_broadcast(resent)
+    return journal.prepare_append(table, choose(records, key).join(resent, key, "left_anti"))
 
 
 def upsert(table: Table, rows: DataFrame, obsolete: DataFrame | None = None) -> None:
@@ -72,6 +89,14 @@ def upsert(table: Table, rows: DataFrame, obsolete: DataFrame | None = None) ->
     Stored rows with a key in ``obsolete`` go too. Only the partitions that lose or gain a row
     are rewritten. The arguments are read several times; materialize them if they are costly.
     """
+    if change := prepare_upsert(table, rows, obsolete):
+        journal.apply(change)
+
+
+def prepare_upsert(
+    table: Table, rows: DataFrame, obsolete: DataFrame | None = None
+) -> journal.Change | None:
+    """``upsert`` as a change that is yet to be published, or None if there is nothing to write."""
     journal.finish_stopped_changes(table)
     spec, stored = table.spec, table.scan()
     keys = rows.select(*spec.key)
@@ -88,11 +113,19 @@ def upsert(table: Table, rows: DataFrame, obsolete: DataFrame | None = None) ->
             lost = join_null_safe(nearby, lookup, spec.key, "left_semi")
         gains_rows = _touched_partitions(spec.partitioning, rows, lost)
         if not gains_rows:
-            return
+            return None
         stored = stored.where(is_among(F.col(spec.partitioning.column), gains_rows))
+    elif _are_the_same(join_null_safe(stored, lookup, spec.key, "left_semi"), spec.conform(rows)):
+        return None
     staying = join_null_safe(stored, lookup, spec.key, "left_anti")
     content = staying.select(*spec.columns).union(rows.select(*spec.columns))
-    journal.rewrite(table, content, [value for value, gains in gains_rows.items() if not gains])
+    shrinking = [value for value, gains in gains_rows.items() if not gains]
+    return journal.prepare_rewrite(table, content, shrinking)
+
+
+def _are_the_same(old: DataFrame, new: DataFrame) -> bool:
+    both = old.withColumn("_sign", F.lit(-1)).union(new.withColumn("_sign", F.lit(1)))
+    return both.groupBy(old.columns).agg(F.sum("_sign").alias("_net")).where("_net <> 0").isEmpty()
 
 
 def _touched_partitions(

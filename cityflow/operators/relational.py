@@ -9,6 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 500_000
+# The 64-bit words of a Bloom filter. With ten million keys it lets about 1% of the others pass,
+# and ever more beyond that.
+_FILTER_WORDS = 2**21
 
 _TO_NUMBER = {"timestamp": F.unix_micros, "date": F.unix_date}
 _FROM_NUMBER = {"timestamp": F.timestamp_micros, "date": F.date_from_unix_date}
@@ -79,6 +82,21 @@ def within_bounds_of(stored: DataFrame, batch: DataFrame, columns: Sequence[str]
     return stored
 
 
+def possible_matches(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Narrow ``stored``, without shuffling it, to the rows with one of a batch's keys and few more.
+
+    The keys are broadcast as a Bloom filter, whose size is fixed however many they are. Only its
+    words that have a bit set are sent. The key columns must have the same types on both sides.
+    """
+    digest = f"xxhash64({', '.join(f'`{name}`' for name in key)})"
+    word = F.expr(f"pmod({digest}, {_FILTER_WORDS})")
+    bits = (f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (32, 40, 48, 56))
+    mask = F.expr(" | ".join(bits))
+    words = batch.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    is_in = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return within_bounds_of(stored, batch, key).join(F.broadcast(words), is_in, "left_semi")
+
+
 def lists_as_text(rows: DataFrame, separator: str = ",") -> DataFrame:
     """Join every list of texts into one text, for consumers that take only flat columns."""
     lists = [name for name, data_type in rows.dtypes if data_type == "array<string>"]

@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cityflow.operators.relational import is_among
+from cityflow.functions.dates import hour_number
+from cityflow.functions.numbers import count_distinct_small
+from cityflow.operators.relational import union_all
+from cityflow.session import run_side_by_side
 from cityflow.sources import journal
 from cityflow.sources.catalog import RAW_AIR_QUALITY
-from cityflow.sources.table import Table
+from cityflow.sources.files import Location
+from cityflow.sources.scratch import materialize
+from cityflow.sources.table import Table, TableSpec
 from cityflow.sources.warehouse import Warehouse
 
+TARGET_FILE_BYTES = 128 * 2**20
+_LISTING = "path string, modificationTime timestamp, length bigint, content binary, "
+
 # Site and time come last: they let a large city span several files, and they compress well.
 CLUSTERED_AIR_QUALITY = replace(
     RAW_AIR_QUALITY,
@@ -21,23 +30,62 @@ CLUSTERED_AIR_QUALITY = replace(
 )
 
 
-def compact(table: Table, small_file_bytes: int = 8 * 2**20, max_small_files: int = 4) -> list:
-    """Rewrite the partitions that appends have left with many small files; return their values.
+def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list:
+    """Rewrite the partitions that have more files than their size needs; return their values.
 
-    No row changes, and a stopped compaction is finished by the next one, or by the next merge.
+    No row changes, and a stopped compaction is finished by whatever next writes to the table.
     """
     journal.finish_stopped_changes(table)
-    stored, folder = table.scan(), F.col(table.spec.partitioning.column)
-    crowded = (
-        stored.where(F.col("_metadata.file_size") < small_file_bytes)
-        .groupBy(folder)
-        .agg(F.count_distinct("_metadata.file_name").alias("small_files"))
-        .where(F.col("small_files") > max_small_files)
-    )
-    partitions = [value for value, _ in crowded.collect()]
-    if partitions:
-        journal.rewrite(table, stored.where(is_among(folder, partitions)))
-    return partitions
+    needed = F.ceil(F.col("bytes") / target_bytes)
+    fragmented = stored_files(table).where(F.col("files") > needed)
+    files = dict(fragmented.select(table.spec.partitioning.column, needed).collect())
+    if files:
+        journal.apply(journal.prepare_rewrite(table, table.read_partitions(files), files=files))
+    return sorted(files)
+
+
+def stored_files(table: Table) -> DataFrame:
+    """The number of ``files`` and ``bytes`` in each partition just now. No file is opened."""
+    partitioning = table.spec.partitioning
+    paths = [table.path] if Location(table.spark, table.path).exists() else []
+    reader = table.spark.read.schema(_LISTING + f"{partitioning.column} {partitioning.data_type}")
+    files = reader.load(paths, "binaryFile").groupBy(partitioning.column)
+    return files.agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+
+
+def compact_and_verify(
+    warehouse: Warehouse, specs: Sequence[TableSpec], target_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
+    """Compact raw tables, and give each day's files and rows before and after, over all columns.
+
+    The proof costs a copy of each table and a shuffle of both versions, unlike ``compact`` alone.
+    """
+
+    def compacted(spec: TableSpec) -> DataFrame:
+        table, day = warehouse.table(spec), spec.partitioning.column
+        journal.finish_stopped_changes(table)
+        old_files, old_rows = map(materialize, (stored_files(table), table.read()))
+        compact(table, target_bytes)
+        both = union_all([old_rows.withColumn("old", F.lit(1)), table.read()])
+        copies = both.groupBy(*spec.columns).agg(
+            F.count("old").alias("before"), F.count_if(F.isnull("old")).alias("after")
+        )
+        days = copies.groupBy(spec.partitioning.value()).agg(
+            count_distinct_small(F.pmod(hour_number("ingested_at"), 24)).alias("appends"),
+            F.sum("before").alias("rows_before"),
+            F.sum("after").alias("rows_after"),
+            F.count_if(F.col("after") > 0).alias("distinct_rows"),
+            F.sum(F.abs(F.col("after") - F.col("before"))).alias("rows_changed"),
+        )
+        for name, files in (("files_before", old_files), ("files_after", stored_files(table))):
+            days = days.join(files.select(day, F.col("files").alias(name)), day, "left")
+        return days.selectExpr(
+            *(f"'{spec.name}' AS table_name", day, "appends", "files_before", "files_after"),
+            "files_after < files_before AS rewritten",
+            *("rows_before", "rows_after", "distinct_rows", "rows_changed"),
+        )
+
+    return union_all(run_side_by_side(warehouse.spark, compacted, specs))
 
 
 def cluster_air_quality(raw: Warehouse, target: Warehouse) -> Table:

@@ -29,6 +29,21 @@ ARCHIVE_RESPONSES = TableSpec(
     key=FEED_RESPONSES.key,
 )
 
+REPAIRED_RESPONSES = TableSpec(
+    "repaired_responses",
+    {
+        "repair_id": "bigint",
+        "batch_id": "bigint",
+        "repaired_at": "timestamp",
+        "location_city": "string",
+        "location_id": "bigint",
+        "http_status": "int",
+        "payload": "string",
+    },
+    required=("repair_id", "batch_id", "repaired_at"),
+    key=("repair_id",),
+)
+
 
 def _raw_table(
     name: str, columns: Mapping[str, str], key: tuple[str, ...], also_required: tuple[str, ...] = ()
@@ -157,6 +172,7 @@ INGEST_RUNS = TableSpec(
     {
         "run_id": "string",
         "batch_id": "bigint",
+        "repair_id": "bigint",
         "table_name": "string",
         "rows_extracted": "bigint",
         "rows_inserted": "bigint",
@@ -192,4 +208,5 @@ FUNCTION_LOGS = TableSpec(
     arrival_time="received_at",
 )
 
-INPUT_TABLES = (FEED_RESPONSES, ARCHIVE_RESPONSES, *RAW_TABLES, INGEST_RUNS, FUNCTION_LOGS)
+RESPONSE_TABLES = (FEED_RESPONSES, ARCHIVE_RESPONSES, REPAIRED_RESPONSES)
+INPUT_TABLES = (*RESPONSE_TABLES, *RAW_TABLES, INGEST_RUNS, FUNCTION_LOGS)

@@ -19,6 +19,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self._spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self._hadoop_path.getName()
+
     @property
     def uri(self) -> str:
         """The path with its scheme and authority spelled out."""

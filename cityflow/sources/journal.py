@@ -2,97 +2,147 @@
 
 Spark publishes a write file by file. An overwrite that is stopped halfway has removed rows which
 exist nowhere else, and a stopped append may have stored only some of the copies of a key. So the
-rows of a change are first saved beside the table, in ``<table>.pending``, and marked ready. A
-merge begins by finishing any change that is ready but was never completed.
+rows of a change are first saved beside the table, in ``<table>.pending``, and then marked ready.
+From then on the change will happen: the next writer finishes it before doing anything else.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
+from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame
 
+from cityflow.operators.relational import possible_matches
 from cityflow.session import run_side_by_side
 from cityflow.sources.files import Location
+from cityflow.sources.parquet import folder_value
 from cityflow.sources.scratch import remove_with_scope, save
-from cityflow.sources.table import Table
 
-_ROWS, _SHRINKING = "rows", "shrinking.txt"
+if TYPE_CHECKING:
+    from cityflow.sources.table import Table
+
+_ROWS, _LAYOUT = "rows", "layout.json"
 _READY_TO_APPEND, _READY_TO_REWRITE, _FINISHED = "ready-to-append", "ready-to-rewrite", "finished"
 
 
-def append_new_keys(table: Table, rows: DataFrame) -> DataFrame:
-    """Append rows whose keys the table lacks, and return them, materialized."""
-    change = _new_change(table)
-    rows = save(rows, (change / _ROWS).path)
-    ready = change / _READY_TO_APPEND
-    ready.write_text("")
-    table.append(rows)
-    ready.remove()
-    remove_with_scope(change)
-    return rows
+@dataclass(frozen=True)
+class Change:
+    """Saved ``rows`` that will reach a table once they are published, and never otherwise."""
+
+    table: Table
+    folder: Location
+    rows: DataFrame
+    _ready_mark: str
+
+    def publish(self) -> None:
+        (self.folder / self._ready_mark).write_text("")
+        if self._ready_mark == _READY_TO_APPEND:
+            self.table.append(self.rows)
+        else:
+            _overwrite(self.table, self.folder)
+        (self.folder / _FINISHED).write_text("")
+        # A folder that is later half removed must never count as ready.
+        (self.folder / self._ready_mark).remove()
+
+
+def prepare_append(table: Table, rows: DataFrame) -> Change:
+    """Save rows whose keys the table lacks. Columns that it doesn't have stay in the change."""
+    folder = _new_folder(table)
+    others = [name for name in rows.columns if name not in table.spec.columns]
+    rows = save(table.spec.conform(rows, *others), (folder / _ROWS).path)
+    return Change(table, folder, rows, _READY_TO_APPEND)
+
+
+def prepare_rewrite(
+    table: Table,
+    rows: DataFrame,
+    shrinking: Iterable[object] = (),
+    files: Mapping[object, int] | None = None,
+) -> Change:
+    """Save the new content of the partitions that the rows fall in, or of an unpartitioned table.
+
+    Args:
+        rows: they may be computed from the table itself.
+        shrinking: partitions to replace as well, even if no row is left for them.
+        files: the number of files to write for each partition, if it isn't left to Spark.
+    """
+    folder = _new_folder(table)
+    rows = save(table.spec.conform(rows), (folder / _ROWS).path)
+    layout = {
+        "shrinking": list(map(folder_value, shrinking)),
+        "files": {folder_value(value): count for value, count in (files or {}).items()},
+    }
+    (folder / _LAYOUT).write_text(json.dumps(layout))
+    return Change(table, folder, rows, _READY_TO_REWRITE)
+
 
+def apply(change: Change) -> DataFrame:
+    """Publish a change and return its rows, which last as long as the open scratch scope."""
+    change.publish()
+    remove_with_scope(change.folder)
+    return change.rows
 
-def rewrite(table: Table, rows: DataFrame, shrinking: Iterable[object] = ()) -> None:
-    """Make ``rows`` the content of the partitions they fall in, or of an unpartitioned table.
 
-    The rows may be computed from the table itself. The ``shrinking`` partitions are replaced as
-    well, even if no row is left for them.
-    """
-    change = _new_change(table)
-    save(table.spec.conform(rows), (change / _ROWS).path)
-    (change / _SHRINKING).write_text("\n".join(map(str, shrinking)))
-    ready = change / _READY_TO_REWRITE
-    ready.write_text("")
-    _overwrite(table, change)
-    # The mark goes first: a change that is half removed must never count as ready.
-    ready.remove()
-    change.remove()
+def is_finished(table: Table, change_name: str) -> bool:
+    """Whether the change whose folder has this name has reached the table."""
+    return (_pending_folder(table) / change_name / _FINISHED).exists()
 
 
 def finish_stopped_changes(table: Table) -> None:
     """Complete what an earlier run began. Its files are marked as finished and left in place."""
-    finishers = {_READY_TO_APPEND: _add_missing_copies, _READY_TO_REWRITE: _overwrite}
-    for change in _pending_folder(table).children():
-        for mark, finish in finishers.items():
-            if (change / mark).exists() and not (change / _FINISHED).exists():
-                finish(table, change)
-                (change / _FINISHED).write_text("")
+    _finish(table, [_READY_TO_REWRITE, _READY_TO_APPEND])
+
+
+def finish_stopped_rewrites(table: Table) -> None:
+    """Complete the changes that would erase new rows if they were completed any later."""
+    _finish(table, [_READY_TO_REWRITE])
+
+
+def _finish(table: Table, marks: Sequence[str]) -> None:
+    finishers = {_READY_TO_APPEND: _add_missing_rows, _READY_TO_REWRITE: _overwrite}
+    for folder in _pending_folder(table).children():
+        for mark in marks:
+            if (folder / mark).exists() and not (folder / _FINISHED).exists():
+                finishers[mark](table, folder)
+                (folder / _FINISHED).write_text("")
 
 
 def _pending_folder(table: Table) -> Location:
     return Location(table.spark, f"{table.path}.pending")
 
 
-def _new_change(table: Table) -> Location:
+def _new_folder(table: Table) -> Location:
     # Spark would stop seeing such files as soon as the first partition folder stood beside them.
     if table.spec.partitioning and Location(table.spark, table.path).holds_parquet_directly():
         raise ValueError(f"{table.path} is not partitioned; import it into a warehouse first.")
     return _pending_folder(table) / uuid.uuid4().hex
 
 
-def _saved_rows(table: Table, change: Location) -> DataFrame:
+def _saved_rows(table: Table, folder: Location) -> DataFrame:
     reader = table.spark.read.schema(table.spec.stored_schema)
-    return reader.parquet((change / _ROWS).path).select(*table.spec.columns)
+    return reader.parquet((folder / _ROWS).path).select(*table.spec.columns)
 
 
-def _add_missing_copies(table: Table, change: Location) -> None:
-    """Complete the keys that are stored in part. Those missing altogether are simply unseen."""
-    saved, key = _saved_rows(table, change), list(table.spec.key)
-    published = table.read().join(saved.select(key).distinct(), key, "left_semi")
-    begun = saved.join(published.select(key).distinct(), key, "left_semi")
-    table.append(begun.exceptAll(published))
+def _add_missing_rows(table: Table, folder: Location) -> None:
+    saved = _saved_rows(table, folder)
+    table.append(saved.exceptAll(possible_matches(table.read(), saved, table.spec.key)))
 
 
-def _overwrite(table: Table, change: Location) -> None:
-    rows, partitioning = _saved_rows(table, change), table.spec.partitioning
+def _overwrite(table: Table, folder: Location) -> None:
+    rows, partitioning = _saved_rows(table, folder), table.spec.partitioning
     if partitioning is None:
         table.replace(rows)
         return
-    table.replace_partitions(rows)
-    if shrinking := set((change / _SHRINKING).read_text().splitlines()):
-        filled = rows.select(partitioning.value()).distinct().collect()
-        emptied = shrinking - {str(value) for (value,) in filled}
+    layout = json.loads((folder / _LAYOUT).read_text())
+    if layout["files"]:
+        table.replace_files(rows, layout["files"])
+    else:
+        table.replace_partitions(rows)
+    if layout["shrinking"]:
+        emptied = set(layout["shrinking"]) - set(map(folder_value, partitioning.values_in(rows)))
         none = rows.where("false")
         run_side_by_side(table.spark, lambda value: table.replace_partition(value, none), emptied)

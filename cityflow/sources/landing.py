@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from datetime import datetime
 from functools import partial
@@ -18,6 +19,8 @@ from cityflow.sources.files import Location
 
 ship_with_tasks(__name__)
 
+logger = logging.getLogger(__name__)
+
 _FEED_AND_BATCH = r"/([^/]+)/(-?\d+)\.json\z"
 
 
@@ -52,12 +55,17 @@ def read_landed(spark: SparkSession, folder: str, ingested_at: datetime | None =
 
     The ingestion time defaults to when the file was written. A file doesn't say which city or
     site was asked for: set ``location_city`` and ``location_id`` before loading weather or air.
+    Files with any other name are passed over with a warning.
     """
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.json", recursiveFileLookup=True)
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
     path = F.col("path")
+    batch_id = F.regexp_extract(path, _FEED_AND_BATCH, 2).try_cast("bigint")
+    strays, example = files.where(batch_id.isNull()).agg(F.count("*"), F.min(path)).first()
+    if strays:
+        logger.warning("Skipping %d file(s) not named <batch_id>.json, like %s", strays, example)
     arrival = instant(ingested_at) if ingested_at else F.col("modificationTime")
-    return files.where(path.rlike(_FEED_AND_BATCH)).select(
-        F.regexp_extract(path, _FEED_AND_BATCH, 2).cast("bigint").alias("batch_id"),
+    return files.where(batch_id.isNotNull()).select(
+        batch_id.alias("batch_id"),
         F.regexp_extract(path, _FEED_AND_BATCH, 1).alias("feed"),
         arrival.alias("ingested_at"),
         F.lit(None).cast("string").alias("location_city"),

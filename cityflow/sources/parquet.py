@@ -19,6 +19,11 @@ _WITHOUT_CHECKSUM_FILES = {
 }
 
 
+def folder_value(value: object) -> str:
+    """How a date, a number or null is spelled in the name of its partition's folder."""
+    return "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
+
+
 def write_parquet(
     rows: DataFrame, path: str, mode: str = "error", folders: Sequence[str] = (), **options: str
 ) -> None:

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import json
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cityflow.functions.dates import month_start, utc_date
+from cityflow.operators.relational import is_among
 from cityflow.session import session_defaults
 from cityflow.sources.files import Location
-from cityflow.sources.parquet import write_parquet
+from cityflow.sources.journal import finish_stopped_rewrites
+from cityflow.sources.parquet import folder_value, write_parquet
 
 # A small write costs per file rather than per byte, so its folders should not share one task.
 _SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
@@ -29,6 +33,10 @@ class Partitioning:
     def value(self) -> Column:
         return self.derive(F.col(self.source)).alias(self.column)
 
+    def values_in(self, rows: DataFrame) -> list:
+        """The partitions that the rows fall in."""
+        return [value for (value,) in rows.select(self.value()).distinct().collect()]
+
 
 def by_day(timestamp: str, named: str) -> Partitioning:
     """One folder per UTC date of a timestamp column."""
@@ -73,8 +81,8 @@ class TableSpec:
             types[self.partitioning.column] = self.partitioning.data_type
         return ", ".join(f"`{name}` {data_type}" for name, data_type in types.items())
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """The declared columns in their declared types. A null in a required one raises."""
+    def conform(self, rows: DataFrame, *others: str) -> DataFrame:
+        """The declared columns in their types, then ``others``. A null in a required one raises."""
 
         def conformed(name: str) -> str:
             value = f"CAST(`{name}` AS {self.columns[name]})"
@@ -82,7 +90,7 @@ class TableSpec:
                 value = f"coalesce({value}, raise_error('{self.name}.{name} must not be null'))"
             return f"{value} AS `{name}`"
 
-        return rows.selectExpr(*map(conformed, self.columns))
+        return rows.selectExpr(*map(conformed, self.columns), *others)
 
 
 @dataclass(frozen=True)
@@ -99,52 +107,70 @@ class Table:
 
     def scan(self) -> DataFrame:
         """Like ``read``, with the partition column: a filter on that skips whole folders."""
-        reader = self.spark.read.schema(self.spec.stored_schema)
-        if not Location(self.spark, self.path).exists():
-            return reader.parquet()
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
-        with session_defaults(self.spark, listing):
-            return reader.parquet(self.path)
-
-    def read_since(self, moment: Column) -> DataFrame:
-        """The rows that arrived after a moment. Folders of earlier arrivals are not read."""
-        rows = self.scan().where(F.col(self.spec.arrival_time) > moment)
-        partitioning = self.spec.partitioning
-        if partitioning and partitioning.source == self.spec.arrival_time:
-            # A table that was delivered as a single file has no folder values.
-            folder = F.col(partitioning.column)
-            rows = rows.where(folder.isNull() | (folder >= partitioning.derive(moment)))
-        return rows.select(*self.spec.columns)
-
-    def read_stream(self, **options: str) -> DataFrame:
-        """The rows of an append-only table as a stream. Options go to Spark's file source."""
+        return self._scan([self.path] if Location(self.spark, self.path).exists() else [])
+
+    def read_partitions(self, values: Collection[object]) -> DataFrame:
+        """The rows of some partitions. The files of the others are not even listed."""
+        root, partitioning = Location(self.spark, self.path), self.spec.partitioning
+        if root.holds_parquet_directly():
+            return self.read().where(is_among(partitioning.value(), values))
+        folders = (root / f"{partitioning.column}={folder_value(value)}" for value in values)
+        paths = [folder.path for folder in folders if folder.exists()]
+        return self._scan(paths, basePath=self.path).select(*self.spec.columns)
+
+    def read_stream(self) -> DataFrame:
+        """The rows of an append-only table as a stream, whose increments take all that is waiting.
+
+        Spark would cut a backlog by file time and not by arrival time. Where the first record of a
+        key wins, the size of the increments would then decide which one does.
+        """
         Location(self.spark, self.path).make_folder()
-        reader = self.spark.readStream.schema(self.spec.stored_schema).options(**options)
+        reader = self.spark.readStream.schema(self.spec.stored_schema)
         return reader.parquet(self.path).select(*self.spec.columns)
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows that fall in few partitions, as a day's do. Each task writes what it holds."""
-        write_parquet(self._storable(rows), self.path, "append", self._folders)
+        """Add rows, in about as few files as their size needs in each partition."""
+        finish_stopped_rewrites(self)
+        self._write(self._laid_out(rows), "append")
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table; partitions without new rows go."""
-        self._overwrite(rows, "static")
+        self._write(self._laid_out(rows), "overwrite", partitionOverwriteMode="static")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that these rows fall in, and leave the others alone."""
-        self._overwrite(rows, "dynamic")
+        self._write(self._laid_out(rows), "overwrite", partitionOverwriteMode="dynamic")
+
+    def replace_files(self, rows: DataFrame, files: Mapping[str, int]) -> None:
+        """Like ``replace_partitions``, with so many files, one per task, for each folder value."""
+        folder = F.col(self.spec.partitioning.column).cast("string")
+        folder = F.coalesce(folder, F.lit(folder_value(None)))
+        *firsts, tasks = accumulate(files.values(), initial=0)
+        layout = json.dumps(dict(zip(files, zip(firsts, files.values()))))
+        own = F.from_json(F.lit(layout), "map<string, array<int>>")[folder]
+        task = own[0] + F.pmod(F.hash(*self.spec.columns), own[1])
+        dealt = self._storable(rows).repartitionById(tasks, task)
+        self._write(dealt, "overwrite", partitionOverwriteMode="dynamic")
 
     def replace_partition(self, value: object, rows: DataFrame) -> None:
         """Make these rows the content of one partition, even if there are none."""
         column = self.spec.partitioning.column
-        folder = f"{self.path}/{column}={value}"
+        folder = f"{self.path}/{column}={folder_value(value)}"
         write_parquet(self.spec.conform(rows).drop(column), folder, "overwrite")
 
     @property
     def _folders(self) -> list[str]:
         return [self.spec.partitioning.column] if self.spec.partitioning else []
 
+    def _scan(self, paths: list[str], **options: str) -> DataFrame:
+        reader = self.spark.read.schema(self.spec.stored_schema)
+        if not paths:
+            return reader.parquet()
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+        with session_defaults(self.spark, listing):
+            return reader.options(**options).parquet(*paths)
+
     def _storable(self, rows: DataFrame) -> DataFrame:
         rows, partitioning = self.spec.conform(rows), self.spec.partitioning
         return rows.withColumn(partitioning.column, partitioning.value()) if partitioning else rows
@@ -159,7 +185,6 @@ class Table:
             return ranges.sortWithinPartitions(*order)
         return rows.hint("rebalance", *self._folders) if self._folders else rows
 
-    def _overwrite(self, rows: DataFrame, scope: str) -> None:
-        rows = self._laid_out(rows)
+    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
         with session_defaults(rows.sparkSession, _SPREAD_SMALL_WRITES):
-            write_parquet(rows, self.path, "overwrite", self._folders, partitionOverwriteMode=scope)
+            write_parquet(rows, self.path, mode, self._folders, **options)

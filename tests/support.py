@@ -118,13 +118,14 @@ def run_sql(data_dir: Path, sql: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, name: str, data_dir: Path) -> None:
-    """Check a query's column names, types and rows against its equivalent SQL."""
+def assert_matches_sql(result: DataFrame, name: str, data_dir: Path) -> int:
+    """Check a query's columns and rows against its equivalent SQL; return the number of rows."""
     expected = run_sql(data_dir, equivalent_sql(name))
     actual = result.toArrow()
     assert actual.schema.names == expected.schema.names
     assert [kind.id for kind in actual.schema.types] == [kind.id for kind in expected.schema.types]
     assert_same_rows(rows_of(actual), rows_of(expected))
+    return len(expected)
 
 
 def plan_of(result: DataFrame) -> str:
@@ -138,6 +139,13 @@ def partitions_of(table: Table) -> dict[str, list[str]]:
     return {part.name: sorted(file.name for file in part.glob("*.parquet")) for part in folders}
 
 
+def damage_pages(file: Path) -> None:
+    """Damage a Parquet file's pages but not its footer: only a scan that skips them can succeed."""
+    content = file.read_bytes()
+    footer_start = len(content) - 8 - int.from_bytes(content[-8:-4], "little")
+    file.write_bytes(content[:4].ljust(footer_start, b"\xff") + content[footer_start:])
+
+
 @contextmanager
 def fail_writes_to(spec: TableSpec, after_writing: bool = False) -> Iterator[None]:
     """Make each write to a table raise, as if the job had been stopped just before or after it."""
@@ -151,6 +159,6 @@ def fail_writes_to(spec: TableSpec, after_writing: bool = False) -> Iterator[Non
 
         return write_or_fail
 
-    writes = ("append", "replace", "replace_partitions", "replace_partition")
+    writes = ("append", "replace", "replace_partitions", "replace_files", "replace_partition")
     with patch.multiple(Table, **{name: failing(getattr(Table, name)) for name in writes}):
         yield

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -9,7 +10,7 @@ import pytest
 from cityflow.operators import merge
 from cityflow.sources.scratch import scratch_scope
 from cityflow.sources.table import Table, TableSpec, by_day
-from tests.support import at, frame, partitions_of, rows_of
+from tests.support import at, fail_writes_to, frame, partitions_of, rows_of
 
 ITEMS = TableSpec(
     "items",
@@ -120,3 +121,10 @@ def test_an_upsert_that_stops_in_its_overwrite_loses_nothing(spark, table, monke
     merge.upsert(table, records(spark, (5, 2, 4, "newer")))
     merge.insert_unseen(table, records(spark))
     assert rows_of(table.read(), "item", "value") == [*UPSERTED[:3], (4, "newer")]
+
+
+def test_an_upsert_that_changes_no_row_rewrites_no_table(spark, warehouse):
+    table = warehouse.table(replace(ITEMS, partitioning=None))
+    merge.upsert(table, records(spark, *UPDATES))
+    with fail_writes_to(table.spec):
+        merge.upsert(table, records(spark, UPDATES[0]))

@@ -7,9 +7,10 @@ from datetime import date
 import pytest
 
 from cityflow.models import build, incremental, staging
-from cityflow.models.city_conditions import city_conditions, running_city_conditions
+from cityflow.models.city_conditions import city_conditions, conditions_of_tallies, daily_tallies
 from cityflow.models.news_enriched import news_enriched
 from cityflow.models.safety_overview import MART_SAFETY_OVERVIEW
+from cityflow.operators import merge
 from cityflow.sources.catalog import (
     RAW_AIR_QUALITY,
     RAW_BANK_HOLIDAYS,
@@ -31,6 +32,10 @@ def test_sensor_errors_are_dropped(spark):
     assert rows_of(staged, "value") == [(0.0,)]
 
 
+def running_city_conditions(weather, air):
+    return conditions_of_tallies(daily_tallies(weather, air))
+
+
 @pytest.mark.parametrize("mart", [city_conditions, running_city_conditions])
 def test_city_conditions_round_exact_halves_away_from_zero(spark, mart):
     temperatures = {1: [0.1, 0.7, 0.1, 11.6], 2: [-1.005, None], 3: [None], 4: [1e300, 1e300]}
@@ -127,3 +132,20 @@ def test_incremental_updates_survive_a_stop_and_touch_only_their_months(safety_d
     files = partitions_of(mart)
     update()
     assert partitions_of(mart) == files
+
+
+def test_incremental_updates_follow_equal_and_earlier_times_and_moved_rows(spark, warehouse):
+    def counts():
+        incremental.update_safety_overview(warehouse, warehouse)
+        return rows_of(mart.read(), "month_date", "incident_count")
+
+    mart = warehouse.table(MART_SAFETY_OVERVIEW)
+    store(warehouse, RAW_CRIME, 5, [{"month": "2025-05"}, {"month": "2025-06"}, {"crime_id": 9}])
+    assert counts() == [(MAY, 1), (JUNE, 1), (None, 1)]
+    june = partitions_of(mart)["month_date=2025-06-01"]
+    for day in (5, 2):
+        store(warehouse, RAW_CRIME, day, [{"month": "2025-05"}])
+    dated = table_frame(spark, RAW_CRIME, [{"crime_id": 9, "month": "2025-05"}])
+    merge.upsert(warehouse.table(RAW_CRIME), dated)
+    assert counts() == [(MAY, 4), (JUNE, 1)]
+    assert partitions_of(mart)["month_date=2025-06-01"] == june

@@ -12,13 +12,13 @@ from cityflow.feeds.responses import accepted_records, check_responses, quality_
 from cityflow.models import staging
 from cityflow.models.news_enriched import news_enriched
 from cityflow.operators import merge
-from cityflow.operators.relational import broadcast_if_small, within_bounds_of
+from cityflow.operators.relational import broadcast_if_small, possible_matches, within_bounds_of
 from cityflow.plans.quarantine import dead_letters
 from cityflow.registry import ready_made_queries
 from cityflow.session import session_defaults
-from cityflow.sources.catalog import FEED_RESPONSES, RAW_WEATHER
+from cityflow.sources.catalog import FEED_RESPONSES, RAW_NEWS, RAW_WEATHER
 from cityflow.sources.warehouse import Warehouse
-from tests.support import at, plan_of, rows_of, table_frame
+from tests.support import at, damage_pages, plan_of, rows_of, table_frame
 
 QUERIES = ready_made_queries()
 
@@ -51,16 +51,25 @@ def test_a_merge_does_not_read_the_history_outside_its_batch(spark, warehouse):
 
     table = warehouse.table(RAW_WEATHER)
     table.append(hours("2026-01-01", "2026-03-01"))
-    # Damage the old file's pages, but not its footer: only a scan that skips them can succeed.
-    (old_file,) = Path(table.path, "ingest_date=2026-01-01").glob("*.parquet")
-    content = old_file.read_bytes()
-    footer_start = len(content) - 8 - int.from_bytes(content[-8:-4], "little")
-    old_file.write_bytes(content[:4].ljust(footer_start, b"\xff") + content[footer_start:])
-
+    damage_pages(*Path(table.path, "ingest_date=2026-01-01").glob("*.parquet"))
     nearby = within_bounds_of(table.read(), hours("2026-02-27", "2026-03-02"), RAW_WEATHER.key)
     assert rows_of(nearby, "forecast_date") == [(at("2026-03-01"),)]
 
 
+def test_stored_digests_are_filtered_before_any_shuffle(spark, warehouse, monkeypatch):
+    def articles(numbers):
+        return table_frame(spark, RAW_NEWS, [{"article_id": f"{number:x}"} for number in numbers])
+
+    table, batch = warehouse.table(RAW_NEWS), articles([0, 7, 4_999, 9_999])
+    table.append(articles(range(5_000)))
+    assert possible_matches(table.read(), batch, RAW_NEWS.key).count() == 3
+
+    monkeypatch.setattr(merge.journal, "prepare_append", lambda _, rows: plan_of(rows))
+    above_the_scan = merge.prepare_insert(table, batch.selectExpr("*", "1 AS batch_id"))
+    above_the_scan = above_the_scan.partition("FileScan")[0].rpartition("Exchange")[2]
+    assert re.search("BroadcastHashJoin .* LeftSemi", above_the_scan)
+
+
 @pytest.mark.parametrize(("rows", "join"), [(10, "BroadcastHashJoin"), (11, "SortMergeJoin")])
 def test_a_side_is_broadcast_only_up_to_a_number_of_rows(spark, rows, join):
     side = broadcast_if_small(spark.range(rows), max_rows=10)

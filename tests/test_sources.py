@@ -13,8 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from cityflow.functions.dates import instant
-from cityflow.plans.layout import cluster_air_quality, compact
+from cityflow.plans.layout import cluster_air_quality
 from cityflow.session import run_side_by_side, session_defaults
 from cityflow.sources import landing, scratch
 from cityflow.sources.catalog import FEED_RESPONSES, RAW_AIR_QUALITY, RAW_CRIME
@@ -70,24 +69,18 @@ def test_an_append_does_not_publish_what_a_killed_write_left_behind(spark, wareh
     assert rows_of(table.read(), "crime_id") == [(1,), (2,)]
 
 
-def test_reading_recent_rows_skips_older_folders(spark, warehouse):
+def test_reading_some_partitions_skips_the_other_folders(spark, warehouse):
     table = warehouse.table(RAW_CRIME)
     table.append(crimes(spark, 1, 2, 3))
     for file in Path(table.path, "ingest_date=2026-01-01").glob("*.parquet"):
         file.write_bytes(b"damaged on purpose: reading this file would raise")
-    assert rows_of(table.read_since(instant(at("2026-01-02T00:30"))), "crime_id") == [(3,)]
+    assert rows_of(table.read_partitions([date(2026, 1, 3), None]), "crime_id") == [(3,)]
 
 
-def test_compaction_rewrites_only_crowded_days_and_keeps_their_rows(spark, warehouse):
+def test_an_append_from_many_tasks_leaves_one_file_per_small_day(spark, warehouse):
     table = warehouse.table(RAW_CRIME)
-    for days in [(1, 2), (2,), (2,)]:
-        table.append(crimes(spark, *days))
-    rows, files = rows_of(table.read()), partitions_of(table)
-    assert compact(table, max_small_files=2) == [date(2026, 1, 2)]
-    assert rows_of(table.read()) == rows
-    assert partitions_of(table)["ingest_date=2026-01-01"] == files["ingest_date=2026-01-01"]
-    assert len(partitions_of(table)["ingest_date=2026-01-02"]) == 1
-    assert compact(table, max_small_files=2) == []
+    table.append(crimes(spark, *[1, 2] * 8).repartition(8))
+    assert list(map(len, partitions_of(table).values())) == [1, 1]
 
 
 def test_an_import_never_overwrites_a_table(spark, warehouse):
@@ -140,7 +133,7 @@ def test_session_defaults_yield_to_the_user_and_are_taken_back(spark):
     assert spark.conf.getAll == before
 
 
-def test_landed_files_hold_the_payloads_byte_for_byte(spark, tmp_path):
+def test_landed_files_hold_the_payloads_byte_for_byte(spark, tmp_path, caplog):
     # Made-up bodies, some of them deliberately not JSON.
     bodies = ['{"città":\r\n "🚲"}\n', "[]", "[]", "\ufeff{}", '{"cut', "", None]
     rows = [response(number, "news", body, http_status=500) for number, body in enumerate(bodies)]
@@ -148,7 +141,10 @@ def test_landed_files_hold_the_payloads_byte_for_byte(spark, tmp_path):
     assert landing.land_responses(table_frame(spark, FEED_RESPONSES, rows), str(folder)) == 5
     assert (folder / "news" / "0.json").read_bytes() == bodies[0].encode()
 
+    for stray in ("copy of 1.json", "2.JSON", f"{10**30}.json"):
+        (folder / "news" / stray).write_text("{}")
     landed = landing.read_landed(spark, str(folder), at("2026-03-08"))
+    assert "Skipping 3 file(s)" in caplog.text
     assert rows_of(landed.select("ingested_at").distinct()) == [(at("2026-03-08"),)]
     assert rows_of(landing.manifest(landed)) == [
         (number, "news", len(content), hashlib.md5(content).hexdigest(), number < 3)
