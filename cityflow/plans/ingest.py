@@ -2,31 +2,39 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Sequence
-from datetime import UTC, datetime
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cityflow.feeds import DAILY_FEEDS, Feed
+from cityflow.feeds.causes import summary
 from cityflow.feeds.responses import (
-    FAILED,
     REJECTED,
     check_responses,
     is_accepted,
     records_of,
     violation_messages,
 )
-from cityflow.functions.dates import instant
 from cityflow.operators import merge
-from cityflow.operators.relational import union_all
+from cityflow.operators.relational import broadcast_if_small, union_all
+from cityflow.plans import run_log
 from cityflow.session import run_side_by_side
-from cityflow.sources.catalog import INGEST_RUNS
-from cityflow.sources.scratch import materialize
+from cityflow.sources.journal import Change
+from cityflow.sources.scratch import materialize, remove_with_scope
 from cityflow.sources.warehouse import Warehouse
 
-logger = logging.getLogger(__name__)
+OUTCOME_COLUMNS = (
+    "batch_id",
+    "table_name",
+    "status",
+    "rows_extracted",
+    "rows_inserted",
+    "duplicate_keys",
+    "quality_passed",
+    "null_violations",
+    "range_violations",
+)
 
 
 def load_responses(
@@ -34,68 +42,83 @@ def load_responses(
 ) -> DataFrame:
     """Load the responses of the given feeds into their raw tables; return one outcome for each.
 
-    The tables end up as if the responses had been loaded one at a time, in order of arrival.
-    A broken or rejected response affects no other. If a feed's table can't be written, the other
-    feeds still load, its responses are logged as failed, and the error is raised at the end.
-    Running the load again, after a stop or a success, loses and doubles no raw rows.
+    The tables end up as if the responses had been loaded one at a time, in order of arrival. Each
+    is one run, started when it was fetched, and a broken or rejected one also logs an error.
+    A response that the run log already has is passed over and keeps its outcome. So running the
+    load again, after a stop or a success, loses and doubles no rows, runs or errors.
+
+    If a feed's table can't be written, the other feeds still load, and the error is raised at the
+    end. That feed's runs are logged once a later load has stored their rows.
     """
-    started_at = datetime.now(UTC)
-    checked = materialize(check_responses(responses, feeds).drop("payload"), warehouse.spark)
+    can_log = run_log.recover_stopped_loads(warehouse)
+    checked, earlier = _check_new(warehouse, responses, feeds)
     errors: dict[str, Exception] = {}
 
-    def load(feed: Feed) -> DataFrame:
-        records = records_of(checked, feed, is_accepted())
-        try:
-            written = _merge(warehouse, feed, records)
-        except Exception as error:
-            errors[feed.name] = error
-            written = records.where("false")
-        return written.select("batch_id")
-
-    written = union_all(run_side_by_side(warehouse.spark, load, feeds))
-    outcomes = _outcomes(checked, written, feeds, unwritable=list(errors))
-    log_runs(warehouse, outcomes, started_at)
+    def for_each(step: Callable[[Feed], Change | None], chosen: Iterable[Feed]) -> list:
+        def attempt(feed: Feed) -> Change | None:
+            try:
+                return step(feed)
+            except Exception as error:
+                errors[feed.table.name] = error
+                return None
+
+        return run_side_by_side(warehouse.spark, attempt, chosen)
+
+    with_records = checked.where(is_accepted() & (F.col("total_records") > 0))
+    names = with_records.agg(F.collect_set("feed")).first()[0]
+    active = [feed for feed in feeds if feed.name in names]
+    prepared = for_each(lambda feed: _prepare_merge(warehouse, checked, feed), active)
+    changes = {feed: change for feed, change in zip(active, prepared) if change}
+
+    runs = _runs(checked, changes, feeds).where(~F.col("table_name").isin(*errors))
+    pending = run_log.PendingRuns.save(warehouse, runs, changes.values())
+    for_each(lambda feed: changes[feed].publish(), changes)
+    if can_log and pending.log(unpublished=list(errors)):
+        for finished in (pending, *changes.values()):
+            remove_with_scope(finished.folder)
     if errors:
         raise ExceptionGroup(f"Could not load {', '.join(errors)}", list(errors.values()))
-    return outcomes
-
-
-def _merge(warehouse: Warehouse, feed: Feed, records: DataFrame) -> DataFrame:
-    """Merge a feed's accepted records and return those that count as written.
-
-    In an upsert that is all of them, since each stood in the table until a later one came.
-    """
-    table = warehouse.table(feed.table)
-    if not feed.replaces_stored:
-        return merge.insert_unseen(table, records)
-    merge.upsert(table, materialize(merge.last_copy(records, feed.table.key)))
-    return records
-
-
-def _outcomes(
-    checked: DataFrame, written: DataFrame, feeds: Sequence[Feed], unwritable: list[str]
-) -> DataFrame:
-    inserted = written.groupBy("batch_id").agg(F.count("*").alias("rows_inserted"))
-    feed_name = F.col("feed")
-    table_name = F.coalesce(*(F.when(feed_name == feed.name, feed.table.name) for feed in feeds))
-    status = F.when(is_accepted() & feed_name.isin(unwritable), FAILED).otherwise(F.col("status"))
-    return checked.join(inserted, "batch_id", "left").select(
-        "batch_id",
+    return union_all(filter(None, [pending.runs, earlier])).select(*OUTCOME_COLUMNS)
+
+
+def _check_new(
+    warehouse: Warehouse, responses: DataFrame, feeds: Sequence[Feed]
+) -> tuple[DataFrame, DataFrame | None]:
+    """The checked responses that the run log doesn't have yet, and the runs of the others."""
+    if "repair_id" not in responses.columns:
+        responses = responses.withColumn("repair_id", F.lit(None).cast("bigint"))
+    checked = check_responses(responses, feeds).withColumn("run_id", run_log.run_id())
+    checked = materialize(checked.drop("payload"), warehouse.spark)
+    runs = checked.select("run_id", F.col("ingested_at").alias("started_at"))
+    if earlier := run_log.logged_runs(warehouse, runs):
+        logged = broadcast_if_small(earlier.select("run_id"))
+        checked = materialize(checked.join(logged, "run_id", "left_anti"))
+    return checked, earlier
+
+
+def _prepare_merge(warehouse: Warehouse, checked: DataFrame, feed: Feed) -> Change:
+    table, records = warehouse.table(feed.table), records_of(checked, feed, is_accepted())
+    if feed.replaces_stored:
+        return merge.prepare_upsert(table, materialize(merge.last_copy(records, feed.table.key)))
+    return merge.prepare_insert(table, records)
+
+
+def _runs(checked: DataFrame, changes: dict[Feed, Change], feeds: Sequence[Feed]) -> DataFrame:
+    """One run per response. All records of an upsert count, as each stood until the next came."""
+    added = (change.rows for feed, change in changes.items() if not feed.replaces_stored)
+    added = union_all(rows.select("batch_id") for rows in (checked.limit(0), *added))
+    name = F.col("feed")
+    is_upsert = is_accepted() & name.isin([feed.name for feed in feeds if feed.replaces_stored])
+    inserted = F.when(is_upsert, F.col("total_records")).otherwise(F.zeroifnull("count"))
+    table_name = F.coalesce(*(F.when(name == feed.name, feed.table.name) for feed in feeds))
+    return checked.join(added.groupBy("batch_id").count(), "batch_id", "left").select(
+        *("run_id", "batch_id", "repair_id", "status", "duplicate_keys"),
         table_name.alias("table_name"),
-        status.alias("status"),
         F.col("total_records").alias("rows_extracted"),
-        F.coalesce("rows_inserted", F.lit(0)).alias("rows_inserted"),
-        "duplicate_keys",
+        inserted.alias("rows_inserted"),
         (F.col("status") != REJECTED).alias("quality_passed"),
         *violation_messages(),
+        F.col("ingested_at").alias("started_at"),
+        F.greatest("ingested_at", F.current_timestamp()).alias("finished_at"),
+        summary().alias("cause"),
     )
-
-
-def log_runs(warehouse: Warehouse, outcomes: DataFrame, started_at: datetime) -> None:
-    """Append the outcomes to the run log. The data is stored by now, so a failure only warns."""
-    times = {"started_at": instant(started_at), "finished_at": F.current_timestamp()}
-    runs = outcomes.withColumns({"run_id": F.uuid(), **times})
-    try:
-        warehouse.table(INGEST_RUNS).append(runs)
-    except Exception:
-        logger.warning("The run log of %s could not be written", warehouse.root, exc_info=True)

@@ -11,12 +11,14 @@ import pytest
 from cityflow import feeds
 from cityflow.models import build
 from cityflow.models.safety_overview import MART_SAFETY_OVERVIEW
+from cityflow.monitoring.queries import reconcile_runs_with_tables
 from cityflow.plans import backfill, corrections, quarantine
 from cityflow.plans.daily import run_daily_job
 from cityflow.plans.ingest import load_responses
 from cityflow.sources.catalog import (
     ARCHIVE_RESPONSES,
     FEED_RESPONSES,
+    FUNCTION_LOGS,
     INGEST_RUNS,
     RAW_AIR_QUALITY,
     RAW_COUNTRIES,
@@ -24,6 +26,7 @@ from cityflow.sources.catalog import (
     RAW_NEWS,
     RAW_WEATHER,
 )
+from cityflow.sources.journal import Change
 from tests import payloads
 from tests.payloads import article, country, incident
 from tests.support import at, fail_writes_to, partitions_of, response, rows_of, table_frame
@@ -78,16 +81,37 @@ def test_a_log_that_cannot_be_written_does_not_fail_the_load(warehouse, mixed, c
     assert "run log" in caplog.text
 
 
-def test_one_failing_feed_stops_no_other_and_a_rerun_completes_the_load(warehouse, mixed):
+def test_runs_that_could_not_be_logged_are_logged_later_with_their_first_counts(warehouse, mixed):
+    with fail_writes_to(INGEST_RUNS):
+        first = rows_of(load_responses(warehouse, mixed, [feeds.CRIME]))
+        load_responses(warehouse, mixed, [feeds.CRIME])
+    assert rows_of(load_responses(warehouse, mixed, [feeds.CRIME])) == first
+    assert warehouse.read(INGEST_RUNS).count() == 5
+    assert warehouse.read(FUNCTION_LOGS).count() == 2
+
+
+def test_a_load_that_stops_before_it_publishes_leaves_no_trace(warehouse, mixed, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(ExceptionGroup):
+        patch.setattr(Change, "publish", lambda _: 1 / 0)
+        load_responses(warehouse, mixed, [feeds.CRIME])
+    load_responses(warehouse, mixed.where("batch_id = 5"), [feeds.CRIME])
+    assert rows_of(warehouse.read(INGEST_RUNS), "batch_id", "rows_inserted") == [(5, 2)]
+    assert stored_crime(warehouse) == [(1, "revised"), (3, None)]
+
+
+def test_one_failing_feed_stops_no_other_and_a_rerun_completes_the_load(spark, warehouse, mixed):
     both = [feeds.NEWS, feeds.CRIME]
     with fail_writes_to(RAW_NEWS), pytest.raises(ExceptionGroup, match="news"):
         load_responses(warehouse, mixed, both)
     assert stored_crime(warehouse) == LOADED_CRIME
-    assert (6, "failed") in rows_of(warehouse.read(INGEST_RUNS), "batch_id", "status")
+    inserts = [(1, 3), (2, 0), (3, 0), (4, 0), (5, 1)]
+    assert rows_of(warehouse.read(INGEST_RUNS), "batch_id", "rows_inserted") == inserts
 
     outcomes = load_responses(warehouse, mixed, both)
-    assert rows_of(outcomes.where("rows_inserted > 0"), "batch_id") == [(6,)]
+    assert rows_of(outcomes, "batch_id", "rows_inserted") == [*inserts, (6, 1)]
+    assert rows_of(warehouse.read(INGEST_RUNS), *outcomes.columns) == rows_of(outcomes)
     assert stored_crime(warehouse) == LOADED_CRIME
+    assert rows_of(reconcile_runs_with_tables(spark, warehouse.root), "verdict") == [("match",)] * 2
 
 
 def test_the_last_country_loaded_wins_even_with_nulls_and_an_older_time(spark, warehouse):
