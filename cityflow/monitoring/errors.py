@@ -1,4 +1,4 @@
-"""Errors in the loaders' log: counts in time windows, alerts and incidents."""
+"""Errors in the loaders' log: counts in time windows, and alerts."""
 
 from __future__ import annotations
 
@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cityflow.functions.dates import hour_number, micros
-from cityflow.operators import series
-from cityflow.sources.table import TableSpec, by_month
+from cityflow.sources.table import TableSpec, by_day
 from cityflow.sources.warehouse import Warehouse
 
 # The labels by which the platform's log marks an error, and an entry written by a loader.
@@ -30,7 +29,7 @@ ERROR_COUNTS = TableSpec(
     },
     required=("window_start",),
     key=("function_name", "window_start"),
-    partitioning=by_month("window_start", named="month"),
+    partitioning=by_day("window_start", named="date"),
 )
 
 ERROR_ALERTS = TableSpec("error_alerts", {**ERROR_COUNTS.columns, "notified": "boolean"})
@@ -72,18 +71,3 @@ def write_alerts(
     table = target.table(ERROR_ALERTS)
     table.replace(alerts(error_counts(logs, window), threshold))
     return table.read()
-
-
-def incidents(errors: DataFrame, gap: timedelta = INCIDENT_GAP) -> DataFrame:
-    """Each loader's bursts of errors. ``errors`` must hold each log entry once."""
-    bursts = series.with_session(errors, ["function_name"], "ts", gap)
-    return (
-        bursts.groupBy("function_name", "session")
-        .agg(
-            F.min("ts").alias("first_error_at"),
-            F.max("ts").alias("last_error_at"),
-            F.count("*").alias("errors"),
-            F.count_distinct("run_id").alias("runs_affected"),
-        )
-        .drop("session")
-    )

@@ -1,4 +1,4 @@
-"""Runs, gaps, trailing windows and sessions over time series.
+"""Runs, gaps and trailing windows over time series.
 
 No window here holds the input rows of a whole series. It holds either one row for each hour, day
 or slot of time, a number that the calendar bounds, or the rows of two neighbouring slots.
@@ -12,8 +12,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cityflow.functions.dates import micros, micros_between, slot_number
-from cityflow.operators.relational import join_null_safe
+from cityflow.functions.dates import micros, slot_number
 
 
 def runs(rows: DataFrame, series: Sequence[str], step: str, *measures: Column) -> DataFrame:
@@ -80,21 +79,3 @@ def with_trailing_stats(
     peak = F.greatest(F.max(own).over(up_to), F.max(lent).over(beyond))
     stats = {"count": count, "mean": total / count, "max": peak}
     return placed.withColumns(stats).where(~F.col("_is_lent")).select(*rows.columns, *stats)
-
-
-def with_session(events: DataFrame, series: Sequence[str], time: str, gap: timedelta) -> DataFrame:
-    """Number each series' sessions in ``session``; a pause longer than ``gap`` starts a new one.
-
-    Events in one slot of that length can't be further apart than the gap, so the sessions are
-    found among the slots and handed to the events by a join. Null is a series of its own.
-    """
-    slotted = events.withColumn("_slot", slot_number(time, gap))
-    slots = slotted.groupBy(*series, "_slot").agg(
-        F.min(time).alias("first"), F.max(time).alias("last")
-    )
-    in_order = Window.partitionBy(*series).orderBy("_slot")
-    pauses = slots.withColumn("pause", micros_between(F.lag("last").over(in_order), "first"))
-    sessions = pauses.select(
-        *series, "_slot", F.count_if(F.col("pause") > micros(gap)).over(in_order).alias("session")
-    )
-    return join_null_safe(slotted, sessions, [*series, "_slot"]).drop("_slot")

@@ -1,9 +1,9 @@
 """Throttling: let an event through only if a quiet period has passed since the last one that did.
 
-Each choice depends on the one before, so something has to walk through a series in order. That
-walk is kept away from the events. It first runs over one summary row per second, to find the
-seconds in which a chosen event can lie, and then over the distinct instants of those seconds.
-In an unbroken flood each quiet period adds one such second, so a backlog is best taken in parts.
+Each choice depends on the one before, yet nothing here walks through a series. Every instant finds
+its successor, the first one a quiet period or more later, within one slot of time. The chosen
+instants are those on the chain of successors, which is followed in steps that double. A pause of a
+whole quiet period starts a chain afresh, so only the longest unbroken flood decides how often.
 """
 
 from __future__ import annotations
@@ -11,20 +11,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cityflow.functions.dates import micros, slot_number
-from cityflow.operators.ranking import first_rows
-from cityflow.operators.relational import join_null_safe
-from cityflow.session import ship_with_tasks
+from cityflow.functions.dates import micros
+from cityflow.operators.relational import join_null_safe, never_broadcast
+from cityflow.operators.skew import join_lookup
 from cityflow.sources.scratch import materialize
 
-ship_with_tasks(__name__)
-
-_RESOLUTIONS = (timedelta(seconds=1), timedelta(microseconds=1))
+_SLOTS_PER_PERIOD = 60
 
 
 def throttle(
@@ -33,46 +28,77 @@ def throttle(
     """The events that get through, with ``suppressed_before``: how many did not since the last.
 
     The first event of a series gets through. Suppressed events don't prolong the quiet period.
-    Null is a series of its own. ``events`` is read several times.
+    Null is a series of its own.
     """
-    quiet_micros = micros(quiet)
-    candidates = events
-    for resolution in _RESOLUTIONS:
-        slotted = candidates.withColumn("_slot", slot_number(time, resolution))
-        slots = slotted.groupBy(*series, "_slot").agg(
-            F.unix_micros(F.min(time)).alias("first"), F.unix_micros(F.max(time)).alias("last")
-        )
-        possible = slots.groupBy(*series).applyInArrow(
-            lambda group: _possible_slots(group, quiet_micros), slots.schema
-        )
-        slotted_events = events.withColumn("_slot", slot_number(time, resolution))
-        candidates = join_null_safe(slotted_events, possible, [*series, "_slot"], "semi")
-    chosen = materialize(first_rows(candidates.drop("_slot"), [*series, time], [tie_break]))
-    return _with_suppressed(chosen, events, series, time, quiet)
-
-
-def _possible_slots(slots: pa.Table, quiet_micros: int) -> pa.Table:
-    """The slots of one series that can hold a chosen event; exact if each is a single instant."""
-    slots = slots.sort_by("first")
-    first, last = slots["first"].to_numpy(), slots["last"].to_numpy()
-    soonest_next = np.searchsorted(last, first + quiet_micros)
-    latest_next = np.searchsorted(last, last + quiet_micros)
-    possible = np.arange(len(slots)) == 0
-    for slot in range(len(slots)):
-        if possible[slot]:
-            possible[soonest_next[slot] : latest_next[slot] + 1] = True
-    return slots.filter(possible)
-
-
-def _with_suppressed(
-    chosen: DataFrame, events: DataFrame, series: Sequence[str], time: str, quiet: timedelta
-) -> DataFrame:
-    """Count each quiet period's events by a join on the two slots of time that it overlaps."""
-    slot = slot_number(time, quiet)
-    periods = chosen.withColumn("_slot", F.explode(F.array(slot, slot + 1)))
-    moments = events.select(*series, slot.alias("_slot"), F.unix_micros(time).alias("_at"))
-    within = (F.col("_at") - F.unix_micros(time)).between(0, micros(quiet) - 1)
-    counted = join_null_safe(periods, moments, [*series, "_slot"]).where(within)
-    silenced = counted.groupBy(*chosen.columns).agg((F.count("*") - 1).alias("silenced"))
-    before = F.lag("silenced", 1, 0).over(Window.partitionBy(*series).orderBy(time))
-    return silenced.select(*chosen.columns, before.alias("suppressed_before"))
+    instants = events.groupBy(*series, F.unix_micros(time).alias("_at")).agg(
+        F.min_by(F.struct(*events.columns), tie_break).alias("_event"), F.count("*").alias("_count")
+    )
+    chain = materialize(_with_successors(instants, series, micros(quiet)))
+    while not chain.where("_is_chosen AND _next IS NOT NULL").isEmpty():
+        chain = materialize(_doubled(chain, series))
+    before = F.lag("_earlier", 1, -1).over(Window.partitionBy(*series).orderBy("_at"))
+    suppressed = (F.col("_earlier") - before - 1).alias("suppressed_before")
+    return chain.where("_is_chosen").select("_event.*", suppressed)
+
+
+def _with_successors(instants: DataFrame, series: Sequence[str], quiet: int) -> DataFrame:
+    """Add each instant's number of ``_earlier`` events and its successor, as ``_next``.
+
+    An instant after a pause ``_is_chosen`` from the start, and is nobody's successor. To find the
+    successors, a probe stands at the end of each instant's quiet period, among the instants.
+    """
+    rows = instants.withColumn("_is_probe", F.explode(F.lit([False, True])))
+    rows = rows.withColumn("_place", F.expr(f"if(_is_probe, _at + {quiet}L, _at)"))
+    rows = rows.withColumn("_slot", F.expr(f"_place DIV {quiet // _SLOTS_PER_PERIOD + 1}"))
+    own = {"_instant": "if(_is_probe, NULL, _at)", "_count": "if(_is_probe, 0, _count)"}
+    rows = rows.withColumns({name: F.expr(value) for name, value in own.items()})
+
+    slot = [*series, "_slot"]
+    slots = rows.groupBy(*slot).agg(
+        F.min("_instant").alias("_first"),
+        F.max("_instant").alias("_last"),
+        F.sum("_count").alias("_count"),
+    )
+    among_slots = Window.partitionBy(*series).orderBy("_slot")
+    slots = slots.select(*slot, _around(among_slots, "_first", "_last").alias("_beyond"))
+    in_slot = Window.partitionBy(*slot).orderBy("_place", F.desc("_is_probe"))
+    rows = join_null_safe(rows, never_broadcast(slots), slot)
+    rows = rows.withColumn("_within", _around(in_slot, "_instant", "_instant"))
+
+    previous = F.coalesce("_within.previous", "_beyond.previous")
+    following = F.coalesce("_within.following", "_beyond.following")
+    own = F.struct(
+        "_event",
+        (F.col("_within.earlier") + F.col("_beyond.earlier")).alias("_earlier"),
+        F.coalesce(F.col("_at") - previous >= quiet, F.lit(True)).alias("_is_chosen"),
+    )
+    successor = F.when(F.col("_is_probe") & (following - previous < quiet), following)
+    instants = rows.groupBy(*series, "_at").agg(
+        F.min_by(own, "_is_probe").alias("_own"), F.max(successor).alias("_next")
+    )
+    return instants.select(*series, "_at", "_next", "_own.*")
+
+
+def _around(order: WindowSpec, first: str, last: str) -> Column:
+    """The last instant and the number of events before a row, and the first instant after it."""
+    behind = order.rowsBetween(Window.unboundedPreceding, -1)
+    return F.struct(
+        F.max(last).over(behind).alias("previous"),
+        F.coalesce(F.sum("_count").over(behind), F.lit(0)).alias("earlier"),
+        F.expr(f"lead({first}) IGNORE NULLS").over(order).alias("following"),
+    )
+
+
+def _doubled(chain: DataFrame, series: Sequence[str]) -> DataFrame:
+    """Choose what the chosen instants point at, and then point twice as far.
+
+    An instant that is not chosen and that nothing points at can never be chosen, so it is dropped.
+    """
+    pointed_at = chain.where("_next IS NOT NULL").groupBy(*series, F.col("_next").alias("_at"))
+    pointed_at = pointed_at.agg(F.bool_or("_is_chosen").alias("_by_chosen"))
+    live = join_null_safe(chain, never_broadcast(pointed_at), [*series, "_at"], "left")
+    live = live.where("_is_chosen OR _by_chosen IS NOT NULL")
+    onward = chain.select(*series, F.col("_at").alias("_next"), F.col("_next").alias("_further"))
+    live = join_lookup(live, onward, [*series, "_next"], ["_at"], "left")
+    moved = {"_is_chosen": F.expr("_is_chosen OR _by_chosen"), "_next": F.col("_further")}
+    return live.withColumns(moved).select(*chain.columns)

@@ -1,6 +1,7 @@
 """Streams over the loaders' log: the error metric, throttled notifications and incidents.
 
-Log entries are redelivered and can be days late. None is dropped for being late.
+Log entries are redelivered and can be days late. None is dropped for being late. An increment
+works from its own entries and from summaries of the earlier ones, never from those themselves.
 """
 
 from __future__ import annotations
@@ -14,13 +15,14 @@ from pyspark.sql.streaming import StreamingQuery
 from cityflow.functions.dates import micros, micros_between
 from cityflow.monitoring import errors
 from cityflow.operators import merge
-from cityflow.operators.relational import bounds_of, join_null_safe
+from cityflow.operators.relational import join_null_safe, union_all
+from cityflow.operators.skew import join_lookup
 from cityflow.operators.throttle import throttle
-from cityflow.sources.journal import finish_stopped_changes
 from cityflow.sources.scratch import materialize
-from cityflow.sources.table import TableSpec, by_month
+from cityflow.sources.table import TableSpec, by_column, by_month
 from cityflow.sources.warehouse import Warehouse
-from cityflow.streaming.runner import BY_INCREMENT, Increment, start_upserts, start_with_history
+from cityflow.streaming.incidents import ERROR_INCIDENTS, extend_incidents
+from cityflow.streaming.runner import Increment, start_upserts, start_with_history
 
 QUIET_PERIOD = timedelta(hours=1)
 
@@ -35,21 +37,16 @@ NOTIFICATIONS = TableSpec(
         "error_ts": "timestamp",
         "suppressed_before": "bigint",
     },
-    partitioning=BY_INCREMENT,
+    key=("notified_at", "log_id"),
+    partitioning=by_month("notified_at", named="month"),
 )
 
-ERROR_INCIDENTS = TableSpec(
-    "error_incidents",
-    {
-        "function_name": "string",
-        "first_error_at": "timestamp",
-        "last_error_at": "timestamp",
-        "errors": "bigint",
-        "runs_affected": "bigint",
-    },
-    required=("first_error_at",),
-    key=("function_name", "first_error_at"),
-    partitioning=by_month("first_error_at", named="month"),
+# Each loader's last notification and the errors suppressed since. Increments write the two sides
+# in turn, so one that is repeated still finds what the one before it left.
+THROTTLE_STATE = TableSpec(
+    "throttle_state",
+    {"function_name": "string", "last_sent": "timestamp", "suppressed": "bigint"},
+    partitioning=by_column("side", "int"),
 )
 
 
@@ -75,26 +72,41 @@ def start_notifications(
 ) -> StreamingQuery:
     """Append a notification for a loader's error, unless it had one within the quiet period.
 
-    The log must be delivered in order of ``received_at`` and ``log_id``.
+    Within an increment, entries are taken in order of ``received_at`` and ``log_id``. An entry that
+    comes in a later increment than a younger one's notification counts as suppressed.
     """
-    notifications = warehouse.table(NOTIFICATIONS)
+    state = warehouse.table(THROTTLE_STATE)
 
     def notify(increment: Increment) -> None:
-        # Each loader's throttle is run again from its last notification, which is not sent twice.
-        sent = notifications.scan().where(F.col(BY_INCREMENT.column) < increment.number)
-        last_sent = sent.groupBy(_LOADER).agg(F.max("notified_at").alias("last_sent"))
-        first_new = increment.arrived.groupBy(_LOADER).agg(F.min("received_at").alias("since"))
-        resume_at = join_null_safe(first_new, last_sent, _LOADER, "left").withColumn(
-            "since", F.coalesce("last_sent", "since")
+        before = state.read_partitions([(increment.number + 1) % 2])
+        entries = join_lookup(increment.arrived, before, _LOADER, ["log_id"], "left")
+        is_held = micros_between("last_sent", "received_at") < micros(quiet)
+        free = entries.where(F.isnull("last_sent") | ~is_held).select(increment.arrived.columns)
+        due = throttle(free, _LOADER, "received_at", "log_id", quiet)
+
+        # A loader's first new notification also answers for all that was held back before it.
+        backlog = entries.groupBy(_LOADER).agg(
+            F.min(F.when(is_held, None).otherwise(F.col("received_at"))).alias("received_at"),
+            (F.zeroifnull(F.max("suppressed")) + F.count_if(is_held)).alias("held"),
+        )
+        sent = materialize(
+            join_null_safe(due, backlog, [*_LOADER, "received_at"], "left")
+            .withColumn("suppressed_before", F.col("suppressed_before") + F.zeroifnull("held"))
+            .withColumnsRenamed({"received_at": "notified_at", "ts": "error_ts"})
+        )
+        merge.insert_unseen(warehouse.table(NOTIFICATIONS), sent, merge.every_copy)
+
+        arrived = increment.arrived.selectExpr(*_LOADER, "1L AS suppressed")
+        answered = sent.selectExpr(
+            *_LOADER, "notified_at AS last_sent", "-1 - suppressed_before AS suppressed"
         )
-        pending = materialize(_entries_since(increment.history, "received_at", resume_at))
-        due = throttle(pending, _LOADER, "received_at", "log_id", quiet)
-        new = due.where(~F.col("received_at").eqNullSafe(F.col("last_sent")))
-        new = new.withColumnsRenamed({"received_at": "notified_at", "ts": "error_ts"})
-        notifications.replace_partition(increment.number, new)
+        totals = F.max("last_sent").alias("last_sent"), F.sum("suppressed").alias("suppressed")
+        after = union_all([before, arrived, answered]).groupBy(_LOADER).agg(*totals)
+        state.replace_partition(increment.number % 2, after)
 
     entries = errors.loader_errors(logs).select(*_LOADER, "log_id", "ts", "received_at")
-    return start_with_history("notifications", entries, warehouse, notify, every)
+    key = "received_at", "log_id"
+    return start_with_history(NOTIFICATIONS.name, entries, key, warehouse, notify, every)
 
 
 def start_incidents(
@@ -104,33 +116,10 @@ def start_incidents(
     every: timedelta | None = None,
 ) -> StreamingQuery:
     """Keep the ``error_incidents`` table current; a late entry can join two incidents into one."""
-    incidents = warehouse.table(ERROR_INCIDENTS)
-
-    def regroup(increment: Increment) -> None:
-        finish_stopped_changes(incidents)
-        stored = incidents.read()
-        # Incidents that ended over a gap before a loader's earliest new error can't change.
-        first_new = increment.arrived.groupBy(_LOADER).agg(F.min("ts").alias("first_new"))
-        can_change = micros_between("last_error_at", "first_new") <= micros(gap)
-        start = F.least("first_new", F.when(can_change, F.col("first_error_at")))
-        regroup_from = materialize(
-            join_null_safe(first_new, stored, _LOADER, "left")
-            .groupBy(_LOADER)
-            .agg(F.min(start).alias("since"))
-        )
-        regrouped = errors.incidents(_entries_since(increment.history, "ts", regroup_from), gap)
-        reopened = join_null_safe(stored, regroup_from, _LOADER).where("first_error_at >= since")
-        merge.upsert(incidents, materialize(regrouped), obsolete=reopened)
-
-    entries = errors.loader_errors(logs).select(*_LOADER, "log_id", "ts", "run_id")
-    return start_with_history("error_incidents", entries, warehouse, regroup, every)
 
+    def extend(increment: Increment) -> None:
+        extend_incidents(warehouse, increment.arrived, increment.number, gap)
 
-def _entries_since(history: DataFrame, time: str, starts: DataFrame) -> DataFrame:
-    """The entries of the loaders in ``starts`` from each one's ``since`` on, without copies.
-
-    The filter on the earliest start of all reaches the scan, which then skips the older files.
-    """
-    earliest, _ = bounds_of(starts.select("since"))["since"]
-    recent = history.where(F.col(time) >= earliest).distinct()
-    return join_null_safe(recent, starts, _LOADER).where(F.col(time) >= F.col("since"))
+    entries = errors.loader_errors(logs).select(*_LOADER, "log_id", "ts", "run_id")
+    key = "ts", "log_id"
+    return start_with_history(ERROR_INCIDENTS.name, entries, key, warehouse, extend, every)

@@ -15,10 +15,11 @@ from pyspark.sql.streaming import StreamingQuery
 from cityflow.feeds.responses import FAILED, REJECTED
 from cityflow.functions.dates import micros, micros_between, shifted
 from cityflow.monitoring.errors import ERROR_SEVERITY
+from cityflow.operators import merge
 from cityflow.operators.relational import bounds_of, union_all
-from cityflow.sources.table import TableSpec
+from cityflow.sources.table import TableSpec, by_month
 from cityflow.sources.warehouse import Warehouse
-from cityflow.streaming.runner import BY_INCREMENT, Increment, start_with_history
+from cityflow.streaming.runner import Increment, start_with_history
 
 # An error belongs to its run only if it was logged this soon after the run started.
 MATCH_WINDOW = timedelta(minutes=5)
@@ -26,7 +27,9 @@ MATCH_WINDOW = timedelta(minutes=5)
 _RUN = {"run_id": "string", "table_name": "string", "status": "string", "started_at": "timestamp"}
 _ERROR = {"run_id": "string", "log_id": "bigint", "ts": "timestamp", "message": "string"}
 
-FAILED_RUNS = TableSpec("failed_runs", _RUN, partitioning=BY_INCREMENT)
+FAILED_RUNS = TableSpec(
+    "failed_runs", _RUN, key=("started_at", "run_id"), partitioning=by_month("started_at", "month")
+)
 FAILED_RUN_ERRORS = TableSpec("failed_run_errors", _RUN | _ERROR)
 
 
@@ -38,8 +41,8 @@ def start_failed_run_errors(
 
     def attach(increment: Increment) -> None:
         new_runs, new_errors = _runs_and_errors(increment.arrived)
-        all_runs, all_errors = _runs_and_errors(increment.history)
-        warehouse.table(FAILED_RUNS).replace_partition(increment.number, new_runs)
+        all_runs, all_errors = _runs_and_errors(_months_within_reach(increment))
+        merge.insert_unseen(warehouse.table(FAILED_RUNS), new_runs, merge.every_copy)
 
         period = _period_within_reach(increment.arrived)
         pairs = new_runs.join(all_errors.where(F.col("ts").between(*period)), "run_id").union(
@@ -52,7 +55,10 @@ def start_failed_run_errors(
     failed = runs.where(F.col("status").isin(REJECTED, FAILED))
     errors = logs.where((F.col("severity") == ERROR_SEVERITY) & F.col("run_id").isNotNull())
     events = union_all([failed.select(*_RUN), errors.select(*_ERROR)])
-    return start_with_history("failed_run_errors", events, warehouse, attach, every)
+    identity = F.coalesce(F.col("log_id").cast("string"), F.concat(F.lit("run "), "run_id"))
+    key = {"time": F.coalesce("started_at", "ts"), "event": identity}
+    events = events.withColumns(key)
+    return start_with_history(FAILED_RUN_ERRORS.name, events, tuple(key), warehouse, attach, every)
 
 
 def _runs_and_errors(events: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -60,9 +66,16 @@ def _runs_and_errors(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     return events.where(is_run).select(*_RUN), events.where(~is_run).select(*_ERROR)
 
 
+def _months_within_reach(increment: Increment) -> DataFrame:
+    """The history of the months in which the new runs and errors can have a partner."""
+    ends = F.array(shifted("time", -MATCH_WINDOW), shifted("time", MATCH_WINDOW))
+    ends, history = increment.arrived.select(F.explode(ends).alias("time")), increment.history
+    return history.read_partitions(history.spec.partitioning.values_in(ends))
+
+
 def _period_within_reach(events: DataFrame) -> tuple[Column, Column]:
     """The earliest and latest time that a partner of one of these runs or errors can have."""
-    first, last = bounds_of(events.select(F.coalesce("started_at", "ts").alias("time")))["time"]
+    first, last = bounds_of(events.select("time"))["time"]
     return shifted(first, -MATCH_WINDOW), shifted(last, MATCH_WINDOW)
 
 

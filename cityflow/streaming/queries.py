@@ -19,6 +19,7 @@ from cityflow.sources.catalog import (
 )
 from cityflow.sources.warehouse import Warehouse
 from cityflow.streaming import errors, failed_runs, loads
+from cityflow.streaming.incidents import ERROR_INCIDENTS
 from cityflow.streaming.replay import replay
 
 
@@ -62,7 +63,7 @@ def stream_error_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loader's bursts of errors, grouped into incidents while the log streams in."""
     source, trial = Warehouse.open(spark, data_dir), Warehouse.scratch(spark)
     replay(errors.start_incidents, source, [FUNCTION_LOGS], trial)
-    return trial.read(errors.ERROR_INCIDENTS)
+    return trial.read(ERROR_INCIDENTS).drop("increment")
 
 
 def stream_failed_run_errors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,20 +17,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cityflow.operators import merge
 from cityflow.sources.scratch import materialize, scratch_scope
-from cityflow.sources.table import TableSpec, by_column
+from cityflow.sources.table import Table, TableSpec, by_month
 from cityflow.sources.warehouse import Warehouse
 
-# A table that grows by one folder per increment. A repeated increment replaces its own folder.
-BY_INCREMENT = by_column("increment", "bigint")
-
 
 @dataclass(frozen=True)
 class Increment:
-    """The rows that have just ``arrived``, and the ``history`` of all rows, including those."""
+    """The events that have ``arrived`` for the first time, and the ``history`` of all so far."""
 
     number: int
     arrived: DataFrame
-    history: DataFrame
+    history: Table
 
 
 def start_stream(
@@ -70,22 +67,29 @@ def start_upserts(
 def start_with_history(
     name: str,
     events: DataFrame,
+    key: tuple[str, ...],
     warehouse: Warehouse,
     apply: Callable[[Increment], object],
     every: timedelta | None,
 ) -> StreamingQuery:
-    """Add each increment of events to the table ``<name>_history``, then call ``apply``.
+    """Add each increment's unseen events to the table ``<name>_history``, then call ``apply``.
+
+    This is for jobs that must recognize single events of any age. Stream state could never let go
+    of those; from a table, an increment reads only the stretch of time that it touches.
 
-    This is for jobs that must look back at single events of any age. Stream state could never
-    let go of those; from a table, an increment reads only the stretch of time that it touches.
+    Args:
+        key: the columns that identify an event. The first is its time, and none may be null.
     """
-    spec = TableSpec(f"{name}_history", dict(events.dtypes), partitioning=BY_INCREMENT)
+    columns = dict(events.dtypes) | {"increment": "bigint"}
+    spec = TableSpec(f"{name}_history", columns, key=key, partitioning=by_month(key[0], "month"))
     table = warehouse.table(spec)
 
     def process(rows: DataFrame, number: int) -> None:
-        table.replace_partition(number, rows)
-        history = table.scan()
-        arrived = history.where(F.col(BY_INCREMENT.column) == number)
-        apply(Increment(number, arrived.select(events.columns), history.select(events.columns)))
+        rows = materialize(rows.distinct().withColumn("increment", F.lit(number)), warehouse.spark)
+        merge.insert_unseen(table, rows, merge.every_copy)
+        # Taken from the table, so that a repeated increment gets the same events again.
+        nearby = table.read_partitions(spec.partitioning.values_in(rows))
+        arrived = nearby.where(F.col("increment") == number).select(events.columns)
+        apply(Increment(number, arrived, table))
 
     return start_stream(name, events, warehouse, process, every)

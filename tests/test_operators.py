@@ -4,26 +4,31 @@ from __future__ import annotations
 
 import math
 import random
+import re
 import statistics
 from collections import defaultdict
 from datetime import timedelta
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
+from cityflow.analytics.places import walk_clusters
 from cityflow.functions.geo import EARTH_RADIUS_M, Area
-from cityflow.operators import proximity, quality, series
+from cityflow.operators import proximity, quality, series, skew
 from cityflow.operators.components import connected_components
 from cityflow.operators.median import exact_median
 from cityflow.operators.ranking import with_standing
 from cityflow.operators.throttle import throttle
 from cityflow.session import session_defaults
-from tests.support import assert_same_rows, at, frame, rows_of
+from cityflow.sources.catalog import RAW_BIKEPOINTS
+from tests.support import assert_same_rows, at, frame, plan_of, rows_of, table_frame
 
 START = at("2026-01-01")
 HOUR = timedelta(hours=1)
 TICK = timedelta(microseconds=1)
 REACH = proximity.Reach(150, Area(south=51, north=52, west=-1, east=0.5))
+UNMERGED_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 @pytest.fixture
@@ -163,11 +168,39 @@ def test_trailing_windows_leave_out_what_is_exactly_one_span_old(spark, rng):
     assert_same_rows(rows_of(found, "time", "count", "mean", "max"), expected)
 
 
-def test_a_session_ends_only_after_more_than_the_gap(spark):
-    times = [START, START, START + HOUR, START + 2 * HOUR + TICK, START + 9 * HOUR]
-    events = frame(spark, "name string, time timestamp", [(None, time) for time in times])
-    numbered = series.with_session(events, ["name"], "time", HOUR)
-    assert rows_of(numbered, "time", "session") == list(zip(times, [0, 0, 0, 1, 2]))
+def test_a_salted_join_deals_a_hot_key_out_and_loses_no_row(spark):
+    rows = [(None if number % 2 else number % 100, number) for number in range(2_000)]
+    names = {None: "hot", 2: "cold", 7: "unused"}
+    given = frame(spark, "key int, id int", rows)
+    lookup = frame(spark, "key int, name string", names.items())
+    with session_defaults(spark, UNMERGED_TASKS):
+        joined = skew.salted_join(given, lookup, ["key"], ["id"], "left")
+        found = rows_of(joined.selectExpr("id", "name", "spark_partition_id()"))
+    assert [row[:2] for row in found] == [(own, names.get(key)) for key, own in rows]
+    assert len({task for _, name, task in found if name == "hot"}) > 1
+
+
+def test_running_totals_carry_over_from_range_to_range(spark, rng):
+    rows = [(own, rng.choice([None, "a", "a", "b"]), rng.randrange(5)) for own in range(500)]
+    given = frame(spark, "id int, name string, size bigint", rng.sample(rows, len(rows)))
+    with session_defaults(spark, UNMERGED_TASKS):
+        found = rows_of(skew.with_total_before(given, "before", F.col("size"), ["name"], ["id"]))
+    earlier = (sum(size for _, name, size in rows[: row[0]] if name == row[1]) for row in rows)
+    assert found == [(*row, total) for row, total in zip(rows, earlier)]
+
+
+def test_one_giant_walk_cluster_is_never_shuffled_whole(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_LOOKUP_ROWS", 0)
+    stations = [
+        {"station_id": f"{number:03}", "lat": 51.2 + number / 1_000, "lon": 0.0, "nb_docks": 2}
+        for number in range(300)
+    ]
+    with session_defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        clusters = walk_clusters(table_frame(spark, RAW_BIKEPOINTS, stations))
+        shuffles = re.findall("Exchange hashpartitioning.*", plan_of(clusters))
+        found = rows_of(clusters, "cluster_id", "cluster_stations", "cluster_docks")
+    assert shuffles and all("_salt" in shuffle for shuffle in shuffles)
+    assert found == [("000", 300, 600)] * 300
 
 
 @pytest.mark.parametrize("quiet", [timedelta(seconds=3), timedelta(seconds=0.35)], ids=str)

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import random
 from datetime import date, timedelta
+from functools import partial
+from itertools import accumulate, pairwise
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from cityflow import feeds
+from cityflow.cli import main
 from cityflow.models.city_conditions import MART_CITY_CONDITIONS
-from cityflow.monitoring.errors import ERROR_COUNTS
+from cityflow.monitoring.errors import ERROR_COUNTS, INCIDENT_GAP
 from cityflow.sources.catalog import (
     FEED_RESPONSES,
     FUNCTION_LOGS,
@@ -19,10 +24,21 @@ from cityflow.sources.catalog import (
     RAW_CRIME,
     RAW_WEATHER,
 )
+from cityflow.sources.warehouse import Warehouse
 from cityflow.streaming import errors, failed_runs, loads
-from cityflow.streaming.replay import split_by_time
+from cityflow.streaming.incidents import ERROR_INCIDENTS, extend_incidents
+from cityflow.streaming.replay import replay, split_by_time
 from tests.payloads import incident
-from tests.support import at, fail_writes_to, frame, loader_error, response, rows_of, table_frame
+from tests.support import (
+    at,
+    damage_pages,
+    fail_writes_to,
+    frame,
+    loader_error,
+    response,
+    rows_of,
+    table_frame,
+)
 
 
 def stream_with_a_stop(warehouse, start, output, first, second):
@@ -67,8 +83,20 @@ def test_ingest_takes_each_key_once_and_logs_every_response(warehouse):
     stream_with_a_stop(warehouse, start, RAW_CRIME, *deliveries)
     stored = rows_of(warehouse.read(RAW_CRIME), "crime_id", "outcome_status")
     assert stored == [(1, None), (2, None), (2, None)]
-    logged = set(rows_of(warehouse.read(INGEST_RUNS), "batch_id", "status"))
-    assert logged >= {(1, "success"), (2, "failed"), (3, "success")}
+    counts = "batch_id", "status", "rows_extracted", "rows_inserted", "duplicate_keys"
+    logged = rows_of(warehouse.read(INGEST_RUNS), *counts)
+    assert logged == [(1, "success", 1, 1, 0), (2, "failed", 0, 0, 0), (3, "success", 3, 2, 1)]
+
+
+def test_a_backlog_stores_the_earliest_record_however_it_is_cut(spark, warehouse):
+    for number, day in ((1, "2026-03-09"), (2, "2026-03-08")):
+        waiting = response(number, "crime", [incident(1, day)], ingested_at=at(day))
+        deliver(warehouse, {FEED_RESPONSES: [waiting]})
+    start, one_by_one = partial(loads.start_ingest, feeds=[feeds.CRIME]), Warehouse.scratch(spark)
+    replay(start, warehouse, [FEED_RESPONSES], one_by_one)
+    main(["stream", warehouse.root, "ingest"], spark)
+    for target in (warehouse, one_by_one):
+        assert rows_of(target.read(RAW_CRIME), "outcome_status") == [("2026-03-08",)]
 
 
 def test_late_rows_update_their_date_in_the_mart(warehouse):
@@ -139,13 +167,46 @@ def test_a_late_error_joins_two_incidents_across_the_end_of_a_month(warehouse):
     first = [error(1, "08:00"), error(2, "23:10", run_id="a"), next_month]
     second = [next_month, error(4, "23:40", received="23:59", run_id="a")]
     deliveries = {FUNCTION_LOGS: first}, {FUNCTION_LOGS: second}
-    stream_with_a_stop(warehouse, errors.start_incidents, errors.ERROR_INCIDENTS, *deliveries)
-    assert rows_of(warehouse.read(errors.ERROR_INCIDENTS)) == [
+    stream_with_a_stop(warehouse, errors.start_incidents, ERROR_INCIDENTS, *deliveries)
+    assert rows_of(warehouse.read(ERROR_INCIDENTS).drop("increment")) == [
         (None, clock("08:00"), clock("08:00"), 1, 0),
         (None, clock("23:10"), at("2026-02-01T00:10"), 3, 2),
     ]
 
 
+def test_incidents_grown_from_shuffled_errors_equal_those_of_all_errors_in_order(spark, warehouse):
+    rng, gap = random.Random(7), INCIDENT_GAP
+    pauses = rng.choices([gap / 6, gap, gap + timedelta(microseconds=1)], [8, 3, 1], k=300)
+    times = list(accumulate(pauses, initial=clock("00:00")))
+    entries = [(None, n, time, rng.choice([None, *"abcdef"])) for n, time in enumerate(times)]
+    starts = [0, *(n + 1 for n, pause in enumerate(pauses) if pause > gap), len(entries)]
+    expected = [
+        (None, times[a], times[b - 1], b - a, len({entry[3] for entry in entries[a:b]} - {None}))
+        for a, b in pairwise(starts)
+    ]
+    rng.shuffle(entries)
+    schema = "function_name string, log_id bigint, ts timestamp, run_id string"
+    for number in (0, 1, 1, 2):
+        extend_incidents(warehouse, frame(spark, schema, entries[number::3]), number, gap)
+    assert rows_of(warehouse.read(ERROR_INCIDENTS).drop("increment")) == expected
+
+
+@pytest.mark.parametrize("start", [errors.start_notifications, errors.start_incidents])
+def test_an_unbroken_flood_never_reads_its_earlier_errors_again(warehouse, start):
+    for part in range(2):
+        minutes = range(150 * part, 150 * (part + 1))
+        flood = [error(n, f"{n // 60:02}:{n % 60:02}", run_id=f"{n % 200}") for n in minutes]
+        deliver(warehouse, {FUNCTION_LOGS: flood})
+        start(warehouse, warehouse.table(FUNCTION_LOGS).read_stream()).awaitTermination()
+        for file in Path(warehouse.root).glob("*_history.parquet/*/*.parquet"):
+            damage_pages(file)
+    if start is errors.start_incidents:
+        assert rows_of(warehouse.read(ERROR_INCIDENTS), "errors", "runs_affected") == [(300, 200)]
+    else:
+        sent = rows_of(warehouse.read(errors.NOTIFICATIONS), "log_id", "suppressed_before")
+        assert sent == [(0, 0), (60, 59), (120, 59), (180, 59), (240, 59)]
+
+
 def test_errors_meet_their_run_whichever_arrives_first(warehouse):
     def run(run_id, status):
         return {"run_id": run_id, "status": status, "started_at": clock("06:00")}
