@@ -16,7 +16,9 @@ from cityflow.feeds import DAILY_FEEDS
 from cityflow.models import build, expectations, incremental
 from cityflow.monitoring.errors import write_alerts
 from cityflow.operators.relational import union_all
-from cityflow.plans import backfill, corrections, daily, ingest, layout, quarantine
+from cityflow.plans import backfill, corrections, daily, ingest, layout, monitored, quarantine
+from cityflow.plans.constraints import enforce_constraints
+from cityflow.plans.restatements import restate_marts
 from cityflow.registry import ready_made_queries
 from cityflow.session import build_session
 from cityflow.sources import catalog, landing
@@ -79,12 +81,24 @@ def _daily(warehouse: Warehouse, args: Namespace) -> int:
     return 1 if run.mart_error else 0
 
 
+def _monitor(warehouse: Warehouse, args: Namespace) -> None:
+    """Load all feeds, raise their alerts, and account for each day's runs and rows."""
+    account = monitored.load_and_monitor(warehouse, _responses(warehouse, args))
+    _show(account.orderBy(F.desc("run_date"), "table_name"))
+
+
 def _quarantine(warehouse: Warehouse, args: Namespace) -> None:
     """Keep the responses that don't load in the dead-letter table."""
     letters = quarantine.quarantine(warehouse, _responses(warehouse, args))
     if args.export:
         landing.land_responses(letters, args.export)
-    _show(quarantine.list_reasons(letters))
+    _show(letters.select("batch_id", "feed", "status", "cause", "field", "retryable", "detail"))
+
+
+def _replay(warehouse: Warehouse, args: Namespace) -> None:
+    """Load the repaired responses of the open dead letters, and close those that pass."""
+    quarantine.replay_repairs(warehouse, warehouse.read(catalog.REPAIRED_RESPONSES))
+    _show(quarantine.list_replays(warehouse).groupBy("feed", "status").count().orderBy("feed"))
 
 
 def _backfill(warehouse: Warehouse, args: Namespace) -> None:
@@ -102,6 +116,16 @@ def _backfill(warehouse: Warehouse, args: Namespace) -> None:
     _show(union_all(reports))
 
 
+def _restate(warehouse: Warehouse, args: Namespace) -> None:
+    """Backfill, rebuild the marts, and record each published figure that changes."""
+    _show(restate_marts(warehouse, args.name, lambda: _backfill(warehouse, args)))
+
+
+def _enforce(warehouse: Warehouse, args: Namespace) -> None:
+    """Move the raw rows that break a rule or repeat a key to quarantine tables."""
+    _show(enforce_constraints(warehouse).groupBy("table_name").sum().orderBy("table_name"))
+
+
 def _replace_forecasts(warehouse: Warehouse, args: Namespace) -> None:
     """Replace stored forecasts by the archive's observations."""
     corrections.replace_forecasts(warehouse, warehouse.read(catalog.ARCHIVE_RESPONSES))
@@ -116,7 +140,8 @@ def _revise_outcomes(warehouse: Warehouse, args: Namespace) -> None:
 def _compact(warehouse: Warehouse, args: Namespace) -> None:
     """Merge the small files that frequent loads leave in the raw tables and the run log."""
     for spec in filter(warehouse.has, (*catalog.RAW_TABLES, catalog.INGEST_RUNS)):
-        print(f"{spec.name}: {len(layout.compact(warehouse.table(spec)))} day(s) rewritten")
+        days = layout.compact(warehouse.table(spec), args.target_mib * 2**20)
+        print(f"{spec.name}: {len(days)} day(s) rewritten")
 
 
 def _cluster_air(warehouse: Warehouse, args: Namespace) -> None:
@@ -155,8 +180,7 @@ def _alerts(warehouse: Warehouse, args: Namespace) -> None:
 def _stream(warehouse: Warehouse, args: Namespace) -> None:
     """Run a streaming job on the warehouse's own tables, resuming where it stopped."""
     start, specs = _STREAMS[args.name]
-    limit = {"maxBytesPerTrigger": str(args.increment_gb * 2**30)}
-    streams = (warehouse.table(spec).read_stream(**limit) for spec in specs)
+    streams = (warehouse.table(spec).read_stream() for spec in specs)
     every = timedelta(seconds=args.every) if args.every else None
     start(warehouse, *streams, every=every).awaitTermination()
 
@@ -216,20 +240,26 @@ def _parser() -> ArgumentParser:
     source.add_argument("--landed", help="a folder of <feed>/<batch_id>.json files")
     inputs.add_argument("--city", help="the city that landed weather and air files are about")
     inputs.add_argument("--site", type=int, help="the site that landed air files are about")
+    past = ArgumentParser(add_help=False)
+    past.add_argument("--weather-dates", nargs=2, type=date.fromisoformat, metavar=("FROM", "TO"))
+    past.add_argument("--air-days", type=int, metavar="DAYS")
+    past.add_argument("--crime-months", nargs="+", metavar="YYYY-MM")
 
     command("init", _init).add_argument("--from", dest="source", metavar="FOLDER")
     load = command("load", _load, inputs)
     load.add_argument("--feeds", nargs="+", choices=[feed.name for feed in DAILY_FEEDS])
     command("daily", _daily, inputs, clock)
+    command("monitor", _monitor, inputs)
     keep = command("quarantine", _quarantine, inputs)
     keep.add_argument("--export", metavar="FOLDER", help="also write their bodies there, to repair")
-    fill = command("backfill", _backfill)
-    fill.add_argument("--weather-dates", nargs=2, type=date.fromisoformat, metavar=("FROM", "TO"))
-    fill.add_argument("--air-days", type=int, metavar="DAYS")
-    fill.add_argument("--crime-months", nargs="+", metavar="YYYY-MM")
+    command("replay", _replay)
+    command("backfill", _backfill, past)
+    command("restate", _restate, past).add_argument("name", help="use it again after a stop")
+    command("enforce", _enforce)
     command("replace-forecasts", _replace_forecasts)
     command("revise-outcomes", _revise_outcomes, inputs)
-    command("compact", _compact)
+    size = {"type": int, "default": layout.TARGET_FILE_BYTES // 2**20, "help": "the size of a file"}
+    command("compact", _compact).add_argument("--target-mib", **size)
     command("cluster-air", _cluster_air)
     command("build", _build, clock).add_argument("--country", default=defaults.HOME_COUNTRY)
     command("update-safety", _update_safety)
@@ -240,7 +270,6 @@ def _parser() -> ArgumentParser:
     stream = command("stream", _stream)
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--every", type=float, metavar="SECONDS", help="keep running and poll")
-    stream.add_argument("--increment-gb", type=int, default=16, help="most input per increment")
     query = command("query", _query, clock)
     query.add_argument("name", choices=ready_made_queries(), metavar="NAME")
     query.add_argument("--output", help="write the result as Parquet to this new folder")

@@ -1,55 +1,119 @@
-"""A dead-letter table of the responses that did not load, so they can be repaired and replayed."""
+"""A dead-letter table of the responses that did not load, and replaying their repairs."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cityflow.feeds import DAILY_FEEDS, Feed
-from cityflow.feeds.responses import HTTP_OK, check_responses, is_accepted
+from cityflow.feeds.causes import is_retryable, with_causes
+from cityflow.feeds.responses import FAILED, HTTP_OK, check_responses, is_accepted
 from cityflow.operators import merge
 from cityflow.operators.quality import VIOLATION
-from cityflow.sources.catalog import FEED_RESPONSES
+from cityflow.operators.ranking import first_rows
+from cityflow.operators.relational import never_broadcast
+from cityflow.plans.ingest import load_responses
+from cityflow.sources.catalog import FEED_RESPONSES, INGEST_RUNS
+from cityflow.sources.journal import finish_stopped_changes
 from cityflow.sources.scratch import materialize
 from cityflow.sources.table import TableSpec, by_day
 from cityflow.sources.warehouse import Warehouse
 
+# What the latest attempt at a dead letter found. A letter is closed once its status is a success.
+_FINDINGS = {
+    "repair_id": "bigint",
+    "status": "string",
+    "reasons": f"array<{VIOLATION}>",
+    "cause": "string",
+    "field": "string",
+    "retryable": "boolean",
+    "detail": "string",
+}
+
 DEAD_LETTERS = TableSpec(
     "dead_letters",
-    {**FEED_RESPONSES.columns, "reasons": f"array<{VIOLATION}>"},
-    required=(*FEED_RESPONSES.required, "reasons"),
+    {**FEED_RESPONSES.columns, "first_status": "string", **_FINDINGS},
+    required=(*FEED_RESPONSES.required, "first_status", "status", "reasons"),
     key=FEED_RESPONSES.key,
     partitioning=by_day("ingested_at", named="ingest_date"),
 )
 
 
 def dead_letters(responses: DataFrame, feeds: Sequence[Feed] = DAILY_FEEDS) -> DataFrame:
-    """The broken and the rejected responses, unchanged, each with its list of ``reasons``."""
-    answered = F.col("http_status") == HTTP_OK
-    breakage = F.struct(
-        F.when(answered, "malformed").otherwise("http").alias("reason"),
-        F.lit("*").alias("column_name"),
-        F.lit(0).alias("bad_records"),
-        F.lit(None).alias("lowest"),
-        F.lit(None).alias("highest"),
-        F.when(answered, "unreadable payload").otherwise("request failed").alias("message"),
-    )
-    if_broken = F.array(breakage.cast(VIOLATION))
-    reasons = F.when(F.col("is_intact"), F.col("violations")).otherwise(if_broken)
+    """The broken and the rejected responses, unchanged, each with what its check has found."""
+    findings = F.struct("status", "violations", "fault")
     # A generator rather than a filter, for the reason given at ``records_of``.
-    unless_accepted = F.explode(F.when(~is_accepted(), F.array(reasons)))
-    checked = check_responses(responses, feeds)
-    return checked.select(*FEED_RESPONSES.columns, unless_accepted.alias("reasons"))
+    unless_accepted = F.inline(F.when(~is_accepted(), F.array(findings)))
+    return check_responses(responses, feeds).select(*FEED_RESPONSES.columns, unless_accepted)
 
 
 def quarantine(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     """Add the ``dead_letters`` that the table doesn't hold yet, and return those."""
-    letters = materialize(dead_letters(responses))
+    first_attempt = {"first_status": F.col("status"), "repair_id": F.lit(None).cast("bigint")}
+    letters = _with_findings(dead_letters(responses)).withColumns(first_attempt)
+    letters = materialize(DEAD_LETTERS.conform(letters))
     return merge.insert_unseen(warehouse.table(DEAD_LETTERS), letters, merge.every_copy)
 
 
+def replay_repairs(warehouse: Warehouse, repairs: DataFrame) -> None:
+    """Load the latest repair of each open dead letter, unless that repair has been tried already.
+
+    A letter keeps its original response and takes the repair's findings, which close it if the
+    repair passes. The letters are updated last, so a stopped replay is finished by the next.
+    """
+    table = warehouse.table(DEAD_LETTERS)
+    finish_stopped_changes(table)
+    letters = table.read().where(~is_accepted())
+    latest = first_rows(repairs, ["batch_id"], [F.desc("repaired_at"), F.desc("repair_id")])
+    waiting = letters.select("batch_id", "feed", "ingested_at", F.col("repair_id").alias("tried"))
+    repaired = waiting.join(never_broadcast(latest), "batch_id").where("NOT repair_id <=> tried")
+    if (repaired := materialize(repaired)).isEmpty():
+        return
+    load_responses(warehouse, repaired)
+    findings = _with_findings(check_responses(repaired, DAILY_FEEDS)).select("batch_id", *_FINDINGS)
+    updated = letters.drop(*_FINDINGS).join(never_broadcast(findings), "batch_id")
+    merge.upsert(table, materialize(updated))
+
+
 def list_reasons(letters: DataFrame) -> DataFrame:
     """One row per dead letter and reason."""
     return letters.select("batch_id", "feed", F.inline("reasons")).drop("message")
+
+
+def list_causes(letters: DataFrame) -> DataFrame:
+    """Why each broken response failed, at which field, and whether asking again may help."""
+    columns = "batch_id", "feed", "http_status", "cause", "field", "retryable", "detail"
+    return letters.where(F.col("status") == FAILED).select(*columns)
+
+
+def list_replays(warehouse: Warehouse) -> DataFrame:
+    """Each dead letter with the logged run of its latest repair, or else as ``unrepaired``."""
+    letters = warehouse.read(DEAD_LETTERS).select("batch_id", "feed", "first_status", "repair_id")
+    runs = never_broadcast(warehouse.read(INGEST_RUNS))
+    return letters.join(runs, ["batch_id", "repair_id"], "left").select(
+        *letters.columns,
+        F.coalesce("status", F.lit("unrepaired")).alias("status"),
+        *(F.zeroifnull(name).alias(name) for name in ("rows_extracted", "rows_inserted")),
+        F.coalesce("null_violations", F.array()).alias("null_violations"),
+        F.coalesce("range_violations", F.array()).alias("range_violations"),
+    )
+
+
+def _with_findings(checked: DataFrame) -> DataFrame:
+    explained = with_causes(checked, DAILY_FEEDS)
+    return explained.withColumns({"reasons": _reasons(), "retryable": is_retryable()})
+
+
+def _reasons() -> Column:
+    breakage = F.struct(
+        F.when(F.col("http_status") == HTTP_OK, "malformed").otherwise("http").alias("reason"),
+        F.lit("*").alias("column_name"),
+        F.lit(0).alias("bad_records"),
+        F.lit(None).alias("lowest"),
+        F.lit(None).alias("highest"),
+        F.col("cause").alias("message"),
+    )
+    if_broken = F.array(breakage.cast(VIOLATION))
+    return F.when(F.col("status") == FAILED, if_broken).otherwise(F.col("violations"))

@@ -8,20 +8,25 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from cityflow import defaults, feeds
-from cityflow.models.build import build_models
+from cityflow.models.build import build_figure_marts, build_models
 from cityflow.models.safety_overview import HEADLINE_COLUMNS, MART_SAFETY_OVERVIEW
 from cityflow.operators.relational import lists_as_text
-from cityflow.plans import backfill, corrections, layout, quarantine
+from cityflow.plans import backfill, constraints, corrections, layout, monitored, quarantine
 from cityflow.plans.daily import run_daily_job
 from cityflow.plans.ingest import load_responses
+from cityflow.plans.restatements import restate_marts
+from cityflow.session import run_side_by_side
 from cityflow.sources.catalog import (
     ARCHIVE_RESPONSES,
     FEED_RESPONSES,
     INGEST_RUNS,
     RAW_AIR_QUALITY,
+    RAW_BANK_HOLIDAYS,
+    RAW_BIKEPOINTS,
     RAW_CRIME,
     RAW_TABLES,
     RAW_WEATHER,
+    REPAIRED_RESPONSES,
 )
 from cityflow.sources.scratch import scratch_scope
 from cityflow.sources.warehouse import Warehouse
@@ -131,11 +136,9 @@ def backfill_crime(
     return trial.read(RAW_CRIME)
 
 
-def backfill_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the weather, air-quality and crime backfills and report what each table gained."""
-    source = Warehouse.open(spark, data_dir)
+def _backfill_all(source: Warehouse, trial: Warehouse) -> DataFrame:
     return backfill.fill_history(
-        source.trial_copy([RAW_WEATHER, RAW_AIR_QUALITY, RAW_CRIME]),
+        trial,
         source.read(ARCHIVE_RESPONSES),
         defaults.WEATHER_BACKFILL_START,
         defaults.WEATHER_BACKFILL_END,
@@ -144,6 +147,22 @@ def backfill_all(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def backfill_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the weather, air-quality and crime backfills and report what each table gained."""
+    source = Warehouse.open(spark, data_dir)
+    return _backfill_all(source, source.trial_copy([RAW_WEATHER, RAW_AIR_QUALITY, RAW_CRIME]))
+
+
+def mart_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the three backfills through to the marts, and list the figures they change or add."""
+    source = Warehouse.open(spark, data_dir)
+    tables = [RAW_WEATHER, RAW_AIR_QUALITY, RAW_CRIME, RAW_BIKEPOINTS, RAW_BANK_HOLIDAYS]
+    trial = source.trial_copy(tables)
+    with scratch_scope(spark):
+        build_figure_marts(trial)
+        return restate_marts(trial, "backfill", lambda: _backfill_all(source, trial))
+
+
 def merge_crime_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert each new incident exactly once, and return the inserted rows."""
     source = Warehouse.open(spark, data_dir)
@@ -167,12 +186,47 @@ def upsert_crime_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections.revise_crime_outcomes(trial, source.read(FEED_RESPONSES))
 
 
-def quarantine_rejected_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the responses that would not load to a dead-letter table, and list their reasons."""
+def _dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     trial = Warehouse.scratch(spark)
     with scratch_scope(spark):
         quarantine.quarantine(trial, Warehouse.open(spark, data_dir).read(FEED_RESPONSES))
-    return quarantine.list_reasons(trial.read(quarantine.DEAD_LETTERS))
+    return trial.read(quarantine.DEAD_LETTERS)
+
+
+def quarantine_rejected_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the responses that would not load to a dead-letter table, and list their reasons."""
+    return quarantine.list_reasons(_dead_letters(spark, data_dir))
+
+
+def dead_letter_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each broken response failed, at which field, and whether asking again may help."""
+    return quarantine.list_causes(_dead_letters(spark, data_dir))
+
+
+def replay_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all feeds, then the repairs of what didn't load, and say how each repair fared."""
+    source = Warehouse.open(spark, data_dir)
+    trial, responses = source.trial_copy(RAW_TABLES), source.read(FEED_RESPONSES)
+    with scratch_scope(spark):
+        steps = [load_responses, quarantine.quarantine]
+        run_side_by_side(spark, lambda step: step(trial, responses), steps)
+        quarantine.replay_repairs(trial, source.read(REPAIRED_RESPONSES))
+    return lists_as_text(quarantine.list_replays(trial), "; ")
+
+
+def load_and_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all feeds, raise their alerts, and account for each table's runs and rows by day."""
+    source = Warehouse.open(spark, data_dir)
+    trial = source.trial_copy(RAW_TABLES)
+    with scratch_scope(spark):
+        return monitored.load_and_monitor(trial, source.read(FEED_RESPONSES))
+
+
+def enforce_raw_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move invalid and repeated raw rows to quarantine, and count them by table and day."""
+    trial = Warehouse.open(spark, data_dir).trial_copy(RAW_TABLES)
+    with scratch_scope(spark):
+        return constraints.enforce_constraints(trial)
 
 
 def cluster_raw_air_quality(spark: SparkSession, data_dir: str) -> DataFrame:
