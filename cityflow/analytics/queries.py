@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cityflow.analytics import air, crime, news, places, stations, weather
+from cityflow.analytics import air, crime, news, places, station_days, stations, weather
 from cityflow.feeds import WEATHER_ARCHIVE
 from cityflow.feeds.responses import normalize
 from cityflow.sources.catalog import (
@@ -96,6 +96,12 @@ def occupancy_by_day_type_and_weather(spark: SparkSession, data_dir: str) -> Dat
     )
 
 
+def station_day_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's days beside the weather, air, holidays and local crime known by then."""
+    tables = RAW_BIKEPOINTS, RAW_WEATHER, RAW_AIR_QUALITY, RAW_BANK_HOLIDAYS, RAW_CRIME
+    return station_days.conditions_known_by_day(*map(Warehouse.open(spark, data_dir).read, tables))
+
+
 def crime_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each category of crime moves from month to month."""
     return crime.monthly_trend(read_table(spark, data_dir, RAW_CRIME))
