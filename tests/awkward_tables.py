@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import random
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
@@ -10,6 +11,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from cityflow.sources import catalog
+from tests import payloads
 from tests.support import at, table_rows
 
 _NAMES = ["Ashby", "ashby", "Ashby ", "Éry", "Ａ", "🚲", ""]
@@ -34,8 +36,33 @@ _HOURS = [
     *_moments("2026-02-28T23:00", timedelta(minutes=20), 8),
 ]
 
+_TIMES = [f"{hour:%Y-%m-%dT%H:%M}" for hour in _HOURS[:4]]
+_BODIES = [
+    ("weather", payloads.weather(_TIMES, temperature_2m=[-50, 60.0, None, 60.1])),
+    ("weather", payloads.weather(_TIMES[::-1] * 2, humidity=None)),
+    ("weather", payloads.weather(_TIMES, weathercode=[1])),
+    ("air_quality", payloads.air(_TIMES, pm2_5=[0, 25.1, 10_000, 3.3, -1])),
+    ("air_quality", payloads.air(_TIMES, ozone=None)),
+    ("news", {"articles": [payloads.article(), payloads.article(title="", author=None), None]}),
+    ("countries", [payloads.country(), {"flag": "🚲"}]),
+    ("bikepoints", [payloads.station(("NbBikes", 4), id="Ashby0"), payloads.station(id="Éry1")]),
+    ("bank_holidays", {"version": "2", "scotland": {"events": [payloads.holiday(notes=None)]}}),
+    ("crime", [payloads.incident(own, outcome) for own in (0, 1, 2) for outcome in (None, "")]),
+    ("crime", [payloads.incident(3, month=None, context=None), 5]),
+]
+_RESPONSES = {
+    "batch_id": lambda number: number,
+    "feed": lambda number: _BODIES[number % len(_BODIES)][0],
+    "payload": lambda number: json.dumps(_BODIES[number % len(_BODIES)][1])[: 10**4 * (number % 9)],
+    "location_city": [None, *_NAMES[:4]],
+    "location_id": [None, -1, 0, 2**40],
+    "http_status": [None, 404, *[200] * 8],
+}
+
 # For each table: how many rows to draw, and each column's values or a function of the row number.
 _RECIPES: dict[str, tuple[int, dict[str, Sequence | Callable[[int], object]]]] = {
+    catalog.FEED_RESPONSES.name: (110, _RESPONSES),
+    catalog.ARCHIVE_RESPONSES.name: (110, _RESPONSES),
     catalog.RAW_WEATHER.name: (
         400,
         {
@@ -136,11 +163,11 @@ _RECIPES: dict[str, tuple[int, dict[str, Sequence | Callable[[int], object]]]] =
         },
     ),
 }
-_UNIQUE_TABLES = {catalog.RAW_COUNTRIES.name, catalog.INGEST_RUNS.name}
+_UNIQUE_TABLES = {catalog.RAW_COUNTRIES, catalog.INGEST_RUNS, *catalog.RESPONSE_TABLES}
 
 
 def write_awkward_tables(folder: Path, seed: int) -> None:
-    """Write all input tables. Those of responses stay empty; a tenth of other rows is repeated."""
+    """Write all input tables. Where keys needn't be unique, a tenth of the rows is repeated."""
     rng = random.Random(seed)
 
     def draw(values: Sequence | Callable[[int], object], number: int) -> object:
@@ -151,6 +178,6 @@ def write_awkward_tables(folder: Path, seed: int) -> None:
         if "ingested_at" in spec.columns:
             columns = columns | {"ingested_at": _LOAD_TIMES}
         rows = [{name: draw(columns[name], number) for name in columns} for number in range(count)]
-        if spec.name not in _UNIQUE_TABLES:
+        if spec not in _UNIQUE_TABLES:
             rows += rng.sample(rows, count // 10)
         pq.write_table(table_rows(spec, rows), folder / f"{spec.name}.parquet")

@@ -30,14 +30,14 @@ def sample_runs(request, spark, data_root):
 
 @pytest.mark.parametrize("name", EXACT)
 def test_on_the_sample_tables(sample_runs, data_root, name):
-    assert_matches_sql(sample_runs[name].result(), name, data_root / "sf0.01")
+    assert assert_matches_sql(sample_runs[name].result(), name, data_root / "sf0.01") > 0
 
 
 @pytest.mark.parametrize("name", REPORTS)
 def test_on_awkward_rows_with_only_equi_joins(spark, awkward_tables, name):
     result = QUERIES[name](spark, str(awkward_tables))
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin", plan_of(result))
-    assert_matches_sql(result, name, awkward_tables)
+    assert assert_matches_sql(result, name, awkward_tables) > 0
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in EXACT])
