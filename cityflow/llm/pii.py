@@ -72,7 +72,9 @@ def replace_personal_data(
 
     entities = F.transform("new", lambda new: F.struct(new["kind"], new["text"]))
     as_listed = "array<struct<kind: string, surrogate: string>>"
-    changed = cut.join(never_broadcast(replacements), "number")
+    changed = cut.join(never_broadcast(replacements), "number", "left")
+    # What looked like a name can turn out to be only titles, which leaves nothing to replace.
+    changed = changed.withColumn("new", F.coalesce("new", F.array()))
     changed = changed.select("row", _reassembled().alias("text"), entities.cast(as_listed))
     unchanged = rows.where(~has_entity).select("row", "text", F.array().cast(as_listed))
     rows = unchanged.union(changed).toDF("row", "text", "entities")
