@@ -42,7 +42,8 @@ def by_id(result: DataFrame, column: str, id_column: str = "doc_id") -> list:
 def prose(generator: random.Random, words: int) -> str:
     """Invented words of one to three syllables."""
     syllables = [consonant + vowel for consonant in "bdgklmnprt" for vowel in "aiou"]
-    return " ".join("".join(generator.choices(syllables, k=generator.randint(1, 3))) for _ in range(words))
+    chosen = (generator.choices(syllables, k=generator.randint(1, 3)) for _ in range(words))
+    return " ".join(map("".join, chosen))
 
 
 def sample_rows(folder: Path, table: str) -> list[dict]:
@@ -55,11 +56,12 @@ def assert_matches(result: DataFrame, sql: str, folder: Path, table: str) -> Non
         database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
         expected = database.sql(sql).to_arrow_table()
     actual = result.toArrow()
-    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert rows_of(actual) == rows_of(expected) != []
 
 
-def smallest_reachable(ids: Sequence[int], are_linked: Callable[[int, int], bool]) -> dict[int, int]:
+def smallest_reachable(ids: Sequence[int], are_linked: Callable[[int, int], bool]) -> dict:
     """Each id's component, from all pairs."""
     groups = {own: {own} for own in ids}
     for a, b in combinations(ids, 2):

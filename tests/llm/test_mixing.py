@@ -72,7 +72,7 @@ def test_shared_documents_go_to_the_source_that_would_else_repeat_its_own(spark)
 
 
 def test_nulls_repeats_and_empty_sources(spark):
-    rows = [(1, None, 5), (2, [], 5), (None, [None], 5), (3, ["a"], 5), (3, ["a"], 5), (4, ["b"], None)]
+    rows = [(1, None, 5), (2, [], 5), (None, [None], 5), *[(3, ["a"], 5)] * 2, (4, ["b"], None)]
     mix = mixed(spark, rows, repeating_weights(1), volume=3, max_epochs=2)
     assert rows_of(mix.sources) == [("a", 10, 20.0, 20), ("b", 0, 0.0, 0), (None, 15, 30.0, 30)]
     assert Counter(row.doc_id for row in mix.copies().collect()) == {1: 2, 2: 2, None: 2, 3: 4}
@@ -85,7 +85,8 @@ def test_nulls_repeats_and_empty_sources(spark):
 def test_each_sample_source_comes_within_half_a_document_of_its_target(spark, data_root):
     folder = data_root / "sf0.01"
     mix = queries.source_mix(spark, str(folder)).toPandas()
-    sizes = {row["doc_id"]: len(row["text"].encode().split()) for row in sample_rows(folder, "documents")}
+    docs = sample_rows(folder, "documents")
+    sizes = {row["doc_id"]: len(row["text"].encode().split()) for row in docs}
     assert dict(zip(mix["doc_id"], mix["size"])) == sizes
     assert (mix["taken"] <= 2 * mix["size"]).all()
     totals = {"size": "max", "taken": "sum", "target": "first", "source_size": "first"}

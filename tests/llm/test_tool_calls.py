@@ -69,13 +69,16 @@ def test_each_problem_is_named_and_no_event_is_lost(spark):
         ([asks(1, None), answers(2, None)], [["missing_id", "unknown_tool"], ["no_call"]]),
         ([answers(1, "a")], [["no_call"]]),
         ([answers(0, "a"), asks(1, needing("a"))], [[], ["before_call"]]),
-        ([asks(1, needing("a")), answers(2, "a")] * 2, [["duplicate_id"]] * 2 + [["duplicate_result"]] * 2),
+        (
+            [asks(1, needing("a")), answers(2, "a")] * 2,
+            [["duplicate_id"]] * 2 + [["duplicate_result"]] * 2,
+        ),
         ([asks(1, needing("a", "a")), answers(2, "a")], [["circular_reference"], []]),
         (
             [asks(1, needing("a", "b")), asks(2, needing("b", "a"))],
             [["no_result", "unknown_reference"], ["no_result"]],
         ),
-        ([(1, None, None, None, None, None), (1, 1, "user", "long " * 10**6, None, None)], [[], []]),
+        ([(1, *[None] * 5), (1, 1, "user", "long " * 10**6, None, None)], [[], []]),
     ]
     messages = [(n or None, *row[1:]) for n, (rows, _) in enumerate(cases) for row in rows]
     expected = [(n or None, own) for n, (_, problems) in enumerate(cases) for own in problems]
@@ -105,6 +108,7 @@ def test_no_messages(spark):
 
 
 def test_schema_keywords(spark):
+    options = {"enum": ["a", 1, None]}
     schema = {
         "type": "object",
         "required": ["n"],
@@ -112,7 +116,7 @@ def test_schema_keywords(spark):
         "properties": {
             "n": {"type": ["integer", "null"], "minimum": 1, "maximum": 9},
             "code": {"type": "string", "minLength": 2, "maxLength": 3, "pattern": "^[A-Z]+$"},
-            "list": {"type": "array", "minItems": 1, "maxItems": 2, "items": {"enum": ["a", 1, None]}},
+            "list": {"type": "array", "minItems": 1, "maxItems": 2, "items": options},
             "flags": {"additionalProperties": {"type": "boolean"}},
         },
     }
@@ -122,8 +126,9 @@ def test_schema_keywords(spark):
         "[]": ["$: type"],
         '{"N": 1}': ["$.N: additionalProperties", "$.n: required"],
         '{"n": "1", "code": 12, "list": {}}': ["$.code: type", "$.list: type", "$.n: type"],
-        '{"n": 0.5, "code": "a"}': ["$.code: minLength", "$.code: pattern", "$.n: minimum", "$.n: type"],
-        '{"n": 10, "code": "ABCD", "list": []}': ["$.code: maxLength", "$.list: minItems", "$.n: maximum"],
+        '{"n": 0.5}': ["$.n: minimum", "$.n: type"],
+        '{"n": 10, "code": "a"}': ["$.code: minLength", "$.code: pattern", "$.n: maximum"],
+        '{"n": 1, "code": "ABCD", "list": []}': ["$.code: maxLength", "$.list: minItems"],
         '{"n": 1, "list": ["1", "b", "a"]}': ["$.list: maxItems", "$.list[]: enum"],
         '{"n": 1, "code": null, "flags": {"x": 1}}': ["$.code: type", "$.flags.*: type"],
     }

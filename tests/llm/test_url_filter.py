@@ -57,7 +57,7 @@ def test_nested_rules_reach_across_ranges_and_a_hot_host_is_split(spark):
 
     def decided(host: str, path: str) -> tuple:
         on_host = (rule for rule in rules if not rule[0] or f".{host}".endswith(f".{rule[0]}"))
-        fits = [(len(h + p), len(h), h + p, verdict) for h, p, verdict in on_host if path.startswith(p)]
+        fits = [(len(h + p), len(h), h + p, own) for h, p, own in on_host if path.startswith(p)]
         return max(fits)[2:] if fits else (None, "review")
 
     with many_small_tasks(spark):
@@ -70,7 +70,8 @@ def test_nested_rules_reach_across_ranges_and_a_hot_host_is_split(spark):
 
 def test_bare_hosts_null_rule_parts_repeats_and_empty_tables(spark):
     urls = pages(spark, ["http://user:pw@a.net.:8080/x", "http://b.org/ads/1", "http://b.org/"])
-    rules = frame(spark, RULE, [("A.net", None, "block"), (None, "/ads/", "block"), ("org", "/", None)])
+    rules = [("A.net", None, "block"), (None, "/ads/", "block"), ("org", "/", None)]
+    rules = frame(spark, RULE, rules)
     judged = judge_urls(urls.union(urls), rules.union(rules), bare_hosts=True)
     assert by_id(judged, "rule", "page_id") == ["a.net", "a.net", "/ads/", "/ads/", None, None]
     assert by_id(judge_urls(urls, rules.limit(0)), "verdict", "page_id") == ["allow"] * 3
@@ -79,4 +80,5 @@ def test_bare_hosts_null_rule_parts_repeats_and_empty_tables(spark):
 
 def test_the_sample_pages_match_their_sql(spark, data_root):
     folder = data_root / "sf0.1"
-    assert_matches(queries.url_verdicts(spark, str(folder)), queries.URL_VERDICTS_SQL, folder, "pages")
+    result = queries.url_verdicts(spark, str(folder))
+    assert_matches(result, queries.URL_VERDICTS_SQL, folder, "pages")

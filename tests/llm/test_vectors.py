@@ -39,7 +39,8 @@ def best_by_brute_force(vectors: dict[int, list], query_ids, k: int) -> list[tup
 @pytest.mark.parametrize("seed", range(30))
 def test_the_threshold_algorithm_is_exact_among_ties(seed):
     generator = np.random.default_rng(seed)
-    vectors, asked = (generator.integers(-2, 3, (n, 1 + seed % 4)) * 1.0 for n in (200, 1 + seed % 3))
+    shapes = (200, 1 + seed % 4), (1 + seed % 3, 1 + seed % 4)
+    vectors, asked = (generator.integers(-2, 3, shape) * 1.0 for shape in shapes)
     _, rows = SortedLists(vectors).best(asked, 5, np.full(len(asked), -1))
     assert (rows == np.argsort(-asked @ vectors.T, kind="stable")[:, :5]).all()
 
@@ -65,7 +66,8 @@ def test_search_over_many_tiles_with_odd_vectors(spark):
 
 def test_search_with_few_or_no_candidates(spark):
     vectors = embeddings(spark, [(0, [1.0]), (1, [-1.0])])
-    assert rows_of(top_k_inner_products(vectors, vectors, 5)) == [(0, 1, 1, -65536), (1, 1, 0, -65536)]
+    found = rows_of(top_k_inner_products(vectors, vectors, 5))
+    assert found == [(0, 1, 1, -65536), (1, 1, 0, -65536)]
     assert top_k_inner_products(vectors, vectors, 5, skip_own_id=False).count() == 4
     assert top_k_inner_products(vectors, vectors.limit(0), 5).collect() == []
 
@@ -79,11 +81,12 @@ def test_the_sample_search_matches_its_sql(spark, data_root):
 def test_groups_and_link_counts_match_brute_force_with_crowds_wider_than_the_window(spark):
     generator = np.random.default_rng(2)
     lone = generator.normal(size=(300, 24))
-    crowds = [lone[n] + generator.normal(0, spread, (150, 24)) for n, spread in enumerate((0.05, 0.25))]
+    crowds = [generator.normal(*own, (150, 24)) for own in zip(lone, (0.05, 0.25))]
     vectors = np.vstack([lone, lone[:200] + generator.normal(0, 0.35, (200, 24)), *crowds])
     labels = (generator.random(len(vectors)) < 0.15) * 1
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    linked = (units @ units.T >= 0.93) & (labels[:, None] == labels) & ~np.eye(len(units), dtype=bool)
+    linked = (units @ units.T >= 0.93) & (labels[:, None] == labels)
+    np.fill_diagonal(linked, False)
     groups = smallest_reachable(range(len(units)), lambda a, b: linked[a, b])
 
     rows = embeddings(spark, list(zip(groups, vectors.tolist(), labels.tolist())))
