@@ -34,6 +34,7 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEX = r"\p{XDigit}"
 _UNQUOTED = r"""[^\s"',;&]"""
 _VALUE = _UNQUOTED + r"{5,}[\p{L}\p{N}]"
+_NO_FRACTION_OR_YEAR = r"(?<!\d\.)(?!(?:(?:19|20)\d\d[ -]){3})"
 _IBAN_START = r"(?:AT|BE|CH|DE|DK|ES|FI|FR|GB|GR|IE|IT|NL|PL|PT|SE)\d\d"
 
 _FORMS = (
@@ -47,8 +48,8 @@ _FORMS = (
     _secret_after("(?:AKIA|ASIA)", r"[A-Z\d]{16}"),
     _secret_after("(?:gh[pousr]_|sk_live_|xox[abprs]-|AIza)", r"[\w-]{19,}\p{Alnum}"),
     _Form("iban", _IBAN_START + r"(?: ?[A-Z\d]{4}){3}(?: ?(?=[A-Z]{0,3}\d)[A-Z\d]{1,4}){0,4}"),
-    # No checksum is asked of a card, because a mistyped number is as private as a right one.
-    _Form("card", r"(?<!\d\.)(?:[2-6]\d{3}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5})"),
+    # A card needs no checksum or known network: a mistyped number is as private as a right one.
+    _Form("card", _NO_FRACTION_OR_YEAR + r"(?:\d{4}(?:[ -]?\d{4}){3}|3\d{3}[ -]?\d{6}[ -]?\d{5})"),
     _Form("ssn", r"\d{3}-\d\d-\d{4}"),
     _Form("ipv4", rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)"),
     # The last nine digits are the same whether a number is dialled at home or from abroad.
