@@ -2,8 +2,8 @@
 
 An exact mean takes two steps. First the rows are summed within each ``magnitude`` by ``exact_sum``,
 which for a sensor's readings leaves a single row per group. Then ``rounded_mean`` adds those rows
-up by long arithmetic, in which a *place* is nine decimal digits. No double is too large or too
-small for it, so the order of the rows never matters.
+up by long arithmetic, in which a *place* is nine decimal digits. No finite double is too large
+or too small for it, so the order of the rows never matters.
 """
 
 from __future__ import annotations

@@ -21,7 +21,7 @@ from cityflow.operators.relational import (
     within_bounds_of,
 )
 from cityflow.sources import journal
-from cityflow.sources.scratch import materialize
+from cityflow.sources.scratch import materialize, remove_with_scope
 from cityflow.sources.table import Partitioning, Table
 
 Choice = Callable[[DataFrame, Sequence[str]], DataFrame]
@@ -50,13 +50,21 @@ def every_copy(records: DataFrame, key: Sequence[str]) -> DataFrame:
     return records
 
 
+def only_copy(records: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Choose all records, where it is known that no key has more than one."""
+    return records
+
+
 def insert_unseen(table: Table, records: DataFrame, choose: Choice = first_response) -> DataFrame:
     """Append the chosen records whose key the table lacks, and return those.
 
     Stored rows never change, so a rerun adds exactly what a stopped run left out. Key columns
     must not be null. ``records`` is read more than once; materialize it if it is costly.
     """
-    return journal.apply(prepare_insert(table, records, choose))
+    change = prepare_insert(table, records, choose)
+    change.publish()
+    remove_with_scope(change.folder)
+    return change.rows
 
 
 def prepare_insert(
@@ -69,6 +77,8 @@ def prepare_insert(
     """
     journal.finish_stopped_changes(table)
     spec, key = table.spec, list(table.spec.key)
+    if not table.exists():
+        return journal.prepare_append(table, choose(records, key))
     new_keys = records.select(*(F.col(name).cast(spec.columns[name]) for name in key))
     if spec.partitioning and spec.partitioning.source in key:
         stored = table.read_partitions(spec.partitioning.values_in(new_keys))

@@ -105,13 +105,15 @@ def _prepare_merge(warehouse: Warehouse, checked: DataFrame, feed: Feed) -> Chan
 
 def _runs(checked: DataFrame, changes: dict[Feed, Change], feeds: Sequence[Feed]) -> DataFrame:
     """One run per response. All records of an upsert count, as each stood until the next came."""
-    added = (change.rows for feed, change in changes.items() if not feed.replaces_stored)
-    added = union_all(rows.select("batch_id") for rows in (checked.limit(0), *added))
+    response = ["feed", "batch_id"]
+    appended = (feed for feed in changes if not feed.replaces_stored)
+    added = (changes[feed].rows.withColumn("feed", F.lit(feed.name)) for feed in appended)
+    added = union_all(rows.select(response) for rows in (checked.limit(0), *added))
     name = F.col("feed")
     is_upsert = is_accepted() & name.isin([feed.name for feed in feeds if feed.replaces_stored])
     inserted = F.when(is_upsert, F.col("total_records")).otherwise(F.zeroifnull("count"))
     table_name = F.coalesce(*(F.when(name == feed.name, feed.table.name) for feed in feeds))
-    return checked.join(added.groupBy("batch_id").count(), "batch_id", "left").select(
+    return checked.join(added.groupBy(response).count(), response, "left").select(
         *("run_id", "batch_id", "repair_id", "status", "duplicate_keys"),
         table_name.alias("table_name"),
         F.col("total_records").alias("rows_extracted"),

@@ -54,7 +54,7 @@ def quarantine(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     first_attempt = {"first_status": F.col("status"), "repair_id": F.lit(None).cast("bigint")}
     letters = _with_findings(dead_letters(responses)).withColumns(first_attempt)
     letters = materialize(DEAD_LETTERS.conform(letters))
-    return merge.insert_unseen(warehouse.table(DEAD_LETTERS), letters, merge.every_copy)
+    return merge.insert_unseen(warehouse.table(DEAD_LETTERS), letters, merge.only_copy)
 
 
 def replay_repairs(warehouse: Warehouse, repairs: DataFrame) -> None:

@@ -51,12 +51,13 @@ def loader_name(table_name: Column) -> Column:
 
 def logged_runs(warehouse: Warehouse, runs: DataFrame) -> DataFrame | None:
     """The log's rows for the given ``run_id`` and ``started_at``, or None if there are none."""
-    if not warehouse.has(INGEST_RUNS):
+    log = warehouse.table(INGEST_RUNS)
+    if not log.exists():
         return None
     try:
-        days = INGEST_RUNS.partitioning.values_in(runs)
-        nearby = warehouse.table(INGEST_RUNS).read_partitions(days)
-        nearby = possible_matches(nearby, runs, ["run_id"])
+        journal.finish_stopped_changes(log)
+        days = log.read_partitions(INGEST_RUNS.partitioning.values_in(runs))
+        nearby = possible_matches(days, runs, ["run_id"])
         logged = materialize(nearby.join(never_broadcast(runs), "run_id", "left_semi"))
     except Exception:
         logger.warning("The run log of %s could not be read", warehouse.root, exc_info=True)
@@ -85,12 +86,12 @@ class PendingRuns:
 
     def log(self, unpublished: list[str]) -> bool:
         """Log the runs but those of the ``unpublished`` tables. Tell whether none is left."""
-        if is_done := self._append(unpublished, may_be_logged=False) and not unpublished:
+        if is_done := all(self._append(unpublished, may_be_logged=False)) and not unpublished:
             (self.folder / _READY).remove()
         return is_done
 
     def recover(self) -> bool:
-        """Finish the changes that were begun and log their runs. Tell whether the logs took them.
+        """Finish the changes that were begun and log their runs. Tell whether that went well.
 
         A table that still can't be written keeps its runs waiting, and holds up no other.
         """
@@ -104,33 +105,38 @@ class PendingRuns:
                 is_waiting = True
             if not journal.is_finished(table, changes[table.spec.name]):
                 unpublished.append(table.spec.name)
-        if (is_logged := self._append(unpublished, may_be_logged=True)) and not is_waiting:
+        has_runs, has_errors = self._append(unpublished, may_be_logged=True)
+        if has_runs and has_errors and not is_waiting:
             (self.folder / _LOGGED).write_text("")
-        return is_logged
+        return has_runs
 
-    def _append(self, left_out: list[str], may_be_logged: bool) -> bool:
-        """Write to both logs. The data is stored by now, so a failure only warns."""
+    def _append(self, left_out: list[str], may_be_logged: bool) -> list[bool]:
+        """Write the runs and the errors, and tell for each whether that went well.
+
+        The data is stored by now, so a failure only warns.
+        """
         runs = self.runs.where(~F.col("table_name").isin(left_out))
         entries = {INGEST_RUNS: runs, FUNCTION_LOGS: _error_entries(runs)}
 
-        def append(spec: TableSpec) -> None:
+        def append(spec: TableSpec) -> bool:
             table, rows, key = self.warehouse.table(spec), entries[spec], list(spec.key)
-            if may_be_logged:
-                rows = rows.join(possible_matches(table.read(), rows, key), key, "left_anti")
-            if not rows.isEmpty():
-                table.append(rows)
+            try:
+                if may_be_logged:
+                    journal.finish_stopped_changes(table)
+                    rows = rows.join(possible_matches(table.read(), rows, key), key, "left_anti")
+                if not rows.isEmpty():
+                    table.append(rows)
+            except Exception:
+                name = "run log" if spec is INGEST_RUNS else "loaders' log"
+                logger.warning("The %s %s could not be written", name, table.path, exc_info=True)
+                return False
+            return True
 
-        try:
-            run_side_by_side(self.warehouse.spark, append, entries)
-        except Exception:
-            root = self.warehouse.root
-            logger.warning("The run log of %s could not be written", root, exc_info=True)
-            return False
-        return True
+        return run_side_by_side(self.warehouse.spark, append, entries)
 
 
 def recover_stopped_loads(warehouse: Warehouse) -> bool:
-    """Finish and log what earlier loads began, oldest first. Tell whether the logs are complete."""
+    """Finish and log what earlier loads began, oldest first. Tell whether the run log took it."""
     for folder in sorted(_pending_folder(warehouse).children(), key=lambda folder: folder.name):
         if (folder / _READY).exists() and not (folder / _LOGGED).exists():
             runs = warehouse.spark.read.parquet((folder / _RUNS).path)

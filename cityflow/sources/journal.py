@@ -20,7 +20,7 @@ from cityflow.operators.relational import possible_matches
 from cityflow.session import run_side_by_side
 from cityflow.sources.files import Location
 from cityflow.sources.parquet import folder_value
-from cityflow.sources.scratch import remove_with_scope, save
+from cityflow.sources.scratch import save
 
 if TYPE_CHECKING:
     from cityflow.sources.table import Table
@@ -80,11 +80,10 @@ def prepare_rewrite(
     return Change(table, folder, rows, _READY_TO_REWRITE)
 
 
-def apply(change: Change) -> DataFrame:
-    """Publish a change and return its rows, which last as long as the open scratch scope."""
+def apply(change: Change) -> None:
+    """Publish a change whose saved rows nobody needs afterwards."""
     change.publish()
-    remove_with_scope(change.folder)
-    return change.rows
+    change.folder.remove()
 
 
 def is_finished(table: Table, change_name: str) -> bool:

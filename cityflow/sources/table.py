@@ -101,13 +101,16 @@ class Table:
     path: str
     spec: TableSpec
 
+    def exists(self) -> bool:
+        return Location(self.spark, self.path).exists()
+
     def read(self) -> DataFrame:
         """The declared columns. A table that has not been written yet is empty."""
         return self.scan().select(*self.spec.columns)
 
     def scan(self) -> DataFrame:
         """Like ``read``, with the partition column: a filter on that skips whole folders."""
-        return self._scan([self.path] if Location(self.spark, self.path).exists() else [])
+        return self._scan([self.path] if self.exists() else [])
 
     def read_partitions(self, values: Collection[object]) -> DataFrame:
         """The rows of some partitions. The files of the others are not even listed."""

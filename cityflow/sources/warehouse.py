@@ -36,7 +36,7 @@ class Warehouse:
         return Table(self.spark, f"{self.root}/{spec.name}.parquet", spec)
 
     def has(self, spec: TableSpec) -> bool:
-        return Location(self.spark, self.table(spec).path).exists()
+        return self.table(spec).exists()
 
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()

@@ -94,7 +94,7 @@ def start_notifications(
             .withColumn("suppressed_before", F.col("suppressed_before") + F.zeroifnull("held"))
             .withColumnsRenamed({"received_at": "notified_at", "ts": "error_ts"})
         )
-        merge.insert_unseen(warehouse.table(NOTIFICATIONS), sent, merge.every_copy)
+        merge.insert_unseen(warehouse.table(NOTIFICATIONS), sent, merge.only_copy)
 
         arrived = increment.arrived.selectExpr(*_LOADER, "1L AS suppressed")
         answered = sent.selectExpr(

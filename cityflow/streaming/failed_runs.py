@@ -41,8 +41,8 @@ def start_failed_run_errors(
 
     def attach(increment: Increment) -> None:
         new_runs, new_errors = _runs_and_errors(increment.arrived)
-        all_runs, all_errors = _runs_and_errors(_months_within_reach(increment))
-        merge.insert_unseen(warehouse.table(FAILED_RUNS), new_runs, merge.every_copy)
+        all_runs, all_errors = _runs_and_errors(_days_within_reach(increment))
+        merge.insert_unseen(warehouse.table(FAILED_RUNS), new_runs, merge.only_copy)
 
         period = _period_within_reach(increment.arrived)
         pairs = new_runs.join(all_errors.where(F.col("ts").between(*period)), "run_id").union(
@@ -66,8 +66,8 @@ def _runs_and_errors(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     return events.where(is_run).select(*_RUN), events.where(~is_run).select(*_ERROR)
 
 
-def _months_within_reach(increment: Increment) -> DataFrame:
-    """The history of the months in which the new runs and errors can have a partner."""
+def _days_within_reach(increment: Increment) -> DataFrame:
+    """The history of the days on which the new runs and errors can have a partner."""
     ends = F.array(shifted("time", -MATCH_WINDOW), shifted("time", MATCH_WINDOW))
     ends, history = increment.arrived.select(F.explode(ends).alias("time")), increment.history
     return history.read_partitions(history.spec.partitioning.values_in(ends))

@@ -68,7 +68,7 @@ def extend_incidents(warehouse: Warehouse, new: DataFrame, increment: int, gap:
     runs = materialize(_runs(grown, new.where("run_id IS NOT NULL"), earlier, gap))
     first_seen = runs.where("is_new").select("function_name", "run_id", "first.*")
     stamp = {"increment": F.lit(increment)}
-    merge.insert_unseen(witnesses, first_seen.withColumns(stamp), merge.every_copy)
+    merge.insert_unseen(witnesses, first_seen.withColumns(stamp), merge.only_copy)
 
     counts = F.count("*").alias("seen"), F.count_if("is_new").alias("unseen")
     affected = "if(size(replaced) > 1, coalesce(seen, 0), runs_affected + coalesce(unseen, 0))"

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cityflow.operators import merge
 from cityflow.sources.scratch import materialize, scratch_scope
-from cityflow.sources.table import Table, TableSpec, by_month
+from cityflow.sources.table import Table, TableSpec, by_day
 from cityflow.sources.warehouse import Warehouse
 
 
@@ -75,21 +75,21 @@ def start_with_history(
     """Add each increment's unseen events to the table ``<name>_history``, then call ``apply``.
 
     This is for jobs that must recognize single events of any age. Stream state could never let go
-    of those; from a table, an increment reads only the stretch of time that it touches.
+    of those; from a table, an increment reads only the days that it touches.
 
     Args:
         key: the columns that identify an event. The first is its time, and none may be null.
     """
     columns = dict(events.dtypes) | {"increment": "bigint"}
-    spec = TableSpec(f"{name}_history", columns, key=key, partitioning=by_month(key[0], "month"))
+    spec = TableSpec(f"{name}_history", columns, key=key, partitioning=by_day(key[0], "date"))
     table = warehouse.table(spec)
 
     def process(rows: DataFrame, number: int) -> None:
         rows = materialize(rows.distinct().withColumn("increment", F.lit(number)), warehouse.spark)
-        merge.insert_unseen(table, rows, merge.every_copy)
+        merge.insert_unseen(table, rows, merge.only_copy)
         # Taken from the table, so that a repeated increment gets the same events again.
         nearby = table.read_partitions(spec.partitioning.values_in(rows))
         arrived = nearby.where(F.col("increment") == number).select(events.columns)
-        apply(Increment(number, arrived, table))
+        apply(Increment(number, materialize(arrived), table))
 
     return start_stream(name, events, warehouse, process, every)

@@ -51,7 +51,8 @@ def fits(value, data_type: DataType, feed: feeds.Feed) -> bool:
             return all(fits(item, data_type.elementType, feed) for item in value)
         case MapType(), dict():
             return all(fits(item, data_type.valueType, feed) for item in value.values())
-    kinds = {"string": [str], "bigint": [int], "double": [int, float], "variant": [bool]}
+    kinds = {"string": [str], "bigint": [int], "double": [int, float]}
+    kinds["variant"] = [str, int, float] if feed is feeds.BIKEPOINTS else [bool]
     return type(value) in kinds.get(data_type.simpleString(), [])
 
 
