@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from cityflow.llm.bpe import Vocabulary
 from cityflow.llm.mixing import Mix, mix_sources, repeating_weights
 from cityflow.llm.toxicity import ToxicityModel, fit_toxicity
 
+logger = logging.getLogger(__name__)
+
 SHINGLE_WORDS = 4
 MAX_BIT_DISTANCE = 4
 
@@ -34,7 +38,10 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
 
 def surrogate_key(spark: SparkSession) -> str:
     """The session's key for surrogates. Real data needs one of its own in that setting."""
-    return spark.conf.get(SURROGATE_KEY_SETTING, _SAMPLE_SURROGATE_KEY)
+    if key := spark.conf.get(SURROGATE_KEY_SETTING, None):
+        return key
+    logger.warning("%s is not set, so surrogates come from a public key", SURROGATE_KEY_SETTING)
+    return _SAMPLE_SURROGATE_KEY
 
 
 def training_mix(docs: DataFrame, size: Column) -> Mix:

@@ -26,8 +26,9 @@ def documents(spark: SparkSession, texts: Sequence[str | None]) -> DataFrame:
     return frame(spark, "doc_id bigint, text string", list(enumerate(texts)))
 
 
-def with_clashing_columns(rows: DataFrame) -> DataFrame:
-    return rows.select("*", *(F.lit(name).alias(name) for name in CLASHING))
+def with_clashing_columns(rows: DataFrame, *results: str) -> DataFrame:
+    """Add columns named like an operator's working columns, and like its results."""
+    return rows.select("*", *(F.lit(name).alias(name) for name in (*CLASHING, *results)))
 
 
 def assert_keeps_clashing_columns(result: DataFrame) -> None:

@@ -64,7 +64,7 @@ def test_hand_worked_notices(spark):
 def test_odd_texts_and_the_other_columns(spark):
     twice = "Released under the MIT License.\n" * 2
     long = "Words under words. " * 50_000 + twice + "See our Licence. Licensed under CC BY-ND."
-    docs = with_clashing_columns(documents(spark, [None, "", long]))
+    docs = with_clashing_columns(documents(spark, [None, "", long]), "licenses", "rules")
     result = scan_licenses(docs.union(docs))
     columns = "doc_id", "licenses", "license_kind", "license_sentences", "unrecognized"
     assert rows_of(result, *columns)[::2] == [

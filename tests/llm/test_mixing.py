@@ -23,7 +23,7 @@ from tests.support import frame, rows_of
 
 def mixed(spark, rows, weights, partitions=2, **options):
     docs = frame(spark, "doc_id bigint, sources array<string>, size bigint", rows)
-    docs = with_clashing_columns(docs).repartition(partitions)
+    docs = with_clashing_columns(docs, "drawn_for", "source").repartition(partitions)
     return mix_sources(docs, F.col("sources"), F.col("size"), weights, **options)
 
 

@@ -75,8 +75,8 @@ def test_odd_texts_are_grouped_as_by_brute_force_without_any_lookup_broadcast(sp
     long = prose(random.Random(2), 70_000)
     texts = [None, "", " \t\x0b", "One", "oNE\n", "É", "é", "a\xa0b", "a b", "a b c d e", long]
     texts += [long + " and a tail", *["the same old text again"] * 40]
-    result = simhash.near_duplicate_groups(with_clashing_columns(documents(spark, texts)))
-    assert rows_of(result) == expected_groups(dict(enumerate(texts)))
+    docs = with_clashing_columns(documents(spark, texts), "fingerprint", "component_id")
+    assert rows_of(simhash.near_duplicate_groups(docs)) == expected_groups(dict(enumerate(texts)))
 
 
 def test_one_row_of_each_group_stays_even_with_repeated_and_null_ids(spark):

@@ -32,7 +32,8 @@ def needing(call_id, *needed):
 
 
 def transcript(spark, messages) -> list:
-    events = link_tool_calls(with_clashing_columns(frame(spark, MESSAGE, messages)), TOOLS)
+    messages = with_clashing_columns(frame(spark, MESSAGE, messages), "step", "type", "json")
+    events = link_tool_calls(messages, TOOLS)
     assert not re.search("Python|Arrow|Pandas|Window", plan_of(events))
     return events.orderBy("conv_id", "turn", "step", "json").collect()
 

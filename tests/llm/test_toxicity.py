@@ -82,7 +82,7 @@ def test_pairs_are_learned_that_no_additive_model_can_tell_apart(spark):
 def test_odd_texts_get_scores_and_the_end_of_a_long_one_counts(spark, model):
     clean = prose(random.Random(3), 100_000)
     texts = [None, "", " \n", clean, clean + " you blorfhead, zibbling twerp" * 1500]
-    docs = with_clashing_columns(documents(spark, texts))
+    docs = with_clashing_columns(documents(spark, texts), "score", "Predicted")
     scored = score_toxicity(docs.union(docs), model)
     scores = by_id(scored, "score")
     assert len(set(scores[:6])) == 1 and all(0 < score < 1 for score in scores)

@@ -21,7 +21,8 @@ RULE = "host string, path string, verdict string"
 
 
 def pages(spark, urls):
-    return with_clashing_columns(frame(spark, "page_id bigint, url string", list(enumerate(urls))))
+    rows = frame(spark, "page_id bigint, url string", list(enumerate(urls)))
+    return with_clashing_columns(rows, "Host", "rule", "verdict")
 
 
 def test_hand_worked_urls(spark):

@@ -23,7 +23,7 @@ UNUSABLE = [None, [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, -math.inf
 
 def embeddings(spark, rows):
     schema = "vec_id bigint, embedding array<double>, label int"
-    return with_clashing_columns(frame(spark, schema, rows))
+    return with_clashing_columns(frame(spark, schema, rows), "vector", "score", "rank", "n_links")
 
 
 def best_by_brute_force(vectors: dict[int, list], query_ids, k: int) -> list[tuple]:
