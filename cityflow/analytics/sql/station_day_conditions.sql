@@ -23,7 +23,7 @@ holidays AS (
     WHERE is_england_wales AND ingested_at::DATE <= holiday_date
 ),
 known_crime AS (
-    SELECT station_id, snapshot_date, month_date AS crime_month,
+    SELECT station_id, snapshot_date, month AS crime_month,
         count(*) AS incidents,
         count(*) FILTER (is_bicycle_theft) AS bicycle_thefts
     FROM days
@@ -31,8 +31,8 @@ known_crime AS (
         ON floor(lat * 200) = floor(place[1] * 200) AND floor(lon * 200) = floor(place[2] * 200)
     WHERE month_date IS NOT NULL AND lat BETWEEN 51 AND 52 AND lon BETWEEN -1 AND 0.5
       AND ingested_at::DATE <= snapshot_date
-    GROUP BY station_id, snapshot_date, month_date
-    QUALIFY month_date = max(month_date) OVER (PARTITION BY station_id, snapshot_date)
+    GROUP BY station_id, snapshot_date, month
+    QUALIFY month = max(month) OVER (PARTITION BY station_id, snapshot_date)
 )
 SELECT * EXCLUDE (place) REPLACE (coalesce(is_holiday, false) AS is_holiday)
 FROM days

@@ -79,12 +79,12 @@ def _latest_month(incidents: DataFrame, asked: DataFrame) -> DataFrame:
     """
     arrivals = (
         incidents.where(F.col("month_date").isNotNull())
-        .groupBy("zone", "month_date", utc_date("ingested_at").alias(_DATE))
+        .groupBy("zone", "month", utc_date("ingested_at").alias(_DATE))
         .agg(F.count("*").alias("all"), F.count_if("is_bicycle_theft").alias("thefts"))
     )
-    so_far = Window.partitionBy("zone", "month_date").orderBy(_DATE)
+    so_far = Window.partitionBy("zone", "month").orderBy(_DATE)
     totals = F.struct(
-        F.col("month_date").alias("crime_month"),
+        F.col("month").alias("crime_month"),
         F.sum("all").over(so_far).alias("incidents"),
         F.sum("thefts").over(so_far).alias("bicycle_thefts"),
     )

@@ -186,9 +186,9 @@ def test_a_station_day_knows_only_what_had_been_ingested_by_then(run):
     )
     assert found == [
         ("x", day(1), 0.25, 3.0, None, False, None, None, None),
-        ("x", day(2), 0.25, None, 2.0, True, JANUARY, 2, 2),
-        ("x", day(3), 0.25, None, None, False, JANUARY, 3, 2),
-        ("x", day(4), 0.25, None, None, False, FEBRUARY, 1, 0),
+        ("x", day(2), 0.25, None, 2.0, True, "2026-01", 2, 2),
+        ("x", day(3), 0.25, None, None, False, "2026-01", 3, 2),
+        ("x", day(4), 0.25, None, None, False, "2026-02", 1, 0),
         ("x", day(5), 0.25, None, None, False, None, None, None),
     ]
 
