@@ -14,13 +14,11 @@ from cityflow.operators.relational import union_all
 from cityflow.session import run_side_by_side
 from cityflow.sources import journal
 from cityflow.sources.catalog import RAW_AIR_QUALITY
-from cityflow.sources.files import Location
 from cityflow.sources.scratch import materialize
 from cityflow.sources.table import Table, TableSpec
 from cityflow.sources.warehouse import Warehouse
 
 TARGET_FILE_BYTES = 128 * 2**20
-_LISTING = "path string, modificationTime timestamp, length bigint, content binary, "
 
 # Site and time come last: they let a large city span several files, and they compress well.
 CLUSTERED_AIR_QUALITY = replace(
@@ -47,10 +45,10 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list:
 def stored_files(table: Table) -> DataFrame:
     """The number of ``files`` and ``bytes`` in each partition just now. No file is opened."""
     partitioning = table.spec.partitioning
-    paths = [table.path] if Location(table.spark, table.path).exists() else []
-    reader = table.spark.read.schema(_LISTING + f"{partitioning.column} {partitioning.data_type}")
-    files = reader.load(paths, "binaryFile").groupBy(partitioning.column)
-    return files.agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+    folder = F.regexp_extract("path", rf"/{partitioning.column}=([^/]+)/[^/]+\z", 1)
+    folder = folder.try_cast(partitioning.data_type).alias(partitioning.column)
+    folders = table.list_files().groupBy(folder)
+    return folders.agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
 
 
 def compact_and_verify(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Collection, Mapping
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -121,6 +122,13 @@ class Table:
         paths = [folder.path for folder in folders if folder.exists()]
         return self._scan(paths, basePath=self.path).select(*self.spec.columns)
 
+    def list_files(self) -> DataFrame:
+        """The ``path`` and ``length`` of each data file."""
+        paths = [self.path] if self.exists() else []
+        with self._one_listing_task_per_core():
+            files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        return files.select("path", "length")
+
     def read_stream(self) -> DataFrame:
         """The rows of an append-only table as a stream, whose increments take all that is waiting.
 
@@ -169,10 +177,13 @@ class Table:
         reader = self.spark.read.schema(self.spec.stored_schema)
         if not paths:
             return reader.parquet()
+        with self._one_listing_task_per_core():
+            return reader.options(**options).parquet(*paths)
+
+    def _one_listing_task_per_core(self) -> AbstractContextManager:
         cores = str(self.spark.sparkContext.defaultParallelism)
         listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
-        with session_defaults(self.spark, listing):
-            return reader.options(**options).parquet(*paths)
+        return session_defaults(self.spark, listing)
 
     def _storable(self, rows: DataFrame) -> DataFrame:
         rows, partitioning = self.spec.conform(rows), self.spec.partitioning
