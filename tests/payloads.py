@@ -1,7 +1,11 @@
-"""Made-up provider payloads with valid defaults, for tests to vary."""
+"""Made-up provider payloads with valid defaults for tests to vary, and a check of their shape."""
 
 from __future__ import annotations
 
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
+
+from cityflow import feeds
+
 HOURS = ["2026-03-08T00:00", "2026-03-08T01:00"]
 
 
@@ -41,3 +45,20 @@ def incident(crime_id: int | None, outcome: str | None = None, **fields: object)
     status = None if outcome is None else {"category": outcome}
     valid = {"id": crime_id, "category": "mugging", "month": "2026-01", "outcome_status": status}
     return valid | fields
+
+
+def fits(value, data_type: DataType, feed: feeds.Feed) -> bool:
+    """Whether a JSON value has the shape that a feed declares for it."""
+    match data_type, value:
+        case _, None:
+            return True
+        case StructType(), dict():
+            vetted = (field for field in data_type if field.name not in feed.any_value_in)
+            return all(fits(value.get(field.name), field.dataType, feed) for field in vetted)
+        case ArrayType(), list():
+            return all(fits(item, data_type.elementType, feed) for item in value)
+        case MapType(), dict():
+            return all(fits(item, data_type.valueType, feed) for item in value.values())
+    kinds = {"string": [str], "bigint": [int], "double": [int, float]}
+    kinds["variant"] = [str, int, float] if feed is feeds.BIKEPOINTS else [bool]
+    return type(value) in kinds.get(data_type.simpleString(), [])

@@ -7,12 +7,13 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql.types import ArrayType, DataType, MapType, StructType
+from pyspark.sql.types import DataType
 
 from cityflow import feeds
 from cityflow.plans.ingest import load_responses
 from cityflow.sources.catalog import FEED_RESPONSES
 from tests import payloads
+from tests.payloads import fits
 from tests.support import response, rows_of, table_frame
 
 PLACE = {"latitude": "51.5", "longitude": "0.1", "street": {"name": "Mill Row"}}
@@ -39,23 +40,6 @@ def variations(value):
         yield from ([changed, *value[1:]] for changed in variations(value[0]))
 
 
-def fits(value, data_type: DataType, feed: feeds.Feed) -> bool:
-    """Whether a JSON value has the shape that a feed declares for it."""
-    match data_type, value:
-        case _, None:
-            return True
-        case StructType(), dict():
-            vetted = (field for field in data_type if field.name not in feed.any_value_in)
-            return all(fits(value.get(field.name), field.dataType, feed) for field in vetted)
-        case ArrayType(), list():
-            return all(fits(item, data_type.elementType, feed) for item in value)
-        case MapType(), dict():
-            return all(fits(item, data_type.valueType, feed) for item in value.values())
-    kinds = {"string": [str], "bigint": [int], "double": [int, float]}
-    kinds["variant"] = [str, int, float] if feed is feeds.BIKEPOINTS else [bool]
-    return type(value) in kinds.get(data_type.simpleString(), [])
-
-
 def test_no_payload_stops_the_load_and_none_of_another_shape_gets_in(spark, warehouse):
     rows, must_fail, must_load = [], set(), set()
     for feed, valid in VALID.items():

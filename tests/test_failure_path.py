@@ -5,23 +5,27 @@ from __future__ import annotations
 import json
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.types import DataType
 
-from cityflow.feeds.responses import SUCCESS
+from cityflow.feeds import DAILY_FEEDS, INSERT_ONLY_FEEDS
 from cityflow.monitoring.errors import ERROR_ALERTS
 from cityflow.plans import quarantine, queries
 from cityflow.plans.ingest import load_responses
 from cityflow.plans.monitored import load_and_monitor
+from cityflow.registry import equivalent_sql
 from cityflow.sources.catalog import (
     FEED_RESPONSES,
     FUNCTION_LOGS,
     INGEST_RUNS,
+    INPUT_TABLES,
     RAW_COUNTRIES,
     RAW_CRIME,
     REPAIRED_RESPONSES,
 )
-from tests.payloads import air, article, country, holiday, incident, station, weather
-from tests.support import at, fail_writes_to, response, rows_of, run_sql, table_frame
+from tests.payloads import air, article, country, fits, holiday, incident, station, weather
+from tests.support import at, fail_writes_to, response, rows_of, run_sql, table_frame, table_rows
 
 
 def test_each_broken_response_has_its_first_cause(spark, warehouse):
@@ -102,17 +106,46 @@ def test_only_the_latest_repair_is_replayed_and_a_stop_doubles_nothing(spark, wa
     assert rows_of(reasons, "batch_id", "reason") == [(2, "null"), (3, "malformed")]
 
 
-def test_the_sample_s_dead_letters_are_replayed_from_their_last_repairs(spark, data_root):
-    folder = data_root / "sf0.01"
-    last = "SELECT batch_id, max_by(repair_id, (repaired_at, repair_id)) FROM repaired_responses"
-    latest = dict(rows_of(run_sql(folder, f"{last} GROUP BY ALL")))
-    replays = queries.replay_dead_letters(spark, str(folder)).collect()
-    assert all(row.repair_id == latest.get(row.batch_id) for row in replays)
-    assert all((row.status == "unrepaired") == (row.repair_id is None) for row in replays)
-    assert {row.status for row in replays if row.rows_inserted} == {SUCCESS}
-    causes = queries.dead_letter_causes(spark, str(folder)).collect()
-    broken = {row.batch_id for row in replays if row.first_status == "failed"}
-    assert {row.batch_id for row in causes if row.cause and row.detail} == broken != set()
+def unreadable_because(row: dict) -> str | None:
+    """Why Python's own parser would make nothing of a response, if that is so."""
+    feed = next(feed for feed in DAILY_FEEDS if feed.name == row["feed"])
+    if row["http_status"] != 200:
+        return "http_error" if row["http_status"] else "no_answer"
+    try:
+        body = json.loads(row["payload"] or "", parse_constant=int)
+    except ValueError:
+        return "not_json"
+    return None if fits(body, DataType.fromDDL(feed.body_type), feed) else "wrong_shape"
+
+
+def test_the_sample_s_causes_agree_with_another_parser(spark, data_root):
+    rows = pq.read_table(data_root / "sf0.01/feed_responses.parquet").to_pylist()
+    expected = {row["batch_id"]: cause for row in rows if (cause := unreadable_because(row))}
+    found = queries.dead_letter_causes(spark, str(data_root / "sf0.01"))
+    unreadable = found.where("cause IN ('no_answer', 'http_error', 'not_json', 'wrong_shape')")
+    assert dict(rows_of(unreadable, "batch_id", "cause")) == expected != {}
+
+
+def test_the_sample_s_replay_equals_a_second_load_in_sql(spark, data_root, tmp_path):
+    folder, load = data_root / "sf0.01", equivalent_sql("ingest_all_feeds")
+    for spec in INPUT_TABLES:
+        loaded = spec in (feed.table for feed in INSERT_ONLY_FEEDS)
+        sql = equivalent_sql(spec.name.replace("raw", "ingest")) if loaded else f"FROM {spec.name}"
+        pq.write_table(run_sql(folder, sql), tmp_path / f"{spec.name}.parquet")
+    latest = f"""
+        SELECT repair.* EXCLUDE (repair_id, repaired_at), feed, ingested_at
+        FROM repaired_responses AS repair
+        JOIN feed_responses USING (batch_id)
+        JOIN ({load}) USING (batch_id)
+        WHERE status <> 'success'
+        QUALIFY rank() OVER (PARTITION BY batch_id ORDER BY repaired_at DESC, repair_id DESC) = 1"""
+    repairs = run_sql(folder, latest).to_pylist()
+    repairs = [row | {"payload": None} if unreadable_because(row) else row for row in repairs]
+    pq.write_table(table_rows(FEED_RESPONSES, repairs), tmp_path / "feed_responses.parquet")
+
+    replays = queries.replay_dead_letters(spark, str(folder)).where("status <> 'unrepaired'")
+    columns = replays.drop("feed", "first_status", "repair_id").columns
+    assert rows_of(replays, *columns) == rows_of(run_sql(tmp_path, load), *columns) != []
 
 
 def test_bad_runs_raise_alerts_and_the_account_is_the_same_after_stops(spark, warehouse):
