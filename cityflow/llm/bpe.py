@@ -34,6 +34,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _CACHE_ENTRIES = 2**18
 _LONGEST_CACHED_PIECE = 64
+# Even a new word mostly opens like an earlier one, and so is an append to that one's table.
+_OPENING_BYTES = 6
 
 
 @dataclass(frozen=True)
@@ -125,6 +127,7 @@ class PrefixEncoder(dict):
         self._spellings = {rank: token for token, rank in ranks.items()}
         self._split = regex.compile(pattern).findall
         self._can_follow = lru_cache(_CACHE_ENTRIES)(self._survive_merging)
+        self._opening = lru_cache(_CACHE_ENTRIES // 8)(lambda start: self.extend(start, []))
         self._tokens_in = ahocorasick.Automaton()
         for token, rank in ranks.items():
             self._tokens_in.add_word(token.decode("latin-1"), (rank, len(token)))
@@ -168,7 +171,8 @@ class PrefixEncoder(dict):
 
     def __missing__(self, text: str) -> bytes:
         piece = text.encode()
-        ids = self._read_back(piece, self.extend(piece, [])).tobytes()
+        last_tokens = self.extend(piece, self._opening(piece[:_OPENING_BYTES]).copy())
+        ids = self._read_back(piece, last_tokens).tobytes()
         if len(piece) <= _LONGEST_CACHED_PIECE:
             if len(self) >= _CACHE_ENTRIES:
                 self.clear()
