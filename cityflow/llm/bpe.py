@@ -34,6 +34,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _CACHE_ENTRIES = 2**18
 _LONGEST_CACHED_PIECE = 64
+_LONGEST_SPLIT_AT_ONCE = 150_000
 # Even a new word mostly opens like an earlier one, and so is an append to that one's table.
 _OPENING_BYTES = 6
 
@@ -125,7 +126,7 @@ class PrefixEncoder(dict):
     def __init__(self, ranks: dict[bytes, int], pattern: str) -> None:
         self._ranks = ranks
         self._spellings = {rank: token for token, rank in ranks.items()}
-        self._split = regex.compile(pattern).findall
+        self._pieces = regex.compile(pattern)
         self._can_follow = lru_cache(_CACHE_ENTRIES)(self._survive_merging)
         self._opening = lru_cache(_CACHE_ENTRIES // 8)(lambda start: self.extend(start, []))
         self._tokens_in = ahocorasick.Automaton()
@@ -135,13 +136,18 @@ class PrefixEncoder(dict):
 
     def encode(self, text: str) -> bytes:
         """The text's ids as packed 32-bit integers."""
-        return b"".join(map(self.__getitem__, self._split(text)))
+        if len(text) <= _LONGEST_SPLIT_AT_ONCE:
+            return b"".join(map(self.__getitem__, self._pieces.findall(text)))
+        ids = bytearray()
+        for piece in self._pieces.finditer(text):
+            ids += self[piece[0]]
+        return bytes(ids)
 
     def revise(self, text: str, old_text: str, old_table: list[int] | None) -> tuple[bytes, bytes]:
         """The packed ids and last tokens of a text, given the last tokens of an earlier version."""
         if old_table is None or len(old_table) != len(old_text.encode()):
             old_text, old_table = "", []
-        new, old = ([piece.encode() for piece in self._split(side)] for side in (text, old_text))
+        new, old = (list(map(str.encode, self._pieces.findall(side))) for side in (text, old_text))
         same_front = len(os.path.commonprefix([new, old]))
         same_back = len(os.path.commonprefix([new[same_front:][::-1], old[same_front:][::-1]]))
         shift = len(old_table) - sum(map(len, new))
