@@ -84,14 +84,36 @@ def decode(docs: DataFrame, vocabulary: Vocabulary, ids_column: str = "token_ids
 
     @F.arrow_udf("binary")
     def decoded(lists: pa.Array) -> pa.Array:
-        ids, spellings = tokens()
-        parts = spellings.take(pc.index_in(lists.values, ids))
-        grouped = pa.ListArray.from_arrays(lists.offsets, parts, mask=lists.is_null())
-        return pc.binary_join(grouped, b"")
+        return _spelled_out(lists, *tokens())
 
     return docs.withColumn("decoded", decoded(ids_column))
 
 
+def encode_and_decode(
+    docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text", *, as_bytes: bool = False
+) -> DataFrame:
+    """``encode`` and then ``decode``, to verify the ids, in one Python worker instead of two.
+
+    Args:
+        as_bytes: whether ``token_ids`` holds little-endian unsigned 32-bit integers, as the files
+            of many training jobs do, instead of a list.
+    """
+    use_small_batches(docs.sparkSession)
+    encoder = per_worker(docs.sparkSession, PrefixEncoder, vocabulary.ranks, vocabulary.pattern)
+    tokens = per_worker(docs.sparkSession, _token_arrays, vocabulary.ranks)
+
+    @F.arrow_udf(f"token_ids {'binary' if as_bytes else 'array<int>'}, decoded binary")
+    def round_trip(texts: pa.Array) -> pa.Array:
+        lists = _int_lists([encoder().encode(text.as_py() or "") for text in texts])
+        decoded = _spelled_out(lists, *tokens())
+        if as_bytes:
+            lists = pa.array([ids.values.to_numpy().astype("<u4").tobytes() for ids in lists])
+        return pa.StructArray.from_arrays([lists, decoded], ["token_ids", "decoded"])
+
+    rows = packed(docs, both=round_trip.asNondeterministic()(text_column))
+    return unpacked(rows, token_ids=F.col("both.token_ids"), decoded=F.col("both.decoded"))
+
+
 def revise(
     docs: DataFrame,
     vocabulary: Vocabulary,
@@ -211,6 +233,11 @@ def _token_arrays(ranks: dict[bytes, int]) -> tuple[pa.Array, pa.Array]:
     return pa.array(ranks.values(), pa.int32()), pa.array(ranks.keys(), pa.binary())
 
 
+def _spelled_out(lists: pa.Array, ids: pa.Array, spellings: pa.Array) -> pa.Array:
+    parts = spellings.take(pc.index_in(lists.values, ids))
+    return pc.binary_join(pa.ListArray.from_arrays(lists.offsets, parts, mask=lists.is_null()), b"")
+
+
 def _int_lists(packed_lists: list[bytes]) -> pa.Array:
     offsets = np.cumsum([0, *map(len, packed_lists)]) // 4
     values = np.frombuffer(b"".join(packed_lists), np.int32)

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,17 +82,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of the bytes they decode to."""
-
-    @F.arrow_udf("string")
-    def ids_digest(lists: pa.Array) -> pa.Array:
-        as_bytes = (ids.values.to_numpy().astype("<u4").tobytes() for ids in lists)
-        return pa.array([hashlib.sha256(ids).hexdigest() for ids in as_bytes], pa.string())
-
-    vocabulary = settings.vocabulary()
-    return bpe.decode(bpe.encode(_texts(spark, data_dir), vocabulary), vocabulary).select(
+    docs = bpe.encode_and_decode(_texts(spark, data_dir), settings.vocabulary(), as_bytes=True)
+    return docs.select(
         "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        ids_digest("token_ids").alias("ids_sha256"),
+        F.expr("length(token_ids) DIV 4").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

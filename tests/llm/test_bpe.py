@@ -29,8 +29,8 @@ TEXTS = st.text(" \n\t\r\x00\x1c\x85\xa0'sltrveaAéß1２.!—語😀\u0301", ma
 
 
 def library(words: bpe.Vocabulary) -> tiktoken.Encoding:
-    ranks = words.ranks
-    return tiktoken.Encoding("test", pat_str=words.pattern, mergeable_ranks=ranks, special_tokens={})
+    parts = {"pat_str": words.pattern, "mergeable_ranks": words.ranks, "special_tokens": {}}
+    return tiktoken.Encoding("test", **parts)
 
 
 @pytest.fixture(scope="module")
@@ -50,7 +50,7 @@ def expected(words):
 
 @settings(deadline=None, database=None, derandomize=True, max_examples=300)
 @given(front=TEXTS, old=TEXTS, new=TEXTS, back=TEXTS)
-def test_an_edit_gives_the_same_ids_and_table_as_a_fresh_start(encoder, expected, front, old, new, back):
+def test_an_edit_ends_like_a_fresh_start(encoder, expected, front, old, new, back):
     before, after = front + old + back, front + new + back
     table = list(array("i", encoder.revise(before, "", None)[1]))
     assert encoder.revise(after, before, table) == encoder.revise(after, "", None)
@@ -85,6 +85,8 @@ def test_odd_texts_make_the_round_trip(spark, words, expected):
     result = bpe.decode(bpe.encode(docs, words), words)
     assert by_id(result, "token_ids") == [expected(text or "") for text in texts + texts[:3]]
     assert by_id(result, "decoded") == [(text or "").encode() for text in texts + texts[:3]]
+    at_once = bpe.encode_and_decode(docs, words).toArrow().sort_by("doc_id")
+    assert at_once.columns == result.toArrow().sort_by("doc_id").columns
     assert "Exchange" not in plan_of(result)
     assert_keeps_clashing_columns(result)
     assert bpe.decode(bpe.encode(docs.limit(0), words), words).collect() == []
@@ -93,7 +95,8 @@ def test_odd_texts_make_the_round_trip(spark, words, expected):
 def test_unknown_ids_decode_to_null(spark, words):
     letter = words.ranks[b"a"]
     lists = list(enumerate([[letter], None, [], [letter, None], [10**6], [-1], [letter, letter]]))
-    decoded = bpe.decode(frame(spark, "doc_id bigint, token_ids array<int>", lists).coalesce(1), words)
+    encoded = frame(spark, "doc_id bigint, token_ids array<int>", lists)
+    decoded = bpe.decode(encoded.coalesce(1), words)
     assert by_id(decoded, "decoded") == [b"a", None, b"", None, None, None, b"aa"]
 
 
@@ -112,8 +115,8 @@ def test_a_vocabulary_needs_every_byte():
 def test_the_sample_documents_have_the_library_s_digests(spark, data_root, expected):
     def digests(doc_id: int, text: str, **_) -> tuple:
         ids = expected(text)
-        packed = struct.pack(f"<{len(ids)}I", *ids)
-        return doc_id, len(ids), *(hashlib.sha256(own).hexdigest() for own in (packed, text.encode()))
+        contents = struct.pack(f"<{len(ids)}I", *ids), text.encode()
+        return doc_id, len(ids), *(hashlib.sha256(own).hexdigest() for own in contents)
 
     folder = data_root / "sf0.01"
     wanted = sorted(digests(**row) for row in sample_rows(folder, "documents"))
