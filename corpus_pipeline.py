@@ -44,10 +44,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, and whether they decode to its text. A null text has no tokens."""
-    vocabulary = settings.vocabulary()
-    encoded = bpe.encode(docs.select("doc_id", "lang", "source", "text"), vocabulary)
+    texts = docs.select("doc_id", "lang", "source", "text")
     is_exact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.encode_and_decode(texts, settings.vocabulary()).select(
         *("doc_id", "lang", "source", "token_ids"),
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         is_exact.alias("decodes_to_text"),
