@@ -7,6 +7,9 @@ given, extra ones included. No rows in give no rows out.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +18,8 @@ from cityflow.llm.columns import unused_name, word_count
 from cityflow.llm.pii import replace_personal_data
 from cityflow.llm.simhash import drop_near_duplicates
 from cityflow.llm.toxicity import drop_toxic
-from cityflow.session import use_all_cores
-from cityflow.sources.scratch import materialize
+from cityflow.session import build_session, use_all_cores
+from cityflow.sources.scratch import save, scratch_path, scratch_scope
 
 
 def filter_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,6 +68,22 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written and then read again."""
     docs = settings.read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        result_path = scratch_path(spark, name)
+        with scratch_scope(spark):
+            docs = save(stage(spark, docs, sf_dir), result_path)
     return docs
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Write the pipeline's tokens to a new folder, and leave no intermediate result behind."""
+    parser = ArgumentParser(description="Turn a folder's documents into training tokens.")
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the tokens, as Parquet")
+    args, spark = parser.parse_args(argv), spark or build_session()
+    with scratch_scope(spark):
+        run(spark, args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
