@@ -80,7 +80,7 @@ def mix_sources(
         volume: the size of the mix, as a multiple of that of all documents.
         max_epochs: the most copies of any document. A target stops at so many times its source's
             size, and the other sources share the excess by weight.
-        max_patterns: the flow is solved on the driver, which refuses more patterns than this.
+        max_patterns: the flow is solved in one process, which refuses more patterns than this.
     """
     unnamed = F.array(F.lit(None).cast("string"))
     names = F.sort_array(F.array_distinct(sources.cast("array<string>")))

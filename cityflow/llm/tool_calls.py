@@ -84,14 +84,14 @@ def _references(arguments: Column) -> Column:
 
 
 def _levels(calls: Column) -> Column:
-    """Each call's round in Kahn's algorithm over the references within its message, or null."""
+    """Each call's level in Kahn's algorithm over the references within its message, or null."""
 
     def places(ids: Column, call: Column) -> Column:
         found = F.transform(_references(call["arguments"]), lambda own: F.array_position(ids, own))
         return F.filter(found, lambda place: place > 0)
 
     def peel(needs: Column) -> Column:
-        def next_round(levels: Column, level: Column) -> Column:
+        def next_level(levels: Column, level: Column) -> Column:
             def settle(own: Column, needed: Column) -> Column:
                 is_ready = F.forall(needed, lambda place: levels[place - 1].isNotNull())
                 return F.coalesce(own, F.when(is_ready, level))
@@ -100,7 +100,7 @@ def _levels(calls: Column) -> Column:
             return F.when(is_moving, F.zip_with(levels, needs, settle)).otherwise(levels)
 
         unsettled = F.array_repeat(F.lit(None).cast("int"), F.size(calls))
-        return F.aggregate(F.sequence(F.lit(0), F.size(calls) - 1), unsettled, next_round)
+        return F.aggregate(F.sequence(F.lit(0), F.size(calls) - 1), unsettled, next_level)
 
     needs = bind(calls["id"], lambda ids: F.transform(calls, lambda call: places(ids, call)))
     return bind(needs, peel)

@@ -69,7 +69,7 @@ def fit_toxicity(
 
     Args:
         max_examples_per_label: the bound on the seeded sample that the model is fitted on. Only
-            the sample's ids are broadcast, and only its kept terms reach the driver.
+            the sample's ids are broadcast, and only its kept terms are collected.
         max_terms: how many of the terms that best tell the labels apart get parameters.
         rank: the length of each term's vector.
     """

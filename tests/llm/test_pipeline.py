@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 import corpus_pipeline
 from cityflow.llm import settings
-from cityflow.sources.scratch import materialize
+from cityflow.sources.scratch import SHARED_FOLDER_SETTING, materialize
 from tests.llm.support import plain_simhash, smallest_reachable, with_clashing_columns
 from tests.support import frame
 
@@ -33,7 +34,8 @@ def folder(spark, data_root):
 
 def test_each_stage_s_decisions_take_effect(spark, folder):
     docs = settings.read_corpus_table(spark, folder, "documents").where("doc_id < 300")
-    docs = with_clashing_columns(docs.union(frame(spark, docs.schema.toDDL(), ODD_ROWS)))
+    docs = docs.union(frame(spark, docs.schema.toDDL(), ODD_ROWS))
+    docs = with_clashing_columns(docs, "score", "fingerprint", "entities", "size", "token_ids")
     schemas, results = [], [docs.collect()]
     for _, stage in corpus_pipeline.STAGES:
         schemas.append(docs.dtypes)
@@ -60,7 +62,11 @@ def test_each_stage_s_decisions_take_effect(spark, folder):
     assert all(row.decodes_to_text and row.n_tokens == len(row.token_ids) for row in encoded)
 
 
-def test_no_documents_give_no_tokens(spark, folder, tmp_path):
+def test_no_documents_give_no_tokens_and_leave_no_scratch_data(spark, folder, tmp_path):
     empty = settings.read_corpus_table(spark, folder, "documents").limit(0)
     empty.write.parquet(str(tmp_path / "documents.parquet"))
-    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+    shared = Path(spark.conf.get(SHARED_FOLDER_SETTING))
+    before = set(shared.iterdir())
+    corpus_pipeline.main([str(tmp_path), str(tmp_path / "tokens")], spark)
+    assert spark.read.parquet(str(tmp_path / "tokens")).collect() == []
+    assert set(shared.iterdir()) == before
