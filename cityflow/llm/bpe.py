@@ -12,12 +12,11 @@ import base64
 import math
 import os
 from array import array
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -32,11 +31,12 @@ from cityflow.llm.tasks import per_worker, use_small_batches
 # punctuation and of white space. What counts as a letter follows the installed ``regex`` package.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_CACHE_ENTRIES = 2**18
-_LONGEST_CACHED_PIECE = 64
+_CACHE_ENTRIES = 340_000
+_LONGEST_CACHED = 64
 _LONGEST_SPLIT_AT_ONCE = 150_000
 # Even a new word mostly opens like an earlier one, and so is an append to that one's table.
 _OPENING_BYTES = 6
+_NO_GUESS = (-1, b"")
 
 
 @dataclass(frozen=True)
@@ -142,27 +142,44 @@ def revise(
     return unpacked(rows, token_ids=F.col("new.token_ids"), last_tokens=F.col("new.last_tokens"))
 
 
-class PrefixEncoder(dict):
-    """Encodes single texts. As a mapping, it remembers the packed ids of the pieces it has met."""
+class _Memo(dict):
+    """A function's results, looked up faster than by ``lru_cache``, and bounded all the same."""
+
+    def __init__(self, compute: Callable, is_kept: Callable[..., bool] = lambda _: True) -> None:
+        self._compute, self._is_kept = compute, is_kept
+
+    def __missing__(self, key: object) -> object:
+        value = self._compute(key)
+        if self._is_kept(key):
+            self[key] = value
+        if len(self) > _CACHE_ENTRIES:
+            # Common keys come early, so it is the later half that goes.
+            for _ in range(_CACHE_ENTRIES // 2):
+                self.popitem()
+        return value
+
+
+class PrefixEncoder:
+    """Encodes single texts, and remembers the pieces and the pairs of tokens that it has met."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str) -> None:
         self._ranks = ranks
         self._spellings = {rank: token for token, rank in ranks.items()}
+        self._longest = max(map(len, ranks))
         self._pieces = regex.compile(pattern)
-        self._can_follow = lru_cache(_CACHE_ENTRIES)(self._survive_merging)
-        self._opening = lru_cache(_CACHE_ENTRIES // 8)(lambda start: self.extend(start, []))
-        self._tokens_in = ahocorasick.Automaton()
-        for token, rank in ranks.items():
-            self._tokens_in.add_word(token.decode("latin-1"), (rank, len(token)))
-        self._tokens_in.make_automaton()
+        self._packed_ids = _Memo(self._encode_piece, lambda text: len(text) <= _LONGEST_CACHED)
+        self._openings = _Memo(lambda start: tuple(self.extend(start, [])))
+        self._is_valid_pair = _Memo(self._survives_merging)
+        self._guesses: dict[int, tuple[int, bytes]] = {}
 
     def encode(self, text: str) -> bytes:
         """The text's ids as packed 32-bit integers."""
         if len(text) <= _LONGEST_SPLIT_AT_ONCE:
-            return b"".join(map(self.__getitem__, self._pieces.findall(text)))
+            pieces = self._pieces.findall(text, concurrent=False)
+            return b"".join(map(self._packed_ids.__getitem__, pieces))
         ids = bytearray()
         for piece in self._pieces.finditer(text):
-            ids += self[piece[0]]
+            ids += self._packed_ids[piece[0]]
         return bytes(ids)
 
     def revise(self, text: str, old_text: str, old_table: list[int] | None) -> tuple[bytes, bytes]:
@@ -186,40 +203,55 @@ class PrefixEncoder(dict):
         return ids.tobytes(), table.tobytes()
 
     def extend(self, piece: bytes, last_tokens: list[int]) -> list[int]:
-        """Complete the last tokens of a piece's prefixes, given those of the shortest ones."""
-        settled, can_follow = len(last_tokens), self._can_follow
-        if settled < len(piece):
-            for end, (token, length) in self._tokens_in.iter(piece.decode("latin-1")):
-                if end == settled and (
-                    can_follow(token) if length > end else can_follow(last_tokens[-length], token)
-                ):
-                    last_tokens.append(token)
-                    settled += 1
+        """Complete the last tokens of a piece's prefixes, given those of the shortest ones.
+
+        Only one token is valid at each byte, so the order in which they are tried doesn't matter.
+        The first try is what was valid the last time that this byte came after this token.
+        """
+        guesses, is_valid_pair = self._guesses, self._is_valid_pair
+        token = last_tokens[-1] if last_tokens else -1
+        for end, byte in enumerate(piece[len(last_tokens) :], len(last_tokens) + 1):
+            situation = token << 8 | byte
+            token, spelling = guesses.get(situation, _NO_GUESS)
+            if not (
+                spelling
+                and piece.endswith(spelling, 1, end)
+                and is_valid_pair[last_tokens[-len(spelling)] << 32 | token]
+            ):
+                if len(guesses) > _CACHE_ENTRIES:
+                    guesses.clear()
+                token = self._valid_last_token(piece, last_tokens)
+                guesses[situation] = token, self._spellings[token]
+            last_tokens.append(token)
         return last_tokens
 
-    def __missing__(self, text: str) -> bytes:
+    def _valid_last_token(self, piece: bytes, last_tokens: list[int]) -> int:
+        """The last token of the prefix that is one byte longer than those already settled."""
+        end = len(last_tokens) + 1
+        for start in reversed(range(max(1, end - self._longest), end)):
+            token = self._ranks.get(piece[start:end])
+            if token is not None and self._is_valid_pair[last_tokens[start - 1] << 32 | token]:
+                return token
+        return self._ranks[piece[:end]]
+
+    def _encode_piece(self, text: str) -> bytes:
         piece = text.encode()
-        last_tokens = self.extend(piece, self._opening(piece[:_OPENING_BYTES]).copy())
-        ids = self._read_back(piece, last_tokens).tobytes()
-        if len(piece) <= _LONGEST_CACHED_PIECE:
-            if len(self) >= _CACHE_ENTRIES:
-                self.clear()
-            self[text] = ids
-        return ids
-
-    def _read_back(self, piece: bytes, last_tokens: list[int]) -> array:
+        last_tokens = self.extend(piece, list(self._openings[piece[:_OPENING_BYTES]]))
+        return array("i", self._read_back(piece, last_tokens)).tobytes()
+
+    def _read_back(self, piece: bytes, last_tokens: list[int]) -> list[int]:
         # By convention a piece that is a token is taken whole, even if no merges lead to it.
         if piece in self._ranks:
-            return array("i", [self._ranks[piece]])
-        ids, end = array("i"), len(piece)
+            return [self._ranks[piece]]
+        ids, end, spellings = [], len(piece), self._spellings
         while end:
             ids.append(token := last_tokens[end - 1])
-            end -= len(self._spellings[token])
+            end -= len(spellings[token])
         return ids[::-1]
 
-    def _survive_merging(self, *tokens: int) -> bool:
-        """Whether merging the tokens' bytes, lowest rank first, ends in these very tokens."""
-        wanted = [self._spellings[token] for token in tokens]
+    def _survives_merging(self, pair: int) -> bool:
+        """Whether merging the bytes of two tokens, the halves of ``pair``, ends in just these."""
+        wanted = [self._spellings[token] for token in divmod(pair, 2**32)]
         parts = [bytes([byte]) for byte in b"".join(wanted)]
         while ranks := [self._ranks.get(a + b, math.inf) for a, b in pairwise(parts)]:
             if (lowest := min(ranks)) == math.inf:

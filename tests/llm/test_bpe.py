@@ -73,10 +73,10 @@ def test_ranks_in_any_order_and_unreachable_tokens_encode_like_the_library(seed)
 def test_an_append_settles_only_the_new_bytes(words):
     encoder, text = bpe.PrefixEncoder(words.ranks, words.pattern), "so " + "ha" * 5_000
     table = list(array("i", encoder.revise(text, "", None)[1]))
-    checks, can_follow = [], encoder._can_follow
-    encoder._can_follow = lambda *tokens: checks.append(tokens) or can_follow(*tokens)
+    added, extend = [], encoder.extend
+    encoder.extend = lambda own, known: added.append(len(own) - len(known)) or extend(own, known)
     encoder.revise(text + "ho", text, table)
-    assert 2 <= len(checks) < 10
+    assert sum(added) == 2
 
 
 def test_odd_texts_make_the_round_trip(spark, words, expected):
