@@ -5,8 +5,6 @@ by these bits. Similar vectors tend to land close together, so each is compared
 of its successors. The verified pairs of all passes form components.
 
 A window can't hold a crowd of copies, so the links within each component are then counted exactly.
-Vectors within half the linking angle of one point all link with each other and are only counted.
-Only the others are compared with their component, tile by tile.
 """
 
 from __future__ import annotations
@@ -15,16 +13,16 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cityflow.llm.vectors import compare_by_tiles, one_vector_per_id, unit_matrices
+from cityflow.llm.link_counts import count_links
+from cityflow.llm.vectors import one_vector_per_id, projection_keys, unit_matrices
 from cityflow.operators.components import connected_components, unite
-from cityflow.operators.skew import join_lookup, salted_join, with_total_before
+from cityflow.operators.skew import with_total_before
 from cityflow.sources.scratch import materialize
 
 _WINDOWS_PER_BLOCK = 16
-_VECTORS_PER_CENTRE = 32
 
 
 def similar_vector_groups(
@@ -63,7 +61,7 @@ def similar_vector_groups(
     edges = _window_links(usable, threshold, window, passes, seed)
     components = connected_components(edges).toDF("id", "component")
     members = materialize(usable.drop("label").join(components, "id"))
-    linked = items.select("id").join(_count_links(members, threshold, tile_rows), "id", "left")
+    linked = items.select("id").join(count_links(members, threshold, tile_rows), "id", "left")
     component = F.coalesce("component", "id")
     return linked.select(
         F.col("id").alias(id_column),
@@ -83,19 +81,6 @@ def passes_needed(vectors: int, window: int, threshold: float, recall: float) ->
     return math.ceil(math.log(1 - recall) / math.log(1 - found_in_a_pass))
 
 
-def _sort_keys(passes: int, seed: int) -> Column:
-    @F.arrow_udf("array<bigint>")
-    def sort_keys(vectors: pa.Array) -> pa.Array:
-        [units] = unit_matrices(vectors)
-        # The planes are drawn dimension by dimension, so they agree between batches of any width.
-        planes = np.random.default_rng(seed).standard_normal((units.shape[1], passes, 64))
-        sides = [np.packbits(units @ planes[:, number] > 0, axis=1) for number in range(passes)]
-        keys = np.hstack(sides).view(">i8").astype(np.int64)
-        return pa.FixedSizeListArray.from_arrays(keys.ravel(), passes).cast(pa.list_(pa.int64()))
-
-    return sort_keys.asNondeterministic()("vector")
-
-
 def _window_links(
     usable: DataFrame, threshold: float, window: int, passes: int, seed: int
 ) -> DataFrame:
@@ -115,7 +100,7 @@ def _window_links(
         linked = ids[root] != ids
         return pa.table({"a": ids[root][linked], "b": ids[linked]})
 
-    keyed = usable.select("id", "label", _sort_keys(passes, seed).alias("keys"))
+    keyed = usable.select("id", "label", projection_keys(passes, seed).alias("keys"))
     keyed = materialize(keyed.select("id", "label", F.posexplode("keys").alias("pass", "key")))
     placed = with_total_before(keyed, "position", F.lit(1), ["pass"], ["label", "key", "id"])
     # A block also gets the first window of the next, so that no window is cut short.
@@ -124,55 +109,3 @@ def _window_links(
     placed = placed.select("id", "pass", "position", F.explode(blocks).alias("block"))
     placed = placed.join(usable, "id").groupBy("pass", "block")
     return placed.applyInArrow(connect, "a bigint, b bigint")
-
-
-def _count_links(members: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
-    """Each member's exact number of ``links`` within its ``component``."""
-
-    def count(rim: pa.Table, others: pa.Table) -> pa.Table:
-        left, right = unit_matrices(rim["vector"], others["vector"])
-        rim_ids, other_ids = rim["id"].to_numpy(), others["id"].to_numpy()
-        linked = (left @ right.T >= threshold) & (rim_ids[:, None] != other_ids)
-        in_core = others["in_core"].to_numpy()
-        ids = np.concatenate([rim_ids, other_ids[in_core]])
-        links = np.concatenate([linked.sum(1), linked.sum(0)[in_core]])
-        return pa.table({"id": ids[links > 0], "links": links[links > 0]})
-
-    members = materialize(_with_core(members, threshold))
-    counts = F.count("*").alias("size"), F.count_if("in_core").alias("core")
-    sizes = materialize(members.groupBy("component").agg(*counts))
-    members = join_lookup(members, sizes, ["component"], ["id"])
-    with_rim = compare_by_tiles(
-        members.where("NOT in_core"),
-        F.ceil((F.col("size") - F.col("core")) / tile_rows),
-        members.where("core < size"),
-        F.ceil(F.col("size") / tile_rows),
-        count,
-        "id bigint, links bigint",
-        within=["component"],
-    )
-    members = members.join(with_rim.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
-    within_core = F.when(F.col("in_core"), F.col("core") - 1).otherwise(0)
-    return members.select("id", "component", (within_core + F.zeroifnull("links")).alias("links"))
-
-
-def _with_core(members: DataFrame, threshold: float) -> DataFrame:
-    """Mark the members ``in_core`` that are within half the linking angle of their centre.
-
-    Any centre gives the same links. That of a few members is near enough to save the comparisons.
-    """
-
-    @F.arrow_udf("boolean")
-    def in_core(vectors: pa.Array, centres: pa.Array) -> pa.Array:
-        cosines = np.multiply(*unit_matrices(vectors, centres)).sum(1)
-        return pa.array(cosines > math.cos(math.acos(threshold) / 2) + 1e-9)
-
-    def add(total: Column, vector: Column) -> Column:
-        return F.zip_with(total, vector, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
-
-    lot = F.row_number().over(Window.partitionBy("component").orderBy(F.xxhash64("id")))
-    few = members.withColumn("lot", lot).where(F.col("lot") <= _VECTORS_PER_CENTRE)
-    centre = F.aggregate(F.collect_list("vector"), F.array().cast("array<double>"), add)
-    centres = materialize(few.groupBy("component").agg(centre.alias("centre")))
-    members = salted_join(members, centres, ["component"], ["id"])
-    return members.withColumn("in_core", in_core("vector", "centre")).drop("centre")

@@ -1,4 +1,4 @@
-"""What the operators on embeddings share: usable vectors, matrices, and comparing by tiles."""
+"""What the operators on embeddings share: usable vectors, matrices, sort keys and tiles."""
 
 from __future__ import annotations
 
@@ -45,6 +45,21 @@ def unit_matrices(*columns: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
     return [m / np.linalg.norm(m, axis=1, keepdims=True).clip(tiny) for m in scaled]
 
 
+def projection_keys(passes: int, seed: int) -> Column:
+    """For each pass, the sides of 64 random hyperplanes that ``vector`` lies on, as one number."""
+
+    @F.arrow_udf("array<bigint>")
+    def sort_keys(vectors: pa.Array) -> pa.Array:
+        [units] = unit_matrices(vectors)
+        # The planes are drawn dimension by dimension, so they agree between batches of any width.
+        planes = np.random.default_rng(seed).standard_normal((units.shape[1], passes, 64))
+        sides = [np.packbits(units @ planes[:, number] > 0, axis=1) for number in range(passes)]
+        keys = np.hstack(sides).view(">i8").astype(np.int64)
+        return pa.FixedSizeListArray.from_arrays(keys.ravel(), passes).cast(pa.list_(pa.int64()))
+
+    return sort_keys.asNondeterministic()("vector")
+
+
 def compare_by_tiles(
     left: DataFrame,
     left_tiles: Column,

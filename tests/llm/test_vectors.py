@@ -9,6 +9,7 @@ import pytest
 
 from cityflow.llm import queries
 from cityflow.llm.embedding_dedup import passes_needed, similar_vector_groups
+from cityflow.llm.link_counts import count_links, in_tiles, tile_pairs
 from cityflow.llm.top_k import SortedLists, top_k_inner_products
 from tests.llm.support import (
     assert_matches,
@@ -97,6 +98,31 @@ def test_groups_and_link_counts_match_brute_force_with_crowds_wider_than_the_win
     assert 50 < linked[2:200].sum() < 198
 
 
+def on_a_circle(degrees: np.ndarray) -> np.ndarray:
+    return np.column_stack([np.cos(np.radians(degrees)), np.sin(np.radians(degrees))])
+
+
+def one_component(spark, vectors: np.ndarray):
+    rows = [(own, 0, vector, False) for own, vector in enumerate(vectors.tolist())]
+    return frame(spark, "id bigint, component bigint, vector array<double>, in_core boolean", rows)
+
+
+def test_crowds_of_copies_in_one_component_are_counted_without_comparing_them(spark):
+    # Neighbouring crowds link, the outer two don't, and no core can hold more than one.
+    members = one_component(spark, on_a_circle(np.tile([0, 20, 40], 200)))
+    pairs = tile_pairs(in_tiles(members, 20), 0.93, cones_at_once=8)
+    assert pairs.where("other IS NOT NULL").isEmpty()
+    links = sorted(total for _, total in pairs.groupBy("tile").sum("links").collect())
+    assert links == [399] * 20 + [599] * 10
+
+
+def test_link_counts_of_a_ring_with_crowds_match_brute_force(spark):
+    degrees = [*np.random.default_rng(3).uniform(0, 360, 300), *[10] * 95, *[25] * 70, *[190] * 45]
+    units = on_a_circle(np.array(degrees))
+    found = rows_of(count_links(one_component(spark, units).drop("in_core"), 0.93, tile_rows=16))
+    assert found == [(own, 0, n - 1) for own, n in enumerate((units @ units.T >= 0.93).sum(1))]
+
+
 def test_odd_vectors_link_with_nothing(spark):
     lonely = [(vector, 1) for vector in [*UNUSABLE, [], [0.0, 0.0]] * 2] + [([1.0, 1.0], None)] * 2
     rows = [(own, *row) for own, row in enumerate(lonely)]
