@@ -2,7 +2,7 @@
 
 Calls and results are hash-joined on their conversation and call id. The calls of a message are
 ordered so that each follows the results that it needs. No step gathers a conversation, so one can
-be of any length, and plain messages are not shuffled at all.
+be of any length. Plain messages are not shuffled at all, nor are arguments while faults are few.
 """
 
 from __future__ import annotations
@@ -145,7 +145,10 @@ def _calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
 
 
 def _linked(events: DataFrame) -> DataFrame:
-    """Join each event with the tally and the first call of its id, and flag broken references."""
+    """Join each result with the tally and the first call of its id, and flag the faulty calls.
+
+    A sound call needs nothing from the join, so only the ids of calls take part in it.
+    """
     is_call = F.col("type") == "tool_call"
     tallies = events.where("call_id IS NOT NULL").groupBy(*_CALL)
     tallies = tallies.agg(
@@ -158,10 +161,16 @@ def _linked(events: DataFrame) -> DataFrame:
     def with_tallies(rows: DataFrame) -> DataFrame:
         return salted_join(rows, tallies, _CALL, ["number"], "left", strategy="shuffle_hash")
 
-    needs = events.select("number", "conv_id", "turn", F.explode("references").alias("call_id"))
+    calls = events.where(is_call)
+    needs = calls.select("number", "conv_id", "turn", F.explode("references").alias("call_id"))
     broken = with_tallies(needs).where("(call.turn < turn) IS NOT TRUE")
-    broken = materialize(broken.select("number", F.lit(True).alias("dangling")).distinct())
-    return with_tallies(join_lookup(events, broken, ["number"], ["number"], "left"))
+    broken = broken.select("number", F.lit(True).alias("dangling"))
+    irregular = tallies.where("calls > 1 OR results = 0").drop("call")
+    unpaired = join_lookup(calls.select("number", *_CALL), irregular, _CALL, ["number"])
+    flags = (F.max(name).alias(name) for name in ("dangling", "calls", "results"))
+    faulty = materialize(union_all([broken, unpaired]).groupBy("number").agg(*flags))
+    calls = join_lookup(calls, faulty, ["number"], ["number"], "left")
+    return union_all([calls, with_tallies(events.where(~is_call))])
 
 
 def _described(events: DataFrame) -> DataFrame:
