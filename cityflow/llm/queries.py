@@ -62,7 +62,8 @@ QUALIFY rank <= 5
 
 def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text with surrogates for its personal data, and how many mentions of which kinds."""
-    docs = replace_personal_data(_texts(spark, data_dir), settings.surrogate_key(spark))
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = replace_personal_data(docs, settings.surrogate_key(spark))
     kinds = F.sort_array(F.array_distinct("entities.kind")).alias("entity_kinds")
     mentions = F.size("entities").alias("n_entities")
     return lists_as_text(docs.select("doc_id", "text", mentions, kinds))
