@@ -16,6 +16,12 @@ from cityflow.llm.person_names import TITLES
 # The kinds whose blanks, dashes and brackets are only a way of writing them.
 GROUPED_KINDS = ("card", "iban", "ssn", "phone")
 
+# The words for a street that follow its name in English and precede it in French, and those that
+# can stand between the French word and the name.
+STREETS_AFTER = "Street St Road Rd Avenue Ave Lane Drive Boulevard Blvd Terrace Crescent".split()
+STREETS_BEFORE = "rue avenue boulevard allée impasse chemin quai".split()
+STREET_PARTICLES = "de du des la".split()
+
 
 @dataclass(frozen=True)
 class _Form:
@@ -36,6 +42,9 @@ _UNQUOTED = r"""[^\s"',;&]"""
 _VALUE = _UNQUOTED + r"{5,}[\p{L}\p{N}]"
 _NO_FRACTION_OR_YEAR = r"(?<!\d\.)(?!(?:(?:19|20)\d\d[ -]){3})"
 _IBAN_START = r"(?:AT|BE|CH|DE|DK|ES|FI|FR|GB|GR|IE|IT|NL|PL|PT|SE)\d\d"
+_CAPITALIZED = r"\p{Lu}[\p{LC}\p{M}]{1,39}"
+_HOUSE_NUMBER = r"(?=\d)(?!(?<=[Ii]n )(?:19|20)\d\d\b)\d{1,5}\p{Alpha}?"
+_STREET_NAME = rf"{_CAPITALIZED}(?:[ -]{_CAPITALIZED}){{0,2}}"
 
 _FORMS = (
     _Form("email", r"[\p{LC}\d][\p{LC}\d._%+-]{0,63}+@(?:[\p{LC}\d-]{1,63}+\.){1,8}\p{LC}{2,24}"),
@@ -64,13 +73,17 @@ _FORMS = (
         "ipv6",
         rf"(?:{_HEX}{{1,4}}:){{7}}{_HEX}{{1,4}}|(?:{_HEX}{{1,4}}:){{2,6}}(?::{_HEX}{{1,4}}){{1,5}}",
     ),
+    _Form(
+        "address",
+        rf"{_HOUSE_NUMBER}(?: {_STREET_NAME} {any_of(STREETS_AFTER)}"
+        rf"|,? (?i:{any_of(STREETS_BEFORE)})(?: {any_of(STREET_PARTICLES)}){{0,2}} {_STREET_NAME})",
+    ),
 )
 
 _START, _END = r"(?<![\p{LC}\p{N}])", r"(?![\p{LC}\p{N}])"
 # No form is a plain word, so most of a text is passed over without trying each of them.
 _NO_PLAIN_WORD = r"(?!\p{LC}{0,19}+[,.]?\s[^=:])"
 _STRUCTURED = _NO_PLAIN_WORD + any_of(form.pattern for form in _FORMS)
-_CAPITALIZED = r"\p{Lu}[\p{LC}\p{M}]{1,39}"
 _SURNAME = rf"(?:[DO]['’])?{_CAPITALIZED}(?:-{_CAPITALIZED})?"
 
 

@@ -33,7 +33,7 @@ def replace_personal_data(
     entities_column: str = "entities",
     given_names: Mapping[str, Sequence[str]] = GIVEN_NAMES,
 ) -> DataFrame:
-    """Replace names, contact and account numbers, network addresses and secrets in whole texts.
+    """Replace names, contact and account numbers, addresses and secrets in whole texts.
 
     A surrogate has the kind, script and format of its entity, and a name keeps its gender. One
     entity has one surrogate throughout the corpus, however it is capitalized or grouped. No two

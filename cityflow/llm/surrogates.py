@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 
 from cityflow.functions.binding import bind
 from cityflow.llm.columns import any_of, first_of, matches_whole
-from cityflow.llm.entities import GROUPED_KINDS, ungrouped
+from cityflow.llm.entities import (
+    GROUPED_KINDS,
+    STREET_PARTICLES,
+    STREETS_AFTER,
+    STREETS_BEFORE,
+    ungrouped,
+)
 from cityflow.llm.person_names import GENDERED_ENDINGS
 
 # A character of the first class that it is in gives way to one from that class's alphabet. Vowels
@@ -76,10 +82,14 @@ def written_like(kind: Column, mention: Column, surrogate: Column) -> Column:
         replaced = F.substr(surrogate, place, F.lit(1))
         return F.when(ungrouped(character) == "", character).otherwise(replaced)
 
+    def in_same_case(character: Column, index: Column) -> Column:
+        is_capital = F.substr(mention, index + 1, F.lit(1)).rlike(r"\p{Lu}")
+        return F.when(is_capital, F.upper(character)).otherwise(character)
+
     def with_capitals(text: Column) -> Column:
-        capitalized = F.concat(F.upper(F.left(text, F.lit(1))), F.substr(text, F.lit(2)))
+        mixed = F.array_join(F.transform(F.split(text, ""), in_same_case), "")
         cased = F.when(kind == "secret", text).when(mention == F.upper(mention), F.upper(text))
-        return cased.when(mention.rlike(r"\A\p{Lu}"), capitalized).otherwise(text)
+        return cased.when(mention.rlike(r"\p{Lu}"), mixed).otherwise(text)
 
     surplus = F.substr(surrogate, F.length(ungrouped(mention)) + 1)
     grouped = F.concat(F.array_join(F.transform(F.split(mention, ""), in_place), ""), surplus)
@@ -117,6 +127,17 @@ def _surname(entity: Column, seed: Column) -> Column:
     return _reshaped_between(entity, seed, end=any_of(GENDERED_ENDINGS) + "?")
 
 
+def _address(entity: Column, seed: Column) -> Column:
+    """Another house number and name, in the same kind of street."""
+    kept = [word.lower() for word in (*STREETS_AFTER, *STREETS_BEFORE, *STREET_PARTICLES)]
+
+    def replace(word: Column, place: Column) -> Column:
+        return F.when(word.isin(kept), word).otherwise(_reshaped(word, F.concat(seed, place)))
+
+    made = F.array_join(F.transform(F.split(entity, " "), replace), " ")
+    return F.regexp_replace(made, r"\A0", "1")
+
+
 def _hex(entity: Column, seed: Column) -> Column:
     return _reshaped(entity, seed, _HEX_ALPHABETS)
 
@@ -183,6 +204,7 @@ def _iban(entity: Column, seed: Column) -> Column:
 _MAKERS = {
     "email": _email,
     "surname": _surname,
+    "address": _address,
     "secret": _secret,
     "phone": _phone,
     "ssn": _ssn,
