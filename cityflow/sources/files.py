@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from contextlib import closing
+from functools import cached_property
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -13,8 +15,16 @@ class Location:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
         self._spark = spark
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-        self._file_system = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    # Both are made on first use: each costs several calls to the JVM, and many locations are only
+    # a step towards another.
+    @cached_property
+    def _hadoop_path(self) -> JavaObject:
+        return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _file_system(self) -> JavaObject:
+        return self._hadoop_path.getFileSystem(self._spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
         return Location(self._spark, f"{self.path}/{name}")
