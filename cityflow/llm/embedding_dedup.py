@@ -11,19 +11,15 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cityflow.llm.link_counts import count_links
-from cityflow.llm.vectors import one_vector_per_id, projection_keys, unit_matrices
-from cityflow.operators.components import connected_components, unite
-from cityflow.operators.skew import with_total_before
+from cityflow.llm.neighbour_windows import window_links
+from cityflow.llm.vectors import one_vector_per_id
+from cityflow.operators.components import connected_components
 from cityflow.sources.scratch import materialize
 
-_WINDOWS_PER_BLOCK = 16
-
 
 def similar_vector_groups(
     rows: DataFrame,
@@ -58,7 +54,7 @@ def similar_vector_groups(
     largest_label = usable.groupBy("label").count().agg(F.max("count")).first()[0] or 0
     passes = passes_needed(largest_label, window, threshold, recall)
 
-    edges = _window_links(usable, threshold, window, passes, seed)
+    edges = window_links(usable, threshold, window, passes, seed)
     components = connected_components(edges).toDF("id", "component")
     members = materialize(usable.drop("label").join(components, "id"))
     linked = items.select("id").join(count_links(members, threshold, tile_rows), "id", "left")
@@ -79,33 +75,3 @@ def passes_needed(vectors: int, window: int, threshold: float, recall: float) ->
     # A pair shares a window if it agrees on enough leading bits. One more allows for uneven splits.
     found_in_a_pass = same_side ** (math.log2(vectors / window) + 1)
     return math.ceil(math.log(1 - recall) / math.log(1 - found_in_a_pass))
-
-
-def _window_links(
-    usable: DataFrame, threshold: float, window: int, passes: int, seed: int
-) -> DataFrame:
-    """Edges ``(a, b)`` that connect the vectors just as the verified pairs of all windows do."""
-
-    def connect(block: pa.Table) -> pa.Table:
-        block = block.sort_by("position")
-        [units] = unit_matrices(block["vector"])
-        labels = np.asarray(block["label"].combine_chunks().dictionary_encode().indices)
-        ids, node_of = np.unique(block["id"].to_numpy(), return_inverse=True)
-        root = np.arange(len(ids))
-        for start in range(0, len(ids), window):
-            cosines = units[start : start + window] @ units[start : start + 2 * window].T
-            a, b = start + np.array(np.nonzero(cosines >= threshold))
-            verified = (a < b) & (b <= a + window) & (labels[a] == labels[b])
-            root = unite(root, node_of[a[verified]], node_of[b[verified]])
-        linked = ids[root] != ids
-        return pa.table({"a": ids[root][linked], "b": ids[linked]})
-
-    keyed = usable.select("id", "label", projection_keys(passes, seed).alias("keys"))
-    keyed = materialize(keyed.select("id", "label", F.posexplode("keys").alias("pass", "key")))
-    placed = with_total_before(keyed, "position", F.lit(1), ["pass"], ["label", "key", "id"])
-    # A block also gets the first window of the next, so that no window is cut short.
-    span = window * _WINDOWS_PER_BLOCK
-    blocks = F.expr(f"sequence(greatest(position - {window}, 0) DIV {span}, position DIV {span})")
-    placed = placed.select("id", "pass", "position", F.explode(blocks).alias("block"))
-    placed = placed.join(usable, "id").groupBy("pass", "block")
-    return placed.applyInArrow(connect, "a bigint, b bigint")

@@ -18,15 +18,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cityflow.llm.vectors import compare_by_tiles, projection_keys, unit_matrices
+from cityflow.llm.vectors import (
+    ANGLE_MARGIN,
+    angles,
+    compare_by_tiles,
+    projection_keys,
+    unit_matrices,
+)
 from cityflow.operators.relational import never_broadcast, union_all
 from cityflow.operators.skew import join_lookup, salted_join, with_total_before
 from cityflow.session import shuffle_partitions
 from cityflow.sources.scratch import materialize
 
 _VECTORS_PER_CENTRE = 32
-# In radians, and well above the rounding error of an angle that is taken from a cosine near 1.
-_MARGIN = 1e-6
 _TILE = ["component", "tile"]
 _LINKS = "id bigint, links bigint"
 _CONE = (
@@ -79,8 +83,8 @@ def tile_pairs(tiled: DataFrame, threshold: float, cones_at_once: int) -> DataFr
 
     def settle(left: pa.Table, right: pa.Table) -> pa.Table:
         axes, other_axes = unit_matrices(left["axis"], right["axis"])
-        apart = _angles(axes @ other_axes.T)
-        slack = np.add.outer(left["radius"].to_numpy(), right["radius"].to_numpy()) + _MARGIN
+        apart = angles(axes @ other_axes.T)
+        slack = np.add.outer(left["radius"].to_numpy(), right["radius"].to_numpy()) + ANGLE_MARGIN
         tiles, others = left["id"].to_numpy(), right["id"].to_numpy()
         in_order, differ = tiles[:, None] <= others, tiles[:, None] != others
         in_core = np.outer(left["in_core"].to_numpy(), right["in_core"].to_numpy())
@@ -107,16 +111,12 @@ def _enclose(tile: pa.Table) -> pa.Table:
     [units] = unit_matrices(tile["vector"])
     total = units.sum(0)
     length = np.linalg.norm(total)
-    axis = total / length if length > _MARGIN else units[0]
-    cone = {"axis": [axis], "radius": [_angles(units @ axis).max()], "rows": [len(tile)]}
+    axis = total / length if length > ANGLE_MARGIN else units[0]
+    cone = {"axis": [axis], "radius": [angles(units @ axis).max()], "rows": [len(tile)]}
     cone["in_core"] = [tile["in_core"].to_numpy().all()]
     return pa.table({"component": tile["component"][:1], "id": tile["tile"][:1], **cone})
 
 
-def _angles(cosines: np.ndarray) -> np.ndarray:
-    return np.arccos(cosines.clip(-1, 1))
-
-
 def _settled(tiled: DataFrame, pairs: DataFrame) -> DataFrame:
     per_tile = pairs.where("links > 0").groupBy(_TILE).agg(F.sum("links").alias("links"))
     return tiled.join(never_broadcast(per_tile), _TILE).select("id", "links")
@@ -162,7 +162,7 @@ def _with_core(members: DataFrame, threshold: float) -> DataFrame:
     @F.arrow_udf("boolean")
     def in_core(vectors: pa.Array, centres: pa.Array) -> pa.Array:
         cosines = np.multiply(*unit_matrices(vectors, centres)).sum(1)
-        return pa.array(_angles(cosines) < math.acos(threshold) / 2 - _MARGIN)
+        return pa.array(angles(cosines) < math.acos(threshold) / 2 - ANGLE_MARGIN)
 
     def add(total: Column, vector: Column) -> Column:
         return F.zip_with(total, vector, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))

@@ -10,6 +10,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# In radians, and well above the rounding error of an angle that is taken from a cosine near 1.
+ANGLE_MARGIN = 1e-6
+
 
 def one_vector_per_id(
     rows: DataFrame, id_column: str, vector_column: str, **others: Column
@@ -45,6 +48,25 @@ def unit_matrices(*columns: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
     return [m / np.linalg.norm(m, axis=1, keepdims=True).clip(tiny) for m in scaled]
 
 
+def angles(cosines: np.ndarray) -> np.ndarray:
+    return np.arccos(cosines.clip(-1, 1))
+
+
+def coarse_copy() -> Column:
+    """A ``vector`` in one byte per component, and as ``slack`` the most that its angle is off."""
+
+    @F.arrow_udf("vector array<tinyint>, slack float")
+    def in_bytes(vectors: pa.Array) -> pa.Array:
+        [units] = unit_matrices(vectors)
+        steps = np.rint(127 * units / np.abs(units).max(1, keepdims=True))
+        slack = angles((units * steps).sum(1) / np.linalg.norm(steps, axis=1)) + ANGLE_MARGIN
+        copies = pa.FixedSizeListArray.from_arrays(steps.astype(np.int8).ravel(), steps.shape[1])
+        fields = [copies.cast(pa.list_(pa.int8())), slack.astype(np.float32)]
+        return pa.StructArray.from_arrays(fields, ["vector", "slack"])
+
+    return in_bytes.asNondeterministic()("vector")
+
+
 def projection_keys(passes: int, seed: int) -> Column:
     """For each pass, the sides of 64 random hyperplanes that ``vector`` lies on, as one number."""
 

@@ -7,10 +7,11 @@ import math
 import numpy as np
 import pytest
 
-from cityflow.llm import queries
+from cityflow.llm import neighbour_windows, queries
 from cityflow.llm.embedding_dedup import passes_needed, similar_vector_groups
 from cityflow.llm.link_counts import count_links, in_tiles, tile_pairs
 from cityflow.llm.top_k import SortedLists, top_k_inner_products
+from cityflow.session import shuffle_partitions
 from tests.llm.support import (
     assert_matches,
     many_small_tasks,
@@ -98,6 +99,37 @@ def test_groups_and_link_counts_match_brute_force_with_crowds_wider_than_the_win
     assert 50 < linked[2:200].sum() < 198
 
 
+def test_pairs_too_near_the_threshold_for_coarse_copies_are_settled_by_their_vectors(spark):
+    generator, rows = np.random.default_rng(4), []
+    for pair in range(200):
+        first, across = np.linalg.qr(generator.normal(size=(24, 2)))[0].T
+        cosine = 0.93 + (1e-9 if pair % 2 else -1e-9)
+        second = cosine * first + math.sqrt(1 - cosine**2) * across
+        rows += [(2 * pair, first.tolist(), pair), (2 * pair + 1, second.tolist(), pair)]
+    with many_small_tasks(spark):
+        found = similar_vector_groups(embeddings(spark, rows), 0.93, label_column="label", window=2)
+        assert rows_of(found, "vec_id", "n_links") == [(own, pair % 2) for own, _, pair in rows]
+
+
+def test_windows_reach_across_tasks_and_only_their_vectors_are_fetched(spark, monkeypatch):
+    directions = np.random.default_rng(5).normal(size=(333, 24)).tolist()
+    rows = [(own, str(own // 3), directions[own // 3]) for own in range(999)]
+    vectors = frame(spark, "id bigint, label string, vector array<double>", rows)
+    fetched, in_blocks = [], neighbour_windows._in_blocks
+
+    def counting(open_rows, window):
+        fetched.append(open_rows.count())
+        return in_blocks(open_rows, window)
+
+    monkeypatch.setattr(neighbour_windows, "_in_blocks", counting)
+    with many_small_tasks(spark):
+        links = neighbour_windows.window_links(vectors, 0.93, window=1, passes=1, seed=0)
+        edges = set(rows_of(links))
+    groups = smallest_reachable(range(999), lambda a, b: (a, b) in edges)
+    assert groups == {own: own - own % 3 for own in range(999)}
+    assert 2 < fetched[0] <= 2 * shuffle_partitions(spark)
+
+
 def on_a_circle(degrees: np.ndarray) -> np.ndarray:
     return np.column_stack([np.cos(np.radians(degrees)), np.sin(np.radians(degrees))])
 
