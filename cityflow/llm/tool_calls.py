@@ -78,16 +78,31 @@ def _parsed(text_column: str) -> Column:
     return F.when(is_document(text_column), F.try_parse_json(text_column))
 
 
-def _references(arguments: Column) -> Column:
-    canonical = F.coalesce(F.to_json(F.try_parse_json(arguments)), F.lit(""))
-    return F.array_distinct(F.regexp_extract_all(canonical, F.lit(_REFERENCE)))
+def _serialized(tool: Column, body_name: str, parsed: Column) -> Column:
+    """A call or result as JSON. Its body is what was parsed of its ``text``, or else that text."""
+
+    def holding(body: Column) -> Column:
+        return _json(type=F.col("type"), id=F.col("call_id"), name=tool, **{body_name: body})
+
+    return F.when(parsed.isNotNull(), holding(parsed)).otherwise(holding(F.col("text")))
+
+
+def _with_references(call: Column) -> Column:
+    """The call, with the ids of the calls that its arguments hold ``references`` to."""
+    arguments = call["arguments"]
+    # Only arguments that spell a reference out, or could hide one in an escape, are parsed.
+    referring = F.when(arguments.contains("$ref") | arguments.contains("\\u"), arguments)
+    canonical = F.coalesce(F.to_json(F.try_parse_json(referring)), F.lit(""))
+    references = F.array_distinct(F.regexp_extract_all(canonical, F.lit(_REFERENCE)))
+    own = (call[name].alias(name) for name in ("id", "name", "arguments"))
+    return F.struct(*own, references.alias("references"))
 
 
 def _levels(calls: Column) -> Column:
     """Each call's level in Kahn's algorithm over the references within its message, or null."""
 
     def places(ids: Column, call: Column) -> Column:
-        found = F.transform(_references(call["arguments"]), lambda own: F.array_position(ids, own))
+        found = F.transform(call["references"], lambda own: F.array_position(ids, own))
         return F.filter(found, lambda place: place > 0)
 
     def peel(needs: Column) -> Column:
@@ -111,7 +126,7 @@ def _calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
     listed, size = F.col("tool_calls"), F.size("tool_calls").cast("bigint")
 
     def placed(call: Column, level: Column) -> Column:
-        outside = F.array_except(_references(call["arguments"]), listed["id"])
+        outside = F.array_except(call["references"], listed["id"])
         return F.struct(
             call["id"].alias("call_id"),
             call["name"].alias("tool"),
@@ -121,8 +136,10 @@ def _calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
         )
 
     calls = F.posexplode(F.zip_with(listed, _levels(listed), placed)).alias("index", "call")
-    calls = messages.where(size > 0).select("conv_id", "turn", size.alias("size"), calls)
-    calls = calls.select("*", "call.*").withColumn("arguments", _parsed("text"))
+    calling = messages.where(size > 0)
+    calling = calling.withColumn("tool_calls", F.transform(listed, _with_references))
+    calls = calling.select("conv_id", "turn", size.alias("size"), calls).select("*", "call.*")
+    calls = calls.withColumns({"type": F.lit("tool_call"), "arguments": _parsed("text")})
 
     def is_reference(value: Column) -> Column:
         return matches_whole(F.to_json(value), _REFERENCE)
@@ -136,8 +153,8 @@ def _calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
     # Each level has a step for every call of the message, and then one for every result.
     step = F.expr("1 + 2 * size * coalesce(level, size) + index")
     return calls.select(
-        *("conv_id", "turn", "call_id", "tool", "text", "references", "level"),
-        F.lit("tool_call").alias("type"),
+        *("conv_id", "turn", "type", "call_id", "tool", "references", "level"),
+        _serialized(tool, "arguments", arguments).alias("json"),
         first_of(faults).alias("faults"),
         step.alias("step"),
         (step + F.col("size")).alias("result_step"),
@@ -174,7 +191,7 @@ def _linked(events: DataFrame) -> DataFrame:
 
 
 def _described(events: DataFrame) -> DataFrame:
-    """Give the linked events their final place, their problems and their JSON."""
+    """Give the linked events their final place and their problems, and the results their JSON."""
     is_call, is_result = F.col("type") == "tool_call", F.col("type") == "tool_result"
     conditions = {
         "missing_id": is_call & F.col("call_id").isNull(),
@@ -189,21 +206,13 @@ def _described(events: DataFrame) -> DataFrame:
     problems = F.array_compact(F.array(*(F.when(own, name) for name, own in conditions.items())))
     is_answer = is_result & F.col("call").isNotNull()
     tool = F.when(is_call, F.col("tool")).otherwise(F.col("call.tool"))
-
-    def serialized(body: Column) -> Column:
-        shared = {"type": F.col("type"), "id": F.col("call_id"), "name": tool}
-        as_call, as_result = _json(arguments=body, **shared), _json(content=body, **shared)
-        return F.when(is_call, as_call).otherwise(as_result)
-
-    def as_json_or_text(parsed: Column) -> Column:
-        return F.when(parsed.isNotNull(), serialized(parsed)).otherwise(serialized(F.col("text")))
-
+    as_result = bind(_parsed("text"), lambda parsed: _serialized(tool, "content", parsed))
     return events.withColumns(
         {
             "turn": F.when(is_answer, F.col("call.turn")).otherwise(F.col("turn")),
             "step": F.coalesce("step", "call.result_step", F.lit(0)),
             "tool": tool,
             "problems": F.concat(problems, F.coalesce("faults", F.array())),
-            "json": bind(_parsed("text"), as_json_or_text),
+            "json": F.coalesce("json", as_result),
         }
     )

@@ -104,6 +104,13 @@ def test_every_call_follows_the_results_that_it_needs_in_one_long_conversation(s
         assert ready < place["tool_call", call_id] < place["tool_result", call_id]
 
 
+def test_an_escaped_reference_counts_and_a_quoted_one_does_not(spark):
+    escaped = "a", "any", r'{"input": {"\u0024ref": "b"}}'
+    quoted = "b", "any", json.dumps({"note": '{"$ref":"a"}'})
+    events = transcript(spark, [asks(1, escaped, quoted), answers(2, "a"), answers(3, "b")])
+    assert [(event.call_id, event.problems) for event in events] == [(own, []) for own in "bbaa"]
+
+
 def test_no_messages(spark):
     assert transcript(spark, []) == []
 
