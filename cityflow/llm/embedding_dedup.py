@@ -2,7 +2,9 @@
 
 Each pass writes down on which side of 64 random hyperplanes a vector lies, and sorts the vectors
 by these bits. Similar vectors tend to land close together, so each is compared with only a window
-of its successors. The verified pairs of all passes form components.
+of its successors. Where more vectors than that share the leading bits, they are all compared, so
+the chance of finding a pair doesn't depend on how the others lie. The verified pairs of all passes
+form components.
 
 A window can't hold a crowd of copies, so the links within each component are then counted exactly.
 """
@@ -15,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cityflow.llm.link_counts import count_links
+from cityflow.llm.long_runs import long_run_members, run_links
 from cityflow.llm.neighbour_windows import window_links
 from cityflow.llm.vectors import one_vector_per_id
 from cityflow.operators.components import connected_components
@@ -43,7 +46,7 @@ def similar_vector_groups(
     Args:
         label_column: if given, vectors link only where it is equal and not null.
         window: the number of successors that a pass compares each vector with.
-        recall: the chance to aim for of finding a pair that is just at the threshold. It sets the
+        recall: the least chance of finding a pair that is just at the threshold. It sets the
             number of passes; closer pairs are found more surely.
     """
     if not 0 < threshold < 1 or not 0 < recall < 1:
@@ -56,6 +59,10 @@ def similar_vector_groups(
 
     edges = window_links(usable, threshold, window, passes, seed)
     components = connected_components(edges).toDF("id", "component")
+    if bits := prefix_bits(largest_label, window):
+        unsettled = long_run_members(usable, components, window, passes, bits, seed)
+        if not (edges := materialize(run_links(unsettled, usable, threshold, tile_rows))).isEmpty():
+            components = connected_components(edges.union(components)).toDF("id", "component")
     members = materialize(usable.drop("label").join(components, "id"))
     linked = items.select("id").join(count_links(members, threshold, tile_rows), "id", "left")
     component = F.coalesce("component", "id")
@@ -67,11 +74,16 @@ def similar_vector_groups(
     )
 
 
+def prefix_bits(vectors: int, window: int) -> int:
+    """The leading bits on which a pair has to agree in a pass to be surely compared."""
+    # With one bit more than even splits need, few runs of well spread vectors outgrow a window.
+    return math.ceil(math.log2(vectors / window)) + 1 if vectors > window else 0
+
+
 def passes_needed(vectors: int, window: int, threshold: float, recall: float) -> int:
-    """The passes after which a pair at the threshold has shared a window with that probability."""
+    """The passes after which a pair at the threshold has shared a prefix with that probability."""
     if vectors <= window:
         return 1
     same_side = 1 - math.acos(threshold) / math.pi
-    # A pair shares a window if it agrees on enough leading bits. One more allows for uneven splits.
-    found_in_a_pass = same_side ** (math.log2(vectors / window) + 1)
+    found_in_a_pass = same_side ** prefix_bits(vectors, window)
     return math.ceil(math.log(1 - recall) / math.log(1 - found_in_a_pass))

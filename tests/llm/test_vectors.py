@@ -5,12 +5,14 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cityflow.llm import neighbour_windows, queries
-from cityflow.llm.embedding_dedup import passes_needed, similar_vector_groups
+from cityflow.llm.embedding_dedup import passes_needed, prefix_bits, similar_vector_groups
 from cityflow.llm.link_counts import count_links, in_tiles, tile_pairs
 from cityflow.llm.top_k import SortedLists, top_k_inner_products
+from cityflow.llm.vectors import projection_keys
 from cityflow.session import shuffle_partitions
 from tests.llm.support import (
     assert_matches,
@@ -99,6 +101,55 @@ def test_groups_and_link_counts_match_brute_force_with_crowds_wider_than_the_win
     assert 50 < linked[2:200].sum() < 198
 
 
+def unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def turned(generator, units: np.ndarray, cosine: float) -> np.ndarray:
+    """For each unit vector, a random one at that cosine from it."""
+    across = generator.normal(size=units.shape)
+    across = unit(across - (across * units).sum(1, keepdims=True) * units)
+    return cosine * units + math.sqrt(1 - cosine**2) * across
+
+
+def cloud(generator, size: int, mean_cosine: float) -> np.ndarray:
+    """Unit vectors of 64 dimensions around one direction."""
+    direction = unit(generator.normal(size=(1, 64)))
+    return turned(generator, direction.repeat(size, 0), math.sqrt(mean_cosine))
+
+
+def components_of(spark, vectors: np.ndarray, **options) -> np.ndarray:
+    table = pa.table({"vec_id": np.arange(len(vectors)), "embedding": list(vectors)})
+    found = similar_vector_groups(spark.createDataFrame(table), 0.93, **options)
+    return found.toArrow().sort_by("vec_id")["component_id"].to_numpy()
+
+
+def test_the_recall_holds_in_a_large_label_whose_vectors_share_a_direction(spark):
+    generator = np.random.default_rng(6)
+    vectors = cloud(generator, 27_000, 0.8)
+    found = components_of(spark, np.vstack([vectors, turned(generator, vectors[:3_000], 0.935)]))
+    assert (found[:3_000] == found[-3_000:]).mean() >= 0.999
+
+
+def test_linked_pairs_that_share_a_prefix_are_found_in_a_dense_cloud_and_around_a_crowd(spark):
+    generator = np.random.default_rng(7)
+    dense, crowd = cloud(generator, 200, 0.87), cloud(generator, 200, 0.97)
+    partners = turned(generator, np.vstack([dense[:50], crowd[:50]]), 0.935)
+    units = np.vstack([dense, crowd, partners, cloud(generator, 1_500, 0)])
+    linked = units @ units.T >= 0.93
+    groups = smallest_reachable(range(len(units)), lambda a, b: linked[a, b])
+    found = components_of(spark, units, window=4, tile_rows=40)
+    assert all(groups[component] == groups[own] for own, component in enumerate(found))
+
+    keys = projection_keys(passes_needed(len(units), 4, 0.93, 0.999), seed=0)
+    keyed = spark.createDataFrame(pa.table({"vector": list(units)})).select(keys)
+    prefixes = np.array(keyed.toArrow()[0].to_pylist()) >> 64 - prefix_bits(len(units), 4)
+    a, b = np.nonzero(np.triu(linked, 1))
+    share_a_prefix = (prefixes[a] == prefixes[b]).any(1)
+    assert share_a_prefix.mean() >= 0.999
+    assert (found[a] == found[b])[share_a_prefix].all()
+
+
 def test_pairs_too_near_the_threshold_for_coarse_copies_are_settled_by_their_vectors(spark):
     generator, rows = np.random.default_rng(4), []
     for pair in range(200):
