@@ -26,7 +26,7 @@ class SparseRows:
         """One or more rows, each given as its columns and its values."""
         columns, values = zip(*rows)
         starts = np.cumsum([0, *map(len, columns)])
-        return cls(starts, np.concatenate(columns), np.concatenate(values))
+        return cls(starts, np.concatenate(columns, dtype=int), np.concatenate(values, dtype=float))
 
     def sum_by_row(self, entries: np.ndarray) -> np.ndarray:
         """Add up something that each stored value has, such as its weighted self."""
@@ -50,20 +50,30 @@ class FactorizationMachine:
 
     def probabilities(self, rows: SparseRows) -> np.ndarray:
         """Each row's probability of label 1, in time linear in its stored values."""
-        scaled = self.factors[rows.columns] * rows.values[:, None]
-        pairs = (rows.sum_by_row(scaled) ** 2).sum(1) - rows.sum_by_row((scaled**2).sum(1))
-        odds = self.bias + rows.sum_by_row(self.weights[rows.columns] * rows.values) + pairs / 2
-        return np.exp(-np.logaddexp(0, -odds))
+        return self._evaluate(rows)[0]
 
     def gradients(self, rows: SparseRows, labels: np.ndarray) -> list[np.ndarray]:
         """The slopes of the mean log loss along the bias, the weights and the factors."""
-        errors = (self.probabilities(rows) - labels) / len(labels)
-        pull = rows.spread(errors) * rows.values
-        scaled = self.factors[rows.columns] * rows.values[:, None]
-        partners = rows.spread(rows.sum_by_row(scaled)) - scaled
-        slopes = [pull, *(partners * pull[:, None]).T]
-        sums = np.stack([np.bincount(rows.columns, s, len(self.weights)) for s in slopes], axis=1)
-        return [errors.sum(keepdims=True), sums[:, 0], sums[:, 1:]]
+        probabilities, totals = self._evaluate(rows)
+        errors = (probabilities - labels) / len(labels)
+
+        def by_column(per_row: np.ndarray, values: np.ndarray) -> np.ndarray:
+            return np.bincount(rows.columns, rows.spread(per_row) * values, len(self.weights))
+
+        with_itself, slopes = by_column(errors, rows.values**2), np.empty_like(self.factors)
+        for slope, factor, total in zip(slopes.T, self.factors.T, totals):
+            slope[:] = by_column(errors * total, rows.values) - factor * with_itself
+        return [errors.sum(keepdims=True), by_column(errors, rows.values), slopes]
+
+    def _evaluate(self, rows: SparseRows) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The probabilities, and for each of the factors every row's ``sum(v[i] x[i])``."""
+        alone, totals = self.weights[rows.columns] * rows.values, []
+        for factor in self.factors.T:
+            scaled = factor[rows.columns] * rows.values
+            totals.append(rows.sum_by_row(scaled))
+            alone -= 0.5 * scaled * scaled
+        odds = self.bias + rows.sum_by_row(alone) + sum(total**2 for total in totals) / 2
+        return np.exp(-np.logaddexp(0, -odds)), totals
 
 
 def fit_machine(
@@ -72,6 +82,7 @@ def fit_machine(
     penalties: np.ndarray,
     rank: int,
     seed: int,
+    added_penalties: np.ndarray | float = 0,
 ) -> FactorizationMachine:
     """Minimize the log loss by Adam, on batches that draw both labels equally often.
 
@@ -79,17 +90,21 @@ def fit_machine(
         labels: 0 or 1 for each row; both must occur.
         penalties: for each column, the strength of the L2 penalty on its weight and factors.
         rank: the length of a column's factor vector; 0 gives a purely additive model.
+        added_penalties: for each column, a further penalty, which holds in full for factors too.
     """
     random = np.random.default_rng(seed)
-    factors = random.normal(0, 0.01, (len(penalties), rank))
-    parameters = [np.zeros(1), np.zeros(len(penalties)), factors]
-    machine = FactorizationMachine(*parameters)
-    decays = [0, penalties, np.minimum(penalties, _MAX_FACTOR_PENALTY)[:, None]]
+    factors = np.asfortranarray(random.normal(0, 0.01, (len(penalties), rank)))
+    machine = FactorizationMachine(np.zeros(1), np.zeros(len(penalties)), factors)
+    # One factor at a time, the arrays of a step stay small enough for the processor's cache.
+    parameters = [machine.bias, machine.weights, *factors.T]
+    factor_penalties = np.minimum(penalties, _MAX_FACTOR_PENALTY) + added_penalties
+    decays = [0, penalties + added_penalties, *[factor_penalties] * rank]
     means, squares = ([np.zeros_like(array) for array in parameters] for _ in range(2))
     by_label = [np.flatnonzero(labels == label) for label in (0, 1)]
     for step in range(1, _STEPS + 1):
         batch = np.concatenate([random.choice(part, _BATCH_ROWS // 2) for part in by_label])
         slopes = machine.gradients(SparseRows.of([rows[i] for i in batch]), labels[batch])
+        slopes = [*slopes[:2], *slopes[2].T]
         rate = _LEARNING_RATE * (1 - step / _STEPS) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
         for array, slope, decay, mean, square in zip(parameters, slopes, decays, means, squares):
             slope = slope + decay * array

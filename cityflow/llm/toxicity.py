@@ -3,11 +3,15 @@
 Beside a weight, each term has a short vector, and each pair of terms in a text adds the product of
 their vectors to its score. An insult and the name of a group can so be harmless apart and toxic
 together, which no sum of weights can express.
+
+Every term counts. The most telling and the commonest have parameters to themselves, and all others
+are hashed into buckets that have theirs.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -22,16 +26,19 @@ from cityflow.sources.scratch import materialize
 
 THRESHOLD = 0.7
 
-# Common terms are kept even if they say nothing alone, since they may in a pair.
+# Common terms get columns of their own, since they would drown out the others in a bucket.
 _COMMON_TERMS = 200
+_BUCKETS = 2**16
+_TEXTS_SCORED_AT_ONCE = 32
 _PENALTY = 0.01
+_BUCKET_PENALTY = 0.25
 _PRIOR_TEXTS = 3
 _TERMS = "terms array<int>, rates array<float>"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A factorization machine whose columns stand for the ascending term hashes in ``terms``."""
+    """A factorization machine with a column for each ascending hash in ``terms``, then buckets."""
 
     terms: np.ndarray
     machine: FactorizationMachine
@@ -43,8 +50,9 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            rows = [_known(self.terms, *hasher().rates(text)) for text in texts.to_pylist()]
-            return pa.array(self.machine.probabilities(SparseRows.of(rows)))
+            rows = (_in_columns(self.terms, *hasher().rates(text)) for text in texts.to_pylist())
+            parts = map(SparseRows.of, batched(rows, _TEXTS_SCORED_AT_ONCE))
+            return pa.array(np.concatenate([self.machine.probabilities(part) for part in parts]))
 
         # Or else a filter on the score would be pushed below it and compute it a second time.
         return toxicity.asNondeterministic()(text)
@@ -69,8 +77,8 @@ def fit_toxicity(
 
     Args:
         max_examples_per_label: the bound on the seeded sample that the model is fitted on. Only
-            the sample's ids are broadcast, and only its kept terms are collected.
-        max_terms: how many of the terms that best tell the labels apart get parameters.
+            the sample's ids are broadcast, and only its hashed terms are collected.
+        max_terms: how many of the terms that best tell the labels apart stay out of the buckets.
         rank: the length of each term's vector.
     """
     use_small_batches(docs.sparkSession)
@@ -79,7 +87,7 @@ def fit_toxicity(
     examples = _examples(texts, labels, max_examples_per_label, seed)
     clean, toxic = examples.agg(*(F.count_if(F.col("y") == label) for label in (0, 1))).first()
     if not clean or not toxic:
-        undecided = FactorizationMachine(np.zeros(1), np.zeros(0), np.zeros((0, rank)))
+        undecided = FactorizationMachine(*map(np.zeros, (1, _BUCKETS, (_BUCKETS, rank))))
         return ToxicityModel(np.zeros(0, np.int32), undecided)
 
     kept = _kept_terms(examples, clean, toxic, max_terms).toArrow().sort_by("term")
@@ -87,8 +95,12 @@ def fit_toxicity(
     # The more lopsided a term is between the labels, the less it is held back.
     prior = _PRIOR_TEXTS / (clean + toxic)
     lopsidedness = np.log((in_toxic / toxic + prior) / (in_clean / clean + prior))
-    penalties = _PENALTY / (0.5 + lopsidedness**4)
-    return ToxicityModel(terms, fit_machine(*_collect(examples, terms), penalties, rank, seed))
+    penalties = _PENALTY / (0.5 + np.pad(lopsidedness, (0, _BUCKETS)) ** 4)
+    rows, truth = _collect(examples, terms)
+    # The buckets could learn texts by heart, the more easily the fewer and richer those are.
+    richness = np.mean([(rates[columns >= len(terms)] ** 2).sum() for columns, rates in rows])
+    added = np.repeat([0, _BUCKET_PENALTY * richness / min(clean, toxic)], [len(terms), _BUCKETS])
+    return ToxicityModel(terms, fit_machine(rows, truth, penalties, rank, seed, added))
 
 
 def score_toxicity(
@@ -148,23 +160,23 @@ def _kept_terms(examples: DataFrame, clean: int, toxic: int, max_terms: int) ->
 
 
 def _collect(examples: DataFrame, terms: np.ndarray) -> tuple[list[tuple], np.ndarray]:
-    """The examples, cut down to the kept terms, and their labels, in an order that reruns share."""
+    """The examples in the model's columns, and their labels, in an order that reruns share."""
 
     @F.arrow_udf(_TERMS)
-    def known_terms(hashes: pa.Array, rates: pa.Array) -> pa.Array:
-        return _as_structs([_known(terms, *row) for row in _as_arrays(hashes, rates)])
+    def in_columns(hashes: pa.Array, rates: pa.Array) -> pa.Array:
+        return _as_structs([_in_columns(terms, *row) for row in _as_arrays(hashes, rates)])
 
-    rows = examples.select("y", "digest", known_terms("terms", "rates").alias("x"))
+    rows = examples.select("y", "digest", in_columns("terms", "rates").alias("x"))
     table = rows.select("y", "digest", "x.*").toArrow()
     table = table.sort_by([("digest", "ascending"), ("y", "ascending")])
     return _as_arrays(table["terms"], table["rates"]), table["y"].to_numpy()
 
 
-def _known(terms: np.ndarray, hashes: np.ndarray, rates: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The places in ``terms`` of the hashes that it holds, and their rates."""
+def _in_columns(terms: np.ndarray, hashes: np.ndarray, rates: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each hash's column, which is its place in ``terms`` or else its bucket, and its rate."""
     places = np.searchsorted(terms, hashes)
     known = np.append(terms, np.int32(-1))[places] == hashes
-    return places[known].astype(np.int32), rates[known]
+    return np.where(known, places, len(terms) + hashes % _BUCKETS).astype(np.int32), rates
 
 
 def _as_structs(rows: list[tuple[np.ndarray, np.ndarray]]) -> pa.Array:

@@ -79,6 +79,24 @@ def test_pairs_are_learned_that_no_additive_model_can_tell_apart(spark):
     assert held_out_accuracy(rank=0) < 0.7
 
 
+def test_pairs_are_learned_of_terms_that_are_neither_telling_alone_nor_common(spark):
+    generator = random.Random(4)
+    common = [f"c{number}" for number in range(250)]
+    slurs, groups = ["grub", "muck"], ["vexi", "orli"]
+    pairs = [(number % 2, number // 2 % 2) for number in range(4_000)]
+    truth, has_pair = np.array([int(a == b) for a, b in pairs]), np.arange(4_000) // 4 % 5 == 0
+    texts = []
+    for (a, b), paired in zip(pairs, has_pair):
+        telling = f"{slurs[a]} {groups[b]}" if paired else "blorfhead" if a == b else "welcome"
+        texts.append(" ".join([telling, *generator.sample(common, 40), prose(generator, 20)]))
+    docs = documents(spark, texts)
+    fitted = fit_toxicity(docs, labelled(spark, truth[:3_000].tolist()))
+    assert not np.isin(TermHasher().rates(" ".join(slurs + groups))[0], fitted.terms).any()
+    scores = np.array(by_id(score_toxicity(docs, fitted), "score"))[3_000:]
+    clean, toxic = (scores[(has_pair & (truth == label))[3_000:]] for label in (0, 1))
+    assert (toxic[:, None] > clean).mean() > 0.9
+
+
 def test_odd_texts_get_scores_and_the_end_of_a_long_one_counts(spark, model):
     clean = prose(random.Random(3), 100_000)
     texts = [None, "", " \n", clean, clean + " you blorfhead, zibbling twerp" * 1500]
