@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cityflow.functions.dates import hour_number
 from cityflow.functions.numbers import count_distinct_small
-from cityflow.operators.relational import union_all
+from cityflow.operators.relational import possible_matches, union_all
 from cityflow.session import run_side_by_side
 from cityflow.sources import journal
 from cityflow.sources.catalog import RAW_AIR_QUALITY
@@ -20,6 +20,10 @@ from cityflow.sources.warehouse import Warehouse
 
 TARGET_FILE_BYTES = 128 * 2**20
 
+# From this size on, a partition is cheaper to rewrite by itself than in a shuffle with the others.
+_REWRITE_ALONE_BYTES = 2**20
+_DIGESTS_PER_TASK = 1_000_000
+
 # Site and time come last: they let a large city span several files, and they compress well.
 CLUSTERED_AIR_QUALITY = replace(
     RAW_AIR_QUALITY,
@@ -36,10 +40,15 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list:
     journal.finish_stopped_changes(table)
     needed = F.ceil(F.col("bytes") / target_bytes)
     fragmented = stored_files(table).where(F.col("files") > needed)
-    files = dict(fragmented.select(table.spec.partitioning.column, needed).collect())
-    if files:
+    found = fragmented.select(table.spec.partitioning.column, needed, "bytes").collect()
+    large = [{value: files} for value, files, size in found if size >= _REWRITE_ALONE_BYTES]
+    small = {value: files for value, files, size in found if size < _REWRITE_ALONE_BYTES}
+
+    def rewrite(files: dict[object, int]) -> None:
         journal.apply(journal.prepare_rewrite(table, table.read_partitions(files), files=files))
-    return sorted(files)
+
+    run_side_by_side(table.spark, rewrite, [small, *large] if small else large)
+    return sorted(value for value, _, _ in found)
 
 
 def stored_files(table: Table) -> DataFrame:
@@ -56,25 +65,17 @@ def compact_and_verify(
 ) -> DataFrame:
     """Compact raw tables, and give each day's files and rows before and after, over all columns.
 
-    The proof costs a copy of each table and a shuffle of both versions, unlike ``compact`` alone.
+    Every row is matched by a 64-bit digest of all its columns, so the tables need not be copied or
+    shuffled for the proof. A changed row keeps its digest with a chance of 2**-64. Distinct rows
+    are counted exactly: those that share a digest are compared column by column.
     """
 
     def compacted(spec: TableSpec) -> DataFrame:
         table, day = warehouse.table(spec), spec.partitioning.column
         journal.finish_stopped_changes(table)
-        old_files, old_rows = map(materialize, (stored_files(table), table.read()))
+        old_files, old_digests = map(materialize, (stored_files(table), _stored_digests(table)))
         compact(table, target_bytes)
-        both = union_all([old_rows.withColumn("old", F.lit(1)), table.read()])
-        copies = both.groupBy(*spec.columns).agg(
-            F.count("old").alias("before"), F.count_if(F.isnull("old")).alias("after")
-        )
-        days = copies.groupBy(spec.partitioning.value()).agg(
-            count_distinct_small(F.pmod(hour_number("ingested_at"), 24)).alias("appends"),
-            F.sum("before").alias("rows_before"),
-            F.sum("after").alias("rows_after"),
-            F.count_if(F.col("after") > 0).alias("distinct_rows"),
-            F.sum(F.abs(F.col("after") - F.col("before"))).alias("rows_changed"),
-        )
+        days = _compare_days(old_digests, table)
         for name, files in (("files_before", old_files), ("files_after", stored_files(table))):
             days = days.join(files.select(day, F.col("files").alias(name)), day, "left")
         return days.selectExpr(
@@ -86,6 +87,52 @@ def compact_and_verify(
     return union_all(run_side_by_side(warehouse.spark, compacted, specs))
 
 
+def _row_digest(spec: TableSpec) -> Column:
+    # Spark's hashes pass over nulls and the ends of lists, so these are spelled out.
+    parts = []
+    for name, data_type in spec.columns.items():
+        parts.append(F.isnull(name))
+        if data_type.startswith("array"):
+            parts += [F.array_size(name), F.transform(name, lambda element: element.isNull())]
+        parts.append(F.col(name))
+    return F.xxhash64(*parts).alias("digest")
+
+
+def _stored_digests(table: Table) -> DataFrame:
+    """The day, clock ``hour`` and ``digest`` of each row."""
+    hour = F.pmod(hour_number("ingested_at"), 24).alias("hour")
+    return table.read().select(table.spec.partitioning.value(), hour, _row_digest(table.spec))
+
+
+def _compare_days(old_digests: DataFrame, table: Table) -> DataFrame:
+    """Each day's appends, and its rows: before, after, distinct and changed."""
+    day = table.spec.partitioning.column
+    both = union_all([old_digests.withColumn("old", F.lit(1)), _stored_digests(table)])
+    counts = F.count("old").alias("rows_before"), F.count_if(F.isnull("old")).alias("rows_after")
+    days = both.groupBy(day).agg(count_distinct_small(F.col("hour")).alias("appends"), *counts)
+
+    # Nearly all digests of a split differ, so counting them before the shuffle would only spill.
+    tasks = old_digests.count() // _DIGESTS_PER_TASK + 1
+    copies = both.repartition(tasks, "digest").groupBy(day, "digest").agg(*counts)
+    unusual = materialize(copies.where("rows_before != 1 OR rows_after != 1"))
+    changed = F.abs(F.col("rows_after") - F.col("rows_before"))
+    changes = unusual.select(day, changed.alias("changed"))
+    repeats = _repeats(table, unusual.where("rows_after > 1"))
+    return union_all([days, changes, repeats]).fillna(0).groupBy(day).agg(
+        *(F.sum(name).alias(name) for name in ("appends", "rows_before", "rows_after")),
+        F.sum(F.col("rows_after") - F.col("repeats")).alias("distinct_rows"),
+        F.sum("changed").alias("rows_changed"),
+    )
+
+
+def _repeats(table: Table, shared_digests: DataFrame) -> DataFrame:
+    """The day and the ``repeats``, copies beyond the first, of each row that may have any."""
+    spec = table.spec
+    rows = possible_matches(table.read().select("*", _row_digest(spec)), shared_digests, ["digest"])
+    copies = rows.groupBy(*spec.columns).agg((F.count("*") - 1).alias("repeats"))
+    return copies.select(spec.partitioning.value(), "repeats")
+
+
 def cluster_air_quality(raw: Warehouse, target: Warehouse) -> Table:
     """Write all readings by ingestion day, with each city's pollutants together within a day."""
     table = target.table(CLUSTERED_AIR_QUALITY)

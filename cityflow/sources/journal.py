@@ -28,6 +28,9 @@ if TYPE_CHECKING:
 _ROWS, _LAYOUT = "rows", "layout.json"
 _READY_TO_APPEND, _READY_TO_REWRITE, _FINISHED = "ready-to-append", "ready-to-rewrite", "finished"
 
+# A row group is read by one split. Small ones fill the splits, and the files made of them, evenly.
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(4 * 2**20)}
+
 
 @dataclass(frozen=True)
 class Change:
@@ -71,7 +74,8 @@ def prepare_rewrite(
         files: the number of files to write for each partition, if it isn't left to Spark.
     """
     folder = _new_folder(table)
-    rows = save(table.spec.conform(rows), (folder / _ROWS).path)
+    options = _SMALL_ROW_GROUPS if files else {}
+    rows = save(table.spec.conform(rows), (folder / _ROWS).path, **options)
     layout = {
         "shrinking": list(map(folder_value, shrinking)),
         "files": {folder_value(value): count for value, count in (files or {}).items()},

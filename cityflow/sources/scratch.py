@@ -74,7 +74,9 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return save(rows, scratch_path(rows.sparkSession, "rows"), spark)
 
 
-def save(rows: DataFrame, path: str, spark: SparkSession | None = None) -> DataFrame:
+def save(
+    rows: DataFrame, path: str, spark: SparkSession | None = None, **options: str
+) -> DataFrame:
     """Write the rows to a new folder and scan them in ``spark``, by default their own session."""
-    write_parquet(rows, path)
+    write_parquet(rows, path, **options)
     return (spark or rows.sparkSession).read.schema(rows.schema).parquet(path)

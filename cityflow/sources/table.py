@@ -153,7 +153,16 @@ class Table:
         self._write(self._laid_out(rows), "overwrite", partitionOverwriteMode="dynamic")
 
     def replace_files(self, rows: DataFrame, files: Mapping[str, int]) -> None:
-        """Like ``replace_partitions``, with so many files, one per task, for each folder value."""
+        """Like ``replace_partitions``, with so many files, one per task, for each folder value.
+
+        A single folder needs no shuffle if it has enough splits. Each file takes whole splits then,
+        so the files are only roughly equal in size.
+        """
+        if len(files) == 1:
+            [(value, count)] = files.items()
+            if count == 1 or rows.rdd.getNumPartitions() >= count:
+                self.replace_partition(value, rows.coalesce(count))
+                return
         folder = F.col(self.spec.partitioning.column).cast("string")
         folder = F.coalesce(folder, F.lit(folder_value(None)))
         *firsts, tasks = accumulate(files.values(), initial=0)

@@ -6,6 +6,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from cityflow import feeds
 from cityflow.models.build import build_figure_marts
@@ -13,7 +14,13 @@ from cityflow.models.safety_overview import MART_SAFETY_OVERVIEW
 from cityflow.plans import backfill, constraints, layout
 from cityflow.plans.ingest import load_responses
 from cityflow.plans.restatements import restate_marts
-from cityflow.sources.catalog import ARCHIVE_RESPONSES, FEED_RESPONSES, INGEST_RUNS, RAW_CRIME
+from cityflow.sources.catalog import (
+    ARCHIVE_RESPONSES,
+    FEED_RESPONSES,
+    INGEST_RUNS,
+    RAW_COUNTRIES,
+    RAW_CRIME,
+)
 from tests.payloads import incident, weather
 from tests.support import at, fail_writes_to, partitions_of, response, rows_of, table_frame
 
@@ -52,6 +59,78 @@ def test_a_day_gets_as_many_files_as_its_size_needs(warehouse):
     assert rows_of(table.read(), "crime_id") == [(own,) for own in range(400)]
 
 
+def store_large_day(table, appends=4, rows=3_000):
+    """Append wide rows to 2 January. Their made-up ids are digests, which compress badly."""
+    blank = table_frame(table.spark, RAW_CRIME, [{"ingested_at": at("2026-01-02T06")}])
+    text = F.concat(*(F.sha2(F.concat_ws("-", "id", F.lit(part)), 512) for part in range(4)))
+    for first in range(0, appends * rows, rows):
+        numbered = table.spark.range(first, first + rows).crossJoin(blank)
+        table.append(numbered.withColumns({"crime_id": F.col("id"), "persistent_id": text}))
+    return sum(file.stat().st_size for file in Path(table.path).glob("*-02/*.parquet"))
+
+
+def shuffled_bytes(spark):
+    """What the session has written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
+@pytest.mark.parametrize("files", [1, 2])
+def test_a_large_day_is_compacted_and_verified_without_shuffling_its_rows(spark, warehouse, files):
+    size = store_large_day(warehouse.table(RAW_CRIME))
+    start = shuffled_bytes(spark)
+    assert rows_of(layout.compact_and_verify(warehouse, [RAW_CRIME], size // files + 1)) == [
+        ("raw_crime", date(2026, 1, 2), 1, 4, files, True, 12_000, 12_000, 12_000, 0)
+    ]
+    assert shuffled_bytes(spark) - start < size / 4
+
+
+@pytest.mark.parametrize("after_writing", [False, True])
+def test_a_stopped_compaction_of_large_and_small_days_keeps_every_row(warehouse, after_writing):
+    table = warehouse.table(RAW_CRIME)
+    store_large_day(table)
+    store_crime(warehouse, ("1T06", -1, None), ("3T06", -2, None))
+    store_crime(warehouse, ("1T07", -3, None), ("3T07", -4, None))
+    with fail_writes_to(RAW_CRIME, after_writing), pytest.raises(InterruptedError):
+        layout.compact(table)
+    store_crime(warehouse, ("1T08", -5, None), ("2T08", -6, None))
+    assert layout.compact(table) == [date(2026, 1, 1), date(2026, 1, 2)]
+    assert rows_of(table.read(), "crime_id") == [(own,) for own in range(-6, 12_000)]
+
+
+def test_rows_that_share_a_digest_still_count_as_distinct(warehouse, monkeypatch):
+    monkeypatch.setattr(layout, "_row_digest", lambda _: (F.col("crime_id") % 2).alias("digest"))
+    store_crime(warehouse, ("1T06", 1, None), ("1T06", 1, ""), ("1T06", 2, None))
+    store_crime(warehouse, ("1T06", 1, None), ("1T06", 3, None))
+    report = layout.compact_and_verify(warehouse, [RAW_CRIME])
+    assert rows_of(report, "rows_after", "distinct_rows", "rows_changed") == [(5, 4, 0)]
+
+
+def test_lost_doubled_and_altered_rows_are_reported(spark, warehouse, monkeypatch):
+    days = [
+        ([{}], []),
+        ([{}], [{}, {}]),
+        ([{"capital": "a"}], [{"country_name": "a"}]),
+        ([{"capital": ""}], [{"capital": None}]),
+        ([{"languages": ["a"]}], [{"currencies": ["a"]}]),
+        ([{"languages": ["a", None]}], [{"languages": [None, "a"]}]),
+    ]
+
+    def version(side):
+        rows = [
+            {"ingested_at": at(f"2026-01-0{day}"), **row}
+            for day, sides in enumerate(days, 1)
+            for row in sides[side]
+        ]
+        return table_frame(spark, RAW_COUNTRIES, rows)
+
+    warehouse.table(RAW_COUNTRIES).append(version(0))
+    monkeypatch.setattr(layout, "compact", lambda table, _: table.replace(version(1)))
+    report = layout.compact_and_verify(warehouse, [RAW_COUNTRIES])
+    assert [row[6:] for row in rows_of(report)] == [(1, 0, 0, 1), (1, 2, 1, 1), *[(1, 1, 1, 2)] * 4]
+
+
 def test_a_load_between_a_stopped_and_a_resumed_compaction_keeps_its_runs(spark, warehouse):
     def load(batch_id):
         responses = table_frame(spark, FEED_RESPONSES, [response(batch_id, "crime", [])])
